@@ -146,6 +146,7 @@ def merge_fact(
     fact = enforce(fact, declared)
     if full_refresh or not table.exists():
         table.replace(fact)
-    elif (latest := high_water_mark(table)) is not None:
-        recent = F.col("pickup_datetime") > moment(latest) - F.lit(lookback)
-        merge_by_key(table, fact.where(recent), ["trip_id"])
+        return
+    latest = high_water_mark(table)
+    newer = F.col("pickup_datetime") > moment(latest) - F.lit(lookback) if latest else F.lit(False)
+    merge_by_key(table, fact.where(newer), ["trip_id"])

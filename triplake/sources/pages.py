@@ -39,7 +39,7 @@ def listed_pages(pages: DataFrame) -> DataFrame:
         .where("start = 1")
     )
     bounded = pages.join(broadcast_if_small(materialize(ends)), "export_id")
-    return bounded.where(F.col("page_no") < F.col("end")).select(*pages.columns)
+    return bounded.where("page_no >= start AND page_no < end").select(*pages.columns)
 
 
 def page_records(pages: DataFrame, record_type: str) -> DataFrame:
