@@ -1,12 +1,12 @@
 """Models of how long a trip takes and whether it is tipped, scored on held-out days.
 
-Both are linear models over hashed features. They train on all examples in a few distributed passes,
-stay a few kilobytes in size, and accept zones that they have never seen.
+Their features take a limited number of values, so examples are first summed up per combination.
+Fitting and scoring then work on those weighted cells, and cost the same for any number of trips.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -16,88 +16,117 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.analytics import plausible
-from triplake.functions.columns import all_present
-from triplake.operators.joins import look_up
+from triplake.functions.columns import all_present, clamp
+from triplake.operators.joins import broadcast_if_small, look_up
 from triplake.session import materialize
 
 LAST_TRAINING_DAY = 24
 
-_KNOWN_AT_PICKUP = ("pickup_datetime", "pulocationid", "dolocationid", "trip_distance")
-_HASHED_FEATURES = 1 << 15
+_ROUTE = ["pulocationid", "dolocationid"]
+_KNOWN_AT_PICKUP = ("pickup_datetime", *_ROUTE, "trip_distance")
+_HASHED_FEATURES = 1 << 13
+_RIDGE = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
+
+# A route's own trips count for half of what they suggest once there are this many.
+_ROUTE_PRIOR_TRIPS = 30
 
 # What is predicted when there is nothing to learn from.
 _DEFAULT_MINUTES_PER_MILE = 5.0
 _DEFAULT_TIP_PROBABILITY = 0.5
 
+# Takes the training cells, a penalty and all cells, and adds ``expected`` to the latter.
+Learner = Callable[[DataFrame, float, DataFrame], DataFrame]
+
 
 def predict_durations(trips: DataFrame) -> DataFrame:
     """Held-out trips with ``actual_minutes`` and ``predicted_minutes``.
 
-    Rush hours and slow zones stretch a trip by a factor, so the model is fitted to log minutes.
+    Rush hours and slow routes stretch a trip by a factor, so the model works on log minutes: a
+    regression on distance and time of the week, corrected by what it gets wrong on each route.
     """
-    examples = (
-        trips.where(all_present(*_KNOWN_AT_PICKUP))
-        .where(plausible.plausible_distance() & plausible.plausible_duration())
-        .select("pickup_datetime", "dropoff_datetime", *_KNOWN_AT_PICKUP[1:])
+    examples = materialize(
+        trips.where(all_present(*_KNOWN_AT_PICKUP) & plausible.plausible_distance())
+        .select("pickup_datetime", "dropoff_datetime", *_ROUTE, "trip_distance")
+        .where(plausible.plausible_duration())
         .distinct()
         .withColumn("actual_minutes", plausible.trip_seconds() / 60)
     )
-    weekend, hour = F.weekday("pickup_datetime") >= 5, F.hour("pickup_datetime")
+    log_miles = F.rint(F.log(F.greatest("trip_distance", F.lit(0.05))) * 20) / 20
+    hour, log_minutes = F.hour("pickup_datetime").cast("string"), F.log("actual_minutes")
     features = {
-        "log_miles": F.log("trip_distance"),
-        "log_miles_squared": F.log("trip_distance") ** 2,
-        "weekend": weekend,
-        "hour": hour.cast("string"),
-        "weekend_hour": F.when(weekend, hour).cast("string"),
-        "from_zone": F.col("pulocationid").cast("string"),
-        "to_zone": F.col("dolocationid").cast("string"),
+        "log_miles": log_miles,
+        "log_miles_squared": log_miles * log_miles / 4,
+        "hour": hour,
+        "weekend_hour": F.when(F.weekday("pickup_datetime") >= 5, hour).otherwise("weekday"),
     }
-    training, held_out, size = _split(examples, features, F.log("actual_minutes"))
-    minutes = F.col("trip_distance") * _DEFAULT_MINUTES_PER_MILE
-    if size:
-        ridge = LinearRegression(regParam=2 / size, standardization=False, maxIter=30, tol=1e-4)
-        held_out, minutes = ridge.fit(training).transform(held_out), F.exp("prediction")
-    shortest, longest = F.lit(plausible.MIN_SECONDS / 60), F.lit(plausible.MAX_SECONDS / 60)
-    within_reason = F.least(F.greatest(minutes, shortest), longest)
-    return held_out.select(*examples.columns, within_reason.alias("predicted_minutes"))
+    scored = _with_expected(examples, features, log_minutes, _regress)
+    slowness = F.sum(log_minutes - F.col("expected")) / (F.count("*") + _ROUTE_PRIOR_TRIPS)
+    routes = materialize(scored.where(_trains()).groupBy(_ROUTE).agg(slowness.alias("slowness")))
+    minutes = F.coalesce(
+        F.exp(F.col("expected") + F.coalesce("slowness", F.lit(0.0))),
+        F.col("trip_distance") * _DEFAULT_MINUTES_PER_MILE,
+    )
+    predicted = clamp(minutes, plausible.MIN_SECONDS / 60, plausible.MAX_SECONDS / 60)
+    return (
+        scored.where(~_trains())
+        .join(broadcast_if_small(routes), _ROUTE, "left")
+        .select(*examples.columns, predicted.alias("predicted_minutes"))
+    )
 
 
 def predict_tipping(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Held-out card-paid trips with ``tipped`` and ``tip_probability``. Cash tips go unrecorded."""
-    examples = (
+    examples = materialize(
         trips.where("payment_type = 1 AND tip_amount >= 0")
         .where(all_present(*_KNOWN_AT_PICKUP) & plausible.plausible_distance())
         .groupBy(*_KNOWN_AT_PICKUP)
         .agg((F.max("tip_amount") > 0).alias("tipped"))
     )
     features = {
-        "miles": F.least("trip_distance", F.lit(25.0)) / 5,
+        "miles": F.rint(F.least("trip_distance", F.lit(25.0))) / 5,
         "hour": F.hour("pickup_datetime").cast("string"),
     }
     located = examples
-    for end, location in (("from", "pulocationid"), ("to", "dolocationid")):
+    for end, location in zip(("from", "to"), _ROUTE):
         areas = {f"{end}_borough": "borough", f"{end}_service_zone": "service_zone"}
         located = look_up(located, location, zones, "locationid", areas)
-        features |= {area: F.col(area) for area in areas}
-    training, held_out, size = _split(located, features, F.col("tipped").cast("double"))
-    probability = F.lit(_DEFAULT_TIP_PROBABILITY)
-    if size:
-        logistic = LogisticRegression(regParam=2 / size, standardization=False, maxIter=30, tol=1e-4)
-        held_out = logistic.fit(training).transform(held_out)
-        probability = vector_to_array("probability")[1]
-    return held_out.select(*examples.columns, probability.alias("tip_probability"))
-
-
-def _split(
-    examples: DataFrame, features: Mapping[str, Column], label: Column
-) -> tuple[DataFrame, DataFrame, int]:
-    """The training examples, the held-out ones, and the number of the former.
-
-    Text and boolean features are categories, and the others are numbers. Only training examples
-    get a label.
+        features |= {area: F.coalesce(area, F.lit("")) for area in areas}
+    scored = _with_expected(located, features, F.col("tipped").cast("double"), _classify)
+    probability = F.coalesce("expected", F.lit(_DEFAULT_TIP_PROBABILITY))
+    return scored.where(~_trains()).select(*examples.columns, probability.alias("tip_probability"))
+
+
+def _trains() -> Column:
+    return F.dayofmonth("pickup_datetime") <= LAST_TRAINING_DAY
+
+
+def _with_expected(
+    examples: DataFrame, features: Mapping[str, Column], label: Column, learner: Learner
+) -> DataFrame:
+    """Add the ``expected`` label, as learned from the training days; null if there are none.
+
+    Text features are categories and the others are numbers. None of them may be null.
     """
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features")
-    described = hasher.transform(materialize(examples).withColumns(dict(features)))
-    trains = F.dayofmonth("pickup_datetime") <= LAST_TRAINING_DAY
-    training = described.where(trains).select("features", label.alias("label"))
-    return training, described.where(~trains), training.count()
+    described, known = examples.withColumns(dict(features)), F.when(_trains(), label)
+    summary = F.count(known).alias("weight"), F.avg(known).alias("label")
+    cells = materialize(described.groupBy(*features).agg(*summary).hint("rebalance"))
+    example_count = cells.agg(F.sum("weight")).first()[0]
+    if not example_count:
+        return examples.withColumn("expected", F.lit(None).cast("double"))
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features))
+    cells = hasher.setOutputCol("features").transform(cells)
+    scored = learner(cells.where("weight > 0"), 2 / example_count, cells)
+    expected = materialize(scored.select(*features, "expected"))
+    return described.join(broadcast_if_small(expected), list(features))
+
+
+def _regress(training: DataFrame, penalty: float, cells: DataFrame) -> DataFrame:
+    regression = LinearRegression(regParam=penalty, predictionCol="expected", **_RIDGE)
+    return regression.fit(training).transform(cells)
+
+
+def _classify(training: DataFrame, penalty: float, cells: DataFrame) -> DataFrame:
+    outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    logistic = LogisticRegression(regParam=penalty, family="binomial", **_RIDGE)
+    scored = logistic.fit(training.selectExpr("features", outcomes)).transform(cells)
+    return scored.withColumn("expected", vector_to_array("probability")[1])

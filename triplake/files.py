@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-from triplake.session import scratch_folder
+from triplake.session import scratch_space
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -16,9 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, missing_ok: bool = False) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     system, location = _locate(spark, folder)
+    if missing_ok and not system.exists(location):
+        return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
     return sorted(name for name in names if not _is_hidden(name))
 
@@ -77,16 +79,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+class NewFolder:
+    """A folder under a name that was never used before: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared scratch space, which is removed when the block ends."""
-    folder = scratch_folder(spark, purpose)
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    folder = NewFolder(spark, scratch_space(spark))
     try:
-        yield folder
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()
 
 
 def _is_hidden(name: str) -> bool:

@@ -12,11 +12,9 @@ AMOUNT_TOTAL = "decimal(28,3)"
 
 def strict(column: str, data_type: str, value: str | None = None) -> str:
     """``value`` (by default the column itself) as ``data_type``, failing if it does not fit."""
-    complaint = f"concat('{column} does not fit {data_type}: ', CAST({column} AS string))"
-    return (
-        f"coalesce(try_cast({value or column} AS {data_type}), "
-        f"CASE WHEN {column} IS NOT NULL THEN raise_error({complaint}) END)"
-    )
+    converted = f"try_cast({value or column} AS {data_type})"
+    failure = f"raise_error('{column} holds a value that does not fit {data_type}')"
+    return f"if({column} IS NULL, NULL, coalesce({converted}, {failure}))"
 
 
 def rounded_int(column: str) -> str:
@@ -25,17 +23,8 @@ def rounded_int(column: str) -> str:
 
 
 def amount(column: str) -> str:
-    """A double with exactly three decimals, halves going away from zero.
-
-    Spark converts a double to a decimal by way of its text. Whole thousandths, which nearly all
-    amounts are, give the same value through integer arithmetic in half the time.
-    """
-    thousandths = f"rint({column} * 1000D)"
-    return (
-        f"CASE WHEN abs({column}) < 1e11 AND {thousandths} / 1000D = {column} "
-        f"THEN CAST(CAST({thousandths} AS bigint) AS decimal(14,0)) * 0.001BD "
-        f"ELSE {strict(column, AMOUNT)} END"
-    )
+    """A number with exactly three decimals, halves going away from zero."""
+    return strict(column, AMOUNT)
 
 
 def loose_number(column: str) -> str:
@@ -46,17 +35,19 @@ def loose_number(column: str) -> str:
     """
     text = f"CAST({column} AS string)"
     return (
-        f"CASE WHEN length({text}) = 1 AND {text} >= '0' AND {text} <= '9' "
-        f"THEN CAST(CAST({text} AS int) AS double) "
-        rf"WHEN {text} RLIKE r'^ *[+-]?(\d++\.?\d*+|\.\d++) *\z' "
-        rf"THEN CAST(regexp_replace({text}, r'(\.\d)0*+([1-9])\d*', '$1$2') AS double) END"
+        rf"if({text} RLIKE r'^ *[+-]?(\d++\.?\d*+|\.\d++) *\z', "
+        rf"CAST(regexp_replace({text}, r'(\.\d)0*+([1-9])\d*', '$1$2') AS double), NULL)"
     )
 
 
 def loose_int(column: str) -> str:
-    """A code such as ``'1'``, ``'1.0'`` or ``' 1 '`` as ``int``; null if unreadable or too big."""
-    return f"try_cast(rint({loose_number(column)}) AS int)"
+    """A code such as ``'1'``, ``'1.0'`` or ``' 1 '`` as ``int``; null if unreadable or too big.
+
+    Nearly all codes are a single character, which needs no pattern matching.
+    """
+    rounded = f"try_cast(rint({loose_number(column)}) AS int)"
+    return f"if(length(CAST({column} AS string)) = 1, try_cast({column} AS int), {rounded})"
 
 
 def null_if_negative(column: str) -> str:
-    return f"CASE WHEN {column} >= 0 THEN {column} END"
+    return f"if({column} >= 0, {column}, NULL)"

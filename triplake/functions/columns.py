@@ -39,6 +39,10 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
     return as_column(value) - F.pmod(as_column(value), F.lit(step))
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    return F.least(F.greatest(as_column(value), F.lit(low)), F.lit(high))
+
+
 def ratio_if_positive(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double; null unless ``whole`` is above zero."""
     whole = as_column(whole)
@@ -54,6 +58,7 @@ def computed_once(value: Column) -> Column:
     """Keep a costly expression from being copied into each filter that uses its result.
 
     Catalyst pushes filters through a projection by repeating the projected expression, but stops
-    at a generator. Select the result under an alias, at most one per ``select``.
+    at a generator. What follows also gets a generated method of its own, which keeps long plans
+    within the size that the JVM compiles. Use at most one per ``select``, under an alias.
     """
     return F.explode(F.array(value))

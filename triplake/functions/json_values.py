@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.functions.columns import computed_once
 from triplake.functions.text_values import typed_value
 
 _STANDARD_JSON_ONLY = {
@@ -14,21 +15,18 @@ _STANDARD_JSON_ONLY = {
 }
 
 
-def parse_document(text: Column, data_type: str) -> Column:
-    """Parse ``text`` against ``data_type``; :func:`document_value` takes the value from the result.
+def with_document(rows: DataFrame, text: str, data_type: str, name: str) -> DataFrame:
+    """Add ``name``: the parsed ``text``, or null unless that is one JSON value of ``data_type``.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes an object for an
     array of one. Inside an envelope that must be read to its end, it can do neither.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
     schema = f"values array<{data_type}>, complete boolean, unfit string"
-    return F.from_json(envelope, schema, _STANDARD_JSON_ONLY)
-
-
-def document_value(parsed: Column) -> Column:
-    """The parsed value; null unless the text was exactly one JSON value of the declared type."""
-    exact = parsed["complete"] & parsed["unfit"].isNull() & (F.size(parsed["values"]) == 1)
-    return F.when(exact, F.get(parsed["values"], 0))
+    parsed = computed_once(F.from_json(envelope, schema, _STANDARD_JSON_ONLY))
+    exact = "_parsed.complete AND _parsed.unfit IS NULL AND size(_parsed.values) = 1"
+    document = F.explode_outer(F.expr(f"if({exact}, _parsed.values, NULL)"))
+    return rows.select("*", parsed.alias("_parsed")).select(*rows.columns, document.alias(name))
 
 
 def finite(number: Column) -> Column:
@@ -49,13 +47,17 @@ def variant_type(value: Column) -> Column:
 
 
 def variant_value(value: Column, data_type: str) -> Column:
-    """A variant as ``data_type``; null if JSON holds it as another kind, such as ``"12"``."""
+    """A variant as ``data_type``; null if JSON holds it as another kind, such as ``"12"``.
+
+    Values are converted from their JSON text, which is several times faster than ``variant_get``.
+    """
+    text = F.to_json(value)
     if data_type == "json":
-        return F.to_json(value)
+        return text
     if data_type == "timestamp_ntz":
-        return typed_value(F.try_variant_get(value, "$", "string"), data_type)
-    kind = F.schema_of_variant(value)
-    converted = F.try_variant_get(value, "$", data_type)
+        return typed_value(text.substr(F.lit(2), F.length(text) - 2), data_type)
     if data_type == "double":
-        return F.when(kind.rlike("^(DECIMAL|BIGINT|DOUBLE)"), finite(converted))
-    return F.when(kind == data_type.upper(), converted)
+        starts_like_number = F.ascii(text).between(ord("-"), ord("9"))
+        return F.when(starts_like_number, finite(text.try_cast(data_type)))
+    converted = (value if data_type == "string" else text).cast(data_type)
+    return F.when(F.schema_of_variant(value) == data_type.upper(), converted)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from triplake.functions.columns import ColumnOrName, as_column
 
+# A cast writes an exponent outside 0.001 to 10,000,000. This slower format has room for any double.
+_ALL_DECIMALS = "0." + "#" * 340
+
 
 def hashed_key(parts: Iterable[ColumnOrName], separator: str, null_text: str = "") -> Column:
     """Lower-case hex MD5 of the parts' text. A null part keeps its place as ``null_text``."""
@@ -20,21 +23,8 @@ def plain_number(number: ColumnOrName) -> Column:
     """A double in its shortest decimal form without exponent: ``7``, ``0.5``, ``10000000``."""
     number = as_column(number)
     size = F.abs(number)
-    text = number.cast("string")
     return (
         F.when((size < 1e15) & (F.rint(number) == number), number.cast("bigint").cast("string"))
-        .when(size.between(1e-3, 1e7) | ~text.contains("E"), text)
-        .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), _without_exponent(size)))
-    )
-
-
-def _without_exponent(size: Column) -> Column:
-    """Spell out a positive double that Spark prints as, say, ``1.25E-5``."""
-    text = size.cast("string")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
-    return (
-        F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
-        .when(whole_digits >= F.length(digits), F.rpad(digits, whole_digits, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
+        .when(size.between(1e-3, 1e7), number.cast("string"))
+        .otherwise(F.call_function("format_number", number, F.lit(_ALL_DECIMALS)))
     )

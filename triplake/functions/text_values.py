@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the patterns linear in time and flat in stack on very long lines.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED = '(?:[^"]++|"")*+'
+_BARE = '[^,"]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_BARE})'
 
 # How each type must be spelt, from the narrowest to the widest.
 SPELLINGS = {
@@ -21,20 +23,22 @@ SPELLINGS = {
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, unquoted and untrimmed; null if its quotes are not well formed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The untrimmed fields of a line; null if its quotes are not well formed.
+
+    Outer quotes are removed. Inner ones stay doubled until :func:`field_text` reads the field.
+    """
+    contents = F.lit(f'"?+((?<="){_QUOTED}|{_BARE})"?,')
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, _unquote)
+        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), contents, 1),
     )
 
 
+def field_text(field: Column) -> Column:
+    """The text that one of :func:`split_fields` stands for; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+
 def typed_value(text: Column, data_type: str) -> Column:
     """The value that ``text`` spells; null if it is empty or does not fit ``data_type``."""
-    if data_type == "string":
-        return F.when(text != "", text)
     return F.when(text.rlike(SPELLINGS[data_type]), text.try_cast(data_type))
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,10 +1,13 @@
-"""Iterative algorithms over a directed graph given as a frame of ``source``, ``target``, ``weight``.
+"""Iterative algorithms over a directed graph: a frame of ``source``, ``target`` and ``weight``.
 
-Each pass is written to shared storage, which keeps plans short and survives the loss of executors.
+A pass takes several steps and is then written to shared storage, which keeps plans short and
+survives the loss of executors.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from triplake.operators.joins import broadcast_if_small
 from triplake.operators.schemas import stack
 from triplake.session import materialize
 
-_STEPS_PER_PASS = 8
+_WALK_STEPS_PER_PASS = 12
+_PATH_STEPS_PER_PASS = 3
+_MOVES_PER_TASK = 1_000_000
 
 # A path's cost packs its weight above its number of edges, so that one minimum settles both.
 _EDGE_COUNT_BITS = 20
@@ -24,7 +29,7 @@ def page_rank(
     """The long-run share of visits, as ``score``, to each non-null ``node``.
 
     The walker follows an edge with probability ``damping``, and otherwise, or at a dead end, jumps
-    to any node. Steps go on until the scores change by less than ``tolerance`` in total.
+    to any node. Steps go on until one changes the scores by less than ``tolerance`` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -33,46 +38,44 @@ def page_rank(
     if not node_count:
         return scores
     moves = broadcast_if_small(materialize(_moves(nodes, edges, damping, node_count)))
+    tasks = math.ceil(moves.count() / _MOVES_PER_TASK)
+    # A step's change evolves just as the scores do, so it is carried along and needs no join.
+    started = _walk(scores.withColumn("change", F.col("score")), moves)
+    scores = stack([started, scores.select("node", (-F.col("score")).alias("change"))])
     change = float("inf")
     while change > tolerance:
-        before = scores.select("node", F.col("score").alias("before"))
-        for _ in range(_STEPS_PER_PASS):
-            scores = (
-                scores.join(moves, F.col("node").eqNullSafe(F.col("source")))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
+        scores = scores.repartition(tasks, "node")
+        for _ in range(_WALK_STEPS_PER_PASS):
+            scores = _walk(scores, moves)
         scores = materialize(scores)
-        moved = F.abs(F.sum("score") - F.coalesce(F.sum("before"), F.lit(0.0))).alias("moved")
-        change = stack([scores, before]).groupBy("node").agg(moved).agg(F.sum("moved")).first()[0]
-    visited = scores.where("node IS NOT NULL")
-    return visited.withColumn("score", F.col("score") / visited.agg(F.sum("score")).first()[0])
+        on_nodes = F.sum(F.when(F.col("node").isNotNull(), F.col("score")))
+        change, total = scores.agg(F.sum(F.abs("change")), on_nodes).first()
+    return scores.where("node IS NOT NULL").select("node", (F.col("score") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For all connected pairs, the least total ``weight`` and the fewest ``edges`` that achieve it.
 
-    Weights must be positive integers. Each pass extends, by one edge, only the paths that the pass
-    before improved, until none is left.
+    Weights must be positive integers. Each step extends, by one edge, only the paths that the step
+    before improved, until none is left. Paths are partitioned by source, which no step changes.
     """
     cost = F.shiftleft(F.col("weight").cast("bigint"), _EDGE_COUNT_BITS) + 1
-    paths = materialize(edges.select("source", "target", cost.alias("cost"), F.lit(True).alias("new")))
-    onward = broadcast_if_small(paths.selectExpr("source AS target", "target AS next", "cost AS extra"))
-    while not (frontier := paths.where("new")).isEmpty():
-        # A few paths fan out into many candidates, so they are spread out before the join.
-        extended = (
-            frontier.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
-            .join(onward, "target")
-            .where("source != next")
-            .selectExpr("source", "next AS target", "cost + extra AS candidate")
-        )
-        known, candidate = F.min("cost"), F.min("candidate")
-        best = F.least(known, candidate)
-        paths = materialize(
-            stack([paths, extended])
-            .groupBy("source", "target")
-            .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("new"))
-        )
+    paths = edges.select("source", "target", cost.alias("cost"), F.lit(True).alias("new"))
+    extend = paths.selectExpr("source AS target", "new", "target AS next", "cost AS extra")
+    stay = edges.selectExpr("target", "explode(array(true, false)) AS new", "target AS next")
+    onward = broadcast_if_small(materialize(stack([extend, stay.distinct()])))
+    known = F.min(F.when(F.col("extra").isNull(), F.col("cost")))
+    best = F.least(known, F.min(F.col("cost") + F.col("extra")))
+    while not paths.where("new").isEmpty():
+        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+        for _ in range(_PATH_STEPS_PER_PASS):
+            paths = (
+                paths.join(onward, ["target", "new"])
+                .where("source != next")
+                .groupBy("source", F.col("next").alias("target"))
+                .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("new"))
+            )
+        paths = materialize(paths)
     return paths.select(
         "source",
         "target",
@@ -81,6 +84,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    return (
+        scores.join(moves, F.expr("node <=> source"))
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("sum(score * chance) AS score"), F.expr("sum(change * chance) AS change"))
+    )
+
+
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
     """The ``chance`` of each move, with all jumps going by way of an extra node, null.
 

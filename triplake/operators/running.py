@@ -25,7 +25,8 @@ def with_earlier_max(
     Choosing the ranges reads ``rows`` twice. Costly row-by-row work, such as deriving ``value``,
     belongs in ``prepare``, which runs once and after that.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     # The bounds come from a sample, so both uses below must see one and the same split.
     ranged = materialize(prepare(ranged))
 

@@ -100,7 +100,7 @@ def ingest_months(
     run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
     extracted_at = moment(run_time).alias("extracted_at")
 
-    with files.temporary_folder(spark, "parsed-lines") as scratch:
+    with files.temporary_folder(spark) as scratch:
         parsed = Table(spark, scratch, _BY_FILE).write(chosen.parse())
 
         def append(service: Service) -> None:

@@ -47,7 +47,7 @@ class ReportTables:
 
     @property
     def report(self) -> Table:
-        return self.warehouse.table(_REPORT, by_time="report_date", grain="month")
+        return self.warehouse.table(_REPORT, by_time="report_date", grain="year")
 
     @property
     def finished_days(self) -> Table:

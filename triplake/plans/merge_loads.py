@@ -11,20 +11,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from triplake import files
 from triplake.functions.keys import hashed_key, plain_number
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.ranking import one_row_per_key
 from triplake.operators.schemas import Columns, ddl, stack
 from triplake.services import Service
-from triplake.session import map_concurrently, materialize
-from triplake.sinks.merges import insert_new, merge_by_key
-from triplake.sinks.table import Table, Warehouse
-from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns
+from triplake.session import map_concurrently
+from triplake.sinks.merges import insert_new, insert_new_in_turn, merge_by_key
+from triplake.sinks.table import Snapshot, Table, Warehouse
+from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns, good_rows
 from triplake.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -39,6 +38,7 @@ ROW_HASH_PARTS = (
     "fare_amount",
     "trip_distance",
 )
+_ROW_ID = "unique_row_id"
 _NUMBER_PARTS = ("fare_amount", "trip_distance")
 _TEXT_IDS = ("vendorid", "ratecodeid", "pulocationid", "dolocationid")
 _DELIVERY = ["extracted_at", "source_file"]
@@ -51,7 +51,7 @@ _FIRST_TIME = "coalesce(pickup_datetime, dropoff_datetime)"
 def row_hash() -> Column:
     """``unique_row_id``. Its parts are not separated, so zones 1, 23 and 12, 3 hash alike."""
     parts = (plain_number(part) if part in _NUMBER_PARTS else part for part in ROW_HASH_PARTS)
-    return hashed_key(parts, "").alias("unique_row_id")
+    return hashed_key(parts, "").alias(_ROW_ID)
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,10 @@ def loaded_trips(warehouse: Warehouse, service: Service) -> Table:
     return warehouse.table(f"loaded_{service.name}", by_time=_FIRST_TIME)
 
 
+def load_rejects(warehouse: Warehouse, service: Service) -> Table:
+    return warehouse.table(f"load_rejects_{service.name}")
+
+
 def load_month(landing: Landing, warehouse: Warehouse, service: Service, month: date) -> FileLoad:
     """Load one monthly file of a metered service."""
     return load_months(landing, warehouse, service, [month])[0]
@@ -77,36 +81,37 @@ def load_months(
 ) -> list[FileLoad]:
     """Load a metered service's monthly files in calendar order.
 
-    Each file is parsed into a staging area of its own, which the files can do side by side, and is
-    then merged in one step. A file with a bad line loads nothing: its bad lines go to
-    ``load_rejects_<service>``, and the later files are still loaded.
+    Each file is parsed into a staging folder of its own and then merged in one step. A file with a
+    bad line loads nothing: its bad lines go to ``load_rejects_<service>``, and the later files are
+    still loaded.
     """
     if not service.metered:
         raise ValueError(f"{service.name} trips have no fare or distance to hash")
-    spark = warehouse.spark
+    spark, table, columns = warehouse.spark, loaded_trips(warehouse, service), _columns(service)
+    table.create_if_absent(StructType.fromDDL(ddl(columns)))
+
+    def stage(name: str) -> tuple[Snapshot, int]:
+        bad = Observation()
+        lines = landing.open([name]).parse(_TEXT_IDS).observe(bad, F.count("reason").alias("lines"))
+        filename = F.lit(name.removesuffix(".gz")).alias("filename")
+        rows = good_rows(lines).select("*", row_hash(), filename).select(*columns)
+        return table.write(rows), bad.get["lines"]
+
     names = sorted({service.file_name(month) for month in months})
-    table, rejects = loaded_trips(warehouse, service), warehouse.table(f"load_rejects_{service.name}")
-    columns = _loaded_columns(service)
-    table.create_if_absent(StructType.fromDDL(f"unique_row_id string, filename string, {ddl(columns)}"))
-
-    with files.temporary_folder(spark, "staging") as staging:
-
-        def stage(name: str) -> tuple[DataFrame, int]:
-            staged = materialize(landing.open([name]).parse(_TEXT_IDS), f"{staging}/{name}")
-            return staged, bad_lines(staged).count()
-
-        outcomes = []
-        for name, (staged, bad_count) in zip(names, map_concurrently(spark, stage, names)):
-            if bad_count:
-                log.warning("%s is rejected: it has %d bad lines", name, bad_count)
-                merge_by_key(rejects, bad_lines(staged), ["file_name"])
-                outcomes.append(FileLoad(name, 0, bad_count))
-            else:
-                filename = F.lit(name.removesuffix(".gz")).alias("filename")
-                rows = staged.select(row_hash(), filename, *columns)
-                inserted = insert_new(table, rows, ["unique_row_id"])
-                outcomes.append(FileLoad(name, inserted.read().count(), 0))
-        return outcomes
+    staged = dict(zip(names, map_concurrently(spark, stage, names)))
+    accepted = {name: rows for name, (rows, bad_count) in staged.items() if not bad_count}
+    inserted = dict(zip(accepted, insert_new_in_turn(table, list(accepted.values()), [_ROW_ID])))
+
+    def outcome(name: str) -> FileLoad:
+        if name in inserted:
+            return FileLoad(name, inserted[name].read().count(), bad_lines=0)
+        log.warning("%s is rejected: it has %d bad lines", name, staged[name][1])
+        return FileLoad(name, rows_inserted=0, bad_lines=staged[name][1])
+
+    if rejected := [name for name in names if name not in accepted]:
+        found = bad_lines(landing.open(rejected).parse())
+        merge_by_key(load_rejects(warehouse, service), found, ["file_name"])
+    return map_concurrently(spark, outcome, names)
 
 
 def backfilled_trips(warehouse: Warehouse, service: Service) -> Table:
@@ -132,13 +137,14 @@ def backfill_log(warehouse: Warehouse, services: Sequence[Service]) -> DataFrame
     return logged.withColumn("table_rows", F.sum("rows_inserted").over(so_far))
 
 
-def _loaded_columns(service: Service) -> Columns:
-    """The file's columns that a loaded table has. Its ids are text, and it has no airport fee."""
-    return {
+def _columns(service: Service) -> Columns:
+    """The columns of a loaded table. Its ids are text, and it has no airport fee."""
+    from_file = {
         name: "string" if name in _TEXT_IDS else TRIP_FILE_COLUMNS[name]
         for name in declared_columns(service)
         if name != "airport_fee"
     }
+    return {_ROW_ID: "string", "filename": "string", **from_file}
 
 
 def _delivery_log(warehouse: Warehouse, service: Service) -> Table:
@@ -151,10 +157,10 @@ def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> Non
     if done.exists():
         pending = history.join(broadcast_if_small(done.read()), _DELIVERY, "left_anti")
     hashed = pending.select(row_hash(), *history.columns)
-    sighting = ["unique_row_id", *_DELIVERY]
-    first_seen = one_row_per_key(hashed.select(*sighting), ["unique_row_id"], least=_DELIVERY)
+    sighting = [_ROW_ID, *_DELIVERY]
+    first_seen = one_row_per_key(hashed.select(*sighting), [_ROW_ID], least=_DELIVERY)
     new = hashed.join(first_seen, sighting, "left_semi").select(*hashed.columns)
-    insert_new(table, new, ["unique_row_id"])
+    insert_new(table, new, [_ROW_ID])
 
     # Inserts are counted in the table, so the log is right even if a stop came just before it.
     read = pending.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"))

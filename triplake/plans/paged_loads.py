@@ -93,10 +93,15 @@ class _InferredColumn:
     holds: str
 
     def value(self, columns: Sequence[_InferredColumn]) -> Column:
-        raw = F.try_element_at("record", F.lit(self.field))
         own = {column.holds for column in columns if column.field == self.field}
-        adopted = [narrow for narrow, wide in _WIDER.items() if wide == self.holds and narrow not in own]
-        value = F.when(variant_type(raw).isin(self.holds, *adopted), variant_value(raw, self.holds))
+        narrower = {narrow for narrow, wide in _WIDER.items() if wide == self.holds}
+        taken = [self.holds, *narrower - own]
+
+        def convert(raw: Column) -> Column:
+            return F.when(variant_type(raw).isin(taken), variant_value(raw, self.holds))
+
+        # As a lambda, the field is looked up once and a wide table adds no generated code.
+        value = F.transform(F.array(F.try_element_at("record", F.lit(self.field))), convert)[0]
         return value.alias(self.name, metadata={"field": self.field, "holds": self.holds})
 
 

@@ -30,7 +30,7 @@ MEASURES = (
 
 def stage_trips(raw: DataFrame, service: Service, pickups: Interval | None = None) -> DataFrame:
     """A service's staged trips; with ``pickups``, only those picked up in that interval."""
-    columns, condition = _definition(service, raw.columns, pickups)
+    columns, condition = _definition(service, raw, pickups)
     return raw.where(condition).selectExpr(*columns)
 
 
@@ -43,7 +43,7 @@ def publish_staging_view(
     made from a DataFrame would go on showing only the files that it started with.
     """
     name = f"stage_{service.name}_trips"
-    columns, condition = _definition(service, spark.read.parquet(source_path).columns, pickups)
+    columns, condition = _definition(service, spark.read.parquet(source_path), pickups)
     source = source_path.replace("`", "``")
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
@@ -67,26 +67,30 @@ def code_conversions(service: Service) -> dict[str, str]:
 
 
 def _definition(
-    service: Service, raw_columns: Sequence[str], pickups: Interval | None
+    service: Service, raw: DataFrame, pickups: Interval | None
 ) -> tuple[list[str], str]:
     """The select list and the filter of a service's staging, as SQL."""
-    raw_name = {standard_name(column): column for column in raw_columns}
-    times = {
-        name: casts.strict(raw_name[name], "timestamp_ntz")
-        for name in ("pickup_datetime", "dropoff_datetime")
-    }
+    raw_name = {standard_name(column): column for column in raw.columns}
+    raw_type = {standard_name(column): data_type for column, data_type in raw.dtypes}
+
+    def typed(name: str, data_type: str) -> str:
+        """A column that has its type already stays bare, so that filters on it reach the scan."""
+        column = raw_name[name]
+        return column if raw_type[name] == data_type else casts.strict(column, data_type)
+
+    times = {name: typed(name, "timestamp_ntz") for name in ("pickup_datetime", "dropoff_datetime")}
     places = {
-        "pickup_location_id": casts.strict("pulocationid", "bigint"),
-        "dropoff_location_id": casts.strict("dolocationid", "bigint"),
+        "pickup_location_id": typed("pulocationid", "bigint"),
+        "dropoff_location_id": typed("dolocationid", "bigint"),
     }
     if service.metered:
         codes = code_conversions(service)
         columns = {
-            "vendor_id": casts.strict("vendorid", "bigint"),
+            "vendor_id": typed("vendorid", "bigint"),
             "rate_code_id": codes.pop("rate_code_id"),
             **places,
             **times,
-            "store_and_fwd_flag": "CAST(store_and_fwd_flag AS string)",
+            "store_and_fwd_flag": typed("store_and_fwd_flag", "string"),
             "passenger_count": casts.rounded_int("passenger_count"),
             **{name: casts.amount(name) for name in MEASURES},
             **codes,
@@ -94,11 +98,10 @@ def _definition(
         }
     else:
         columns = {
-            "dispatching_base_num": "CAST(dispatching_base_num AS string)",
+            service.operator: typed(service.operator, "string"),
             **times,
             **places,
-            "sr_flag": "CAST(sr_flag AS string)",
-            "affiliated_base_number": "CAST(affiliated_base_number AS string)",
+            **{name: typed(name, "string") for name in ("sr_flag", "affiliated_base_number")},
         }
     condition = f"{service.operator} IS NOT NULL"
     if pickups:

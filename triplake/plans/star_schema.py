@@ -16,7 +16,7 @@ from triplake.operators.schemas import stack
 from triplake.plans.dimensions import vendor_dimension, zone_dimension
 from triplake.plans.revenue_mart import monthly_zone_revenue
 from triplake.plans.staging import stage_trips
-from triplake.plans.trip_fact import fact_of, keyed_trips, merge_fact, unite_trips
+from triplake.plans.trip_fact import ZONE_COLUMNS, fact_of, keyed_trips, merge_fact, unite_trips
 from triplake.services import GREEN, METERED, Service
 from triplake.session import run_concurrently
 from triplake.sinks.table import Table, Warehouse
@@ -56,7 +56,7 @@ class StarSchema:
             fact=section.table("fct_trips", by_time="pickup_datetime"),
             zones=section.table("zone_dimension"),
             vendors=section.table("vendor_dimension"),
-            mart=section.table("monthly_zone_revenue", by_time="revenue_month", grain="month"),
+            mart=section.table("monthly_zone_revenue", by_time="revenue_month", grain="year"),
             test_results=section.table("test_results"),
             sample=dev_sample if target == "dev" else None,
         )
@@ -77,16 +77,18 @@ def build_tables(data: Dataset, star: StarSchema) -> None:
     build_from_fact(data, star)
 
 
-def build_fact(data: Dataset, star: StarSchema, keep_united: bool = False) -> None:
-    """Replace the deduplicated trips and the fact.
+def build_fact(data: Dataset, star: StarSchema, keep_steps: bool = False) -> None:
+    """Replace the fact.
 
-    ``keep_united`` also stores the trips as they were before deduplication, which costs another
-    copy of the data but shows which records lost.
+    ``keep_steps`` also stores the trips before and after deduplication, which costs two more copies
+    of the data but shows which records lost.
     """
-    united = unite_trips(data.trips_by_service(METERED), star.sample)
-    if keep_united:
-        united = star.united.replace(united).read()
-    trips = star.trips.replace(keyed_trips(united, data.payment_descriptions)).read()
+
+    def step(table: Table, rows: DataFrame) -> DataFrame:
+        return table.replace(rows).read() if keep_steps else rows
+
+    united = step(star.united, unite_trips(data.trips_by_service(METERED), star.sample))
+    trips = step(star.trips, keyed_trips(united, data.payment_descriptions))
     merge_fact(star.fact, fact_of(trips, data.zones), full_refresh=True)
 
 
@@ -119,7 +121,11 @@ def build_vendor_dimension(data: Dataset, star: StarSchema) -> CheckReport:
 
 
 def run_data_tests(data: Dataset, star: StarSchema) -> CheckReport:
-    """Run all data tests on the stored tables and their inputs, and store the results."""
+    """Run all data tests on the stored tables and their inputs, and store the results.
+
+    The deduplicated trips need not be stored: they are the fact without its zone names.
+    """
+    fact = star.fact.read()
     located = [
         checks.relationships(column, data.zones, "locationid")
         for column in ("pickup_location_id", "dropoff_location_id")
@@ -129,8 +135,8 @@ def run_data_tests(data: Dataset, star: StarSchema) -> CheckReport:
             stage_trips(data.trips(GREEN), GREEN, star.sample),
             [checks.not_null("vendor_id"), checks.not_null("pickup_datetime")],
         ),
-        "int_trips": (star.trips.read(), _trip_tests()),
-        "fct_trips": (star.fact.read(), _trip_tests() + located),
+        "int_trips": (fact.drop(*ZONE_COLUMNS), _trip_tests()),
+        "fct_trips": (fact, _trip_tests() + located),
         "taxi_zones": (data.zones, checks.primary_key("locationid")),
         "vendor_dimension": (star.vendors.read(), checks.primary_key("vendor_id")),
         "payment_descriptions": (data.payment_descriptions, checks.primary_key("payment_type")),

@@ -55,6 +55,7 @@ FACT_COLUMNS: Columns = {
 _TRIP_ID_PARTS = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 _TRIP_ID_NULL = "_dbt_utils_surrogate_key_null_"
 
+ZONE_COLUMNS = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
 SAME_TRIP = ("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
 _STREET_HAIL = 1
 _UNSTATED_PAYMENT = 0

@@ -62,7 +62,7 @@ def dev_window_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the trip fact in full, storing the united and the deduplicated trips on the way."""
     star = StarSchema.open(new_warehouse(spark))
-    star_schema.build_fact(Dataset(spark, data_dir), star, keep_united=True)
+    star_schema.build_fact(Dataset(spark, data_dir), star, keep_steps=True)
     return star.fact.read()
 
 

@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size, which is slower than not fusing operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _MAX_CONCURRENT_JOBS = 8
 
@@ -32,8 +34,8 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+def scratch_space(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
     A local session without that setting gets a temporary folder. A cluster must have it.
     """
@@ -44,7 +46,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder in the scratch space."""
+    return f"{scratch_space(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

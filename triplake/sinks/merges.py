@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from triplake.interval import Interval
 from triplake.operators.joins import flag_matches, without_matches
 from triplake.operators.schemas import stack
+from triplake.session import map_concurrently
 from triplake.sinks.table import Snapshot, Table
 
 
@@ -75,13 +76,30 @@ def merge_best(table: Table, rows: DataFrame, choose: Callable[[DataFrame], Data
 
 def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapshot:
     """Insert the rows whose key the table lacks, repeats included, and return them."""
-    stored, incoming = table.snapshot(), table.write(rows)
-    shared = stored.partitions & incoming.partitions
-    inserted = incoming.without(shared)
-    if shared:
-        candidates, known = incoming.only(shared).read(), stored.only(shared).read()
-        inserted += table.write(without_matches(candidates, known, key))
-    table.publish(stored + inserted)
+    return insert_new_in_turn(table, [table.write(rows)], key)[0]
+
+
+def insert_new_in_turn(
+    table: Table, batches: Sequence[Snapshot], key: Sequence[str]
+) -> list[Snapshot]:
+    """Do :func:`insert_new` for each of some batches that ``table.write`` has staged.
+
+    The keys that a batch must avoid are those of the table and of the batches before it. So all
+    batches are compared side by side, and only publishing them takes turns.
+    """
+    stored = table.snapshot()
+
+    def new_rows(position: int) -> Snapshot:
+        batch, before = batches[position], sum(batches[:position], stored)
+        shared = before.partitions & batch.partitions
+        if not shared:
+            return batch
+        unseen = without_matches(batch.only(shared).read(), before.only(shared).read(), key)
+        return batch.without(shared) + table.write(unseen)
+
+    inserted = map_concurrently(table.spark, new_rows, range(len(batches)))
+    for count in range(1, len(inserted) + 1):
+        table.publish(sum(inserted[:count], stored))
     return inserted
 
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from triplake.functions.times import day_of, month_of
+from triplake.functions.times import day_of
 from triplake.interval import Interval
 
-GRAINS = ("day", "month")
+GRAINS = ("day", "month", "year")
 
 # The value that names a partition; None for rows without one and in unpartitioned tables.
 Label = str | None
@@ -31,7 +31,7 @@ class ByValue:
 
 @dataclass(frozen=True)
 class ByPeriod:
-    """One folder per day or month of the SQL expression ``time``, labelled by its first day."""
+    """One folder per day, month or year of the SQL expression ``time``, named by its first day."""
 
     time: str
     grain: str = "month"
@@ -42,7 +42,8 @@ class ByPeriod:
             raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
 
     def label(self) -> Column:
-        return (day_of if self.grain == "day" else month_of)(F.expr(self.time))
+        day = day_of(F.expr(self.time))
+        return day if self.grain == "day" else F.trunc(day, self.grain)
 
     def touched(self, labels: Iterable[Label], interval: Interval) -> set[Label]:
         """The periods that share any time with the interval."""
@@ -53,17 +54,15 @@ class ByPeriod:
     def cut(self, labels: Iterable[Label], interval: Interval) -> set[Label]:
         """The periods, at most two, in which the interval starts or ends midway."""
         bounds = (interval.start, interval.end)
-        cut = {self._period(bound) for bound in bounds if not self._starts_period(bound)}
+        cut = {self._period(bound) for bound in bounds if datetime(*self._period(bound)) != bound}
         return {label for label in labels if label and _calendar_order(label) in cut}
 
     def latest(self, labels: Iterable[Label]) -> Label:
         return max(filter(None, labels), key=_calendar_order, default=None)
 
     def _period(self, moment: datetime) -> tuple[int, int, int]:
-        return moment.year, moment.month, moment.day if self.grain == "day" else 1
-
-    def _starts_period(self, moment: datetime) -> bool:
-        return moment.time() == time() and (self.grain == "day" or moment.day == 1)
+        month = 1 if self.grain == "year" else moment.month
+        return moment.year, month, moment.day if self.grain == "day" else 1
 
 
 def _calendar_order(label: str) -> tuple[int, ...]:

@@ -5,16 +5,19 @@ that stops halfway loses rows. Here every write goes to a new folder, and a smal
 then names the folders that make up the table. Until that file exists, readers see the table as it
 was. Partitions that a change does not touch are carried over by name and never copied.
 
-A table takes one writer at a time. Nothing is ever deleted from it; see ``Table.unused_folders``.
+A table takes one writer at a time. What earlier runs wrote is never deleted; ``unused_folders``
+lists what an operator may purge.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-import uuid
+import time
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,8 @@ from triplake.sinks.partitioning import ByPeriod, ByValue, Label
 # Spark's folder label for a null partition value.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
+MAX_FOLDERS_PER_PARTITION = 64
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -75,28 +80,26 @@ class Table:
         self.cluster_by = tuple(cluster_by)
         self._data = f"{self.path}/data"
         self._known_version = 0
+        self._unused_since: dict[files.NewFolder, float | None] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, partitioned in whatever way it was written."""
+        table = cls(spark, path)
+        if layout := table._newest()["partitioning"]:
+            table.partitioning = (ByPeriod if "grain" in layout else ByValue)(**layout)
+        return table
 
     def exists(self) -> bool:
         return self._version() > 0
 
     def snapshot(self) -> Snapshot:
         """The table as it is now; without columns or folders if it does not exist."""
-        version = self._version()
-        if not version:
-            return Snapshot(self.spark, self._data, StructType())
-        listed = json.loads(files.first_line(self.spark, self._version_file(version)))
-        schema = StructType.fromJson(listed["schema"])
-        if listed["partitioning"] != self._layout():
-            raise ValueError(
-                f"{self.path} is partitioned as {listed['partitioning']}, not as {self._layout()}"
-            )
-        return Snapshot(self.spark, self._data, schema, tuple(listed["folders"]))
+        return self._stored() if self.exists() else Snapshot(self.spark, self._data, StructType())
 
     def read(self, interval: Interval | None = None) -> DataFrame:
         """All rows, or those of an interval, for which only its own folders are listed."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        stored = self.snapshot()
+        stored = self._stored()
         if interval is None:
             return stored.read()
         touched = stored.only(self.partitioning.touched(stored.partitions, interval))
@@ -104,8 +107,8 @@ class Table:
 
     def write(self, rows: DataFrame) -> Snapshot:
         """Write rows in the table's layout. They stay invisible until they are published."""
-        folder = uuid.uuid4().hex
-        target = f"{self._data}/{folder}"
+        folder = files.NewFolder(self.spark, self._data)
+        self._unused_since[folder] = None
         layout = self.partitioning
         by = [layout.name] if layout else []
         arranged = rows.select("*", layout.label().alias(layout.name)) if layout else rows
@@ -114,9 +117,9 @@ class Table:
             arranged = arranged.hint("rebalance", layout.name)
         if self.cluster_by:
             arranged = arranged.sortWithinPartitions(*by, *self.cluster_by)
-        arranged.write.partitionBy(*by).parquet(target)
-        below = [f"/{name}" for name in files.list_names(self.spark, target)] if layout else [""]
-        return Snapshot(self.spark, self._data, rows.schema, tuple(folder + name for name in below))
+        arranged.write.partitionBy(*by).parquet(folder.path)
+        folders = self._partition_folders(folder.name) if layout else (folder.name,)
+        return Snapshot(self.spark, self._data, rows.schema, folders)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make the snapshot the table's content."""
@@ -143,18 +146,50 @@ class Table:
         self.publish(self.snapshot() + written)
         return written
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite the partitions that many small additions have spread over too many folders."""
+        stored = self.snapshot()
+        counts = Counter(map(_label, stored.folders))
+        if scattered := {label for label, count in counts.items() if count > max_folders}:
+            self.publish(stored.without(scattered) + self.write(stored.only(scattered).read()))
+
+    def discard_own_superseded(self, grace: timedelta) -> None:
+        """Remove what this object wrote and the table has not used for ``grace``.
+
+        Call it between changes. The grace lets queries that began on an older version finish.
+        """
+        used, now = _writes(self.snapshot()), time.monotonic()
+        for folder in [folder for folder in self._unused_since if folder.name not in used]:
+            since = self._unused_since[folder] = self._unused_since[folder] or now
+            if now - since >= grace.total_seconds():
+                folder.remove()
+                del self._unused_since[folder]
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which may be purged while no job uses the table."""
-        used = set(self.snapshot().folders)
-        used_writes = {folder.partition("/")[0] for folder in used}
-        found = []
-        for write in files.list_names(self.spark, self._data):
-            if self.partitioning and write in used_writes:
-                names = files.list_names(self.spark, f"{self._data}/{write}")
-                found += [f"{write}/{name}" for name in names]
-            else:
-                found.append(write)
-        return [f"{self._data}/{folder}" for folder in found if folder not in used]
+        stored, found = self.snapshot(), set()
+        partly_used = _writes(stored) if self.partitioning else ()
+        for write in files.list_names(self.spark, self._data, missing_ok=True):
+            found.update(self._partition_folders(write) if write in partly_used else [write])
+        return [f"{self._data}/{folder}" for folder in sorted(found.difference(stored.folders))]
+
+    def _partition_folders(self, write: str) -> tuple[str, ...]:
+        names = files.list_names(self.spark, f"{self._data}/{write}")
+        return tuple(f"{write}/{name}" for name in names)
+
+    def _stored(self) -> Snapshot:
+        listed = self._newest()
+        if listed["partitioning"] != self._layout():
+            raise ValueError(
+                f"{self.path} is partitioned as {listed['partitioning']}, not as {self._layout()}"
+            )
+        schema = StructType.fromJson(listed["schema"])
+        return Snapshot(self.spark, self._data, schema, tuple(listed["folders"]))
+
+    def _newest(self) -> dict:
+        if not (version := self._version()):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return json.loads(files.first_line(self.spark, self._version_file(version)))
 
     def _layout(self) -> dict[str, str] | None:
         return dataclasses.asdict(self.partitioning) if self.partitioning else None
@@ -192,6 +227,10 @@ class Warehouse:
         partitioning = ByPeriod(by_time, grain or self.grain) if by_time else None
         return Table(self.spark, self.path(name), partitioning)
 
+    def read(self, name: str) -> DataFrame:
+        """All rows of the named table, however it is partitioned."""
+        return Table.open(self.spark, self.path(name)).read()
+
     def section(self, name: str) -> Warehouse:
         """A part of the warehouse whose tables are kept apart from all others."""
         return dataclasses.replace(self, root=self.path(name))
@@ -200,3 +239,7 @@ class Warehouse:
 def _label(folder: str) -> Label:
     label = unquote(folder.partition("=")[2])
     return None if label in ("", _NULL_LABEL) else label
+
+
+def _writes(snapshot: Snapshot) -> set[str]:
+    return {folder.partition("/")[0] for folder in snapshot.folders}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import computed_once
-from triplake.functions.text_values import split_fields, typed_value
+from triplake.functions.text_values import field_text, split_fields, typed_value
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.schemas import Columns
 from triplake.services import FHV, GREEN, YELLOW, Service
@@ -101,20 +101,18 @@ def parse_lines(lines: DataFrame, headers: DataFrame, as_written: Collection[str
     texts = split_lines(lines, positions).selectExpr(
         "*", *(f"get(fields, at_{name}) AS text_{name}" for name in TRIP_FILE_COLUMNS)
     )
+    checked = {name: kind for name, kind in TRIP_FILE_COLUMNS.items() if kind != "string"}
     typed = texts.withColumns(
-        {name: typed_value(F.col(f"text_{name}"), kind) for name, kind in TRIP_FILE_COLUMNS.items()}
+        {name: typed_value(F.col(f"text_{name}"), kind) for name, kind in checked.items()}
     )
-    misfits = (
-        f"CASE WHEN text_{name} != '' AND {name} IS NULL THEN at_{name} END"
-        for name, kind in TRIP_FILE_COLUMNS.items()
-        if kind != "string"
-    )
-    judged = typed.withColumn("misfit", F.expr(f"least({', '.join(misfits)})"))
+    misfits = (f"if({name} IS NULL AND text_{name} != '', at_{name}, NULL)" for name in checked)
+    judged = typed.withColumn("misfit", computed_once(F.expr(f"least({', '.join(misfits)})")))
     reason = F.when(F.col("fields").isNull(), "shape").when(F.col("misfit").isNotNull(), "value")
+    as_text = TRIP_FILE_COLUMNS.keys() - checked.keys() | set(as_written)
     return judged.select(
         *(column for column in lines.columns if column != "line_text"),
         *(
-            typed_value(F.col(f"text_{name}"), "string").alias(name) if name in as_written else name
+            field_text(F.col(f"text_{name}")).alias(name) if name in as_text else name
             for name in TRIP_FILE_COLUMNS
         ),
         reason.alias("reason"),

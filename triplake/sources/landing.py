@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake import files
+from triplake.functions.columns import clamp
 from triplake.operators.joins import broadcast_if_small
 from triplake.services import Service
 from triplake.session import materialize
 from triplake.sources.csv_lines import parse_lines
 
-LINES_PER_PART = 200_000
+_SMALLEST_PART, _LARGEST_PART = 20_000, 2_000_000
 
 # The lines of a gzip file above this size are spread over many tasks before they are parsed.
 SPREAD_ABOVE_BYTES = 16 * 1024 * 1024
@@ -67,14 +68,14 @@ class Landing:
             pa.table({"file_name": list(names), "header_line": header_lines})
         )
         text = self.spark.read.option("recursiveFileLookup", True).text(paths)
-        lines = _below_header(
-            text.select(
-                self._file_name(F.col("_metadata.file_path")).alias("file_name"),
-                F.col("_metadata.file_path").alias("part"),
-                F.col("value").alias("line_text"),
-            ),
-            headers,
+        lines = text.select(
+            self._file_name(F.col("_metadata.file_path")).alias("file_name"),
+            F.col("_metadata.file_path").alias("part"),
+            F.col("value").alias("line_text"),
         )
+        like_header = F.col("line_text").isin(*set(header_lines))
+        stray_headers = _without_own_header(lines.where(like_header), headers)
+        lines = lines.where(~like_header).unionByName(stray_headers).drop("part")
         if any(part.endswith(".gz") and size > SPREAD_ABOVE_BYTES for part, size in first_parts):
             lines = lines.hint("rebalance")
         return CsvFiles(headers, lines)
@@ -86,30 +87,26 @@ class Landing:
         return F.when(uri.contains("%"), decoded).otherwise(name)
 
 
-def restore_files(archive: CsvFiles, folder: str, lines_per_part: int = LINES_PER_PART) -> Landing:
+def restore_files(archive: CsvFiles, folder: str, lines_per_part: int | None = None) -> Landing:
     """Write archived lines, which carry a ``line_id``, back out as monthly gzip CSV files.
 
-    A month with more than ``lines_per_part`` lines becomes a folder of parts, so that no task has
-    to write or read all of it. A file gets its name only once it is complete.
+    A large month becomes a folder of parts, so that no task has to write or read all of it. By
+    default there are enough parts to occupy the cluster. A file gets its name once it is complete.
     """
     spark = archive.lines.sparkSession
     landing = Landing(spark, folder)
-    with files.temporary_folder(spark, "csv-parts") as scratch:
-        sizes = archive.lines.groupBy("file_name").count()
-        parts = F.greatest(F.ceil(F.col("count") / lines_per_part), F.lit(1)).alias("parts")
-        plan = materialize(
-            archive.headers.join(sizes, "file_name", "left").select("file_name", "header_line", parts),
-            f"{scratch}/plan",
-        )
+    with files.temporary_folder(spark) as scratch:
+        plan = materialize(_parts_per_file(archive, lines_per_part), scratch)
         heads = plan.select(
             "file_name",
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
             F.col("header_line").alias("line_text"),
         )
+        part = F.pmod(F.xxhash64("line_id"), "parts").alias("part")
         bodies = archive.lines.join(broadcast_if_small(plan), "file_name").select(
-            "file_name", F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line_id", "line_text"
+            "file_name", part, "line_id", "line_text"
         )
-        draft = landing.path(f"_{scratch.rpartition('/')[2]}")
+        draft = files.NewFolder(spark, landing.path("_drafts")).path
         (
             bodies.unionByName(heads, allowMissingColumns=True)
             .repartition("file_name", "part")
@@ -127,10 +124,22 @@ def restore_files(archive: CsvFiles, folder: str, lines_per_part: int = LINES_PE
     return landing
 
 
-def _below_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Drop each part's header. Should it occur again further down, that copy stays as a bad line."""
-    lines = lines.join(broadcast_if_small(headers), "file_name")
-    is_header = F.col("line_text") == F.col("header_line")
-    copy = F.row_number().over(Window.partitionBy("part").orderBy("part"))
-    repeated = lines.where(is_header).withColumn("copy", copy).where("copy > 1").drop("copy")
-    return lines.where(~is_header).union(repeated).select("file_name", "line_text")
+def _parts_per_file(archive: CsvFiles, lines_per_part: int | None) -> DataFrame:
+    """Each file's header with its number of ``parts``."""
+    cores = archive.lines.sparkSession.sparkContext.defaultParallelism
+    share = F.sum("count").over(Window.partitionBy()) / (2 * cores)
+    size = lines_per_part or clamp(share, _SMALLEST_PART, _LARGEST_PART)
+    parts = F.greatest(F.ceil(F.col("count") / size), F.lit(1)).alias("parts")
+    sizes = archive.lines.groupBy("file_name").count()
+    return archive.headers.join(sizes, "file_name", "left").select(*archive.headers.columns, parts)
+
+
+def _without_own_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Drop one copy of its header from each part. Any other copy stays, to become a bad line."""
+    copy = F.row_number().over(Window.partitionBy("part", "line_text").orderBy("part"))
+    return (
+        lines.join(broadcast_if_small(headers), "file_name")
+        .withColumn("copy", copy)
+        .where("copy > 1 OR line_text != header_line")
+        .select(*lines.columns)
+    )

@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.columns import computed_once
-from triplake.functions.json_values import document_value, parse_document
+from triplake.functions.json_values import with_document
 from triplake.operators.joins import broadcast_if_small
 from triplake.session import materialize
 
@@ -47,11 +46,9 @@ def page_records(pages: DataFrame, record_type: str) -> DataFrame:
 
     A body that is not a JSON array of objects has no records.
     """
-    parsed = computed_once(parse_document(F.col("body"), f"array<{record_type}>")).alias("parsed")
-    records = document_value(F.col("parsed"))
-    objects_only = F.when(F.forall(records, lambda record: record.isNotNull()), records)
+    objects_only = F.when(F.forall("records", lambda record: record.isNotNull()), F.col("records"))
     return (
-        pages.select(*PAGE, parsed)
+        with_document(pages, "body", f"array<{record_type}>", "records")
         .select(*PAGE, F.posexplode(objects_only).alias("position", "record"))
         .select(*PAGE, (F.col("position") + 1).alias("record_no"), "record")
     )

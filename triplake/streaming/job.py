@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from triplake.sinks.table import Table
 
 SAVE_EVERY = "10 seconds"
+KEEP_SUPERSEDED = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
@@ -38,13 +40,20 @@ def merge_into(
     table: Table, stream: DataFrame, mode: str, merge: Callable[[DataFrame], object]
 ) -> StreamJob:
     """Pass each batch to ``merge``, which must not mind seeing one again after a stop."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        merge(batch)
+        tidy(table)
+
     table.create_if_absent(stream.schema)
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.path}/checkpoint")
-        .foreachBatch(lambda batch, _: merge(batch))
-    )
-    return StreamJob(writer, table.read)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
+    return StreamJob(writer.option("checkpointLocation", f"{table.path}/checkpoint"), table.read)
+
+
+def tidy(table: Table) -> None:
+    """Keep a table that changes every few seconds from piling up small and superseded files."""
+    table.compact()
+    table.discard_own_superseded(KEEP_SUPERSEDED)
 
 
 def append_to(path: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.columns import all_of, computed_once
-from triplake.functions.json_values import document_value, finite, parse_document
+from triplake.functions.columns import computed_once
+from triplake.functions.json_values import finite, with_document
 from triplake.functions.times import (
     MAX_EPOCH_MILLIS,
     MIN_EPOCH_MILLIS,
@@ -51,36 +51,37 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A ride is one JSON object with a pickup time, in which every known field is absent, null or a
     number that fits. Unknown fields are ignored. For any other message all values are null.
     """
-    parsed = computed_once(parse_document(F.col("payload"), MESSAGE_SCHEMA)).alias("parsed")
-    message = F.col("message")
-
-    def fits(field: str, column: str) -> Column:
-        value = message[field]
-        if column in _TIMES:
-            return value.isNull() | value.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
-        return value.isNull() | finite(value.cast("double")).isNotNull()
-
-    is_ride = message["lpep_pickup_datetime"].isNotNull() & all_of(
-        fits(field, column) for field, (column, _) in _FIELDS.items()
-    )
-    values = (
-        F.when(F.col("is_ride"), message[field]).alias(column)
-        for field, (column, _) in _FIELDS.items()
-    )
+    values = F.struct(*(column for column, _ in _FIELDS.values()))
     return (
-        messages.select("*", parsed)
-        .withColumn("message", document_value(F.col("parsed")))
-        .withColumn("is_ride", is_ride)
-        .select(*messages.columns, "is_ride", *values)
+        _with_fields(messages)
+        .select(*messages.columns, computed_once(F.when(_is_ride(), values)).alias("ride"))
+        .select(*messages.columns, F.col("ride").isNotNull().alias("is_ride"), "ride.*")
     )
 
 
 def decode_rides(messages: DataFrame) -> DataFrame:
     """Only the rides among the messages, without their payload."""
-    return decode_messages(messages).where("is_ride").drop("is_ride", "payload")
+    return _with_fields(messages).where(_is_ride()).drop("payload")
 
 
 def with_clock_times(rides: DataFrame) -> DataFrame:
     """Turn the two epoch times into the UTC ``pickup_datetime`` and ``dropoff_datetime``."""
     converted = rides.withColumns({millis: from_epoch_millis(millis) for millis in _TIMES})
     return converted.withColumnsRenamed(_TIMES)
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    fields = (f"message.{field} AS {column}" for field, (column, _) in _FIELDS.items())
+    parsed = with_document(messages, "payload", MESSAGE_SCHEMA, "message")
+    return parsed.selectExpr(*messages.columns, *fields)
+
+
+def _is_ride() -> Column:
+    """There is a pickup time, both times lie in the years 1 to 9999, and all numbers are finite."""
+    sizes = (F.abs(column) for column, kind in _FIELDS.values() if kind == "double")
+    return (
+        F.col("pickup_ms").isNotNull()
+        & (F.least(*_TIMES) >= MIN_EPOCH_MILLIS)
+        & (F.greatest(*_TIMES) <= MAX_EPOCH_MILLIS)
+        & (F.greatest(F.lit(0.0), *sizes) < float("inf"))
+    )

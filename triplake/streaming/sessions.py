@@ -25,7 +25,7 @@ from triplake.streaming.event_time import (
     per_window,
     trips_and_revenue,
 )
-from triplake.streaming.job import StreamJob, merge_into
+from triplake.streaming.job import StreamJob, merge_into, tidy
 from triplake.streaming.rides import decode_rides
 
 _ZONE = ["pulocationid"]
@@ -81,7 +81,8 @@ def _sessions_job(
     gap: timedelta,
     delay: timedelta,
 ) -> StreamJob:
-    stream = ride_cells(decode_rides(messages), gap, delay)
+    # A ride keeps its session open for the length of the gap, so its cell must wait as long.
+    stream = ride_cells(decode_rides(messages), gap, delay + gap)
     cells = warehouse.table(f"{name}_cells", "window_start")
     sessions = warehouse.table(name, "window_end")
     cells.create_if_absent(stream.schema)
@@ -91,6 +92,7 @@ def _sessions_job(
         incoming = merge_by_key(cells, changed, ["window_start", *_ZONE]).incoming
         if incoming.folders:
             _replace_sessions(sessions, cells, _earliest_start(incoming.read()), sessionize, gap)
+        tidy(cells)
 
     return merge_into(sessions, stream, "update", update)
 
