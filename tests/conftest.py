@@ -19,9 +19,6 @@ _SMALL_DATA = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

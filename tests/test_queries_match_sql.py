@@ -59,6 +59,7 @@ STATEMENTS: dict[Query, str] = {
     csv_files.csv_to_daily_report: csv_files_sql.REPORT_FROM_FILES,
     csv_files.csv_column_profile: csv_files_sql.COLUMN_PROFILE,
     csv_files.csv_reject_report: csv_files_sql.REJECTED_LINES,
+    csv_files.csv_file_sizes: csv_files_sql.FILE_SIZES,
     loads.monthly_merge_backfill: loads_sql.BACKFILL_LOG,
     loads.trip_corrections_upsert: loads_sql.UPSERTED_TRIPS,
     loads.trip_delete_insert: loads_sql.REPLACED_TRIPS,
@@ -104,6 +105,8 @@ STATEMENTS: dict[Query, str] = {
     audits.duplicate_key_profile: audits_sql.KEY_PROFILE,
     audits.row_hash_collisions: audits_sql.ROW_HASH_COLLISIONS,
     audits.trip_count_reconciliation: audits_sql.TRIP_COUNT_RECONCILIATION,
+    audits.lookback_coverage_audit: audits_sql.LOOKBACK_COVERAGE,
+    audits.monthly_refund_audit: audits_sql.MONTHLY_REFUNDS,
 }
 
 # The awkward rows also get awkward settings, on which no result may depend.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.text_values import SPELLINGS, split_fields, typed_value
-from triplake.sources.csv_lines import split_lines
+from triplake.functions.text_values import typed_value
+from triplake.sources.csv_lines import HEADER_NAMES, split_lines
 from triplake.sources.landing import CsvFiles
 
 
@@ -38,19 +38,31 @@ def column_profile(csv: CsvFiles) -> DataFrame:
     )
 
 
-def _value_counts(csv: CsvFiles) -> DataFrame:
-    text, kind = F.col("text"), F.col("kind")
-    narrowest = (
-        F.when(text == "", "empty")
-        .when(typed_value(text, "bigint").isNotNull(), "integer")
-        .when(text.rlike(SPELLINGS["double"]), "number")
-        .when(typed_value(text, "timestamp_ntz").isNotNull(), "time")
-        .otherwise("text")
+def file_sizes(csv: CsvFiles) -> DataFrame:
+    """Each file's lines below the header, and its unpacked UTF-8 bytes with one per line end."""
+    bodies = csv.lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("line_text") + 1).alias("bytes")
+    )
+    return csv.headers.join(bodies, "file_name", "left").selectExpr(
+        "file_name",
+        "coalesce(lines, 0) AS line_count",
+        "octet_length(header_line) + 1 + coalesce(bytes, 0) AS uncompressed_bytes",
     )
+
+
+def _value_counts(csv: CsvFiles) -> DataFrame:
+    kind = F.col("kind")
+    narrowest = f"""CASE
+        WHEN text = '' THEN 'empty'
+        WHEN {typed_value("text", "bigint")} IS NOT NULL THEN 'integer'
+        WHEN {typed_value("text", "double")} IS NOT NULL THEN 'number'
+        WHEN {typed_value("text", "timestamp_ntz")} IS NOT NULL THEN 'time'
+        ELSE 'text'
+    END"""
     return (
         split_lines(csv.lines, csv.headers)
         .select("file_name", F.posexplode("fields").alias("position", "text"))
-        .withColumn("kind", narrowest)
+        .withColumn("kind", F.expr(narrowest))
         .groupBy("file_name", "position")
         .agg(
             F.count_if(kind != "empty").alias("value_count"),
@@ -64,9 +76,11 @@ def _value_counts(csv: CsvFiles) -> DataFrame:
 
 def _header_columns(headers: DataFrame) -> DataFrame:
     files = headers.withColumn("service", F.substring_index("file_name", "_", 1))
-    names = F.posexplode(split_fields(F.lower("header_line"))).alias("position", "column_name")
+    names = F.posexplode(F.expr(HEADER_NAMES)).alias("position", "column_name")
     columns = files.select("file_name", "service", names)
-    having = columns.groupBy("service", "column_name").agg(F.count_distinct("file_name").alias("having"))
+    having = columns.groupBy("service", "column_name").agg(
+        F.count_distinct("file_name").alias("having")
+    )
     return (
         columns.join(having, ["service", "column_name"])
         .join(files.groupBy("service").count(), "service")

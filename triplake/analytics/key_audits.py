@@ -11,14 +11,15 @@ from triplake.functions.columns import all_present
 from triplake.functions.times import month_of
 from triplake.plans.merge_loads import ROW_HASH_PARTS, row_hash
 
-_FACT_KEY = ("vendorid", "pickup_datetime", "pulocationid")
-_INTERVAL_KEY = (*_FACT_KEY, "dropoff_datetime", "dolocationid")
+# The raw columns by which the fact and the interval staging tell trips apart.
+FACT_KEY = ("vendorid", "pickup_datetime", "pulocationid")
+INTERVAL_KEY = (*FACT_KEY, "dropoff_datetime", "dolocationid")
 
 
 def trip_key_profile(trips: DataFrame) -> DataFrame:
     """How many of a metered service's raw rows each job's key would treat as duplicates."""
     content = [column for column in trips.columns if column not in ("source_file", "extracted_at")]
-    keys = {"row": content, "merge": ROW_HASH_PARTS, "interval": _INTERVAL_KEY, "fact": _FACT_KEY}
+    keys = {"row": content, "merge": ROW_HASH_PARTS, "interval": INTERVAL_KEY, "fact": FACT_KEY}
     return nested_key_profile(trips, keys)
 
 
@@ -73,9 +74,9 @@ def trip_count_reconciliation(trips: DataFrame) -> DataFrame:
     """Per month, how stacked raw rows come down to fact trips, and how staged trips differ."""
     staged = all_present("vendorid", "pickup_datetime", "pulocationid", "dolocationid")
     per_fact_key = (
-        trips.groupBy("taxi_type", *_INTERVAL_KEY)
+        trips.groupBy("taxi_type", *INTERVAL_KEY)
         .count()
-        .groupBy("taxi_type", *_FACT_KEY)
+        .groupBy("taxi_type", *FACT_KEY)
         .agg(F.sum("count").alias("rows"), F.count_if(staged).alias("staged"))
     )
     raw_rows, fact_trips, interval_trips = F.sum("rows"), F.count("vendorid"), F.sum("staged")

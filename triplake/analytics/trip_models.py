@@ -6,12 +6,11 @@ Fitting and scoring then work on those weighted cells, and cost the same for any
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,9 @@ LAST_TRAINING_DAY = 24
 
 _ROUTE = ["pulocationid", "dolocationid"]
 _KNOWN_AT_PICKUP = ("pickup_datetime", *_ROUTE, "trip_distance")
-_HASHED_FEATURES = 1 << 13
-_RIDGE = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
+
+# The weight of the ridge penalty, in examples. It keeps rare categories near the average.
+_PENALTY_EXAMPLES = 2
 
 # A route's own trips count for half of what they suggest once there are this many.
 _ROUTE_PRIOR_TRIPS = 30
@@ -34,9 +34,6 @@ _ROUTE_PRIOR_TRIPS = 30
 _DEFAULT_MINUTES_PER_MILE = 5.0
 _DEFAULT_TIP_PROBABILITY = 0.5
 
-# Takes the training cells, a penalty and all cells, and adds ``expected`` to the latter.
-Learner = Callable[[DataFrame, float, DataFrame], DataFrame]
-
 
 def predict_durations(trips: DataFrame) -> DataFrame:
     """Held-out trips with ``actual_minutes`` and ``predicted_minutes``.
@@ -59,7 +56,7 @@ def predict_durations(trips: DataFrame) -> DataFrame:
         "hour": hour,
         "weekend_hour": F.when(F.weekday("pickup_datetime") >= 5, hour).otherwise("weekday"),
     }
-    scored = _with_expected(examples, features, log_minutes, _regress)
+    scored = _with_expected(examples, features, log_minutes, "gaussian")
     slowness = F.sum(log_minutes - F.col("expected")) / (F.count("*") + _ROUTE_PRIOR_TRIPS)
     routes = materialize(scored.where(_trains()).groupBy(_ROUTE).agg(slowness.alias("slowness")))
     minutes = F.coalesce(
@@ -90,8 +87,8 @@ def predict_tipping(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for end, location in zip(("from", "to"), _ROUTE):
         areas = {f"{end}_borough": "borough", f"{end}_service_zone": "service_zone"}
         located = look_up(located, location, zones, "locationid", areas)
-        features |= {area: F.coalesce(area, F.lit("")) for area in areas}
-    scored = _with_expected(located, features, F.col("tipped").cast("double"), _classify)
+        features |= {area: F.concat_ws(" ", F.lit(end), area) for area in areas}
+    scored = _with_expected(located, features, F.col("tipped").cast("double"), "binomial")
     probability = F.coalesce("expected", F.lit(_DEFAULT_TIP_PROBABILITY))
     return scored.where(~_trains()).select(*examples.columns, probability.alias("tip_probability"))
 
@@ -101,11 +98,11 @@ def _trains() -> Column:
 
 
 def _with_expected(
-    examples: DataFrame, features: Mapping[str, Column], label: Column, learner: Learner
+    examples: DataFrame, features: Mapping[str, Column], label: Column, family: str
 ) -> DataFrame:
     """Add the ``expected`` label, as learned from the training days; null if there are none.
 
-    Text features are categories and the others are numbers. None of them may be null.
+    Text features are categories and the others are numbers. None of them may be null or empty.
     """
     described, known = examples.withColumns(dict(features)), F.when(_trains(), label)
     summary = F.count(known).alias("weight"), F.avg(known).alias("label")
@@ -113,20 +110,25 @@ def _with_expected(
     example_count = cells.agg(F.sum("weight")).first()[0]
     if not example_count:
         return examples.withColumn("expected", F.lit(None).cast("double"))
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features))
-    cells = hasher.setOutputCol("features").transform(cells)
-    scored = learner(cells.where("weight > 0"), 2 / example_count, cells)
+    model = _linear_model(cells.select(*features), family, _PENALTY_EXAMPLES / example_count)
+    scored = model.fit(cells.where("weight > 0")).transform(cells)
     expected = materialize(scored.select(*features, "expected"))
     return described.join(broadcast_if_small(expected), list(features))
 
 
-def _regress(training: DataFrame, penalty: float, cells: DataFrame) -> DataFrame:
-    regression = LinearRegression(regParam=penalty, predictionCol="expected", **_RIDGE)
-    return regression.fit(training).transform(cells)
-
-
-def _classify(training: DataFrame, penalty: float, cells: DataFrame) -> DataFrame:
-    outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
-    logistic = LogisticRegression(regParam=penalty, family="binomial", **_RIDGE)
-    scored = logistic.fit(training.selectExpr("features", outcomes)).transform(cells)
-    return scored.withColumn("expected", vector_to_array("probability")[1])
+def _linear_model(features: DataFrame, family: str, penalty: float) -> Pipeline:
+    """A generalised linear model in which a category not seen in training has no effect."""
+    categories = [name for name, data_type in features.dtypes if data_type == "string"]
+    numbers = [name for name in features.columns if name not in categories]
+    indexes, flags = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "flags"))
+    regression = GeneralizedLinearRegression(
+        family=family, regParam=penalty, tol=1e-2, weightCol="weight", predictionCol="expected"
+    )
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=flags),
+            VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+            regression,
+        ]
+    )

@@ -1,7 +1,9 @@
-"""Exact reading of JSON text and of the variant values found in it."""
+"""Exact reading of JSON text, and SQL for the values found in it."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,18 @@ def with_document(rows: DataFrame, text: str, data_type: str, name: str) -> Data
     """Add ``name``: the parsed ``text``, or null unless that is one JSON value of ``data_type``.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes an object for an
-    array of one. Inside an envelope that must be read to its end, it can do neither.
+    array of one. Inside an envelope that must be read to its end, it can do neither. The envelope
+    ends with a hash of the text, which a text cannot contain in order to close the envelope early.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = f"values array<{data_type}>, complete boolean, unfit string"
+    seal = F.xxhash64(text)
+    envelope = F.concat(
+        F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
+    )
+    schema = f"values array<{data_type}>, seal bigint, unfit string"
     parsed = computed_once(F.from_json(envelope, schema, _STANDARD_JSON_ONLY))
-    exact = "_parsed.complete AND _parsed.unfit IS NULL AND size(_parsed.values) = 1"
-    document = F.explode_outer(F.expr(f"if({exact}, _parsed.values, NULL)"))
+    exact = F.expr("_parsed.unfit IS NULL AND size(_parsed.values) = 1")
+    sealed = F.col("_parsed.seal") == seal
+    document = F.explode_outer(F.when(exact & sealed, F.col("_parsed.values")))
     return rows.select("*", parsed.alias("_parsed")).select(*rows.columns, document.alias(name))
 
 
@@ -34,30 +41,32 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def variant_type(value: Column) -> Column:
-    """The narrowest type for a variant, ``json`` for objects and arrays, null for a null."""
-    kind = F.schema_of_variant(value)
-    is_time = variant_value(value, "timestamp_ntz").isNotNull()
-    return (
-        F.when(kind == "STRING", F.when(is_time, "timestamp_ntz").otherwise("string"))
-        .when(kind.isin("BIGINT", "BOOLEAN"), F.lower(kind))
-        .when(variant_value(value, "double").isNotNull(), "double")
-        .when(kind != "VOID", "json")
-    )
+@dataclass(frozen=True)
+class JsonValue:
+    """SQL for a JSON value's ``kind``, as ``schema_of_variant`` names it, and for its ``text``."""
 
+    kind: str
+    text: str
 
-def variant_value(value: Column, data_type: str) -> Column:
-    """A variant as ``data_type``; null if JSON holds it as another kind, such as ``"12"``.
+    @classmethod
+    def of_variant(cls, variant: str) -> JsonValue:
+        return cls(f"schema_of_variant({variant})", f"CAST({variant} AS string)")
 
-    Values are converted from their JSON text, which is several times faster than ``variant_get``.
-    """
-    text = F.to_json(value)
-    if data_type == "json":
-        return text
-    if data_type == "timestamp_ntz":
-        return typed_value(text.substr(F.lit(2), F.length(text) - 2), data_type)
-    if data_type == "double":
-        starts_like_number = F.ascii(text).between(ord("-"), ord("9"))
-        return F.when(starts_like_number, finite(text.try_cast(data_type)))
-    converted = (value if data_type == "string" else text).cast(data_type)
-    return F.when(F.schema_of_variant(value) == data_type.upper(), converted)
+    def narrowest_type(self) -> str:
+        """The name of the value's type: ``json`` for objects and arrays, and null for a null."""
+        return f"""CASE
+            WHEN {self.as_type("timestamp_ntz")} IS NOT NULL THEN 'timestamp_ntz'
+            WHEN {self.kind} IN ('STRING', 'BIGINT', 'BOOLEAN') THEN lower({self.kind})
+            WHEN {self.as_type("double")} IS NOT NULL THEN 'double'
+            WHEN {self.kind} != 'VOID' THEN 'json'
+        END"""
+
+    def as_type(self, data_type: str) -> str:
+        """The value as ``data_type``; null if JSON holds it as another kind, such as ``"12"``."""
+        if data_type == "timestamp_ntz":
+            return typed_value(self.text, data_type)
+        fits = f"{self.kind} = '{data_type.upper()}'"
+        if data_type == "double":
+            is_number = f"left({self.kind}, 7) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+            fits = f"{is_number} AND NOT endswith({self.text}, 'Infinity')"
+        return f"if({fits}, try_cast({self.text} AS {data_type}), NULL)"

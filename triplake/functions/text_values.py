@@ -1,4 +1,4 @@
-"""Exact reading of comma-separated lines and of typed values written as text.
+"""Exact reading of comma-separated lines and of typed values written as text, as SQL.
 
 Spark's CSV reader and casts forgive padding, exponents, dates without a time and unclosed quotes.
 The loads must be able to say which lines are malformed, so these expressions forgive nothing.
@@ -6,39 +6,38 @@ The loads must be able to say which lines are malformed, so these expressions fo
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Possessive quantifiers keep the patterns linear in time and flat in stack on very long lines.
 _QUOTED = '(?:[^"]++|"")*+'
 _BARE = '[^,"]*+'
 _FIELD = f'(?:"{_QUOTED}"|{_BARE})'
+_WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT_AND_COMMA = f'"?+((?<="){_QUOTED}|{_BARE})"?,'
 
-# How each type must be spelt, from the narrowest to the widest.
-SPELLINGS = {
+# How each type must be spelt.
+_SPELLINGS = {
     "bigint": r"^-?\d++\z",
     "double": r"^-?(?:\d++\.?\d*+|\.\d++)\z",
     "timestamp_ntz": r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
 }
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The untrimmed fields of a line; null if its quotes are not well formed.
 
     Outer quotes are removed. Inner ones stay doubled until :func:`field_text` reads the field.
     """
-    contents = F.lit(f'"?+((?<="){_QUOTED}|{_BARE})"?,')
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), contents, 1),
-    )
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'{_WELL_FORMED_LINE}'
+            THEN regexp_extract_all(concat({line}, ','), r'{_CONTENT_AND_COMMA}', 1)
+    END"""
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """The text that one of :func:`split_fields` stands for; null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return f"""if({field} != '', replace({field}, '""', '"'), NULL)"""
 
 
-def typed_value(text: Column, data_type: str) -> Column:
+def typed_value(text: str, data_type: str) -> str:
     """The value that ``text`` spells; null if it is empty or does not fit ``data_type``."""
-    return F.when(text.rlike(SPELLINGS[data_type]), text.try_cast(data_type))
+    return f"if({text} RLIKE r'{_SPELLINGS[data_type]}', try_cast({text} AS {data_type}), NULL)"

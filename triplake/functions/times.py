@@ -6,7 +6,7 @@ shift times that fall into a daylight-saving gap. These functions give one answe
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 
+def utc_now() -> datetime:
+    """What a clock that is set to UTC shows now."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A wall-clock literal."""
     return F.expr(f"TIMESTAMP_NTZ '{value}'")

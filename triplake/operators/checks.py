@@ -6,6 +6,7 @@ key share a single shuffle of just that key.
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -21,14 +22,12 @@ from triplake.operators.schemas import stack
 
 log = logging.getLogger(__name__)
 
-_COPIES = "_copies"
-
 
 @dataclass(frozen=True, eq=False)
 class Check:
     """A named rule about a column, and the aggregate that counts its ``failures``.
 
-    With a ``key``, the aggregate sees one row per distinct key with the number of its copies.
+    With a ``key``, the aggregate sees one row per distinct key with the number of its ``_copies``.
     ``prepare`` adds any column that the aggregate needs, keeping the rows as they are.
     """
 
@@ -39,32 +38,32 @@ class Check:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def named(self, name: str) -> Check:
-        return Check(name, self.column, self.failures, self.key, self.prepare)
+        return dataclasses.replace(self, name=name)
 
 
-def no_rows_where(name: str, column: str, broken: Column) -> Check:
-    """A custom rule. A row fails if ``broken`` is true for it, and passes if it is null."""
-    return Check(name, column, F.count_if(broken))
+def no_rows_where(name: str, column: str, broken: str) -> Check:
+    """A custom rule. A row fails if the SQL condition ``broken`` is true, and passes if null."""
+    return Check(name, column, F.expr(f"count_if({broken})"))
 
 
 def not_null(column: str) -> Check:
-    return no_rows_where("not_null", column, F.col(column).isNull())
+    return no_rows_where("not_null", column, f"{column} IS NULL")
 
 
 def accepted_values(column: str, values: Sequence[object]) -> Check:
-    return no_rows_where("accepted_values", column, ~F.col(column).isin(*values))
+    return Check("accepted_values", column, F.count_if(~F.col(column).isin(*values)))
 
 
 def non_negative(column: str) -> Check:
-    return no_rows_where("non_negative", column, F.col(column) < 0)
+    return no_rows_where("non_negative", column, f"{column} < 0")
 
 
 def positive(column: str) -> Check:
-    return no_rows_where("positive", column, F.col(column) <= 0)
+    return no_rows_where("positive", column, f"{column} <= 0")
 
 
 def not_before(column: str, earlier: str) -> Check:
-    return no_rows_where("time_order", column, F.col(column) < F.col(earlier))
+    return no_rows_where("time_order", column, f"{column} < {earlier}")
 
 
 def relationships(column: str, parent: DataFrame, key: str) -> Check:
@@ -74,25 +73,25 @@ def relationships(column: str, parent: DataFrame, key: str) -> Check:
     def mark(rows: DataFrame) -> DataFrame:
         return look_up(rows, column, parent.select(key).distinct(), key, {found: key})
 
-    orphan = F.col(column).isNotNull() & F.col(found).isNull()
-    return Check("relationships", column, F.count_if(orphan), prepare=mark)
+    orphans = F.expr(f"count_if({column} IS NOT NULL AND {found} IS NULL)")
+    return Check("relationships", column, orphans, prepare=mark)
 
 
 def unique(column: str) -> Check:
     """Counts the non-null values that occur more than once."""
-    repeated = F.col(column).isNotNull() & (F.col(_COPIES) > 1)
-    return Check("unique", column, F.count_if(repeated), key=(column,))
+    repeated = F.expr(f"count_if({column} IS NOT NULL AND _copies > 1)")
+    return Check("unique", column, repeated, key=(column,))
 
 
 def unique_combination(*columns: str) -> Check:
     """Counts the combinations that occur more than once, nulls being equal."""
-    repeated = F.count_if(F.col(_COPIES) > 1)
+    repeated = F.expr("count_if(_copies > 1)")
     return Check("unique_combination", ",".join(columns), repeated, key=columns)
 
 
 def no_surplus_rows(column: str) -> Check:
     """Counts by how many the rows exceed the distinct non-null values."""
-    surplus = F.coalesce(F.sum(_COPIES), F.lit(0)) - F.count(column)
+    surplus = F.expr(f"coalesce(sum(_copies), 0) - count({column})")
     return Check("no_surplus_rows", column, surplus, key=(column,))
 
 
@@ -107,15 +106,18 @@ def run_checks(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> Dat
     by_key = defaultdict(list)
     for check in checks:
         by_key[check.key].append(check)
-    counted = (
-        _count_failures(rows.groupBy(*key).agg(F.count("*").alias(_COPIES)) if key else rows, group)
-        for key, group in by_key.items()
-    )
+
+    def seen_by(key: tuple[str, ...]) -> DataFrame:
+        return rows.groupBy(*key).agg(F.expr("count(*) AS _copies")) if key else rows
+
+    counted = stack(_count_failures(seen_by(key), group) for key, group in by_key.items())
     outcome = ("check_name", "column_name", "failures", "passed")
-    return stack(counted).select(F.lit(table_name).alias("table_name"), *outcome)
+    return counted.select(F.lit(table_name).alias("table_name"), *outcome)
 
 
-def run_checks_per_group(rows: DataFrame, group: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+def run_checks_per_group(
+    rows: DataFrame, group: Sequence[str], checks: Sequence[Check]
+) -> DataFrame:
     """One row per group and check: ``check_name, rows_checked, failures, passed``."""
     if any(check.key for check in checks):
         raise ValueError("uniqueness is checked over a whole table, not per group")
@@ -133,7 +135,7 @@ class CheckReport:
     @classmethod
     def of(cls, results: DataFrame) -> CheckReport:
         """Evaluate the results of :func:`run_checks` and log each failed check."""
-        failed = tuple(results.where(~F.col("passed")).collect())
+        failed = tuple(results.where("NOT passed").collect())
         for check in failed:
             log.warning(
                 "%s.%s fails %s: %d",
@@ -175,20 +177,21 @@ def freshness(
     )
 
 
-def _count_failures(rows: DataFrame, checks: Sequence[Check], group: Sequence[str] = ()) -> DataFrame:
+def _count_failures(
+    rows: DataFrame, checks: Sequence[Check], group: Sequence[str] = ()
+) -> DataFrame:
     for check in checks:
         rows = check.prepare(rows) if check.prepare else rows
-    outcomes = (
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            check.failures.alias("failures"),
-        )
-        for check in checks
-    )
+    failures = F.array(*(check.failures for check in checks)).alias("failures")
+    labels = {
+        "check_name": F.lit([check.name for check in checks]),
+        "column_name": F.lit([check.column for check in checks]),
+    }
+    outcomes = "inline_outer(arrays_zip(check_name, column_name, failures))"
     return (
         rows.groupBy(*group)
-        .agg(F.count("*").alias("rows_checked"), F.array(*outcomes).alias("outcomes"))
-        .select(*group, "rows_checked", F.inline_outer("outcomes"))
-        .withColumn("passed", F.col("failures") == 0)
+        .agg(F.expr("count(*) AS rows_checked"), failures)
+        .withColumns(labels)
+        .selectExpr(*group, "rows_checked", outcomes)
+        .selectExpr("*", "failures = 0 AS passed")
     )

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.session import materialize
+from triplake.session import materialize, shuffle_partitions
 
 
 def with_earlier_max(
@@ -25,7 +25,7 @@ def with_earlier_max(
     Choosing the ranges reads ``rows`` twice. Costly row-by-row work, such as deriving ``value``,
     belongs in ``prepare``, which runs once and after that.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     # The bounds come from a sample, so both uses below must see one and the same split.
     ranged = materialize(prepare(ranged))
@@ -41,7 +41,8 @@ def with_earlier_max(
     )
     # ``carried`` has one row per shuffle partition, whatever the size of the data.
     return (
-        ranged.join(F.broadcast(carried), "_range")
+        ranged.repartitionById(ranges, "_range")
+        .join(F.broadcast(carried), "_range")
         .withColumn(name, F.greatest(F.max(value).over(rows_before), "_carried"))
         .drop("_range", "_carried")
     )

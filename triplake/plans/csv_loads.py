@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake import files
-from triplake.functions.times import moment
+from triplake.functions.times import moment, utc_now
 from triplake.interval import Interval
 from triplake.operators.checks import CheckReport
 from triplake.operators.schemas import stack
@@ -47,7 +47,7 @@ def convert_files(landing: Landing, warehouse: Warehouse) -> list[str]:
 
 
 def load_raw_tables(landing: Landing, warehouse: Warehouse) -> dict[str, int]:
-    """Convert new files, then rebuild ``raw_<service>`` for each service and ``rejected_lines``.
+    """Convert new files, then rebuild each ``<service>_tripdata`` and ``rejected_lines``.
 
     A file belongs to the service that its name starts with. Returns each raw table's row count.
     """
@@ -61,9 +61,9 @@ def load_raw_tables(landing: Landing, warehouse: Warehouse) -> dict[str, int]:
 
     def rebuild(service: str) -> tuple[str, int]:
         rows = good_rows(converted.only(by_service[service]).read())
-        name = f"raw_{service}"
-        stored = warehouse.table(name).replace(rows.select(F.lit(service).alias("taxi_type"), "*"))
-        row_count = stored.read().count()
+        name = f"{service}_tripdata"
+        labelled = rows.select(F.lit(service).alias("taxi_type"), "*")
+        row_count = warehouse.table(name).replace(labelled).read().count()
         log.info("%s holds %d rows", name, row_count)
         return name, row_count
 
@@ -97,8 +97,7 @@ def ingest_months(
     months = Interval.of_days(start, end).months()
     names = {service: [service.file_name(month) for month in months] for service in services}
     chosen = landing.open([name for service in names for name in names[service]])
-    run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
-    extracted_at = moment(run_time).alias("extracted_at")
+    extracted_at = moment(run_time or utc_now()).alias("extracted_at")
 
     with files.temporary_folder(spark) as scratch:
         parsed = Table(spark, scratch, _BY_FILE).write(chosen.parse())

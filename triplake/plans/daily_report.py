@@ -16,7 +16,8 @@ from triplake.operators.schemas import stack
 from triplake.plans.interval_staging import latest_trips, staging_checks
 from triplake.plans.lookup_loads import PAYMENT_NAMES
 from triplake.services import ALL_SERVICES, Service
-from triplake.session import map_concurrently, materialize
+from triplake.session import map_concurrently
+from triplake.sinks.check_results import record_checks
 from triplake.sinks.merges import replace_interval
 from triplake.sinks.table import Table, Warehouse
 
@@ -53,6 +54,10 @@ class ReportTables:
     def finished_days(self) -> Table:
         return self.warehouse.table("reported_days")
 
+    @property
+    def check_results(self) -> Table:
+        return self.warehouse.table("report_check_results")
+
 
 def daily_report(staged: Mapping[Service, DataFrame]) -> DataFrame:
     """Trips, revenue and distance per pickup day, service and payment method.
@@ -139,7 +144,7 @@ def check_report_tables(tables: ReportTables, payment_names: DataFrame) -> Check
         ),
         run_checks(_REPORT, tables.report.read(), _report_checks()),
     ]
-    return CheckReport.of(materialize(stack(results)))
+    return record_checks(tables.check_results, results)
 
 
 def require_whole_days(interval: Interval) -> None:

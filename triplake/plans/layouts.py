@@ -13,6 +13,7 @@ from triplake.functions import casts
 from triplake.interval import Interval
 from triplake.sinks.partitioning import ByPeriod
 from triplake.sinks.table import Table
+from triplake.sources.parquet_files import read_united
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +24,15 @@ class RowCounts:
     written: int
 
 
-def replace_from_parquet(source_path: str, table: Table) -> RowCounts:
-    """Make the table a copy of a Parquet file or folder, whatever rows and columns it had."""
-    source = table.spark.read.parquet(source_path)
+def replace_from_parquet(table: Table, *source_paths: str) -> RowCounts:
+    """Make the table a copy of Parquet files or folders, whatever rows and columns it had.
+
+    The columns of several sources are united by name.
+    """
+    source = read_united(table.spark, source_paths)
     written = table.replace(source)
     counts = RowCounts(read=source.count(), written=written.read().count())
-    log.info("read %d rows from %s and wrote %d", counts.read, source_path, counts.written)
+    log.info("read %d rows and wrote %d to %s", counts.read, counts.written, table.path)
     return counts
 
 
@@ -43,7 +47,9 @@ class TripsByDropoffDate:
     Queries must bound the dates, so that none scans the whole history by accident.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dropoff: str = "tpep_dropoff_datetime") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, dropoff: str = "tpep_dropoff_datetime"
+    ) -> None:
         self._days = ByPeriod(dropoff, grain="day", name="dropoff_date")
         self._table = Table(spark, path, self._days, cluster_by=["vendorid"])
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from triplake.services import Service
 from triplake.session import map_concurrently
 from triplake.sinks.merges import insert_new, insert_new_in_turn, merge_by_key
 from triplake.sinks.table import Snapshot, Table, Warehouse
-from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns, good_rows
+from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns
 from triplake.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ ROW_HASH_PARTS = (
     "trip_distance",
 )
 _ROW_ID = "unique_row_id"
+_KEY = [_ROW_ID]
 _NUMBER_PARTS = ("fare_amount", "trip_distance")
 _TEXT_IDS = ("vendorid", "ratecodeid", "pulocationid", "dolocationid")
 _DELIVERY = ["extracted_at", "source_file"]
@@ -90,28 +91,19 @@ def load_months(
     spark, table, columns = warehouse.spark, loaded_trips(warehouse, service), _columns(service)
     table.create_if_absent(StructType.fromDDL(ddl(columns)))
 
-    def stage(name: str) -> tuple[Snapshot, int]:
-        bad = Observation()
-        lines = landing.open([name]).parse(_TEXT_IDS).observe(bad, F.count("reason").alias("lines"))
+    def stage(name: str) -> Snapshot:
         filename = F.lit(name.removesuffix(".gz")).alias("filename")
-        rows = good_rows(lines).select("*", row_hash(), filename).select(*columns)
-        return table.write(rows), bad.get["lines"]
+        return table.write(landing.open([name]).parse(_TEXT_IDS).select("*", row_hash(), filename))
 
     names = sorted({service.file_name(month) for month in months})
     staged = dict(zip(names, map_concurrently(spark, stage, names)))
-    accepted = {name: rows for name, (rows, bad_count) in staged.items() if not bad_count}
-    inserted = dict(zip(accepted, insert_new_in_turn(table, list(accepted.values()), [_ROW_ID])))
-
-    def outcome(name: str) -> FileLoad:
-        if name in inserted:
-            return FileLoad(name, inserted[name].read().count(), bad_lines=0)
-        log.warning("%s is rejected: it has %d bad lines", name, staged[name][1])
-        return FileLoad(name, rows_inserted=0, bad_lines=staged[name][1])
-
-    if rejected := [name for name in names if name not in accepted]:
-        found = bad_lines(landing.open(rejected).parse())
-        merge_by_key(load_rejects(warehouse, service), found, ["file_name"])
-    return map_concurrently(spark, outcome, names)
+    rejected = _set_aside_bad_lines(list(staged.values()), load_rejects(warehouse, service))
+    accepted = [name for name in names if name not in rejected]
+    inserted = insert_new_in_turn(table, [staged[name].select(columns) for name in accepted], _KEY)
+    counts = dict(zip(accepted, map_concurrently(spark, lambda new: new.read().count(), inserted)))
+    for name, count in counts.items():
+        log.info("%s added %d rows", name, count)
+    return [FileLoad(name, counts.get(name, 0), rejected.get(name, 0)) for name in names]
 
 
 def backfilled_trips(warehouse: Warehouse, service: Service) -> Table:
@@ -147,6 +139,17 @@ def _columns(service: Service) -> Columns:
     return {_ROW_ID: "string", "filename": "string", **from_file}
 
 
+def _set_aside_bad_lines(staged: Sequence[Snapshot], rejects: Table) -> dict[str, int]:
+    """Store the staged files' bad lines, and count them for each file that has any."""
+    if not staged:
+        return {}
+    found = merge_by_key(rejects, bad_lines(Snapshot.union(staged).read()), ["file_name"]).incoming
+    counts = dict(found.read().groupBy("file_name").count().collect())
+    for name, count in sorted(counts.items()):
+        log.warning("%s is rejected: it has %d bad lines", name, count)
+    return counts
+
+
 def _delivery_log(warehouse: Warehouse, service: Service) -> Table:
     return warehouse.table(f"backfill_log_{service.name}")
 
@@ -158,9 +161,9 @@ def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> Non
         pending = history.join(broadcast_if_small(done.read()), _DELIVERY, "left_anti")
     hashed = pending.select(row_hash(), *history.columns)
     sighting = [_ROW_ID, *_DELIVERY]
-    first_seen = one_row_per_key(hashed.select(*sighting), [_ROW_ID], least=_DELIVERY)
+    first_seen = one_row_per_key(hashed.select(*sighting), _KEY, least=_DELIVERY)
     new = hashed.join(first_seen, sighting, "left_semi").select(*hashed.columns)
-    insert_new(table, new, [_ROW_ID])
+    insert_new(table, new, _KEY)
 
     # Inserts are counted in the table, so the log is right even if a stop came just before it.
     read = pending.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"))

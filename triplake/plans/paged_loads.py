@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.json_values import variant_type, variant_value
+from triplake import files
+from triplake.functions.json_values import JsonValue
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.schemas import Columns
 from triplake.session import materialize
@@ -68,14 +69,16 @@ def load_listings_inferred(table: Table, pages: DataFrame) -> PageLoad:
     amounts into text nor gets lost, and stored rows never have to be rewritten. Objects and arrays
     are kept as JSON text. Types are inferred from all new values, not from a sample.
     """
-    records = page_records(_pending_pages(table, pages), "map<string, variant>")
     stored = [
         _InferredColumn(column.name, column.metadata["field"], column.metadata["holds"])
         for column in table.snapshot().schema
         if column.name not in RECORD
     ]
-    columns = _widened(stored, _count_types(records))
-    return _append(table, records.select(*RECORD, *(column.value(columns) for column in columns)))
+    with files.temporary_folder(table.spark) as scratch:
+        records = materialize(_described_records(_pending_pages(table, pages)), scratch)
+        columns = _widened(stored, _count_types(records))
+        values = (column.value(columns) for column in columns)
+        return _append(table, records.select(*RECORD, *values))
 
 
 def snake_case(field: str) -> str:
@@ -95,23 +98,34 @@ class _InferredColumn:
     def value(self, columns: Sequence[_InferredColumn]) -> Column:
         own = {column.holds for column in columns if column.field == self.field}
         narrower = {narrow for narrow, wide in _WIDER.items() if wide == self.holds}
-        taken = [self.holds, *narrower - own]
-
-        def convert(raw: Column) -> Column:
-            return F.when(variant_type(raw).isin(taken), variant_value(raw, self.holds))
-
-        # As a lambda, the field is looked up once and a wide table adds no generated code.
-        value = F.transform(F.array(F.try_element_at("record", F.lit(self.field))), convert)[0]
+        found = F.try_element_at("record", F.lit(self.field))
+        text = F.when(found["type"].isin(self.holds, *narrower - own), found["text"])
+        value = text.cast("string" if self.holds == "json" else self.holds)
         return value.alias(self.name, metadata={"field": self.field, "holds": self.holds})
 
 
 def _typed_trips(pages: DataFrame) -> DataFrame:
     record_type = f"struct<{', '.join(f'{field}: variant' for field in LISTING_FIELDS)}>"
     values = (
-        variant_value(F.col("record")[field], data_type).alias(snake_case(field))
+        f"{JsonValue.of_variant(f'record.{field}').as_type(data_type)} AS {snake_case(field)}"
         for field, data_type in LISTING_FIELDS.items()
     )
-    return page_records(pages, record_type).select(*RECORD, *values)
+    return page_records(pages, record_type).selectExpr(*RECORD, *values)
+
+
+def _described_records(pages: DataFrame) -> DataFrame:
+    """Each ``record`` as a map from its fields to the ``type`` and ``text`` of their values."""
+    raw, described = JsonValue.of_variant("value"), JsonValue("value.kind", "value.text")
+    steps = (
+        f"struct({raw.kind} AS kind, {raw.text} AS text)",
+        f"struct({described.narrowest_type()} AS type, {described.text} AS text)",
+    )
+    records = page_records(pages, "map<string, variant>")
+    for step in steps:
+        records = records.selectExpr(
+            *RECORD, f"transform_values(record, (field, value) -> {step}) AS record"
+        )
+    return records
 
 
 def _pending_pages(table: Table, pages: DataFrame) -> DataFrame:
@@ -133,7 +147,7 @@ def _count_types(records: DataFrame) -> dict[str, Counter[str]]:
     """For each field, how many of its non-null values have which type."""
     counted = (
         records.select(F.explode("record").alias("field", "value"))
-        .groupBy("field", variant_type(F.col("value")).alias("type"))
+        .groupBy("field", "value.type")
         .count()
         .take(2 * MAX_INFERRED_COLUMNS + 1)
     )
@@ -157,7 +171,8 @@ def _widened(
         for data_type, count in types[field].items():
             wider = _WIDER.get(data_type)
             if data_type not in held and wider not in held:
-                needed[wider if data_type == "bigint" and wider in types[field] else data_type] += count
+                among_fractions = data_type == "bigint" and wider in types[field]
+                needed[wider if among_fractions else data_type] += count
         for data_type in sorted(needed, key=lambda data_type: (-needed[data_type], data_type)):
             name = f"{snake_case(field)}__{data_type}" if held else snake_case(field)
             while name in RECORD or any(column.name == name for column in columns):

@@ -16,9 +16,10 @@ from triplake.operators.schemas import stack
 from triplake.plans.dimensions import vendor_dimension, zone_dimension
 from triplake.plans.revenue_mart import monthly_zone_revenue
 from triplake.plans.staging import stage_trips
-from triplake.plans.trip_fact import ZONE_COLUMNS, fact_of, keyed_trips, merge_fact, unite_trips
+from triplake.plans.trip_fact import NO_LOOKBACK, fact_of, keyed_trips, merge_fact, unite_trips
 from triplake.services import GREEN, METERED, Service
 from triplake.session import run_concurrently
+from triplake.sinks.check_results import record_checks
 from triplake.sinks.table import Table, Warehouse
 from triplake.sources.dataset import Dataset
 
@@ -62,25 +63,34 @@ class StarSchema:
         )
 
 
-def build_star_schema(data: Dataset, star: StarSchema) -> CheckReport:
-    """Build every table and run the data tests. Failed tests are reported and drop nothing."""
-    build_tables(data, star)
-    return run_data_tests(data, star)
-
+def build_star_schema(
+    data: Dataset,
+    star: StarSchema,
+    *,
+    full_refresh: bool = False,
+    lookback: timedelta = NO_LOOKBACK,
+) -> CheckReport:
+    """Build every table in dependency order, and run the data tests.
 
-def build_tables(data: Dataset, star: StarSchema) -> None:
-    """Rebuild the fact, and then the dimensions and the mart.
-
-    Each table is replaced in one step, so a stopped build only needs to be run again.
+    Failed tests are reported and drop nothing. Each table changes in one step, so a stopped build
+    only needs to be run again.
     """
-    build_fact(data, star)
+    build_fact(data, star, full_refresh=full_refresh, lookback=lookback)
     build_from_fact(data, star)
+    return run_data_tests(data, star)
 
 
-def build_fact(data: Dataset, star: StarSchema, keep_steps: bool = False) -> None:
-    """Replace the fact.
+def build_fact(
+    data: Dataset,
+    star: StarSchema,
+    *,
+    full_refresh: bool = False,
+    lookback: timedelta = NO_LOOKBACK,
+    keep_steps: bool = False,
+) -> None:
+    """Stage, unite and deduplicate the raw trips, and store them as ``merge_fact`` describes.
 
-    ``keep_steps`` also stores the trips before and after deduplication, which costs two more copies
+    ``keep_steps`` also stores all trips before and after deduplication, which costs two more copies
     of the data but shows which records lost.
     """
 
@@ -89,14 +99,7 @@ def build_fact(data: Dataset, star: StarSchema, keep_steps: bool = False) -> Non
 
     united = step(star.united, unite_trips(data.trips_by_service(METERED), star.sample))
     trips = step(star.trips, keyed_trips(united, data.payment_descriptions))
-    merge_fact(star.fact, fact_of(trips, data.zones), full_refresh=True)
-
-
-def update_fact(data: Dataset, star: StarSchema, lookback: timedelta = timedelta(0)) -> None:
-    """Merge only the trips that are newer than the stored ones into the fact."""
-    united = unite_trips(data.trips_by_service(METERED), star.sample)
-    fact = fact_of(keyed_trips(united, data.payment_descriptions), data.zones)
-    merge_fact(star.fact, fact, lookback=lookback)
+    merge_fact(star.fact, fact_of(trips, data.zones), lookback=lookback, full_refresh=full_refresh)
 
 
 def build_from_fact(data: Dataset, star: StarSchema) -> None:
@@ -121,29 +124,19 @@ def build_vendor_dimension(data: Dataset, star: StarSchema) -> CheckReport:
 
 
 def run_data_tests(data: Dataset, star: StarSchema) -> CheckReport:
-    """Run all data tests on the stored tables and their inputs, and store the results.
-
-    The deduplicated trips need not be stored: they are the fact without its zone names.
-    """
-    fact = star.fact.read()
-    located = [
-        checks.relationships(column, data.zones, "locationid")
-        for column in ("pickup_location_id", "dropoff_location_id")
-    ]
+    """Run all data tests on the stored tables and their inputs, and store the results."""
     suites = {
         "stage_green_trips": (
             stage_trips(data.trips(GREEN), GREEN, star.sample),
             [checks.not_null("vendor_id"), checks.not_null("pickup_datetime")],
         ),
-        "int_trips": (fact.drop(*ZONE_COLUMNS), _trip_tests()),
-        "fct_trips": (fact, _trip_tests() + located),
         "taxi_zones": (data.zones, checks.primary_key("locationid")),
         "vendor_dimension": (star.vendors.read(), checks.primary_key("vendor_id")),
         "payment_descriptions": (data.payment_descriptions, checks.primary_key("payment_type")),
         "monthly_zone_revenue": (star.mart.read(), _mart_tests()),
     }
-    results = stack(run_checks(name, rows, tests) for name, (rows, tests) in suites.items())
-    return CheckReport.of(star.test_results.replace(results).read())
+    results = [run_checks(name, rows, tests) for name, (rows, tests) in suites.items()]
+    return record_checks(star.test_results, [_test_trips(star.fact.read(), data.zones), *results])
 
 
 def source_freshness(
@@ -165,9 +158,21 @@ def _known_service() -> Check:
     return checks.accepted_values("service_type", [service.label for service in METERED])
 
 
-def _trip_tests() -> list[Check]:
+def _test_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """The results for the fact and for the deduplicated trips.
+
+    Those are the fact's rows without their zone names, so one pass tests both.
+    """
     required = ("vendor_id", "service_type", "pickup_datetime", "total_amount")
-    return [*checks.primary_key("trip_id"), *map(checks.not_null, required), _known_service()]
+    tests = [
+        *checks.primary_key("trip_id"),
+        *map(checks.not_null, required),
+        _known_service(),
+        checks.relationships("pickup_location_id", zones, "locationid"),
+        checks.relationships("dropoff_location_id", zones, "locationid"),
+    ]
+    tested = "if(check_name = 'relationships', array(table_name), array(table_name, 'int_trips'))"
+    return run_checks("fct_trips", fact, tests).withColumn("table_name", F.explode(F.expr(tested)))
 
 
 def _mart_tests() -> list[Check]:

@@ -55,7 +55,7 @@ FACT_COLUMNS: Columns = {
 _TRIP_ID_PARTS = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
 _TRIP_ID_NULL = "_dbt_utils_surrogate_key_null_"
 
-ZONE_COLUMNS = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
+NO_LOOKBACK = timedelta(0)
 SAME_TRIP = ("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
 _STREET_HAIL = 1
 _UNSTATED_PAYMENT = 0
@@ -130,7 +130,7 @@ def merge_fact(
     fact: DataFrame,
     *,
     declared: Columns = FACT_COLUMNS,
-    lookback: timedelta = timedelta(0),
+    lookback: timedelta = NO_LOOKBACK,
     full_refresh: bool = False,
 ) -> None:
     """Bring the stored fact up to date with the trips picked up after its latest one.
@@ -142,7 +142,7 @@ def merge_fact(
     A changed model passes its own ``declared`` columns. The table gains the new ones and keeps the
     old ones, and rows read null in the columns that they were written without.
     """
-    if lookback < timedelta(0):
+    if lookback < NO_LOOKBACK:
         raise ValueError("the lookback cannot be negative")
     fact = enforce(fact, declared)
     if full_refresh or not table.exists():

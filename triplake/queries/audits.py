@@ -5,36 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.analytics import key_audits, raw_audits
+from triplake.analytics import delivery_audits, key_audits, raw_audits
 from triplake.operators.schemas import stack
 from triplake.plans import quarantine
-from triplake.queries.common import new_warehouse
+from triplake.queries.common import new_warehouse, raw_data
 from triplake.services import ALL_SERVICES, GREEN, METERED
-from triplake.sources.dataset import Dataset
+
+AUDITED_LOOKBACKS = (0, 7, 30, 60, 90, 365)
 
 
 def trip_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all raw trips into clean and quarantined ones, and list the latter with reasons."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = raw_data(spark, data_dir), new_warehouse(spark)
     quarantine.split_trips(warehouse, data.trips_by_service(ALL_SERVICES), data.zones)
     return quarantine.quarantine_overview(warehouse, ALL_SERVICES)
 
 
 def raw_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, value, sign and time-order checks on every yellow and green monthly file."""
-    return raw_audits.raw_value_checks(Dataset(spark, data_dir).stacked_trips(METERED))
+    return raw_audits.raw_value_checks(raw_data(spark, data_dir).stacked_trips(METERED))
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location ids and payment codes in raw trips that their lookups lack."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     trips = data.trips_by_service(ALL_SERVICES)
     return raw_audits.orphan_values(trips, data.zones, data.payment_names)
 
 
 def safe_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lenient conversion does to each spelling of green's text codes."""
-    trips = Dataset(spark, data_dir).trips(GREEN)
+    trips = raw_data(spark, data_dir).trips(GREEN)
     return raw_audits.loose_code_outcomes(trips, ["ratecodeid", "payment_type", "trip_type"])
 
 
@@ -42,15 +43,26 @@ def duplicate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each of the jobs' trip keys would treat as duplicates."""
     return stack(
         key_audits.trip_key_profile(trips).select(F.lit(service.name).alias("taxi_type"), "*")
-        for service, trips in Dataset(spark, data_dir).trips_by_service(METERED).items()
+        for service, trips in raw_data(spark, data_dir).trips_by_service(METERED).items()
     )
 
 
 def row_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different trips that the insert-only loads' row hash cannot tell apart."""
-    return key_audits.row_hash_collisions(Dataset(spark, data_dir).stacked_trips(METERED))
+    return key_audits.row_hash_collisions(raw_data(spark, data_dir).stacked_trips(METERED))
 
 
 def trip_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, why raw rows, the fact and the staged trips differ in number."""
-    return key_audits.trip_count_reconciliation(Dataset(spark, data_dir).stacked_trips(METERED))
+    return key_audits.trip_count_reconciliation(raw_data(spark, data_dir).stacked_trips(METERED))
+
+
+def lookback_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late trips that lookbacks from none to a year would miss, to choose one for the fact."""
+    trips = raw_data(spark, data_dir).stacked_trips(METERED)
+    return delivery_audits.lookback_coverage(trips, AUDITED_LOOKBACKS)
+
+
+def monthly_refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's refunds, and the revenue that the marts still show for the refunded trips."""
+    return delivery_audits.monthly_refunds(raw_data(spark, data_dir).stacked_trips(METERED))

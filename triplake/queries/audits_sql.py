@@ -114,3 +114,35 @@ FROM (
     GROUP BY ALL
 )
 """
+
+LOOKBACK_COVERAGE = f"""
+WITH dated AS (FROM ({METERED_ROWS}) WHERE vendorid IS NOT NULL AND pickup_datetime IS NOT NULL),
+trips AS (
+    SELECT pickup_datetime, min(extracted_at) AS first_fetch
+    FROM dated
+    GROUP BY taxi_type, vendorid, pickup_datetime, pulocationid
+), marked AS (
+    SELECT *, (SELECT max(pickup_datetime) FROM dated WHERE extracted_at < first_fetch) AS mark
+    FROM trips
+)
+SELECT lookback_days, (SELECT count(*) FROM marked) AS trip_count,
+    (SELECT count(*) FROM marked WHERE pickup_datetime + to_days(lookback_days) <= mark)
+        AS missed_trips
+FROM unnest([0, 7, 30, 60, 90, 365]) lookbacks(lookback_days)
+"""
+
+MONTHLY_REFUNDS = f"""
+WITH totals AS (
+    SELECT DISTINCT taxi_type, pickup_datetime, total_amount,
+        (taxi_type, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid) AS trip
+    FROM ({METERED_ROWS})
+)
+SELECT refund.taxi_type, date_trunc('month', refund.pickup_datetime)::DATE AS pickup_month,
+    count(*) AS refund_count, count(charge.total_amount) AS matched_refunds,
+    CAST(sum(charge.total_amount::DECIMAL(18,3)) AS DECIMAL(28,3)) AS refunded_amount
+FROM totals refund
+LEFT JOIN totals charge
+    ON charge.trip IS NOT DISTINCT FROM refund.trip AND charge.total_amount = -refund.total_amount
+WHERE refund.total_amount < 0
+GROUP BY ALL
+"""

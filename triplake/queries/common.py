@@ -1,4 +1,4 @@
-"""What the ready-made runs share: a new warehouse for each, and their standard dates."""
+"""What the ready-made runs share: their input, a new warehouse for each, and standard dates."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from triplake.interval import Interval
-from triplake.session import scratch_folder
+from triplake.session import scratch_folder, tune
 from triplake.sinks.table import Warehouse
+from triplake.sources.dataset import Dataset
 
 # Incremental jobs are run twice: as on this day, and then with everything fetched since.
 FIRST_RUN = datetime(2021, 3, 15)
@@ -16,5 +17,10 @@ FIRST_RUN = datetime(2021, 3, 15)
 REPORTED_DAYS = Interval.of_days(date(2021, 1, 1), date(2025, 11, 30))
 
 
+def raw_data(spark: SparkSession, data_dir: str) -> Dataset:
+    """The raw tables in ``data_dir``, on a session whose unset settings have been filled in."""
+    return Dataset(tune(spark), data_dir)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

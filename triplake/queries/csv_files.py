@@ -7,16 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.analytics.csv_profile import column_profile
+from triplake.analytics.csv_profile import column_profile, file_sizes
 from triplake.operators.schemas import conform, stack
 from triplake.plans import csv_loads, merge_loads
 from triplake.plans.daily_report import ReportTables
-from triplake.queries.common import new_warehouse
+from triplake.queries.common import new_warehouse, raw_data
 from triplake.services import ALL_SERVICES, METERED, Service
 from triplake.session import map_concurrently
 from triplake.sinks.table import Warehouse
 from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines
-from triplake.sources.dataset import Dataset
 from triplake.sources.landing import CsvFiles, Landing, restore_files
 
 # Start date, end date and run time of two ingestions, which both cover February.
@@ -59,7 +58,7 @@ def month_range_append_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take four months all the way from their CSV files to the daily report."""
     landing, warehouse = _landed(spark, data_dir)
-    names = Dataset(spark, data_dir).payment_names
+    names = raw_data(spark, data_dir).payment_names
     csv_loads.report_from_files(landing, warehouse, names, REPORTED_FROM, REPORTED_TO, ALL_SERVICES)
     return ReportTables(warehouse).report.read()
 
@@ -69,13 +68,18 @@ def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(_archive(spark, data_dir))
 
 
+def csv_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of lines and the unpacked size of each monthly file."""
+    return file_sizes(_archive(spark, data_dir))
+
+
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a typed load would set aside, and why."""
     return bad_lines(_archive(spark, data_dir).parse())
 
 
 def _archive(spark: SparkSession, data_dir: str) -> CsvFiles:
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return CsvFiles(headers=data.table("trip_csv_files"), lines=data.table("trip_csv_lines"))
 
 

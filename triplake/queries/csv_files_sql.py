@@ -89,6 +89,14 @@ FROM named LEFT JOIN cells USING (file_name, column_no, column_name)
 GROUP BY file_name, service, column_no, column_name
 """
 
+FILE_SIZES = """
+SELECT file_name, count(line_id) AS line_count,
+    CAST(strlen(header_line) + ifnull(sum(strlen(line_text)), 0) + line_count + 1 AS BIGINT)
+        AS uncompressed_bytes
+FROM trip_csv_files LEFT JOIN trip_csv_lines USING (file_name)
+GROUP BY file_name, header_line
+"""
+
 MERGED_FILES = f"""{_PARSED}
 SELECT taxi_type, md5({ROW_TEXT}) AS unique_row_id, file_name[:-4] AS filename,
     * EXCLUDE (taxi_type, file_name, airport_fee, dispatching_base_num, sr_flag,

@@ -16,7 +16,7 @@ from triplake.plans.daily_report import (
     stage_interval,
 )
 from triplake.plans.interval_staging import latest_trips
-from triplake.queries.common import FIRST_RUN, REPORTED_DAYS, new_warehouse
+from triplake.queries.common import FIRST_RUN, REPORTED_DAYS, new_warehouse, raw_data
 from triplake.services import ALL_SERVICES, FHV, GREEN, YELLOW, Service
 from triplake.sources.dataset import Dataset
 
@@ -29,22 +29,22 @@ INTERRUPTED_DAY = Interval.of_days(date(2021, 2, 1), date(2021, 2, 1))
 
 def interval_stage_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the reported days' yellow trips: cleaned, labelled and in their latest extraction."""
-    return _staged(Dataset(spark, data_dir), YELLOW)
+    return _staged(raw_data(spark, data_dir), YELLOW)
 
 
 def interval_stage_green(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the reported days' green trips: cleaned, labelled and in their latest extraction."""
-    return _staged(Dataset(spark, data_dir), GREEN)
+    return _staged(raw_data(spark, data_dir), GREEN)
 
 
 def interval_stage_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the reported days' for-hire trips, each in its latest extraction."""
-    return _staged(Dataset(spark, data_dir), FHV)
+    return _staged(raw_data(spark, data_dir), FHV)
 
 
 def interval_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged yellow trips after a second run that starts at noon, amid stored trips."""
-    data, tables = Dataset(spark, data_dir), ReportTables(new_warehouse(spark))
+    data, tables = raw_data(spark, data_dir), ReportTables(new_warehouse(spark))
     for seen, interval in ((data.extracted_before(FIRST_RUN), FIRST_STAGED), (data, REPROCESSED)):
         stage_interval(tables, seen.trips_by_service([YELLOW]), data.payment_names, interval)
     return tables.staged(YELLOW).read()
@@ -52,7 +52,7 @@ def interval_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the daily report, staging the trips on the fly."""
-    data, tables = Dataset(spark, data_dir), ReportTables(new_warehouse(spark))
+    data, tables = raw_data(spark, data_dir), ReportTables(new_warehouse(spark))
     staged = {
         service: latest_trips(data.trips(service), service, data.payment_names)
         for service in ALL_SERVICES
@@ -63,7 +63,7 @@ def daily_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after a session that stopped half-way through a day, and one that caught up."""
-    data, tables = Dataset(spark, data_dir), ReportTables(new_warehouse(spark))
+    data, tables = raw_data(spark, data_dir), ReportTables(new_warehouse(spark))
     early = data.extracted_before(FIRST_RUN).trips_by_service(ALL_SERVICES)
     catch_up(tables, early, data.payment_names, FINISHED_BEFORE_PAUSE)
     stage_interval(tables, early, data.payment_names, INTERRUPTED_DAY)
@@ -73,7 +73,7 @@ def daily_report_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each quality check, run on their own over the finished tables."""
-    data, tables = Dataset(spark, data_dir), ReportTables(new_warehouse(spark))
+    data, tables = raw_data(spark, data_dir), ReportTables(new_warehouse(spark))
     run_interval(tables, data.trips_by_service(ALL_SERVICES), data.payment_names, REPORTED_DAYS)
     return check_report_tables(tables, data.payment_names).results
 

@@ -11,7 +11,7 @@ from triplake.analytics import questions
 from triplake.interval import Interval
 from triplake.operators.schemas import stack
 from triplake.plans import corrections, layouts, lookup_loads, merge_loads, paged_loads
-from triplake.queries.common import FIRST_RUN, new_warehouse
+from triplake.queries.common import FIRST_RUN, new_warehouse, raw_data
 from triplake.services import GREEN, METERED, YELLOW
 from triplake.session import map_concurrently
 from triplake.sources.dataset import Dataset, with_standard_names
@@ -24,7 +24,7 @@ VENDOR_DAYS = (date(2024, 3, 1), date(2024, 3, 15))
 
 def monthly_merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of an insert-only backfill of all deliveries that stops once and is resumed."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = raw_data(spark, data_dir), new_warehouse(spark)
     for seen in (data.extracted_before(BACKFILL_STOPS_AT), data):
         merge_loads.backfill(warehouse, seen.trips_by_service(METERED))
     return merge_loads.backfill_log(warehouse, METERED)
@@ -32,7 +32,7 @@ def monthly_merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow trips after two upserts, with what the second did to each as ``last_action``."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     table = new_warehouse(spark).table("corrected_yellow", by_time="tpep_pickup_datetime")
     corrections.upsert_trips(table, data.extracted_before(FIRST_RUN).raw_trips(YELLOW))
     merge = corrections.upsert_trips(table, data.extracted_since(FIRST_RUN).raw_trips(YELLOW))
@@ -41,7 +41,7 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green trips after a later batch has replaced all stored rows of the trips it holds."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     table = new_warehouse(spark).table("corrected_green", by_time="lpep_pickup_datetime")
     table.replace(data.extracted_before(FIRST_RUN).raw_trips(GREEN))
     corrections.replace_trips(table, data.extracted_since(FIRST_RUN).raw_trips(GREEN))
@@ -50,7 +50,7 @@ def trip_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three lookups as CSV, load and check them, and return the zone dimension."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = raw_data(spark, data_dir), new_warehouse(spark)
     folder = warehouse.path("lookup_files")
     map_concurrently(
         spark,
@@ -63,12 +63,12 @@ def lookup_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitioned_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yellow trips by dropoff date and vendor, and total the rows of each."""
-    return _by_dropoff_date(Dataset(spark, data_dir)).inventory()
+    return _by_dropoff_date(raw_data(spark, data_dir)).inventory()
 
 
 def distinct_vendors_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fifteen days' vendors on the plain yellow trips and on their partitioned copy."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     dropped_off = Interval.of_days(*VENDOR_DAYS).holds("dropoff_datetime")
     trips = {
         "plain": data.trips(YELLOW).where(dropped_off),
@@ -82,7 +82,7 @@ def distinct_vendors_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yellow_rewrite_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the yellow trips as evenly sized files, and profile the copy."""
-    data, copy = Dataset(spark, data_dir), new_warehouse(spark).table("yellow_copy")
+    data, copy = raw_data(spark, data_dir), new_warehouse(spark).table("yellow_copy")
     layouts.rewrite_evenly(data.raw_trips(YELLOW), copy)
     return questions.trip_profile(with_standard_names(copy.read()), data.zones, PROFILED_DAY)
 
@@ -114,4 +114,4 @@ def _by_dropoff_date(data: Dataset) -> layouts.TripsByDropoffDate:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).table("trip_api_pages")
+    return raw_data(spark, data_dir).table("trip_api_pages")

@@ -5,49 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.analytics import demand_clusters, estimates, tariffs, trip_models, zone_network
+from triplake.queries.common import raw_data
 from triplake.services import ALL_SERVICES, METERED, YELLOW
-from triplake.sources.dataset import Dataset
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trips per service by month, by year and overall."""
-    return estimates.approx_distinct_trips(Dataset(spark, data_dir).stacked_trips(ALL_SERVICES))
+    return estimates.approx_distinct_trips(raw_data(spark, data_dir).stacked_trips(ALL_SERVICES))
 
 
 def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail fares, distances and durations per service and month."""
-    return estimates.approx_percentiles(Dataset(spark, data_dir).stacked_trips(METERED))
+    return estimates.approx_percentiles(raw_data(spark, data_dir).stacked_trips(METERED))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones by their importance in the network of trips."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return zone_network.zone_flow_rank(data.stacked_trips(ALL_SERVICES), data.zones)
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest travel time between any two zones, by chaining observed routes."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return zone_network.zone_travel_times(data.stacked_trips(ALL_SERVICES), data.zones)
 
 
 def fare_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's yearly base fare, price per mile and price per minute."""
-    return tariffs.yearly_tariffs(Dataset(spark, data_dir).stacked_trips(METERED))
+    return tariffs.yearly_tariffs(raw_data(spark, data_dir).stacked_trips(METERED))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted durations of the yellow trips on held-out days."""
-    return trip_models.predict_durations(Dataset(spark, data_dir).trips(YELLOW))
+    return trip_models.predict_durations(raw_data(spark, data_dir).trips(YELLOW))
 
 
 def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a tip for the card-paid yellow trips on held-out days."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return trip_models.predict_tipping(data.trips(YELLOW), data.zones)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones in four kinds, by their daily rhythm of demand."""
-    trips = Dataset(spark, data_dir).stacked_trips(ALL_SERVICES)
+    trips = raw_data(spark, data_dir).stacked_trips(ALL_SERVICES)
     return demand_clusters.zone_demand_clusters(trips)

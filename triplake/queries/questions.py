@@ -10,54 +10,54 @@ from triplake.analytics import mart_reports, questions
 from triplake.analytics.plausible import MAX_MILES
 from triplake.interval import Interval
 from triplake.plans.revenue_mart import mart_from_raw
+from triplake.queries.common import raw_data
 from triplake.services import GREEN, METERED, YELLOW
-from triplake.sources.dataset import Dataset
 
 NOVEMBER_2025 = Interval.of_month(date(2025, 11, 1))
 
 
 def short_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green trips of at most a mile in November 2025, up to and including its closing midnight."""
-    trips = Dataset(spark, data_dir).trips(GREEN)
+    trips = raw_data(spark, data_dir).trips(GREEN)
     return questions.short_trip_count(trips, NOVEMBER_2025.start, NOVEMBER_2025.end, miles=1)
 
 
 def longest_trip_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's longest green trip under 100 miles, and the longest of them all."""
-    return questions.longest_trip_per_day(Dataset(spark, data_dir).trips(GREEN), MAX_MILES)
+    return questions.longest_trip_per_day(raw_data(spark, data_dir).trips(GREEN), MAX_MILES)
 
 
 def top_zone_by_distance_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup zone whose green trips covered the most miles on 18 November 2025."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return questions.top_zone_by_distance(data.trips(GREEN), data.zones, date(2025, 11, 18))
 
 
 def top_tip_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where November 2025's best-tipped green trip from Tallow Quay North ended."""
-    data, zone = Dataset(spark, data_dir), "Tallow Quay North"
+    data, zone = raw_data(spark, data_dir), "Tallow Quay North"
     return questions.best_tipped_trip(data.trips(GREEN), data.zones, zone, NOVEMBER_2025)
 
 
 def rows_by_file_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow and green rows by the month and year in their file's name."""
-    return questions.rows_by_file_period(Dataset(spark, data_dir).stacked_trips(METERED))
+    return questions.rows_by_file_period(raw_data(spark, data_dir).stacked_trips(METERED))
 
 
 def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """All yellow records, and those with a fare of exactly zero."""
-    return questions.zero_fare_count(Dataset(spark, data_dir).trips(YELLOW))
+    return questions.zero_fare_count(raw_data(spark, data_dir).trips(YELLOW))
 
 
 def pickup_zone_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow pickup zones from the least to the most frequent."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return questions.pickup_zone_frequency(data.trips(YELLOW), data.zones)
 
 
 def annual_green_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones ranked by their green revenue in 2020."""
-    data, year = Dataset(spark, data_dir), 2020
+    data, year = raw_data(spark, data_dir), 2020
     green = data.trips_by_service([GREEN])
     mart = mart_from_raw(green, data.zones, ["total_amount"], Interval.of_year(year))
     return mart_reports.annual_revenue_by_zone(mart, GREEN, year)
@@ -65,6 +65,6 @@ def annual_green_revenue_by_zone(spark: SparkSession, data_dir: str) -> DataFram
 
 def green_trips_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of green trips in October 2019."""
-    data, month = Dataset(spark, data_dir), date(2019, 10, 1)
+    data, month = raw_data(spark, data_dir), date(2019, 10, 1)
     mart = mart_from_raw(data.trips_by_service([GREEN]), data.zones, [], Interval.of_month(month))
     return mart_reports.trips_in_month(mart, GREEN, month)

@@ -14,33 +14,34 @@ from triplake.plans.trip_fact import (
     with_payment_description,
     with_zones,
 )
+from triplake.queries.common import raw_data
 from triplake.services import ALL_SERVICES, FHV, METERED
 from triplake.sources.dataset import Dataset
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly trips, revenue and duration between each pair of boroughs."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     trips = _trips(data, "dropoff_datetime", "dropoff_location_id", "total_amount")
     return fact_reports.borough_flows(with_duration(with_zones(trips, data.zones)))
 
 
 def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes of each month and service."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return fact_reports.top_routes(_trips(data, "dropoff_location_id", "total_amount"), data.zones)
 
 
 def monthly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's share of trips and its tip rate, by month and service."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     trips = _trips(data, "payment_type", "fare_amount", "tip_amount")
     return fact_reports.payment_mix(with_payment_description(trips, data.payment_descriptions))
 
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and travel speed by borough, weekday and hour of pickup."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     trips = _trips(data, "dropoff_datetime", "trip_distance")
     return fact_reports.hourly_demand(with_zones(trips, data.zones, ["pickup"]))
 
@@ -48,25 +49,25 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter vendors compared by yearly trips, revenue and faulty records."""
     needed = ("dropoff_datetime", "total_amount", "fare_amount", "store_and_fwd_flag")
-    return fact_reports.vendor_scorecard(_trips(Dataset(spark, data_dir), *needed))
+    return fact_reports.vendor_scorecard(_trips(raw_data(spark, data_dir), *needed))
 
 
 def zone_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's revenue against the previous month and year, and its year-to-date total."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     mart = mart_from_raw(data.trips_by_service(METERED), data.zones, ["total_amount"])
     return mart_reports.zone_revenue_growth(mart)
 
 
 def zone_service_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow, green and for-hire pickups in every zone and year."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     return market.zone_service_share(data.stacked_trips(ALL_SERVICES), data.zones)
 
 
 def fhv_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire base's monthly trips, shared rides, missing locations and zones served."""
-    return market.base_activity(Dataset(spark, data_dir).trips(FHV))
+    return market.base_activity(raw_data(spark, data_dir).trips(FHV))
 
 
 def _trips(data: Dataset, *columns: str) -> DataFrame:

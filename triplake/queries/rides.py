@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from triplake.analytics import ride_reports
 from triplake.functions.times import moment
 from triplake.operators.schemas import ddl
-from triplake.queries.common import new_warehouse
+from triplake.queries.common import new_warehouse, raw_data
 from triplake.services import GREEN
-from triplake.sources.dataset import Dataset
 from triplake.sources.raw_schemas import RAW_COLUMNS
 from triplake.streaming import archives, sessions, windows
 from triplake.streaming.publish import publish_rides
@@ -31,7 +30,7 @@ def ride_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the green trips as JSON messages, and read each payload's values back."""
     warehouse = new_warehouse(spark)
     topic = warehouse.path("topic")
-    trips = Dataset(spark, data_dir).trips(GREEN)
+    trips = raw_data(spark, data_dir).trips(GREEN)
     publish_rides(trips, partial(send_to_folder, folder=topic), warehouse.table("unpublished_trips"))
     message = F.from_json("value", MESSAGE_SCHEMA).alias("message")
     sent = spark.read.text(topic).select(F.col("value").alias("payload"), message)
@@ -57,7 +56,7 @@ def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_borough_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trips, revenue and cross-borough rides per pickup borough."""
-    messages, zones = _messages(spark, data_dir), Dataset(spark, data_dir).zones
+    messages, zones = _messages(spark, data_dir), raw_data(spark, data_dir).zones
     return windows.borough_revenue_job(messages, new_warehouse(spark), zones).drain()
 
 
@@ -83,7 +82,7 @@ def stream_dedup_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each green trip, kept while its raw files stream in."""
-    data = Dataset(spark, data_dir)
+    data = raw_data(spark, data_dir)
     arriving = parquet_stream(spark, data.path(GREEN.table), ddl(RAW_COLUMNS[GREEN]))
     job = archives.latest_trips_job(arriving, new_warehouse(spark), GREEN, data.payment_names)
     return job.drain()
@@ -91,7 +90,7 @@ def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute revenue after a stop and a restart, which drops rides for closed windows."""
-    messages, warehouse = Dataset(spark, data_dir).table(_TOPIC), new_warehouse(spark)
+    messages, warehouse = raw_data(spark, data_dir).table(_TOPIC), new_warehouse(spark)
     topic = warehouse.path("topic")
     before_stop = F.col("published_at") < moment(RESTART_AT)
     for arrived in (messages.where(before_stop), messages.where(~before_stop)):
@@ -102,7 +101,7 @@ def stream_restart_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per window and zone, written as windows close while the topic plays in instalments."""
-    messages, warehouse = Dataset(spark, data_dir).table(_TOPIC), new_warehouse(spark)
+    messages, warehouse = raw_data(spark, data_dir).table(_TOPIC), new_warehouse(spark)
     replay = Replay(messages, warehouse.path("topic"), INSTALMENTS)
     job = windows.closed_zone_counts_job(replay.stream(), warehouse)
     running = job.start(every="0 seconds")
@@ -118,13 +117,13 @@ def stream_live_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides and revenue that watermark delays from none to a day would lose."""
-    return ride_reports.lateness_audit(Dataset(spark, data_dir).table(_TOPIC), AUDITED_DELAYS)
+    return ride_reports.lateness_audit(raw_data(spark, data_dir).table(_TOPIC), AUDITED_DELAYS)
 
 
 def peak_ride_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest zone windows, largest zone sessions and best hours for tips."""
-    return ride_reports.peak_windows(Dataset(spark, data_dir).table(_TOPIC))
+    return ride_reports.peak_windows(raw_data(spark, data_dir).table(_TOPIC))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, Dataset(spark, data_dir).path(_TOPIC))
+    return parquet_stream(spark, raw_data(spark, data_dir).path(_TOPIC))

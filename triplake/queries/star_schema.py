@@ -13,10 +13,9 @@ from triplake.plans import star_schema
 from triplake.plans.revenue_mart import mart_from_raw, refresh_mart
 from triplake.plans.staging import publish_staging_view
 from triplake.plans.star_schema import StarSchema
-from triplake.plans.trip_fact import FACT_COLUMNS, merge_fact, trip_fact
-from triplake.queries.common import FIRST_RUN, new_warehouse
+from triplake.plans.trip_fact import FACT_COLUMNS, NO_LOOKBACK, merge_fact, trip_fact
+from triplake.queries.common import FIRST_RUN, new_warehouse, raw_data
 from triplake.services import ALL_SERVICES, FHV, GREEN, METERED, YELLOW
-from triplake.sinks.table import Table
 from triplake.sources.dataset import Dataset
 
 LOOKBACK = timedelta(days=30)
@@ -26,67 +25,68 @@ FRESHNESS_CHECKED_AT = [datetime(2025, 12, day, 12) for day in (1, 2, 3)]
 
 def stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A view of the yellow trips that have a vendor, under standard names and exact types."""
-    return publish_staging_view(spark, YELLOW, Dataset(spark, data_dir).path(YELLOW.table))
+    return publish_staging_view(spark, YELLOW, raw_data(spark, data_dir).path(YELLOW.table))
 
 
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A view of the green trips that have a vendor, with unreadable codes turned into null."""
-    return publish_staging_view(spark, GREEN, Dataset(spark, data_dir).path(GREEN.table))
+    return publish_staging_view(spark, GREEN, raw_data(spark, data_dir).path(GREEN.table))
 
 
 def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A view of the for-hire trips that have a dispatching base, under standard names."""
-    return publish_staging_view(spark, FHV, Dataset(spark, data_dir).path(FHV.table))
+    return publish_staging_view(spark, FHV, raw_data(spark, data_dir).path(FHV.table))
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the whole star schema, and return its monthly revenue mart."""
     star = StarSchema.open(new_warehouse(spark))
-    star_schema.build_star_schema(Dataset(spark, data_dir), star)
+    star_schema.build_star_schema(raw_data(spark, data_dir), star)
     return star.mart.read()
 
 
 def star_schema_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema, and return the number of failures of each of its data tests."""
     star = StarSchema.open(new_warehouse(spark))
-    return star_schema.build_star_schema(Dataset(spark, data_dir), star).results
+    return star_schema.build_star_schema(raw_data(spark, data_dir), star).results
 
 
 def dev_window_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the development star schema from one month of pickups, and return its fact."""
-    star = StarSchema.open(new_warehouse(spark), target="dev")
-    star_schema.build_tables(Dataset(spark, data_dir), star)
+    data, star = raw_data(spark, data_dir), StarSchema.open(new_warehouse(spark), target="dev")
+    star_schema.build_fact(data, star)
+    star_schema.build_from_fact(data, star)
     return star.fact.read()
 
 
 def trip_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the trip fact in full, storing the united and the deduplicated trips on the way."""
     star = StarSchema.open(new_warehouse(spark))
-    star_schema.build_fact(Dataset(spark, data_dir), star, keep_steps=True)
+    star_schema.build_fact(raw_data(spark, data_dir), star, full_refresh=True, keep_steps=True)
     return star.fact.read()
 
 
 def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the dimension of the vendors that have trips."""
     star = StarSchema.open(new_warehouse(spark))
-    star_schema.build_vendor_dimension(Dataset(spark, data_dir), star)
+    star_schema.build_vendor_dimension(raw_data(spark, data_dir), star)
     return star.vendors.read()
 
 
 def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a first run and a second that adds only trips picked up since."""
-    return _fact_after_two_runs(Dataset(spark, data_dir), timedelta(0))
+    return _fact_after_two_runs(raw_data(spark, data_dir))
 
 
 def trip_fact_lookback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a second run that looks back 30 days for late trips and corrections."""
-    return _fact_after_two_runs(Dataset(spark, data_dir), LOOKBACK)
+    return _fact_after_two_runs(raw_data(spark, data_dir), LOOKBACK)
 
 
 def trip_fact_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a second run whose model gained the service zone and lost the stored flag."""
-    data = Dataset(spark, data_dir)
-    table = _fact_after_first_run(data)
+    data = raw_data(spark, data_dir)
+    table = _after_first_run(data).fact
     gained, lost = "pickup_service_zone", "store_and_fwd_flag"
     model = look_up(
         _fact(data), "pickup_location_id", data.zones, "locationid", {gained: "service_zone"}
@@ -98,13 +98,13 @@ def trip_fact_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the incremental fact has missed or holds outdated, next to a full build."""
-    data = Dataset(spark, data_dir)
-    return fact_drift(stored=_fact_after_two_runs(data, timedelta(0)), current=_fact(data))
+    data = raw_data(spark, data_dir)
+    return fact_drift(stored=_fact_after_two_runs(data), current=_fact(data))
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart after the latest deliveries, with the recomputed rows marked ``refreshed``."""
-    data, mart = Dataset(spark, data_dir), StarSchema.open(new_warehouse(spark)).mart
+    data, mart = raw_data(spark, data_dir), StarSchema.open(new_warehouse(spark)).mart
     earlier = data.extracted_before(LATEST_DELIVERIES_FROM).trips_by_service(METERED)
     delivered = data.extracted_since(LATEST_DELIVERIES_FROM).trips_by_service(METERED)
     mart.replace(mart_from_raw(earlier, data.zones))
@@ -114,7 +114,7 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw source is fresh at noon on three successive days."""
-    trips = Dataset(spark, data_dir).trips_by_service(ALL_SERVICES)
+    trips = raw_data(spark, data_dir).trips_by_service(ALL_SERVICES)
     return star_schema.source_freshness(trips, FRESHNESS_CHECKED_AT)
 
 
@@ -122,13 +122,13 @@ def _fact(data: Dataset) -> DataFrame:
     return trip_fact(data.trips_by_service(METERED), data.zones, data.payment_descriptions)
 
 
-def _fact_after_first_run(data: Dataset) -> Table:
-    table = StarSchema.open(new_warehouse(data.spark)).fact
-    merge_fact(table, _fact(data.extracted_before(FIRST_RUN)))
-    return table
+def _after_first_run(data: Dataset) -> StarSchema:
+    star = StarSchema.open(new_warehouse(data.spark))
+    star_schema.build_fact(data.extracted_before(FIRST_RUN), star)
+    return star
 
 
-def _fact_after_two_runs(data: Dataset, lookback: timedelta) -> DataFrame:
-    table = _fact_after_first_run(data)
-    merge_fact(table, _fact(data), lookback=lookback)
-    return table.read()
+def _fact_after_two_runs(data: Dataset, lookback: timedelta = NO_LOOKBACK) -> DataFrame:
+    star = _after_first_run(data)
+    star_schema.build_fact(data, star, lookback=lookback)
+    return star.fact.read()

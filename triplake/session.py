@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,24 +16,67 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_DEFAULTS = {
+# Settings that only take effect when a session is started.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that a running session accepts. They affect speed, never a result.
+_RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets methods above this size, which is slower than not fusing operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With isolation, every stream compiles its code anew under a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # By default, reading a table with a folder per day starts a task per day just to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_JOBS = 8
 
+_changing_settings = threading.RLock()
+
 
 def get_session(
     app_name: str = "triplake", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | dict(conf or {}))
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the recommended settings. Any that the session has set already stay as they are."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if _is_local(spark) else max(4 * cores, 200)
+    for key, value in (_RECOMMENDED_SETTINGS | {_SHUFFLE_PARTITIONS: str(partitions)}).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a short block, and then restore the earlier ones."""
+    with _changing_settings:
+        earlier = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def scratch_space(spark: SparkSession) -> str:
@@ -42,7 +87,7 @@ def scratch_space(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-"))
         shared = context.getCheckpointDir()
@@ -74,3 +119,7 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once and return their results in order."""
     return map_concurrently(spark, lambda job: job(), jobs)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

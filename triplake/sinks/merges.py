@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def insert_new_in_turn(
     stored = table.snapshot()
 
     def new_rows(position: int) -> Snapshot:
-        batch, before = batches[position], sum(batches[:position], stored)
+        batch, before = batches[position], Snapshot.union([stored, *batches[:position]])
         shared = before.partitions & batch.partitions
         if not shared:
             return batch
@@ -98,8 +99,8 @@ def insert_new_in_turn(
         return batch.without(shared) + table.write(unseen)
 
     inserted = map_concurrently(table.spark, new_rows, range(len(batches)))
-    for count in range(1, len(inserted) + 1):
-        table.publish(sum(inserted[:count], stored))
+    for added in accumulate(inserted):
+        table.publish(stored + added)
     return inserted
 
 

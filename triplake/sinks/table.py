@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import operator
 import time
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,10 @@ class Snapshot:
     schema: StructType
     folders: tuple[str, ...] = ()
 
+    @staticmethod
+    def union(snapshots: Iterable[Snapshot]) -> Snapshot:
+        return reduce(operator.add, snapshots)
+
     @property
     def partitions(self) -> set[Label]:
         return {_label(folder) for folder in self.folders}
@@ -54,6 +60,9 @@ class Snapshot:
     def without(self, partitions: Collection[Label]) -> Snapshot:
         return self.only(self.partitions.difference(partitions))
 
+    def select(self, columns: Iterable[str]) -> Snapshot:
+        return dataclasses.replace(self, schema=StructType([self.schema[name] for name in columns]))
+
     def __add__(self, other: Snapshot) -> Snapshot:
         """The rows of both. A column that only one side has reads as null on the other."""
         schema = widen(self.schema, other.schema)
@@ -231,6 +240,15 @@ class Warehouse:
         """All rows of the named table, however it is partitioned."""
         return Table.open(self.spark, self.path(name)).read()
 
+    def table_names(self) -> list[str]:
+        names = files.list_names(self.spark, self.root, missing_ok=True)
+        return [name for name in names if self.table(name).exists()]
+
+    def publish_views(self) -> None:
+        """Let SQL in this session query each table, as it is now, by its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(f"`{name}`")
+
     def section(self, name: str) -> Warehouse:
         """A part of the warehouse whose tables are kept apart from all others."""
         return dataclasses.replace(self, root=self.path(name))

@@ -47,6 +47,8 @@ TRIP_FILE_COLUMNS: Columns = {
     "affiliated_base_number": "string",
 }
 _IN_EVERY_FILE = {"pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid"}
+
+# The columns that one service alone has. All others are shared by the metered services.
 _ONLY_IN = {
     "airport_fee": YELLOW,
     "trip_type": GREEN,
@@ -59,14 +61,18 @@ _ONLY_IN = {
 # What is said about a bad line. All three are null for a good one.
 _VERDICT = ("reason", "column_name", "line_text")
 
+HEADER_NAMES = split_fields("lower(header_line)")
+
 
 def declared_columns(service: Service) -> list[str]:
     """The columns that the service's files are expected to have."""
-    return [
-        name
-        for name in TRIP_FILE_COLUMNS
-        if name in _IN_EVERY_FILE or _ONLY_IN.get(name, service.metered and service) == service
-    ]
+
+    def expected(name: str) -> bool:
+        if name in _ONLY_IN:
+            return _ONLY_IN[name] == service
+        return service.metered or name in _IN_EVERY_FILE
+
+    return list(filter(expected, TRIP_FILE_COLUMNS))
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -75,25 +81,25 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``fields`` is null if the line's quotes do not close or if it has more or fewer fields than the
     header. Lines of files without a header are left out.
     """
-    layouts = headers.withColumn("header", split_fields(F.lower("header_line"))).drop("header_line")
-    fields = computed_once(split_fields(F.col("line_text"))).alias("fields")
+    layouts = headers.withColumn("header", F.expr(HEADER_NAMES)).drop("header_line")
     return (
         lines.join(broadcast_if_small(layouts), "file_name")
-        .select("*", fields)
-        .withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")))
+        .select("*", computed_once(F.expr(split_fields("line_text"))).alias("fields"))
+        .withColumn("fields", F.expr("if(size(fields) = size(header), fields, NULL)"))
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, as_written: Collection[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, headers: DataFrame, as_written: Collection[str] = ()
+) -> DataFrame:
     """One row per line, with every known column typed and a verdict on the line.
 
     ``reason`` is null for a good line, ``shape`` if it cannot be split, and ``value`` if a field
     does not fit its type; ``column_name`` then names the leftmost such field. Columns that the file
     lacks are null. Those in ``as_written`` are checked like the others but keep their text.
     """
-    header = split_fields(F.lower("header_line"))
-    names = F.transform(header, lambda name: F.regexp_replace(name, TIME_PREFIX, ""))
-    positions = headers.withColumn("names", names).selectExpr(
+    names = f"transform({HEADER_NAMES}, name -> regexp_replace(name, '{TIME_PREFIX}', ''))"
+    positions = headers.withColumn("names", F.expr(names)).selectExpr(
         "file_name",
         "header_line",
         *(f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in TRIP_FILE_COLUMNS),
@@ -102,22 +108,21 @@ def parse_lines(lines: DataFrame, headers: DataFrame, as_written: Collection[str
         "*", *(f"get(fields, at_{name}) AS text_{name}" for name in TRIP_FILE_COLUMNS)
     )
     checked = {name: kind for name, kind in TRIP_FILE_COLUMNS.items() if kind != "string"}
-    typed = texts.withColumns(
-        {name: typed_value(F.col(f"text_{name}"), kind) for name, kind in checked.items()}
+    typed = texts.selectExpr(
+        "*", *(f"{typed_value(f'text_{name}', kind)} AS {name}" for name, kind in checked.items())
     )
     misfits = (f"if({name} IS NULL AND text_{name} != '', at_{name}, NULL)" for name in checked)
     judged = typed.withColumn("misfit", computed_once(F.expr(f"least({', '.join(misfits)})")))
-    reason = F.when(F.col("fields").isNull(), "shape").when(F.col("misfit").isNotNull(), "value")
-    as_text = TRIP_FILE_COLUMNS.keys() - checked.keys() | set(as_written)
-    return judged.select(
+    converted = checked.keys() - set(as_written)
+    return judged.selectExpr(
         *(column for column in lines.columns if column != "line_text"),
         *(
-            field_text(F.col(f"text_{name}")).alias(name) if name in as_text else name
+            name if name in converted else f"{field_text(f'text_{name}')} AS {name}"
             for name in TRIP_FILE_COLUMNS
         ),
-        reason.alias("reason"),
-        F.get("header", F.col("misfit")).alias("column_name"),
-        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+        "CASE WHEN fields IS NULL THEN 'shape' WHEN misfit IS NOT NULL THEN 'value' END AS reason",
+        "get(header, misfit) AS column_name",
+        "if(fields IS NULL OR misfit IS NOT NULL, line_text, NULL) AS line_text",
     )
 
 

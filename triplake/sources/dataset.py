@@ -1,4 +1,4 @@
-"""A folder of raw tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""The raw tables that the jobs start from: trips, lookups, messages and pages."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triplake.interval import Interval
 from triplake.operators.schemas import stack
 from triplake.services import Service
+from triplake.sinks.table import Warehouse
 
 # The meter programmes' prefixes on the pickup and dropoff columns of yellow and green records.
 TIME_PREFIX = "^[tl]pep_"
@@ -30,7 +31,7 @@ def with_standard_names(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The raw tables in ``folder``. A table is opened when it is first asked for.
+    """The raw tables in ``folder``, each a Parquet file or folder called ``<table>.parquet``.
 
     With ``extracted``, the trip tables show only the deliveries fetched in that interval, which
     lets a job be run as it would have run on an earlier day.
@@ -52,7 +53,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def raw_trips(self, service: Service) -> DataFrame:
@@ -94,3 +95,13 @@ class Dataset:
     @property
     def payment_names(self) -> DataFrame:
         return self.table("payment_names")
+
+    def _open(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+
+class LoadedDataset(Dataset):
+    """The raw tables that the loads have stored in the warehouse at ``folder``."""
+
+    def _open(self, name: str) -> DataFrame:
+        return Warehouse(self.spark, self.folder).read(name)

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from triplake.session import settings
 from triplake.sinks.table import Table
 
 SAVE_EVERY = "10 seconds"
@@ -17,24 +18,36 @@ KEEP_SUPERSEDED = timedelta(hours=1)
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink and checkpoint. ``result`` reads what it has stored so far.
+    """A stream with its output ``mode``, sink and checkpoint. ``result`` reads what it has stored.
 
     The checkpoint lies beside the output, so a job that is defined on the same warehouse again
     carries on where the last one stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
+    mode: str
     result: Callable[[], DataFrame]
 
     def start(self, every: str = SAVE_EVERY) -> StreamingQuery:
         """Run until stopped, taking new input and saving progress at the given interval."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def drain(self) -> DataFrame:
         """Process the input that is waiting, stop, and return the result."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.result()
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        own = {
+            # Allowing for chained stateful steps, Spark would close each window a batch too late.
+            "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+            # Only when appending is there anything to write once the watermark has moved.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.mode == "append").lower(),
+        }
+        with settings(self.spark, own):
+            return self.writer.outputMode(self.mode).trigger(**trigger).start()
+
 
 def merge_into(
     table: Table, stream: DataFrame, mode: str, merge: Callable[[DataFrame], object]
@@ -46,8 +59,8 @@ def merge_into(
         tidy(table)
 
     table.create_if_absent(stream.schema)
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
-    return StreamJob(writer.option("checkpointLocation", f"{table.path}/checkpoint"), table.read)
+    writer = stream.writeStream.option("checkpointLocation", f"{table.path}/checkpoint")
+    return StreamJob(stream.sparkSession, writer.foreachBatch(store), mode, table.read)
 
 
 def tidy(table: Table) -> None:
@@ -64,5 +77,8 @@ def append_to(path: str, stream: DataFrame, partition_by: Sequence[str] = ()) ->
         .partitionBy(*partition_by)
         .options(path=data, checkpointLocation=f"{path}/checkpoint")
     )
-    reader = stream.sparkSession.read.schema(stream.schema)
-    return StreamJob(writer, lambda: reader.parquet(data).select(*stream.columns))
+
+    def result() -> DataFrame:
+        return stream.sparkSession.read.schema(stream.schema).parquet(data).select(*stream.columns)
+
+    return StreamJob(stream.sparkSession, writer, "append", result)
