@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows, write_dataset
+from tests.runs import DATASETS, Query, Result
 from triplake.session import get_session
 from triplake.sinks.table import Warehouse
 
@@ -60,3 +63,31 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def pending_results(
+    request: pytest.FixtureRequest, spark: SparkSession
+) -> Iterator[dict[tuple[Query, str], Future]]:
+    """The runs that a module's tests ask for, a few at a time since each leaves most cores idle."""
+    # A stream's first use sets this up, which is not safe to do from two threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    wanted = [
+        item.callspec.params["result"]
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    ]
+    inputs = {}
+    for dataset in {dataset for _, dataset in wanted}:
+        session = spark.newSession()
+        for key, value in DATASETS.get(dataset, {}).items():
+            session.conf.set(key, value)
+        inputs[dataset] = session, request.getfixturevalue(dataset)
+    pool = ThreadPoolExecutor(6)
+    yield {(query, name): pool.submit(Result.of, query, *inputs[name]) for query, name in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, pending_results) -> Result:
+    return pending_results[request.param].result()

@@ -1,20 +1,23 @@
-"""Building small frames, and comparing results with DuckDB."""
+"""Building small frames, looking at results, and stopping jobs half-way."""
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+from triplake.operators.schemas import ddl
+from triplake.services import Service
+from triplake.sinks.table import Snapshot, Table
+from triplake.sources.dataset import standard_name, with_standard_names
+from triplake.sources.raw_schemas import RAW_COLUMNS
 
 at = datetime.fromisoformat
 
@@ -25,6 +28,47 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def trip(service: Service, pickup: str | None, **values: object) -> tuple:
+    """A raw row with a vendor or base, a route and lineage. Other columns are null unless given."""
+    row = {
+        "pickup_datetime": pickup and at(pickup),
+        "vendorid": 1,
+        "dispatching_base_num": "Q1",
+        "pulocationid": 1,
+        "dolocationid": 2,
+        "source_file": "first.csv.gz",
+        "extracted_at": at("2021-03-01"),
+    }
+    return tuple((row | values).get(standard_name(column)) for column in RAW_COLUMNS[service])
+
+
+def trips(spark: SparkSession, service: Service, rows: Sequence[tuple]) -> DataFrame:
+    return with_standard_names(frame(spark, ddl(RAW_COLUMNS[service]), rows))
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str, after: int = 0) -> Iterator[None]:
+    """The job in the block fails once it has changed the table ``after`` times and tries again."""
+    publish, changes = Table.publish, []
+
+    def publish_or_stop(table: Table, snapshot: Snapshot) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            if len(changes) == after:
+                raise RuntimeError("stopped by the test")
+            changes.append(snapshot)
+        publish(table, snapshot)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "publish", publish_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    return [row[0] for row in rows.select(name).coalesce(1).sortWithinPartitions(name).collect()]
+
+
 def bag(rows: DataFrame | Sequence[tuple]) -> Counter:
     """Rows as a multiset, for comparisons that ignore order but not repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -34,40 +78,3 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-def duck(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-    return connection.sql(sql)
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Same column names, order and types, and the same rows. Doubles may differ by rounding."""
-    expected = duck(data_dir, sql)
-    types = (str(data_type).lower() for data_type in expected.types)
-    assert result.dtypes == [
-        (name, _SPARK_NAMES.get(data_type, data_type))
-        for name, data_type in zip(expected.columns, types)
-    ]
-    inexact = [data_type == "double" for _, data_type in result.dtypes]
-
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value, loose in zip(row, inexact) if not loose]
-        doubles = (value for value, loose in zip(row, inexact) if loose)
-        return exact, [(value is None, round(value or 0, 5)) for value in doubles]
-
-    actual_rows = list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
-    expected_rows = expected.fetchall()
-    assert len(actual_rows) == len(expected_rows)
-    if Counter(actual_rows) != Counter(expected_rows):
-        for actual, wanted in zip(sorted(actual_rows, key=order), sorted(expected_rows, key=order)):
-            assert all(map(_close, actual, wanted)), f"{actual} is not {wanted}"
-
-
-def _close(actual: object, wanted: object) -> bool:
-    if isinstance(actual, float) and isinstance(wanted, float):
-        return math.isclose(actual, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return actual == wanted

@@ -2,14 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pytest
-from pyspark.java_gateway import ensure_callback_server_started
-from pyspark.sql import DataFrame, SparkSession
-
-from tests.helpers import assert_matches_sql
+from tests.runs import Query, on_datasets
 from triplake.queries import (
     audits,
     audits_sql,
@@ -29,8 +22,6 @@ from triplake.queries import (
     star_schema_sql,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 STATEMENTS: dict[Query, str] = {
     star_schema.monthly_zone_revenue: star_schema_sql.MONTHLY_ZONE_REVENUE,
     star_schema.stage_yellow_trips: star_schema_sql.STAGED_YELLOW_TRIPS,
@@ -109,39 +100,7 @@ STATEMENTS: dict[Query, str] = {
     audits.monthly_refund_audit: audits_sql.MONTHLY_REFUNDS,
 }
 
-# The awkward rows also get awkward settings, on which no result may depend.
-SETTINGS = {
-    "small_dir": {},
-    "awkward_dir": {
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.ansi.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    },
-    "empty_dir": {},
-}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
-    """The selected comparisons, running a few at a time since each leaves most cores idle."""
-    ensure_callback_server_started(spark.sparkContext._gateway)
-    sessions = {dataset: spark.newSession() for dataset in SETTINGS}
-    for dataset, settings in SETTINGS.items():
-        for key, value in settings.items():
-            sessions[dataset].conf.set(key, value)
-    folders = {dataset: request.getfixturevalue(dataset) for dataset in SETTINGS}
-
-    def compare(query: Query, dataset: str) -> None:
-        result = query(sessions[dataset], folders[dataset])
-        assert_matches_sql(result, folders[dataset], STATEMENTS[query])
-
-    pool = ThreadPoolExecutor(6)
-    selected = [item for item in request.session.items if item.module is request.module]
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
-
 
-@pytest.mark.parametrize("dataset", SETTINGS)
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_result_matches_sql(request, comparisons, query, dataset):
-    comparisons[request.node.name].result()
+@on_datasets(*STATEMENTS)
+def test_result_matches_sql(result):
+    result.assert_matches(STATEMENTS[result.query])

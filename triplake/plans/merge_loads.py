@@ -143,7 +143,8 @@ def _set_aside_bad_lines(staged: Sequence[Snapshot], rejects: Table) -> dict[str
     """Store the staged files' bad lines, and count them for each file that has any."""
     if not staged:
         return {}
-    found = merge_by_key(rejects, bad_lines(Snapshot.union(staged).read()), ["file_name"]).incoming
+    lines = bad_lines(Snapshot.union(staged).read()).drop(_ROW_ID, "filename")
+    found = merge_by_key(rejects, lines, ["file_name"]).incoming
     counts = dict(found.read().groupBy("file_name").count().collect())
     for name, count in sorted(counts.items()):
         log.warning("%s is rejected: it has %d bad lines", name, count)

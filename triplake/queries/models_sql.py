@@ -59,3 +59,24 @@ WHERE pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
 GROUP BY ALL
 HAVING count(*) >= 20
 """
+
+_ROUTED_YELLOW_TRIPS = """
+FROM (
+    SELECT * RENAME (
+        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime)
+    FROM yellow_tripdata
+)
+WHERE trip_distance > 0 AND trip_distance < 100 AND COLUMNS('pickup|locationid') IS NOT NULL
+"""
+
+DURATION_EXAMPLES = f"""
+SELECT DISTINCT pickup_datetime, dropoff_datetime, pulocationid, dolocationid, trip_distance,
+    {SECONDS} / 60 AS minutes
+{_ROUTED_YELLOW_TRIPS} AND {SECONDS} BETWEEN 60 AND 10800
+"""
+
+TIP_EXAMPLES = f"""
+SELECT pickup_datetime, pulocationid, dolocationid, trip_distance, bool_or(tip_amount > 0) AS tipped
+{_ROUTED_YELLOW_TRIPS} AND payment_type = 1 AND tip_amount >= 0
+GROUP BY ALL
+"""

@@ -116,9 +116,10 @@ SELECT DISTINCT * EXCLUDE (message_id, is_ride) FROM ({DECODED_MESSAGES}) WHERE
 """
 
 PUBLISHED_VALUES = """
-SELECT pulocationid, dolocationid, epoch_ms(lpep_pickup_datetime) AS lpep_pickup_datetime,
-    epoch_ms(lpep_dropoff_datetime) AS lpep_dropoff_datetime, trip_distance, total_amount,
-    ifnull(passenger_count, 0) AS passenger_count, tip_amount
+SELECT pulocationid, dolocationid,
+    epoch_ms(date_trunc('millisecond', lpep_pickup_datetime)) AS lpep_pickup_datetime,
+    epoch_ms(date_trunc('millisecond', lpep_dropoff_datetime)) AS lpep_dropoff_datetime,
+    trip_distance, total_amount, ifnull(passenger_count, 0) AS passenger_count, tip_amount
 FROM green_tripdata
 WHERE COLUMNS('locationid|datetime') IS NOT NULL
 """
