@@ -221,7 +221,8 @@ def _csv_files(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
                         row[position] = draw.choice(_BAD_FIELDS[kinds[position]])
                 rows += [[""], ["  "], rows[1][:-1], [header_line], [header_line], ["#" * 3000]]
             if month == "2021-04":
-                rows += [[text] for name, text in lines if name == file_name.replace("04", "01")][:9]
+                january = file_name.replace("04", "01")
+                rows += [[text] for name, text in lines if name == january][:9]
             headers.append((file_name, header_line))
             if month != "2020-12":
                 lines += [(file_name, ",".join(row)) for row in rows + rows[:5]]
@@ -241,7 +242,8 @@ def _messages(draw: random.Random) -> list[tuple]:
             "total_amount": draw.choice([10, -3.5, 0.1, None]),
             "tip_amount": draw.choice([1.25, None, None]),
         }
-        payloads += [json.dumps(ride), json.dumps(ride, sort_keys=True, indent=1)][: draw.randint(1, 2)]
+        spellings = [json.dumps(ride), json.dumps(ride, sort_keys=True, indent=1)]
+        payloads += spellings[: draw.randint(1, 2)]
     for payload in _ODD_PAYLOADS:
         payloads.insert(draw.randrange(len(payloads)), payload)
     start = at("2025-12-16T18:02:30") - timedelta(minutes=6)
@@ -256,7 +258,8 @@ def _messages(draw: random.Random) -> list[tuple]:
 def _pages(draw: random.Random) -> list[tuple]:
     def body() -> str:
         fields = [draw.sample(list(_LISTED_VALUES), draw.randint(0, 7)) for _ in range(12)]
-        return json.dumps([{name: draw.choice(_LISTED_VALUES[name]) for name in each} for each in fields])
+        records = [{name: draw.choice(_LISTED_VALUES[name]) for name in each} for each in fields]
+        return json.dumps(records)
 
     listings = [
         {1: body(), 2: body(), 3: " [\n] ", 4: body()},

@@ -60,7 +60,8 @@ def test_a_month_is_reported_from_its_files(triplake, warehouse, inbox, small_di
 def test_published_rides_are_counted_by_a_stream(triplake, warehouse, small_dir, tmp_path):
     assert triplake(f"publish-rides --data {small_dir} --topic {tmp_path}/topic") == 0
     assert triplake(f"stream counters --topic {tmp_path}/topic --drain") == 0
-    counted, unpublished = warehouse.read("ride_counters").first(), warehouse.read("unpublished_trips")
+    counted = warehouse.read("ride_counters").first()
+    unpublished = warehouse.read("unpublished_trips")
     trip_count = Dataset(warehouse.spark, small_dir).table("green_tripdata").count()
     assert counted.ride_count + unpublished.count() == trip_count
 

@@ -45,7 +45,7 @@ def test_an_interval_lists_the_months_it_touches():
 
 def test_part_of_a_day_is_refused(spark, tables, names):
     with pytest.raises(ValueError, match="whole days"):
-        run_interval(tables, hires(spark, 1), names, Interval(at("2021-01-01T12"), at("2021-01-03")))
+        run_interval(tables, hires(spark, 1), names, Interval(at("2021-01-01T12"), days(1, 2).end))
     assert tables.warehouse.table_names() == []
 
 

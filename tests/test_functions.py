@@ -35,6 +35,13 @@ def test_amounts_round_half_away_from_zero(spark):
     assert_maps(spark, "double", casts.amount("x"), expected | {None: None})
 
 
+def test_amounts_equal_a_plain_cast_at_every_magnitude(spark):
+    numbers = spark.range(200_000).selectExpr(
+        "rint((rand(1) - 0.5) * pow(10, id % 15)) / pow(10, id % 11) AS x"
+    )
+    assert numbers.where(f"NOT {casts.amount('x')} <=> CAST(x AS {casts.AMOUNT})").isEmpty()
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("convert", [casts.amount, casts.rounded_int])
 def test_strict_conversions_fail_with_or_without_ansi_mode(spark, convert, ansi):

@@ -86,8 +86,9 @@ def test_a_backfill_stopped_before_its_log_applies_no_delivery_twice(spark, ware
     for _ in range(2):
         merge_loads.backfill(warehouse, history)
     log = merge_loads.backfill_log(warehouse, [YELLOW])
-    assert bag(log.select("rows_read", "rows_inserted", "table_rows")) == bag([(2, 2, 2), (2, 1, 3)])
-    assert column(merge_loads.backfilled_trips(warehouse, YELLOW).read(), "fare_amount") == [1, 1, 2]
+    counts = log.select("rows_read", "rows_inserted", "table_rows")
+    assert bag(counts) == bag([(2, 2, 2), (2, 1, 3)])
+    assert column(warehouse.read("backfilled_yellow"), "fare_amount") == [1, 1, 2]
 
 
 def test_lookup_text_survives_unless_it_is_declared_missing(tmp_path, warehouse):

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, executed_plan
+from tests.helpers import at, column, executed_plan
 from triplake.functions.times import moment
 from triplake.operators.joins import without_matches
 from triplake.plans.trip_fact import trip_fact
@@ -39,7 +39,7 @@ def crowded(spark):
     )
 
 
-def test_the_facts_bound_reaches_both_scans_and_copies_collapse_before_its_shuffle(spark, small_dir):
+def test_the_fact_is_filtered_and_rid_of_copies_before_its_only_shuffle(spark, small_dir):
     data = Dataset(spark, small_dir)
     fact = trip_fact(data.trips_by_service(METERED), data.zones, data.payment_descriptions)
     plan = executed_plan(fact.where(F.col("pickup_datetime") > moment(at("2021-03-01"))))
@@ -70,12 +70,20 @@ def test_a_report_reads_only_the_columns_that_can_change_it(spark, small_dir):
     assert [len(columns.split(",")) for columns in scans] == [5, 5]
 
 
-def test_a_crowded_key_is_split_when_merging(spark, crowded):
+def test_a_crowded_key_is_split_when_neither_side_is_small(spark, crowded, monkeypatch):
+    monkeypatch.setattr("triplake.operators.joins.is_small", lambda rows: False)
     with settings(spark, TINY_PARTITIONS):
         plan = executed_plan(without_matches(crowded, spark.range(1, 999).toDF("key"), ["key"]))
     assert "skew=true" in plan
 
 
+def test_a_large_table_is_only_scanned_for_a_small_batchs_keys(spark):
+    batch, stored = spark.range(-2, 3), spark.range(2_000_000)
+    new = without_matches(batch, stored, ["id"])
+    assert re.search(r"BroadcastHashJoin [^\n]*LeftSemi", executed_plan(new))
+    assert column(new, "id") == [-2, -1]
+
+
 def test_a_crowded_period_is_written_by_several_tasks(spark, warehouse, crowded):
     dated = crowded.withColumn("day", F.expr("date_add(DATE '2021-01-01', int(key % 20))"))
     with settings(spark, TINY_PARTITIONS):

@@ -1,4 +1,4 @@
-"""The runs whose result SQL cannot state: against brute force, a round trip or held-out accuracy."""
+"""Runs that SQL cannot state, tested by brute force, a round trip or held-out accuracy."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ def test_an_inferred_load_keeps_every_value_of_every_listed_record(result):
 def test_distinct_estimates_are_within_five_percent(result):
     estimated, exact = result.by_key(2), keyed(result, models_sql.EXACT_DISTINCT_TRIPS, 2)
     assert estimated == {
-        group: (rows, pytest.approx(trips, rel=0.05, abs=2)) for group, (rows, trips) in exact.items()
+        group: (rows, pytest.approx(trips, rel=0.05, abs=2))
+        for group, (rows, trips) in exact.items()
     }
 
 
@@ -140,7 +141,8 @@ def test_predicted_durations_beat_the_median_on_held_out_days(result):
     assert all(0 < row[-1] < float("inf") for row in result.rows)
     if len(training) >= 1000:
         actual, predicted = np.array([row[-2:] for row in result.rows]).T
-        assert np.abs(predicted - actual).mean() <= 0.6 * np.abs(np.median(training) - actual).mean()
+        error_of_median = np.abs(np.median(training) - actual).mean()
+        assert np.abs(predicted - actual).mean() <= 0.6 * error_of_median
 
 
 @on_datasets(models.card_tip_model, datasets=WITH_ENOUGH_TO_LEARN)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -26,10 +26,11 @@ def ride(seconds: float, zone: int | None = 1, **fields: float) -> str:
 
 def seconds_in(rows, *columns: str) -> set[tuple]:
     """The rows' columns, with times as seconds after the start."""
-    found = [
-        tuple((row[name] - START).total_seconds() if "window" in name else row[name] for name in columns)
-        for row in rows.collect()
-    ]
+
+    def shown(value: object) -> object:
+        return (value - START).total_seconds() if isinstance(value, datetime) else value
+
+    found = [tuple(map(shown, row)) for row in rows.select(*columns).collect()]
     assert len(found) == len(set(found))
     return set(found)
 
@@ -143,7 +144,8 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, warehouse)
         version = trip(FHV, "2020-12-24", extracted_at=at(fetch), sr_flag=fetch)
         frame(spark, schema, [version]).write.mode("append").parquet(folder)
         arriving = topics.parquet_stream(spark, folder, schema)
-        latest += column(archives.latest_trips_job(arriving, warehouse, FHV, None).drain(), "sr_flag")
+        job = archives.latest_trips_job(arriving, warehouse, FHV, None)
+        latest += column(job.drain(), "sr_flag")
     assert latest == ["2021-02-01", "2021-02-01", "2021-03-01"]
 
 

@@ -17,6 +17,7 @@ JANUARY, LATE_JANUARY = at("2021-01-10"), at("2021-01-20T12:00")
 FEBRUARY, MARCH = at("2021-02-10"), at("2021-03-01")
 STORED = [(JANUARY, 1, "a"), (LATE_JANUARY, 2, "b"), (FEBRUARY, 3, "c"), (MARCH, 4, "d")]
 STORED += [(None, None, "e")]
+UNTIL_MARCH = Interval(LATE_JANUARY, MARCH)
 KEY = ["time", "id"]
 
 
@@ -55,6 +56,12 @@ def test_a_merge_replaces_matches_and_leaves_other_periods_files_alone(table, ro
     assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
 
 
+def test_a_merge_without_matches_rewrites_nothing(table, rows):
+    before = set(table.read().inputFiles())
+    merge_by_key(table, rows((JANUARY, 9, "y")), KEY)
+    assert before < set(table.read().inputFiles()) and notes(table) == "abcdey"
+
+
 def test_a_merge_inserts_every_row_of_a_key_and_can_be_repeated(table, rows):
     for _ in range(2):
         merge_by_key(table, rows((JANUARY, 1, "x"), (JANUARY, 1, "x")), KEY)
@@ -81,7 +88,7 @@ def test_insert_only_keeps_stored_rows_and_repeats_within_the_batch(table, rows)
 
 def test_an_interval_includes_its_start_but_not_its_end(table, rows):
     batch = rows((JANUARY, 7, "w"), (LATE_JANUARY, 8, "x"), (MARCH, 9, "y"))
-    replace_interval(table, batch, Interval(LATE_JANUARY, MARCH))
+    replace_interval(table, batch, UNTIL_MARCH)
     assert notes(table) == "adex"
 
 
@@ -102,7 +109,7 @@ def test_a_full_refresh_keeps_only_the_interval(table, rows):
         (Table.append, "abcdexy"),
         (lambda table, batch: merge_by_key(table, batch, KEY), "acdexy"),
         (lambda table, batch: insert_new(table, batch, KEY), "abcdey"),
-        (lambda table, batch: replace_interval(table, batch, Interval(LATE_JANUARY, MARCH)), "adexy"),
+        (lambda table, batch: replace_interval(table, batch, UNTIL_MARCH), "adexy"),
     ],
 )
 def test_a_stopped_change_leaves_the_table_and_can_be_rerun(table, rows, change, expected):

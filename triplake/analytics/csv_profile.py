@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.text_values import typed_value
+from triplake.functions.text_values import is_spelt_as, typed_value
 from triplake.sources.csv_lines import HEADER_NAMES, split_lines
 from triplake.sources.landing import CsvFiles
 
@@ -55,7 +55,7 @@ def _value_counts(csv: CsvFiles) -> DataFrame:
     narrowest = f"""CASE
         WHEN text = '' THEN 'empty'
         WHEN {typed_value("text", "bigint")} IS NOT NULL THEN 'integer'
-        WHEN {typed_value("text", "double")} IS NOT NULL THEN 'number'
+        WHEN {is_spelt_as("text", "double")} THEN 'number'
         WHEN {typed_value("text", "timestamp_ntz")} IS NOT NULL THEN 'time'
         ELSE 'text'
     END"""

@@ -27,7 +27,8 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
     if wanted > 1:
         assigned, found = _cluster(profiles, wanted)
         cluster_id = (F.array_position(F.lit(found), F.col("prediction")) - 1).cast("int")
-    return assigned.select("pulocationid", "trip_count", "peak_hour", cluster_id.alias("cluster_id"))
+    described = ("pulocationid", "trip_count", "peak_hour")
+    return assigned.select(*described, cluster_id.alias("cluster_id"))
 
 
 def _hourly_profiles(trips: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def approx_distinct_trips(trips: DataFrame) -> DataFrame:
 
 
 def approx_percentiles(trips: DataFrame) -> DataFrame:
-    """Median and tail fares, distances and durations per service and month, of values above zero."""
+    """Median and tail of the positive fares, distances and durations, per service and month."""
     metrics = {
         "fare_amount": F.col("fare_amount"),
         "trip_distance": F.col("trip_distance"),

@@ -95,7 +95,10 @@ def vendor_scorecard(fact: DataFrame) -> DataFrame:
     return (
         fact.withColumn("pickup_year", F.year("pickup_datetime"))
         .groupBy("vendor_id", *market)
-        .agg(*_trips_and_revenue(), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
+        .agg(
+            *_trips_and_revenue(),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        )
         .select(
             "vendor_id",
             *market,

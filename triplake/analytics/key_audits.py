@@ -43,7 +43,7 @@ def nested_key_profile(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> Da
         tallies |= {f"_keys_{name}": F.sum, f"_repeated_{name}": F.sum, f"_largest_{name}": F.max}
     tallies["_copies"] = F.sum
     totals = groups.agg(
-        *(F.coalesce(combine(column), F.lit(0)).alias(column) for column, combine in tallies.items())
+        *(F.coalesce(combine(tally), F.lit(0)).alias(tally) for tally, combine in tallies.items())
     )
     profiles = (
         F.struct(
@@ -92,7 +92,7 @@ def trip_count_reconciliation(trips: DataFrame) -> DataFrame:
 
 
 def fact_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """The trips of a full build that an incrementally kept fact is ``missing`` or holds ``stale``."""
+    """The trips of a full build that an incremental fact is ``missing`` or holds ``stale``."""
     values = F.struct(*(column for column in stored.columns if column != "trip_id"))
     return (
         current.select("trip_id", values.alias("current"))

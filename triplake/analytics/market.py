@@ -27,7 +27,7 @@ def zone_service_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
             F.year("pickup_datetime").alias("pickup_year"),
             F.col("pulocationid").alias("pickup_location_id"),
         )
-        .agg(*(F.count_if(F.col("taxi_type") == name).alias(count) for name, count in counts.items()))
+        .agg(*(F.count_if(F.col("taxi_type") == name).alias(counts[name]) for name in counts))
     )
     most = F.greatest(*counts.values())
     leader = F.coalesce(*(F.when(F.col(count) == most, name) for name, count in counts.items()))

@@ -54,7 +54,8 @@ def zone_revenue_growth(mart: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum(_REVENUE), F.lit(0)).cast(AMOUNT_TOTAL).alias("revenue"))
     )
     year = F.year("revenue_month")
-    return monthly.withColumns({"year": year, "month_no": year * 12 + F.month("revenue_month")}).select(
+    calendar = {"year": year, "month_no": year * 12 + F.month("revenue_month")}
+    return monthly.withColumns(calendar).select(
         *monthly.columns,
         growth(1).alias("month_growth"),
         growth(12).alias("year_growth"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import casts
@@ -90,7 +90,8 @@ def rows_by_file_period(trips: DataFrame) -> DataFrame:
         trips.groupBy("taxi_type", "source_file")
         .count()
         .withColumn("file_month", F.substring_index(period, ".", 1))
-        .groupBy("taxi_type", "file_month", F.substring_index("file_month", "-", 1).alias("file_year"))
+        .withColumn("file_year", F.substring_index("file_month", "-", 1))
+        .groupBy("taxi_type", "file_month", "file_year")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("year_row_count", F.sum("row_count").over(whole_year))
     )

@@ -37,7 +37,7 @@ def lateness_audit(messages: DataFrame, delays_in_seconds: Sequence[int]) -> Dat
             F.count("*").alias("ride_count"),
             F.count_if(F.col("pickup_ms") < watermark).alias("behind_count"),
             F.count_if(lost).alias("lost_count"),
-            F.coalesce(F.sum(F.when(lost, F.col("total_amount"))), F.lit(0.0)).alias("lost_revenue"),
+            F.zeroifnull(F.sum(F.when(lost, F.col("total_amount")))).alias("lost_revenue"),
         )
 
     outcomes = F.array(*map(outcome, delays_in_seconds)).alias("outcomes")
@@ -51,8 +51,9 @@ def peak_windows(messages: DataFrame, count: int = 10) -> DataFrame:
     """
     tips = F.sum("tip_amount").alias("tip_amount")
     cells = materialize(ride_cells(decode_rides(messages), extra=[tips]))
+    hour = from_epoch_millis(floor_to("first_ms", millis(ONE_HOUR)))
     hours = (
-        cells.groupBy(from_epoch_millis(floor_to("first_ms", millis(ONE_HOUR))).alias("window_start"))
+        cells.groupBy(hour.alias("window_start"))
         .agg(tips)
         .where("tip_amount IS NOT NULL")
         .withColumn("pulocationid", F.lit(None).cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +23,36 @@ def yearly_tariffs(trips: DataFrame) -> DataFrame:
     groups. The coefficients and ``rmse`` are null where the trips do not determine them.
     """
     metered = (F.col("fare_amount") > 0) & (F.col("fare_amount") < MAX_FARE)
+    variables = {
+        "miles": F.col("trip_distance"),
+        "minutes": trip_seconds() / 60,
+        "fare": F.col("fare_amount"),
+    }
+    pairs = combinations_with_replacement(variables, 2)
     moments = (
         trips.where(metered & plausible_distance() & plausible_duration())
-        .withColumns({"x": F.col("trip_distance"), "t": trip_seconds() / 60, "y": F.col("fare_amount")})
+        .withColumns(variables)
         .groupBy("taxi_type", F.year("pickup_datetime").alias("pickup_year"))
         .agg(
             F.count("*").alias("trip_count"),
-            *(F.avg(name).alias(name) for name in "xty"),
-            *(F.covar_pop(*pair).alias(pair) for pair in ("xx", "tt", "yy", "xt", "xy", "ty")),
+            *(F.avg(name).alias(f"mean_{name}") for name in variables),
+            *(F.covar_pop(one, other).alias(f"{one}_{other}") for one, other in pairs),
         )
         .where(F.col("trip_count") >= MIN_TRIPS)
     )
-    determinant = F.expr("xx * tt - xt * xt")
-    solvable = F.when(determinant > _COLLINEAR * F.expr("xx * tt"), determinant)
-    return moments.withColumns(
-        {
-            "per_mile": F.expr("xy * tt - ty * xt") / solvable,
-            "per_minute": F.expr("ty * xx - xy * xt") / solvable,
-        }
-    ).selectExpr(
+    variances = F.expr("miles_miles * minutes_minutes")
+    determinant = variances - F.expr("miles_minutes * miles_minutes")
+    solvable = F.when(determinant > _COLLINEAR * variances, determinant)
+    numerators = {
+        "per_mile": "miles_fare * minutes_minutes - minutes_fare * miles_minutes",
+        "per_minute": "minutes_fare * miles_miles - miles_fare * miles_minutes",
+    }
+    prices = {name: F.expr(numerator) / solvable for name, numerator in numerators.items()}
+    return moments.withColumns(prices).selectExpr(
         "taxi_type",
         "pickup_year",
         "trip_count",
-        "y - per_mile * x - per_minute * t AS base_fare",
-        "per_mile",
-        "per_minute",
-        "sqrt(abs(yy - per_mile * xy - per_minute * ty)) AS rmse",
+        "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
+        *prices,
+        "sqrt(abs(fare_fare - per_mile * miles_fare - per_minute * minutes_fare)) AS rmse",
     )

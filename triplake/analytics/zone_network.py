@@ -22,7 +22,8 @@ _EDGE = ["source", "target"]
 
 def zone_flow_rank(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's trips out and in, and its PageRank ``score`` with trips as edge weights."""
-    edges = materialize(_between_listed_zones(trips, zones).groupBy(_EDGE).agg(F.count("*").alias("weight")))
+    flows = _between_listed_zones(trips, zones).groupBy(_EDGE).agg(F.count("*").alias("weight"))
+    edges = materialize(flows)
     ranked = page_rank(zones.select(F.col("locationid").alias("node")), edges)
     for end, total in (("source", "trips_out"), ("target", "trips_in")):
         totals = edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(total))
@@ -64,7 +65,8 @@ def _median_seconds(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .where((F.col("source") != F.col("target")) & plausible_duration())
         .select(*_EDGE, "pickup_datetime", "dropoff_datetime")
         .distinct()
-        .groupBy(*_EDGE, whole_seconds_between("pickup_datetime", "dropoff_datetime").alias("seconds"))
+        .withColumn("seconds", whole_seconds_between("pickup_datetime", "dropoff_datetime"))
+        .groupBy(*_EDGE, "seconds")
         .count()
     )
     route = Window.partitionBy(_EDGE)

@@ -26,7 +26,7 @@ class Option:
 
 WAREHOUSE = (
     Option("--warehouse", "folder of the stored tables", required=True),
-    Option("--grain", "period that trip tables are partitioned by", choices=GRAINS, default="month"),
+    Option("--grain", "period that partitions the trip tables", choices=GRAINS, default="month"),
 )
 DAYS = (
     Option("--start", "first day, as YYYY-MM-DD", type=date.fromisoformat, required=True),

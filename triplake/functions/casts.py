@@ -23,8 +23,14 @@ def rounded_int(column: str) -> str:
 
 
 def amount(column: str) -> str:
-    """A number with exactly three decimals, halves going away from zero."""
-    return strict(column, AMOUNT)
+    """A number with exactly three decimals, halves going away from zero.
+
+    Spark makes a decimal of a double by printing and parsing it. Going by way of that many seconds
+    costs a tenth, and gives the same result unless the number is huge or close to a half.
+    """
+    ordinary = f"abs({column}) < 1e9 AND abs({column} * 1e3 - rint({column} * 1e3)) < 4e-1"
+    by_seconds = f"CAST(INTERVAL '1' SECOND * {column} AS {AMOUNT})"
+    return f"if({ordinary}, {by_seconds}, {strict(column, AMOUNT)})"
 
 
 def loose_number(column: str) -> str:

@@ -38,6 +38,10 @@ def field_text(field: str) -> str:
     return f"""if({field} != '', replace({field}, '""', '"'), NULL)"""
 
 
+def is_spelt_as(text: str, data_type: str) -> str:
+    return f"{text} RLIKE r'{_SPELLINGS[data_type]}'"
+
+
 def typed_value(text: str, data_type: str) -> str:
     """The value that ``text`` spells; null if it is empty or does not fit ``data_type``."""
-    return f"if({text} RLIKE r'{_SPELLINGS[data_type]}', try_cast({text} AS {data_type}), NULL)"
+    return f"if({is_spelt_as(text, data_type)}, try_cast({text} AS {data_type}), NULL)"

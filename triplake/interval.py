@@ -24,8 +24,8 @@ class Interval:
         """The whole days from ``first`` to ``last``, both included."""
         if first is None or last is None:
             raise ValueError("a range of days needs both a first and a last day")
-        midnight = time()
-        return cls(datetime.combine(first, midnight), datetime.combine(last, midnight) + timedelta(1))
+        start, last_midnight = (datetime.combine(day, time()) for day in (first, last))
+        return cls(start, last_midnight + timedelta(days=1))
 
     @classmethod
     def of_month(cls, month: date) -> Interval:

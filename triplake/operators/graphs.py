@@ -108,6 +108,7 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int)
         .join(leaving, "source", "left")
         .select("source", F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping).alias("chance"))
     )
-    land = nodes.select(F.col("node").alias("target"), F.lit((1 - linger) / node_count).alias("chance"))
+    landing = F.lit((1 - linger) / node_count)
+    land = nodes.select(F.col("node").alias("target"), landing.alias("chance"))
     stay = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(linger).alias("chance"))
     return stack([follow, take_off, land, stay])

@@ -12,13 +12,17 @@ from triplake.functions.columns import all_of
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
+def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows' size, which Spark derives from that of their files, is within ``limit``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark rows for broadcast if their size, known from their files, is within ``limit``.
+    """Mark small rows for broadcast.
 
     Larger ones are left to a shuffle join, whose crowded keys adaptive execution splits.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def look_up(
@@ -39,24 +43,35 @@ def listed_in(rows: DataFrame, column: str, lookup: DataFrame, key: str) -> Data
     return rows.join(keys, F.col(column) == F.col("_lookup_key"), "left_semi")
 
 
+def with_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, repeats included, whose key occurs in ``other``."""
+    return rows.join(_distinct_keys(other, key), _same_key(key), "left_semi")
+
+
 def without_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key does not occur in ``other``."""
-    keys, same_key = _distinct_keys(other, key)
-    return rows.join(keys, same_key, "left_anti")
+    if is_small(rows) and not is_small(other):
+        # An anti join cannot broadcast its left side. This way the large side is only scanned.
+        other = with_matches(other, rows, key)
+    return rows.join(_distinct_keys(other, key), _same_key(key), "left_anti")
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the column ``flag``, which tells whether a row's key occurs in ``other``."""
-    keys, same_key = _distinct_keys(other, key)
-    joined = rows.join(keys.withColumn(flag, F.lit(True)), same_key, "left")
+    keys = _distinct_keys(other, key).withColumn(flag, F.lit(True))
+    joined = rows.join(keys, _same_key(key), "left")
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The keys under names of their own, and the condition that joins them back.
+def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys under names of their own, as the right side of a join.
 
     Copies of a key collapse before they are shuffled. That leaves the join's left side as the only
     one that can be crowded, and that is the side which adaptive execution can split.
     """
-    keys = rows.select(*(F.col(name).alias(f"_other_{name}") for name in key)).distinct()
-    return keys, all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key)
+    keys = rows.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key)).distinct()
+    return F.broadcast(keys) if is_small(rows) else keys
+
+
+def _same_key(key: Sequence[str]) -> Column:
+    return all_of(F.expr(f"`{name}` <=> `_other_{name}`") for name in key)

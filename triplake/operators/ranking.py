@@ -20,7 +20,7 @@ def one_row_per_key(
 
     Remaining ties go to the greatest other columns in alphabetical order, so the choice never
     depends on the order of the input or on a retried task. Nulls lose every comparison, and are
-    equal to each other in the key. Sorting is fastest if the key starts with its most varied column.
+    equal to each other in the key. Sorting is fastest if the key's most varied column comes first.
 
     ``columns`` limits the result. Tie-breakers after the last of them cannot change it, so they are
     neither read nor shuffled.

@@ -7,9 +7,7 @@ from datetime import timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from triplake.functions.times import day_of, moment
 from triplake.interval import Interval
 from triplake.operators.checks import CheckReport
 from triplake.plans.daily_report import ReportTables, require_whole_days, run_interval
@@ -43,12 +41,13 @@ def unfinished_days(tables: ReportTables, schedule: Interval) -> list[Interval]:
         done = {row.day for row in record.read().where(schedule.holds("day")).collect()}
     first = schedule.start.date()
     calendar = (first + timedelta(offset) for offset in range((schedule.end - schedule.start).days))
-    stretches = (list(days) for is_done, days in groupby(calendar, done.__contains__) if not is_done)
+    runs = groupby(calendar, key=lambda day: day in done)
+    stretches = (list(days) for is_done, days in runs if not is_done)
     return [Interval.of_days(days[0], days[-1]) for days in stretches]
 
 
 def _record_as_done(tables: ReportTables, days: Interval) -> None:
     record = tables.finished_days
     offsets = record.spark.range(0, (days.end - days.start).days, numPartitions=1)
-    done = offsets.select(F.date_add(day_of(moment(days.start)), F.col("id").cast("int")).alias("day"))
+    done = offsets.selectExpr(f"date_add(DATE '{days.start.date()}', int(id)) AS day")
     record.replace(record.read().union(done).coalesce(1) if record.exists() else done)

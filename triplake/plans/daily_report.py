@@ -112,7 +112,8 @@ def report_interval(
 ) -> CheckReport:
     """Replace whole days of the stored report with the totals of ``staged``, and check them."""
     require_whole_days(days)
-    within = {service: rows.where(days.holds("pickup_datetime")) for service, rows in staged.items()}
+    picked_up = days.holds("pickup_datetime")
+    within = {service: rows.where(picked_up) for service, rows in staged.items()}
     stored = replace_interval(tables.report, daily_report(within), days, full_refresh).read()
     return CheckReport.of(run_checks(_REPORT, stored, _report_checks()))
 

@@ -21,7 +21,12 @@ from triplake.operators.ranking import one_row_per_key
 from triplake.plans.staging import MEASURES, code_conversions
 from triplake.services import GREEN, YELLOW, Service
 
-_WHEN_AND_WHERE = ("pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id")
+_WHEN_AND_WHERE = (
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_location_id",
+    "dropoff_location_id",
+)
 _LINEAGE = ("extracted_at", "source_file")
 _NEVER_NEGATIVE = ("fare_amount", "tip_amount", "total_amount")
 

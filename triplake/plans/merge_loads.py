@@ -20,7 +20,7 @@ from triplake.operators.joins import broadcast_if_small
 from triplake.operators.ranking import one_row_per_key
 from triplake.operators.schemas import Columns, ddl, stack
 from triplake.services import Service
-from triplake.session import map_concurrently
+from triplake.session import map_concurrently, materialize
 from triplake.sinks.merges import insert_new, insert_new_in_turn, merge_by_key
 from triplake.sinks.table import Snapshot, Table, Warehouse
 from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns
@@ -157,24 +157,32 @@ def _delivery_log(warehouse: Warehouse, service: Service) -> Table:
 
 def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> None:
     table, done = backfilled_trips(warehouse, service), _delivery_log(warehouse, service)
-    pending = history
+    deliveries = history.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"))
     if done.exists():
-        pending = history.join(broadcast_if_small(done.read()), _DELIVERY, "left_anti")
-    hashed = pending.select(row_hash(), *history.columns)
-    sighting = [_ROW_ID, *_DELIVERY]
-    first_seen = one_row_per_key(hashed.select(*sighting), _KEY, least=_DELIVERY)
-    new = hashed.join(first_seen, sighting, "left_semi").select(*hashed.columns)
-    insert_new(table, new, _KEY)
+        deliveries = deliveries.join(done.read(), _DELIVERY, "left_anti")
+    pending = materialize(deliveries)
+    # Bounds on the file's name let the scans skip the parts of the history that are long done.
+    first_file, last_file = pending.agg(F.min("source_file"), F.max("source_file")).first()
+    recent = F.col("source_file").between(F.lit(first_file), F.lit(last_file))
+
+    rows = history.where(recent).join(broadcast_if_small(pending), _DELIVERY, "left_semi")
+    insert_new(table, _first_sightings(rows.select(row_hash(), *history.columns)), _KEY)
 
     # Inserts are counted in the table, so the log is right even if a stop came just before it.
-    read = pending.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"))
-    inserted = table.read().groupBy(*_DELIVERY).agg(F.count("*").alias("rows_inserted"))
+    inserted = table.read().where(recent).groupBy(*_DELIVERY).count()
     done.append(
-        read.join(inserted, _DELIVERY, "left").select(
+        pending.join(inserted, _DELIVERY, "left").select(
             F.lit(service.name).alias("taxi_type"),
             "source_file",
             "extracted_at",
             "rows_read",
-            F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
+            F.coalesce("count", F.lit(0)).alias("rows_inserted"),
         )
     )
+
+
+def _first_sightings(hashed: DataFrame) -> DataFrame:
+    """The rows whose delivery is the first to hold their hash."""
+    sighting = [_ROW_ID, *_DELIVERY]
+    first = one_row_per_key(hashed.select(*sighting), _KEY, least=_DELIVERY)
+    return hashed.join(first, sighting, "left_semi").select(*hashed.columns)

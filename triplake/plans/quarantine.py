@@ -19,7 +19,7 @@ _AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
 
 
 def with_reasons(trips: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
-    """Add ``reasons``: the rules that a row breaks, separated by commas, or empty if it is clean."""
+    """Add ``reasons``: the rules that a row breaks, separated by commas; empty if it is clean."""
     marked = trips
     for column in _LOCATIONS:
         marked = look_up(marked, column, zones, "locationid", {f"listed_{column}": "locationid"})

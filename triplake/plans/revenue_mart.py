@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -74,16 +75,17 @@ def refresh_mart(
     that is delivered again must replace its earlier copy and not add to it.
     """
     months = unite_trips(delivered).select("service_type", month_of("pickup_datetime"))
-    touched = months.distinct().collect()
+    touched = defaultdict(list)
+    for label, month in months.distinct().collect():
+        touched[label].append(month)
     affected = {
-        service: rows.where(_picked_up_in([month for label, month in touched if label == service.label]))
-        for service, rows in raw.items()
+        service: rows.where(_picked_up_in(touched[service.label])) for service, rows in raw.items()
     }
     return merge_by_key(mart, mart_from_raw(affected, zones), ["revenue_month", "service_type"])
 
 
 def _picked_up_in(months: Sequence[date | None]) -> Column:
-    """The pickup falls into one of the months. The lower bound lets the scan skip older files."""
+    """The pickup falls into one of the months. The lower bound rules most rows out cheaply."""
     pickup = F.col("pickup_datetime")
     dated = sorted(filter(None, months))
     condition = pickup.isNull() if None in months else F.lit(False)

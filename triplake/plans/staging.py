@@ -6,8 +6,6 @@ implausible times are left for later layers to judge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions import casts

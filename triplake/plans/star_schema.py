@@ -145,7 +145,7 @@ def source_freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
-    """How old each raw source's latest pickup is at the given times, and whether that is too old."""
+    """How old each raw source's latest pickup is at the given times, and if that is too old."""
     return stack(
         checks.freshness(rows, "pickup_datetime", as_of, warn_after, error_after).select(
             F.lit(service.table).alias("source_name"), "*"

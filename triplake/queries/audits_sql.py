@@ -62,7 +62,8 @@ ORPHAN_VALUES = union_all(
 LOOSE_CODE_OUTCOMES = f"""
 SELECT column_name, raw_value, {loose_int("raw_value")} AS cast_value,
     CASE WHEN cast_value IS NULL THEN 'failed'
-         WHEN regexp_matches(raw_value, '[.][0-9]*[1-9]') THEN 'rounded' ELSE 'exact' END AS outcome,
+         WHEN regexp_matches(raw_value, '[.][0-9]*[1-9]') THEN 'rounded'
+         ELSE 'exact' END AS outcome,
     count(*) AS row_count
 FROM (UNPIVOT green_tripdata ON ratecodeid, payment_type, trip_type
       INTO NAME column_name VALUE raw_value)

@@ -64,7 +64,7 @@ def csv_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's columns with the type that their values have, and whether all files share them."""
+    """Each file's columns with the type of their values, and whether all files share them."""
     return column_profile(_archive(spark, data_dir))
 
 

@@ -31,7 +31,8 @@ def ride_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     topic = warehouse.path("topic")
     trips = raw_data(spark, data_dir).trips(GREEN)
-    publish_rides(trips, partial(send_to_folder, folder=topic), warehouse.table("unpublished_trips"))
+    send = partial(send_to_folder, folder=topic)
+    publish_rides(trips, send, set_aside=warehouse.table("unpublished_trips"))
     message = F.from_json("value", MESSAGE_SCHEMA).alias("message")
     sent = spark.read.text(topic).select(F.col("value").alias("payload"), message)
     read_back = sent.select("payload", "message.*")

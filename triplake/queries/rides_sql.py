@@ -20,8 +20,11 @@ def _fits(field: str) -> str:
 
 
 def _value(field: str) -> str:
-    value = f"CAST(if(is_ride, document, NULL)->>'{field}' AS {'DOUBLE' if field in _NUMBERS else 'BIGINT'})"
-    return f"{f'epoch_ms({value})' if field in _TIMES else value} AS {field.lower().removeprefix('lpep_')}"
+    data_type = "DOUBLE" if field in _NUMBERS else "BIGINT"
+    value = f"CAST(if(is_ride, document, NULL)->>'{field}' AS {data_type})"
+    if field in _TIMES:
+        value = f"epoch_ms({value})"
+    return f"{value} AS {field.lower().removeprefix('lpep_')}"
 
 
 _MESSAGES = f"""

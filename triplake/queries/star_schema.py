@@ -103,7 +103,7 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart after the latest deliveries, with the recomputed rows marked ``refreshed``."""
+    """The stored mart after the latest deliveries, its recomputed rows marked ``refreshed``."""
     data, mart = raw_data(spark, data_dir), StarSchema.open(new_warehouse(spark)).mart
     earlier = data.extracted_before(LATEST_DELIVERIES_FROM).trips_by_service(METERED)
     delivered = data.extracted_since(LATEST_DELIVERIES_FROM).trips_by_service(METERED)

@@ -166,7 +166,8 @@ def _service_check(table: str) -> str:
 
 def _trip_checks(table: str) -> list[str]:
     required = ("vendor_id", "service_type", "pickup_datetime", "total_amount")
-    return [*key_checks(table, "trip_id"), *not_null_checks(table, *required), _service_check(table)]
+    present = not_null_checks(table, *required)
+    return [*key_checks(table, "trip_id"), *present, _service_check(table)]
 
 
 _MART = "monthly_zone_revenue"

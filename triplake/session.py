@@ -26,6 +26,8 @@ _STARTUP_SETTINGS = {
 # Settings that a running session accepts. They affect speed, never a result.
 _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed bytes, and copies of a row compress far better than other rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The JVM only interprets methods above this size, which is slower than not fusing operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With isolation, every stream compiles its code anew under a class loader of its own.
@@ -34,6 +36,13 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
+
+# One machine's data is so small that, by the default sizes, a crowded key never counts as crowded.
+_LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_JOBS = 8
 
@@ -44,15 +53,19 @@ def get_session(
     app_name: str = "triplake", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | dict(conf or {}))
+    chosen = {**_STARTUP_SETTINGS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the recommended settings. Any that the session has set already stay as they are."""
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if _is_local(spark) else max(4 * cores, 200)
-    for key, value in (_RECOMMENDED_SETTINGS | {_SHUFFLE_PARTITIONS: str(partitions)}).items():
+    if _is_local(spark):
+        sizes = {_SHUFFLE_PARTITIONS: str(cores), **_LOCAL_SETTINGS}
+    else:
+        sizes = {_SHUFFLE_PARTITIONS: str(max(4 * cores, 200))}
+    for key, value in (_RECOMMENDED_SETTINGS | sizes).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -2,7 +2,7 @@
 
 Each of them writes the batch first, so the batch is computed once and its folders tell which
 partitions it touches. Only those partitions of the table are read, and the outcome is published in
-one step: a stopped merge leaves the table as it was and can simply be run again.
+one step: a stopped merge leaves the table as it was and can be run again.
 
 Keys compare nulls as equal. A key must determine its partition, as one that includes the table's
 partition time does.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.interval import Interval
-from triplake.operators.joins import flag_matches, without_matches
+from triplake.operators.joins import flag_matches, with_matches, without_matches
 from triplake.operators.schemas import stack
 from triplake.session import map_concurrently
 from triplake.sinks.table import Snapshot, Table
@@ -29,7 +29,7 @@ from triplake.sinks.table import Snapshot, Table
 class Merge:
     """What a merge by key left: the table is now ``kept`` plus ``incoming``.
 
-    ``previous`` holds the touched partitions as they were before.
+    ``previous`` holds the partitions in which keys matched, as they were before.
     """
 
     key: Sequence[str]
@@ -38,7 +38,7 @@ class Merge:
     previous: Snapshot
 
     def rows_with_action(self, column: str) -> DataFrame:
-        """The merged table, with ``column`` telling ``kept``, ``updated`` and ``inserted`` apart."""
+        """The merged table, with ``column`` saying ``kept``, ``updated`` or ``inserted``."""
         incoming = self.incoming.read().withColumn(column, F.lit(False))
         if self.previous.folders:
             incoming = flag_matches(self.incoming.read(), self.previous.read(), self.key, column)
@@ -52,13 +52,20 @@ def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str]) -> Merge:
 
     With one row per key this is an upsert that replaces matches whole. Columns that are new to the
     table are added without rewriting older rows, and no stored column is dropped.
+
+    A look at just the keys finds the partitions that have something to delete, so a late row that
+    is merely new never causes an old partition to be rewritten.
     """
     stored, incoming = table.snapshot(), table.write(rows)
-    touched, kept = stored.only(incoming.partitions), stored.without(incoming.partitions)
-    if touched.folders:
-        kept += table.write(without_matches(touched.read(), incoming.read(), key))
+    changed = stored.only(incoming.partitions)
+    if changed.folders:
+        matches = with_matches(changed.read(), incoming.read(), key)
+        changed = changed.only(table.partitions_of(matches))
+    kept = stored.without(changed.partitions)
+    if changed.folders:
+        kept += table.write(without_matches(changed.read(), incoming.read(), key))
     table.publish(kept + incoming)
-    return Merge(key, kept, incoming, touched)
+    return Merge(key, kept, incoming, changed)
 
 
 def merge_best(table: Table, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:

@@ -23,6 +23,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplake import files
@@ -33,6 +34,9 @@ from triplake.sinks.partitioning import ByPeriod, ByValue, Label
 # Spark's folder label for a null partition value.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
+# Periods are hashed to this many slots, so that few share one. Spark packs small slots together.
+_PERIOD_SLOTS = 1024
+
 MAX_FOLDERS_PER_PARTITION = 64
 
 
@@ -114,6 +118,11 @@ class Table:
         touched = stored.only(self.partitioning.touched(stored.partitions, interval))
         return touched.read().where(interval.holds(self.partitioning.time))
 
+    def partitions_of(self, rows: DataFrame) -> set[Label]:
+        """The partitions to which the rows belong."""
+        label = self.partitioning.label().cast("string") if self.partitioning else F.lit(None)
+        return {found or None for (found,) in rows.select(label).distinct().collect()}
+
     def write(self, rows: DataFrame) -> Snapshot:
         """Write rows in the table's layout. They stay invisible until they are published."""
         folder = files.NewFolder(self.spark, self._data)
@@ -123,7 +132,7 @@ class Table:
         arranged = rows.select("*", layout.label().alias(layout.name)) if layout else rows
         if isinstance(layout, ByPeriod):
             # Unlike repartition, rebalance splits a crowded period over as many tasks as it needs.
-            arranged = arranged.hint("rebalance", layout.name)
+            arranged = arranged.hint("rebalance", _PERIOD_SLOTS, layout.name)
         if self.cluster_by:
             arranged = arranged.sortWithinPartitions(*by, *self.cluster_by)
         arranged.write.partitionBy(*by).parquet(folder.path)

@@ -27,14 +27,15 @@ def listed_pages(pages: DataFrame) -> DataFrame:
     next, which cancels out everywhere but at the start of a run of pages and just behind its end.
     """
     filled = pages.where((F.col("page_no") >= 1) & ~is_empty_page(F.col("body")))
+    scores = "stack(2, bigint(page_no), 1, page_no + 1L, -1) AS (at, score)"
     edges = (
-        filled.selectExpr("export_id", "stack(2, bigint(page_no), 1, page_no + 1L, -1) AS (at, score)")
+        filled.selectExpr("export_id", scores)
         .groupBy("export_id", "at")
         .agg(F.sum("score").alias("score"))
     )
     ends = (
         edges.groupBy("export_id")
-        .agg(F.min("at").alias("start"), F.min(F.when(F.col("score") < 0, F.col("at"))).alias("end"))
+        .agg(F.expr("min(at) AS start"), F.expr("min(at) FILTER (WHERE score < 0) AS end"))
         .where("start = 1")
     )
     bounded = pages.join(broadcast_if_small(materialize(ends)), "export_id")

@@ -83,8 +83,8 @@ def _sessions_job(
 ) -> StreamJob:
     # A ride keeps its session open for the length of the gap, so its cell must wait as long.
     stream = ride_cells(decode_rides(messages), gap, delay + gap)
-    cells = warehouse.table(f"{name}_cells", "window_start")
-    sessions = warehouse.table(name, "window_end")
+    cells = warehouse.table(f"{name}_cells", "window_start", "day")
+    sessions = warehouse.table(name, "window_end", "day")
     cells.create_if_absent(stream.schema)
     sessions.create_if_absent(_as_windows(stream, gap).schema)
 
@@ -107,7 +107,8 @@ def _replace_sessions(
     affected = Interval(changed_from, datetime.max)
     reach = min(changed_from, _earliest_start(sessions.read(affected)) or changed_from)
     first_cell = reach - (reach - datetime.min) % gap
-    replace_interval(sessions, sessionize(cells.read(Interval(first_cell, datetime.max)), gap), affected)
+    recomputed = sessionize(cells.read(Interval(first_cell, datetime.max)), gap)
+    replace_interval(sessions, recomputed, affected)
 
 
 def _earliest_start(rows: DataFrame) -> datetime | None:

@@ -36,7 +36,11 @@ def json_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Stream a Kafka topic. The session needs the ``spark-sql-kafka`` package."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -32,7 +32,8 @@ def zone_revenue_job(
     """Trips and revenue per five-minute window and pickup zone."""
     keys = ["pulocationid"]
     totals = per_window(decode_rides(messages), FIVE_MINUTES, keys, trips_and_revenue(), delay)
-    return _upsert_windows(warehouse.table("zone_revenue_5min", "window_start"), totals, keys)
+    table = warehouse.table("zone_revenue_5min", "window_start", "day")
+    return _upsert_windows(table, totals, keys)
 
 
 def hourly_tips_job(
@@ -49,8 +50,8 @@ def borough_revenue_job(
 ) -> StreamJob:
     """Trips, revenue and rides into another borough, per hour and pickup borough."""
     rides = decode_rides(messages)
-    for location, borough in (("pulocationid", "pickup_borough"), ("dolocationid", "dropoff_borough")):
-        rides = look_up(rides, location, zones, "locationid", {borough: "borough"})
+    rides = look_up(rides, "pulocationid", zones, "locationid", {"pickup_borough": "borough"})
+    rides = look_up(rides, "dolocationid", zones, "locationid", {"dropoff_borough": "borough"})
     trips, revenue = trips_and_revenue()
     crossing = F.count_if(F.col("pickup_borough") != F.col("dropoff_borough"))
     keys, measures = ["pickup_borough"], [trips, crossing.alias("cross_borough_trips"), revenue]
@@ -95,6 +96,6 @@ def _end_marks(warehouse: Warehouse) -> str:
 
 
 def _upsert_windows(table: Table, totals: DataFrame, keys: Sequence[str]) -> StreamJob:
-    """Store the windows that each batch changed, so open ones are visible with their total so far."""
+    """Store the windows that each batch changed, so that open ones show their total so far."""
     key = ["window_start", *keys]
     return merge_into(table, totals, "update", lambda changed: merge_by_key(table, changed, key))
