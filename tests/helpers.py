@@ -42,8 +42,12 @@ def trip(service: Service, pickup: str | None, **values: object) -> tuple:
     return tuple((row | values).get(standard_name(column)) for column in RAW_COLUMNS[service])
 
 
+def raw_trips(spark: SparkSession, service: Service, rows: Sequence[tuple]) -> DataFrame:
+    return frame(spark, ddl(RAW_COLUMNS[service]), rows)
+
+
 def trips(spark: SparkSession, service: Service, rows: Sequence[tuple]) -> DataFrame:
-    return with_standard_names(frame(spark, ddl(RAW_COLUMNS[service]), rows))
+    return with_standard_names(raw_trips(spark, service, rows))
 
 
 @contextmanager

@@ -74,6 +74,8 @@ def test_published_rides_are_counted_by_a_stream(triplake, warehouse, small_dir,
         ("merge-months --landing {inbox}/landing {day} --services green", "loaded_green"),
         ("ingest --landing {inbox}/landing {day} --services fhv", "ingested_fhv"),
         ("backfill --data {data} --services green --grain year", "backfill_log_green"),
+        ("apply-corrections --data {data} --services green --grain year", "corrected_green"),
+        ("stream-trips --data {data} --drain --grain year", "latest_green_trips"),
         ("split-trips --data {data} --services fhv", "quarantine_fhv"),
         ("report --data {data} {day} --services fhv --full-refresh", "daily_trips_report"),
         ("report-unfinished --data {data} {day} --services fhv", "reported_days"),
@@ -84,6 +86,14 @@ def test_a_command_stores_its_table(triplake, warehouse, inbox, small_dir, line,
     assert table in warehouse.table_names()
 
 
+def test_sql_sees_raw_staged_and_partitioned_trips(triplake, awkward_dir, capsys):
+    assert triplake(f"partition-trips --data {awkward_dir} --services green") == 0
+    counts_agree = """SELECT count(*) = (SELECT count(*) FROM green_by_dropoff_date)
+        AND count(vendorid) = (SELECT count(*) FROM stage_green_trips) FROM green_tripdata"""
+    assert triplake(f"sql '{counts_agree}' --data {awkward_dir}") == 0
+    assert "|true" in capsys.readouterr().out
+
+
 def test_a_ready_made_run_is_written_to_a_folder(spark, small_dir, tmp_path):
     assert main(["run", "zero_fare_count", "--data", small_dir, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["row_count", "zero_fare_count"]

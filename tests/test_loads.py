@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, column, frame, stopped_before_publishing, trip, trips
+from tests.helpers import at, bag, column, frame, raw_trips, stopped_before_publishing, trip, trips
 from triplake.plans import layouts, lookup_loads, merge_loads, paged_loads
 from triplake.plans.paged_loads import PageLoad
 from triplake.services import YELLOW
@@ -65,8 +65,8 @@ def test_the_table_by_dropoff_date_is_clustered_and_reads_only_asked_dates(spark
         for vendor in (2, 1, 2, 1)
         for day in (1, 2, 3, 4)
     ]
-    table = layouts.TripsByDropoffDate(spark, warehouse.path("by_date"), "dropoff_datetime")
-    table.replace(trips(spark, YELLOW, rows))
+    table = layouts.TripsByDropoffDate(warehouse, YELLOW)
+    table.replace(raw_trips(spark, YELLOW, rows))
     read = parquet_files(table.read(date(2024, 3, 2), date(2024, 3, 3)))
     assert [file.read()["vendorid"].to_pylist() for file in read] == [[1, 1, 2, 2]] * 2
     with pytest.raises(ValueError, match="first and a last dropoff date"):

@@ -30,7 +30,7 @@ def test_the_row_kept_per_key_does_not_depend_on_input_order(spark):
     rows += [(None, 1, 1, None), (None, 1, 1, "a")]
     for ordered in (rows, rows[::-1]):
         versions = frame(spark, "key int, low int, high int, rest string", ordered)
-        kept = one_row_per_key(versions, ["key"], least=["low"], greatest=["high"])
+        kept = one_row_per_key(versions, ["key"], greatest=[-F.col("low"), "high"])
         assert bag(kept) == bag([(1, 5, 2, "b"), (None, 1, 1, "a")])
 
 

@@ -46,7 +46,7 @@ def test_the_fact_is_filtered_and_rid_of_copies_before_its_only_shuffle(spark, s
     assert len(re.findall(r"PushedFilters: [^\n]*GreaterThan\([tl]pep_pickup_datetime", plan)) == 2
     above, below = plan.split("Exchange hashpartitioning")
     assert above.count("BroadcastHashJoin") == 3
-    assert re.search(r"WindowGroupLimit [^\n]*Partial", below)
+    assert "partial_max" in below
 
 
 @pytest.mark.parametrize(

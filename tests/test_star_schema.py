@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_dataset
-from tests.helpers import at, bag, column, frame, stopped_before_publishing, trip
+from tests.helpers import at, bag, column, raw_trips, stopped_before_publishing, trip
 from triplake.interval import Interval
-from triplake.operators.schemas import SchemaError, ddl
+from triplake.operators.schemas import SchemaError
 from triplake.plans import star_schema
 from triplake.plans.revenue_mart import mart_from_raw, refresh_mart
 from triplake.plans.staging import publish_staging_view
@@ -18,7 +18,6 @@ from triplake.plans.star_schema import StarSchema
 from triplake.plans.trip_fact import merge_fact, trip_fact
 from triplake.services import GREEN, METERED, YELLOW
 from triplake.sources.dataset import Dataset
-from triplake.sources.raw_schemas import RAW_COLUMNS
 
 LATER = at("2021-04-01")
 
@@ -51,7 +50,7 @@ def totals(star: StarSchema) -> list:
 
 
 def test_a_staging_view_shows_files_that_arrive_later(spark, tmp_path):
-    delivery = frame(spark, ddl(RAW_COLUMNS[YELLOW]), [trip(YELLOW, "2021-01-01")])
+    delivery = raw_trips(spark, YELLOW, [trip(YELLOW, "2021-01-01")])
     source = str(tmp_path / "yellow")
     delivery.write.parquet(source)
     publish_staging_view(spark, YELLOW, source)

@@ -9,10 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, bag, column, frame, stopped_before_publishing, trip, trips
-from triplake.operators.schemas import ddl
+from tests.helpers import at, bag, column, raw_trips, stopped_before_publishing, trip, trips
 from triplake.services import FHV, GREEN
-from triplake.sources.raw_schemas import RAW_COLUMNS
 from triplake.streaming import archives, sessions, topics, windows
 from triplake.streaming.publish import Publication, publish_rides
 
@@ -138,12 +136,11 @@ def test_copies_are_recognised_after_a_restart_however_late(topic):
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, warehouse):
-    schema, folder = ddl(RAW_COLUMNS[FHV]), str(tmp_path / "arriving")
-    latest = []
+    folder, latest = str(tmp_path / "arriving"), []
     for fetch in ("2021-02-01", "2021-01-01", "2021-03-01"):
         version = trip(FHV, "2020-12-24", extracted_at=at(fetch), sr_flag=fetch)
-        frame(spark, schema, [version]).write.mode("append").parquet(folder)
-        arriving = topics.parquet_stream(spark, folder, schema)
+        raw_trips(spark, FHV, [version]).write.mode("append").parquet(folder)
+        arriving = topics.raw_trip_stream(spark, folder, FHV)
         job = archives.latest_trips_job(arriving, warehouse, FHV, None)
         latest += column(job.drain(), "sr_flag")
     assert latest == ["2021-02-01", "2021-02-01", "2021-03-01"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triplake.analytics.plausible import trip_seconds
 from triplake.functions.columns import all_present
+from triplake.functions.keys import fingerprint
 from triplake.functions.times import month_of
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and small counts come out exact.
@@ -20,8 +21,7 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_distinct_trips(trips: DataFrame) -> DataFrame:
     """Rows and estimated distinct trips per service, for each month, each year and ``all``."""
     parts = ("operator", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
-    # The hash skips nulls, so without the flags zones (7, null) and (null, 7) would hash alike.
-    trip = F.xxhash64(*parts, *map(F.isnull, parts))
+    trip = fingerprint(*parts)
     monthly = (
         trips.where(all_present("pickup_datetime"))
         .groupBy("taxi_type", month_of("pickup_datetime").alias("first_day"))

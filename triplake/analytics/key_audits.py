@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import all_present
+from triplake.functions.keys import fingerprint
 from triplake.functions.times import month_of
 from triplake.plans.merge_loads import ROW_HASH_PARTS, row_hash
 
@@ -93,17 +94,20 @@ def trip_count_reconciliation(trips: DataFrame) -> DataFrame:
 
 def fact_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The trips of a full build that an incremental fact is ``missing`` or holds ``stale``."""
-    values = F.struct(*(column for column in stored.columns if column != "trip_id"))
+    values = fingerprint(*stored.columns)
+    held = stored.select(
+        "trip_id", values.alias("stored"), F.col("total_amount").alias("stored_total_amount")
+    )
     return (
-        current.select("trip_id", values.alias("current"))
-        .join(stored.select("trip_id", values.alias("stored")), "trip_id", "left")
-        .where(~F.col("current").eqNullSafe(F.col("stored")))
+        current.withColumn("current", values)
+        .join(held, "trip_id", "left")
+        .where("stored IS DISTINCT FROM current")
         .select(
             "trip_id",
             F.when(F.col("stored").isNull(), "missing").otherwise("stale").alias("status"),
-            "current.service_type",
-            "current.pickup_datetime",
-            F.col("stored.total_amount").alias("stored_total_amount"),
-            F.col("current.total_amount").alias("current_total_amount"),
+            "service_type",
+            "pickup_datetime",
+            "stored_total_amount",
+            F.col("total_amount").alias("current_total_amount"),
         )
     )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from triplake.functions import casts
 from triplake.functions.columns import ratio_if_positive
-from triplake.functions.times import day_of, moment, whole_seconds_between
+from triplake.functions.times import day_of, earliness, moment, whole_seconds_between
 from triplake.interval import Interval
 from triplake.operators.joins import listed_in, look_up
-from triplake.operators.ranking import numbered, top_per_group
+from triplake.operators.ranking import numbered, one_row_per_key
 from triplake.operators.schemas import stack
 
 
@@ -37,13 +37,13 @@ def vendor_count(trips: DataFrame) -> DataFrame:
 
 def longest_trip_per_day(trips: DataFrame, below_miles: float) -> DataFrame:
     """Each day's longest trip below the outlier limit, with the longest of them all marked."""
-    order = [F.desc("trip_distance"), F.asc_nulls_last("pickup_datetime")]
     plausible = trips.where(F.col("trip_distance") < below_miles).select(
         day_of("pickup_datetime").alias("pickup_date"), "pickup_datetime", "trip_distance"
     )
-    daily = top_per_group(plausible, ["pickup_date"], order, 1, "place")
-    overall = (F.col("place") == 1).alias("is_overall_longest")
-    return numbered(daily, order, "place").select(*plausible.columns, overall)
+    preferred = [F.col("trip_distance"), earliness("pickup_datetime")]
+    daily = one_row_per_key(plausible, ["pickup_date"], preferred)
+    ranked = numbered(daily, [each.desc_nulls_last() for each in preferred], "place")
+    return ranked.select(*plausible.columns, (F.col("place") == 1).alias("is_overall_longest"))
 
 
 def top_zone_by_distance(trips: DataFrame, zones: DataFrame, day: date) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from triplake.cli.command import (
     DATA,
@@ -10,6 +10,7 @@ from triplake.cli.command import (
     DAYS,
     FULL_REFRESH,
     LANDING,
+    TARGET,
     WAREHOUSE,
     Call,
     Command,
@@ -89,21 +90,29 @@ def split_trips(call: Call) -> None:
 
 
 def _star(call: Call) -> StarSchema:
-    return StarSchema.open(call.warehouse, call.options.target)
+    days = call.options.sample
+    sample = Interval.of_days(*days) if days else star_schema.DEV_SAMPLE
+    return StarSchema.open(call.warehouse, call.options.target, sample)
 
 
 def _days(call: Call) -> Interval:
     return Interval.of_days(call.options.start, call.options.end)
 
 
-TARGET = Option("--target", "dev holds one month", choices=star_schema.TARGETS, default="prod")
+_SAMPLE = Option(
+    "--sample",
+    "the days that the dev target holds (default: January 2019)",
+    nargs=2,
+    type=date.fromisoformat,
+    metavar=("FIRST", "LAST"),
+)
 _LOOKBACK = Option("--lookback-days", "also merge late trips this far back", type=int, default=0)
 _AS_OF = Option("--as-of", "default: now, in UTC", type=datetime.fromisoformat)
 _SERVICES = services_option()
 
 COMMANDS = (
-    Command(build_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, FULL_REFRESH, _LOOKBACK),
-    Command(check_star, *WAREHOUSE, DATA_OR_LOADED, TARGET),
+    Command(build_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, _SAMPLE, FULL_REFRESH, _LOOKBACK),
+    Command(check_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, _SAMPLE),
     Command(check_freshness, *WAREHOUSE, DATA_OR_LOADED, _SERVICES, _AS_OF),
     Command(report, *WAREHOUSE, DATA, *DAYS, _SERVICES, FULL_REFRESH),
     Command(report_from_files, *WAREHOUSE, LANDING, DATA_OR_LOADED, *DAYS, _SERVICES, FULL_REFRESH),

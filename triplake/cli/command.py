@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from triplake.plans.star_schema import TARGETS
 from triplake.services import ALL_SERVICES, Service
 from triplake.sinks.partitioning import GRAINS
 from triplake.sinks.table import Warehouse
@@ -35,6 +36,7 @@ DAYS = (
 DATA = Option("--data", "folder of raw Parquet tables", required=True)
 DATA_OR_LOADED = Option("--data", "folder of raw Parquet tables (default: the loaded ones)")
 LANDING = Option("--landing", "folder of monthly CSV files", required=True)
+TARGET = Option("--target", "which copy of the star schema", choices=TARGETS, default="prod")
 FULL_REFRESH = Option("--full-refresh", "start the tables afresh", action="store_true")
 
 

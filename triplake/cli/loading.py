@@ -13,7 +13,7 @@ from triplake.cli.command import (
     services_option,
 )
 from triplake.interval import Interval
-from triplake.plans import csv_loads, layouts, lookup_loads, merge_loads, paged_loads
+from triplake.plans import corrections, csv_loads, layouts, lookup_loads, merge_loads, paged_loads
 from triplake.services import METERED
 
 
@@ -60,6 +60,19 @@ def ingest(call: Call) -> None:
     csv_loads.ingest_months(call.landing, call.warehouse, call.services, start, end)
 
 
+def apply_corrections(call: Call) -> None:
+    """Merge a batch of late and corrected raw trips into the stored ones, by composite key."""
+    merge = corrections.replace_trips if call.options.keep_repeats else corrections.upsert_trips
+    for service in call.services:
+        merge(corrections.corrected_trips(call.warehouse, service), call.data.raw_trips(service))
+
+
+def partition_trips(call: Call) -> None:
+    """Store raw trips partitioned by dropoff date and clustered by vendor."""
+    for service in call.services:
+        layouts.TripsByDropoffDate(call.warehouse, service).replace(call.data.raw_trips(service))
+
+
 _TABLE = Option("--table", "name of the table to load", required=True)
 
 COMMANDS = (
@@ -81,4 +94,12 @@ COMMANDS = (
     Command(merge_months, *WAREHOUSE, LANDING, *DAYS, services_option(METERED)),
     Command(backfill, *WAREHOUSE, DATA, services_option(METERED)),
     Command(ingest, *WAREHOUSE, LANDING, *DAYS, services_option()),
+    Command(
+        apply_corrections,
+        *WAREHOUSE,
+        DATA,
+        services_option(METERED),
+        Option("--keep-repeats", "store all of a key's rows, not the latest", action="store_true"),
+    ),
+    Command(partition_trips, *WAREHOUSE, DATA, services_option(METERED)),
 )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from triplake.cli.building import TARGET
-from triplake.cli.command import DATA, WAREHOUSE, Call, Command, Option
+from triplake.cli.command import DATA, TARGET, WAREHOUSE, Call, Command, Option
+from triplake.plans.staging import publish_staging_view
 from triplake.queries.catalog import ready_made_runs
+from triplake.services import ALL_SERVICES
 from triplake.sinks.jdbc import replace_jdbc_table
 
 
@@ -14,6 +15,10 @@ def sql(call: Call) -> None:
     """Run a Spark SQL query in which the warehouse's tables go by their names."""
     call.warehouse.publish_views()
     call.warehouse.section(call.options.target).publish_views()
+    if call.options.data:
+        for service in ALL_SERVICES:
+            call.data.raw_trips(service).createOrReplaceTempView(service.table)
+            publish_staging_view(call.spark, service, call.data.path(service.table))
     _deliver(call, call.spark.sql(call.options.statement))
 
 
@@ -36,9 +41,10 @@ _DELIVERY = (
     Option("--output", "write all rows to this new Parquet folder instead"),
     Option("--jdbc", "replace this database table instead", nargs=2, metavar=("URL", "TABLE")),
 )
+_RAW = Option("--data", "folder of raw trips to offer too, with their staging views")
 _NAME = Option("name", "one of: %(choices)s", choices=list(ready_made_runs()), metavar="NAME")
 
 COMMANDS = (
-    Command(sql, Option("statement", "the query"), *WAREHOUSE, TARGET, *_DELIVERY),
+    Command(sql, Option("statement", "the query"), *WAREHOUSE, TARGET, _RAW, *_DELIVERY),
     Command(run, _NAME, DATA, *_DELIVERY),
 )

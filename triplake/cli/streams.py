@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from triplake.cli.command import DATA_OR_LOADED, WAREHOUSE, Call, Command, Option
+from triplake.cli.command import DATA, DATA_OR_LOADED, WAREHOUSE, Call, Command, Option
 from triplake.services import GREEN
 from triplake.streaming import archives, publish, sessions, topics, windows
-from triplake.streaming.job import SAVE_EVERY
+from triplake.streaming.job import SAVE_EVERY, StreamJob
 
 _JOBS = {
     "zone-revenue": windows.zone_revenue_job,
@@ -38,7 +38,17 @@ def stream(call: Call) -> None:
     """Run a streaming job on the ride topic, carrying on where it last stopped."""
     define = _JOBS[call.options.job]
     lookups = {"zones": call.data.zones} if define is windows.borough_revenue_job else {}
-    job = define(_messages(call), call.warehouse, **lookups)
+    _run(call, define(_messages(call), call.warehouse, **lookups))
+
+
+def stream_trips(call: Call) -> None:
+    """Keep the latest version of each green trip while its raw Parquet files arrive."""
+    data = call.data
+    arriving = topics.raw_trip_stream(call.spark, data.path(GREEN.table), GREEN)
+    _run(call, archives.latest_trips_job(arriving, call.warehouse, GREEN, data.payment_names))
+
+
+def _run(call: Call, job: StreamJob) -> None:
     if call.options.drain:
         job.drain()
     else:
@@ -57,6 +67,10 @@ _TOPIC = (
     Option("--topic", "folder of messages, or the name of a Kafka topic", required=True),
     Option("--kafka", "Kafka bootstrap servers"),
 )
+_PACE = (
+    Option("--every", "how often to save progress", default=SAVE_EVERY),
+    Option("--drain", "stop once the waiting input is done", action="store_true"),
+)
 
 COMMANDS = (
     Command(publish_rides, *WAREHOUSE, DATA_OR_LOADED, *_TOPIC),
@@ -67,7 +81,7 @@ COMMANDS = (
         DATA_OR_LOADED,
         *_TOPIC,
         Option("--parquet", "the folder holds Parquet, not JSON lines", action="store_true"),
-        Option("--every", "how often to save progress", default=SAVE_EVERY),
-        Option("--drain", "stop once the waiting messages are done", action="store_true"),
+        *_PACE,
     ),
+    Command(stream_trips, *WAREHOUSE, DATA, *_PACE),
 )

@@ -19,6 +19,12 @@ def hashed_key(parts: Iterable[ColumnOrName], separator: str, null_text: str = "
     return F.md5(F.concat_ws(separator, *texts))
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of the values, for comparing rows without shuffling them whole."""
+    # The hash skips nulls, so without the flags (7, null) and (null, 7) would hash alike.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def plain_number(number: ColumnOrName) -> Column:
     """A double in its shortest decimal form without exponent: ``7``, ``0.5``, ``10000000``."""
     number = as_column(number)

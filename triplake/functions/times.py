@@ -37,6 +37,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def earliness(time: ColumnOrName) -> Column:
+    """A value that is the greater the earlier the time is, for orders in which greatest wins."""
+    return moment(datetime(1970, 1, 1)) - as_column(time)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds with their fraction; negative if ``end`` comes first."""
     return _whole_units(start, end, "MICROSECOND") / 1e6

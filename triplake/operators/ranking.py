@@ -7,32 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.functions.columns import ColumnOrName, as_column
+
 
 def one_row_per_key(
     rows: DataFrame,
     key: Sequence[str],
-    *,
-    least: Sequence[str] = (),
-    greatest: Sequence[str] = (),
+    greatest: Sequence[ColumnOrName] = (),
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Keep, per key, the row with the ``least`` and then the ``greatest`` of the named columns.
+    """Keep, per key, the row with the ``greatest`` of some columns or expressions, in that order.
 
     Remaining ties go to the greatest other columns in alphabetical order, so the choice never
     depends on the order of the input or on a retried task. Nulls lose every comparison, and are
-    equal to each other in the key. Sorting is fastest if the key's most varied column comes first.
+    equal to each other in the key. Each task sends on only its own best row per key, however
+    crowded the key is. That is fastest if the key's most varied column comes first.
 
     ``columns`` limits the result. Tie-breakers after the last of them cannot change it, so they are
     neither read nor shuffled.
     """
     columns = list(columns or rows.columns)
-    order = [*least, *greatest, *sorted(set(rows.columns) - {*key, *least, *greatest})]
+    names = [each if isinstance(each, str) else f"_rank_{at}" for at, each in enumerate(greatest)]
+    order = [*names, *sorted(set(rows.columns) - {*key, *names})]
     while order and order[-1] not in columns:
         order.pop()
     if not order:
         return rows.select(*key).distinct().select(*columns)
-    directed = [(F.asc_nulls_last if name in least else F.desc_nulls_last)(name) for name in order]
-    return top_per_group(rows, key, directed, 1, "_place").select(*columns)
+    ranked = rows.withColumns(dict(zip(names, map(as_column, greatest))))
+    best = ranked.groupBy(*key).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(*key, "_best.*").select(*columns)
 
 
 def top_per_group(

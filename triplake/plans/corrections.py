@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from triplake.operators.ranking import one_row_per_key
+from triplake.services import Service
 from triplake.sinks.merges import Merge, merge_by_key
-from triplake.sinks.table import Table
+from triplake.sinks.table import Table, Warehouse
 from triplake.sources.dataset import standard_name
 
 _KEY = ("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "fare_amount")
 _NEWEST_FIRST = ("extracted_at", "source_file", "total_amount")
 
 
+def corrected_trips(warehouse: Warehouse, service: Service) -> Table:
+    return warehouse.table(f"corrected_{service.name}", by_time=service.raw_time("pickup"))
+
+
 def upsert_trips(table: Table, batch: DataFrame) -> Merge:
     """Keep one row per trip: the batch's latest version replaces the stored row as a whole."""
     key = _key_of(batch)

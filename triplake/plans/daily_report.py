@@ -83,6 +83,32 @@ def daily_report(staged: Mapping[Service, DataFrame]) -> DataFrame:
     )
 
 
+def store_staged(
+    tables: ReportTables,
+    service: Service,
+    raw: DataFrame,
+    payment_names: DataFrame | None,
+    interval: Interval,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Replace the interval's pickups in a service's staged table, and return them as stored."""
+    trips = latest_trips(raw.where(interval.holds("pickup_datetime")), service, payment_names)
+    return replace_interval(tables.staged(service), trips, interval, full_refresh).read()
+
+
+def store_report(
+    tables: ReportTables,
+    staged: Mapping[Service, DataFrame],
+    days: Interval,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Replace whole days of the report with the totals of ``staged``, and return them as stored."""
+    require_whole_days(days)
+    picked_up = days.holds("pickup_datetime")
+    within = {service: rows.where(picked_up) for service, rows in staged.items()}
+    return replace_interval(tables.report, daily_report(within), days, full_refresh).read()
+
+
 def stage_interval(
     tables: ReportTables,
     raw: Mapping[Service, DataFrame],
@@ -90,15 +116,13 @@ def stage_interval(
     interval: Interval,
     full_refresh: bool = False,
 ) -> CheckReport:
-    """Replace the interval's pickups in each service's staged table, and check the new rows.
+    """Do :func:`store_staged` for each service, and check the new rows.
 
     A trip's id includes its pickup time, so rows outside the interval cannot clash with them.
     """
 
     def stage(service: Service) -> CheckReport:
-        picked_up = raw[service].where(interval.holds("pickup_datetime"))
-        trips = latest_trips(picked_up, service, payment_names)
-        stored = replace_interval(tables.staged(service), trips, interval, full_refresh).read()
+        stored = store_staged(tables, service, raw[service], payment_names, interval, full_refresh)
         return CheckReport.of(run_checks(_staged_name(service), stored, staging_checks(service)))
 
     return CheckReport.combined(map_concurrently(tables.warehouse.spark, stage, raw))
@@ -110,11 +134,8 @@ def report_interval(
     days: Interval,
     full_refresh: bool = False,
 ) -> CheckReport:
-    """Replace whole days of the stored report with the totals of ``staged``, and check them."""
-    require_whole_days(days)
-    picked_up = days.holds("pickup_datetime")
-    within = {service: rows.where(picked_up) for service, rows in staged.items()}
-    stored = replace_interval(tables.report, daily_report(within), days, full_refresh).read()
+    """Do :func:`store_report`, and check the new rows."""
+    stored = store_report(tables, staged, days, full_refresh)
     return CheckReport.of(run_checks(_REPORT, stored, _report_checks()))
 
 

@@ -6,13 +6,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import casts
 from triplake.interval import Interval
+from triplake.services import Service
 from triplake.sinks.partitioning import ByPeriod
-from triplake.sinks.table import Table
+from triplake.sinks.table import Table, Warehouse
 from triplake.sources.parquet_files import read_united
 
 log = logging.getLogger(__name__)
@@ -42,16 +43,15 @@ def rewrite_evenly(rows: DataFrame, table: Table, file_count: int = 4) -> None:
 
 
 class TripsByDropoffDate:
-    """Raw trips in a folder per dropoff date, each vendor's rows together within the files.
+    """A metered service's raw trips in a folder per dropoff date, each vendor's rows together.
 
     Queries must bound the dates, so that none scans the whole history by accident.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, dropoff: str = "tpep_dropoff_datetime"
-    ) -> None:
-        self._days = ByPeriod(dropoff, grain="day", name="dropoff_date")
-        self._table = Table(spark, path, self._days, cluster_by=["vendorid"])
+    def __init__(self, warehouse: Warehouse, service: Service) -> None:
+        path = warehouse.path(f"{service.name}_by_dropoff_date")
+        self._days = ByPeriod(service.raw_time("dropoff"), grain="day", name="dropoff_date")
+        self._table = Table(warehouse.spark, path, self._days, cluster_by=["vendorid"])
 
     def replace(self, trips: DataFrame) -> None:
         self._table.replace(trips)

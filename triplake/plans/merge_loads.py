@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from triplake.functions.keys import hashed_key, plain_number
 from triplake.operators.joins import broadcast_if_small
-from triplake.operators.ranking import one_row_per_key
 from triplake.operators.schemas import Columns, ddl, stack
 from triplake.services import Service
 from triplake.session import map_concurrently, materialize
@@ -183,6 +182,6 @@ def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> Non
 
 def _first_sightings(hashed: DataFrame) -> DataFrame:
     """The rows whose delivery is the first to hold their hash."""
-    sighting = [_ROW_ID, *_DELIVERY]
-    first = one_row_per_key(hashed.select(*sighting), _KEY, least=_DELIVERY)
-    return hashed.join(first, sighting, "left_semi").select(*hashed.columns)
+    first = hashed.groupBy(_ROW_ID).agg(F.min(F.struct(*_DELIVERY)).alias("delivery"))
+    sightings = first.select(_ROW_ID, "delivery.*")
+    return hashed.join(sightings, sightings.columns, "left_semi").select(*hashed.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.casts import AMOUNT
 from triplake.functions.keys import hashed_key
-from triplake.functions.times import minute_boundaries_between, moment
+from triplake.functions.times import earliness, minute_boundaries_between, moment
 from triplake.interval import Interval
 from triplake.operators.joins import look_up
 from triplake.operators.ranking import one_row_per_key
@@ -80,9 +80,8 @@ def distinct_trips(united: DataFrame, columns: Sequence[str] | None = None) -> D
     The earliest dropoff wins, then the greatest total, which prefers a trip to its refund. Reports
     that name the ``columns`` they need spare the shuffle most of the others.
     """
-    return one_row_per_key(
-        united, SAME_TRIP, least=["dropoff_datetime"], greatest=["total_amount"], columns=columns
-    )
+    preferred = [earliness("dropoff_datetime"), "total_amount"]
+    return one_row_per_key(united, SAME_TRIP, preferred, columns)
 
 
 def with_payment_description(trips: DataFrame, descriptions: DataFrame) -> DataFrame:

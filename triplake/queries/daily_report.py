@@ -12,12 +12,14 @@ from triplake.plans.daily_report import (
     ReportTables,
     check_report_tables,
     report_interval,
-    run_interval,
     stage_interval,
+    store_report,
+    store_staged,
 )
 from triplake.plans.interval_staging import latest_trips
 from triplake.queries.common import FIRST_RUN, REPORTED_DAYS, new_warehouse, raw_data
 from triplake.services import ALL_SERVICES, FHV, GREEN, YELLOW, Service
+from triplake.session import map_concurrently
 from triplake.sources.dataset import Dataset
 
 FIRST_STAGED = Interval.of_days(date(2021, 1, 1), date(2021, 2, 28))
@@ -74,7 +76,12 @@ def daily_report_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each quality check, run on their own over the finished tables."""
     data, tables = raw_data(spark, data_dir), ReportTables(new_warehouse(spark))
-    run_interval(tables, data.trips_by_service(ALL_SERVICES), data.payment_names, REPORTED_DAYS)
+
+    def stage(service: Service) -> DataFrame:
+        return store_staged(tables, service, data.trips(service), data.payment_names, REPORTED_DAYS)
+
+    staged = dict(zip(ALL_SERVICES, map_concurrently(spark, stage, ALL_SERVICES)))
+    store_report(tables, staged, REPORTED_DAYS)
     return check_report_tables(tables, data.payment_names).results
 
 

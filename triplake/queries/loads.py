@@ -33,7 +33,7 @@ def monthly_merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow trips after two upserts, with what the second did to each as ``last_action``."""
     data = raw_data(spark, data_dir)
-    table = new_warehouse(spark).table("corrected_yellow", by_time="tpep_pickup_datetime")
+    table = corrections.corrected_trips(new_warehouse(spark), YELLOW)
     corrections.upsert_trips(table, data.extracted_before(FIRST_RUN).raw_trips(YELLOW))
     merge = corrections.upsert_trips(table, data.extracted_since(FIRST_RUN).raw_trips(YELLOW))
     return merge.rows_with_action("last_action")
@@ -42,7 +42,7 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green trips after a later batch has replaced all stored rows of the trips it holds."""
     data = raw_data(spark, data_dir)
-    table = new_warehouse(spark).table("corrected_green", by_time="lpep_pickup_datetime")
+    table = corrections.corrected_trips(new_warehouse(spark), GREEN)
     table.replace(data.extracted_before(FIRST_RUN).raw_trips(GREEN))
     corrections.replace_trips(table, data.extracted_since(FIRST_RUN).raw_trips(GREEN))
     return table.read()
@@ -108,7 +108,7 @@ def paged_api_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_dropoff_date(data: Dataset) -> layouts.TripsByDropoffDate:
-    table = layouts.TripsByDropoffDate(data.spark, new_warehouse(data.spark).path("yellow_by_date"))
+    table = layouts.TripsByDropoffDate(new_warehouse(data.spark), YELLOW)
     table.replace(data.raw_trips(YELLOW))
     return table
 

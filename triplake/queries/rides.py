@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from triplake.analytics import ride_reports
 from triplake.functions.times import moment
-from triplake.operators.schemas import ddl
 from triplake.queries.common import new_warehouse, raw_data
 from triplake.services import GREEN
-from triplake.sources.raw_schemas import RAW_COLUMNS
 from triplake.streaming import archives, sessions, windows
 from triplake.streaming.publish import publish_rides
 from triplake.streaming.rides import MESSAGE_SCHEMA
-from triplake.streaming.topics import Replay, parquet_stream, send_to_folder
+from triplake.streaming.topics import Replay, parquet_stream, raw_trip_stream, send_to_folder
 
 RESTART_AT = datetime(2025, 12, 16, 18, 2, 30)
 INSTALMENTS = 3
@@ -84,7 +82,7 @@ def stream_dedup_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each green trip, kept while its raw files stream in."""
     data = raw_data(spark, data_dir)
-    arriving = parquet_stream(spark, data.path(GREEN.table), ddl(RAW_COLUMNS[GREEN]))
+    arriving = raw_trip_stream(spark, data.path(GREEN.table), GREEN)
     job = archives.latest_trips_job(arriving, new_warehouse(spark), GREEN, data.payment_names)
     return job.drain()
 

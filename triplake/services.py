@@ -12,12 +12,13 @@ class Service:
     """A kind of trip with its own raw table and monthly files.
 
     ``operator`` is the raw column that says who recorded the trip. Only ``metered`` services
-    report distances, fares and payments.
+    report distances, fares and payments. Their raw time columns start with a ``time_prefix``.
     """
 
     name: str
     operator: str
     metered: bool
+    time_prefix: str = ""
 
     @property
     def table(self) -> str:
@@ -28,6 +29,10 @@ class Service:
         """The service's ``service_type`` in the star schema."""
         return self.name.capitalize()
 
+    def raw_time(self, end: str) -> str:
+        """The raw column with the time of a trip's ``pickup`` or ``dropoff``."""
+        return f"{self.time_prefix}{end}_datetime"
+
     def file_name(self, month: date) -> str:
         return f"{self.table}_{month:%Y-%m}.csv.gz"
 
@@ -37,8 +42,8 @@ class Service:
         return date(int(named[1]), int(named[2]), 1) if named else None
 
 
-YELLOW = Service("yellow", operator="vendorid", metered=True)
-GREEN = Service("green", operator="vendorid", metered=True)
+YELLOW = Service("yellow", operator="vendorid", metered=True, time_prefix="tpep_")
+GREEN = Service("green", operator="vendorid", metered=True, time_prefix="lpep_")
 FHV = Service("fhv", operator="dispatching_base_num", metered=False)
 
 METERED = (YELLOW, GREEN)

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake import files
-from triplake.functions.columns import clamp
 from triplake.operators.joins import broadcast_if_small
 from triplake.services import Service
 from triplake.session import materialize
 from triplake.sources.csv_lines import parse_lines
 
+# The range of lines per part that restored files get by default.
 _SMALLEST_PART, _LARGEST_PART = 20_000, 2_000_000
 
 # The lines of a gzip file above this size are spread over many tasks before they are parsed.
@@ -126,10 +126,10 @@ def restore_files(archive: CsvFiles, folder: str, lines_per_part: int | None = N
 
 def _parts_per_file(archive: CsvFiles, lines_per_part: int | None) -> DataFrame:
     """Each file's header with its number of ``parts``."""
-    cores = archive.lines.sparkSession.sparkContext.defaultParallelism
-    share = F.sum("count").over(Window.partitionBy()) / (2 * cores)
-    size = lines_per_part or clamp(share, _SMALLEST_PART, _LARGEST_PART)
-    parts = F.greatest(F.ceil(F.col("count") / size), F.lit(1)).alias("parts")
+    if not lines_per_part:
+        tasks = 2 * archive.lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(archive.lines.count() // tasks, _SMALLEST_PART), _LARGEST_PART)
+    parts = F.greatest(F.ceil(F.col("count") / lines_per_part), F.lit(1)).alias("parts")
     sizes = archive.lines.groupBy("file_name").count()
     return archive.headers.join(sizes, "file_name", "left").select(*archive.headers.columns, parts)
 

@@ -23,13 +23,13 @@ _METER = {
 }
 
 
-def _times(prefix: str) -> Columns:
-    return {f"{prefix}{end}_datetime": "timestamp_ntz" for end in ("pickup", "dropoff")}
+def _times(service: Service) -> Columns:
+    return {service.raw_time(end): "timestamp_ntz" for end in ("pickup", "dropoff")}
 
 
 RAW_COLUMNS: dict[Service, Columns] = {
     YELLOW: {
-        **_times("tpep_"),
+        **_times(YELLOW),
         **_PLACES,
         **_METER,
         "ratecodeid": "double",
@@ -37,7 +37,7 @@ RAW_COLUMNS: dict[Service, Columns] = {
         **_LINEAGE,
     },
     GREEN: {
-        **_times("lpep_"),
+        **_times(GREEN),
         **_PLACES,
         **_METER,
         "ehail_fee": "double",
@@ -47,7 +47,7 @@ RAW_COLUMNS: dict[Service, Columns] = {
         **_LINEAGE,
     },
     FHV: {
-        **_times(""),
+        **_times(FHV),
         **_PLACES,
         "dispatching_base_num": "string",
         "sr_flag": "string",

@@ -1,7 +1,7 @@
 """Where messages come from and go to: Parquet files, JSON-lines files or Kafka.
 
-Every reader starts at the earliest message and yields a stream with a ``payload`` column. Unless it
-is given a limit, it hands over everything that is waiting as one batch, in which nothing is late.
+Every reader starts at the earliest message, and hands over all that are waiting as one batch, in
+which nothing is late. A stream of messages has a ``payload`` column.
 """
 
 from __future__ import annotations
@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 from triplake import files
 from triplake.functions.times import to_epoch_millis
+from triplake.operators.schemas import ddl
+from triplake.services import Service
+from triplake.sources.raw_schemas import RAW_COLUMNS
 
 TOPIC_SCHEMA = "message_id bigint, published_at timestamp_ntz, payload string"
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: str = TOPIC_SCHEMA, files_per_batch: int | None = None
-) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: str = TOPIC_SCHEMA) -> DataFrame:
     """Stream a Parquet file, a folder that is being added to, or a pattern of those."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but not a pattern that matches only it.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    return spark.readStream.schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+
+
+def raw_trip_stream(spark: SparkSession, path: str, service: Service) -> DataFrame:
+    """Stream a service's raw Parquet files as they arrive."""
+    return parquet_stream(spark, path, ddl(RAW_COLUMNS[service]))
 
 
 def json_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
