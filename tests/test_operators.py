@@ -54,11 +54,11 @@ def test_a_lookup_leaves_unmatched_rows_null(spark):
     assert bag(labelled) == bag([(1, "card"), (9, None), (None, None)])
 
 
-def test_only_a_side_within_the_limit_is_broadcast(spark):
+@pytest.mark.parametrize(("size", "broadcast"), [(100, True), (2_000_000, False)])
+def test_only_a_small_side_is_broadcast(spark, size, broadcast):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for limit, expected in ((10_000, True), (100, False)):
-            joined = spark.range(1000).join(broadcast_if_small(spark.range(100), limit), "id")
-            assert ("Broadcast" in executed_plan(joined)) == expected
+        joined = spark.range(1000).join(broadcast_if_small(spark.range(size)), "id")
+        assert ("Broadcast" in executed_plan(joined)) == broadcast
 
 
 def test_the_earlier_maximum_carries_across_ranges(spark):

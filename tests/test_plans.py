@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, column, executed_plan
 from triplake.functions.times import moment
-from triplake.operators.joins import without_matches
+from triplake.operators.joins import flag_matches, without_matches
+from triplake.operators.ranking import first_rows_per_key
 from triplake.plans.trip_fact import trip_fact
 from triplake.queries import questions, reports
 from triplake.services import METERED
 from triplake.session import settings
 from triplake.sources.dataset import Dataset
 
-# Thresholds at which a few thousand rows are a crowd.
-TINY_PARTITIONS = {
+UNADAPTED_SHUFFLES = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+    "spark.sql.adaptive.enabled": "false",
 }
 
 
@@ -33,10 +32,8 @@ def whole_plans(spark):
 
 @pytest.fixture
 def crowded(spark):
-    """Rows of which a third share one ``key``."""
-    return spark.range(30_000, numPartitions=6).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler"
-    )
+    """Rows of which a third are copies with the ``key`` zero."""
+    return spark.range(2_400_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
 
 
 def test_the_fact_is_filtered_and_rid_of_copies_before_its_only_shuffle(spark, small_dir):
@@ -70,11 +67,25 @@ def test_a_report_reads_only_the_columns_that_can_change_it(spark, small_dir):
     assert [len(columns.split(",")) for columns in scans] == [5, 5]
 
 
-def test_a_crowded_key_is_split_when_neither_side_is_small(spark, crowded, monkeypatch):
-    monkeypatch.setattr("triplake.operators.joins.is_small", lambda rows: False)
-    with settings(spark, TINY_PARTITIONS):
-        plan = executed_plan(without_matches(crowded, spark.range(1, 999).toDF("key"), ["key"]))
-    assert "skew=true" in plan
+def test_a_crowded_key_is_spread_over_tasks_and_still_matches(spark, crowded):
+    even = spark.range(0, 4_000_000, 2).selectExpr("int(id) AS key")
+    with settings(spark, UNADAPTED_SHUFFLES):
+        flagged = flag_matches(crowded, even, ["key"], "found")
+        measures = ("count(*)", "count_if(found != (key % 2 = 0))")
+        tasks = flagged.groupBy(F.spark_partition_id()).agg(*map(F.expr, measures)).collect()
+    _, rows, mistakes = zip(*tasks)
+    assert (sum(rows), sum(mistakes)) == (2_400_000, 0)
+    assert max(rows) < sum(rows) / 6
+
+
+def test_a_crowded_keys_first_rows_are_found_across_its_pieces(spark):
+    rows = spark.range(900_000, numPartitions=9).selectExpr(
+        "if(id % 3 = 0, -1, id % 600000) AS key", "id DIV 700000 AS delivery"
+    )
+    with settings(spark, UNADAPTED_SHUFFLES):
+        first = first_rows_per_key(rows, "key", ["delivery"])
+        tasks = column(first.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 700_000 and max(tasks) < sum(tasks) / 6
 
 
 def test_a_large_table_is_only_scanned_for_a_small_batchs_keys(spark):
@@ -84,8 +95,8 @@ def test_a_large_table_is_only_scanned_for_a_small_batchs_keys(spark):
     assert column(new, "id") == [-2, -1]
 
 
-def test_a_crowded_period_is_written_by_several_tasks(spark, warehouse, crowded):
-    dated = crowded.withColumn("day", F.expr("date_add(DATE '2021-01-01', int(key % 20))"))
-    with settings(spark, TINY_PARTITIONS):
-        stored = warehouse.table("crowded", by_time="day", grain="day").replace(dated)
-    assert len(stored.only({"2021-01-01"}).read().inputFiles()) > 3
+def test_a_crowd_of_copies_is_written_by_several_tasks(warehouse, crowded):
+    dated = crowded.withColumn("day", F.expr("date_add(DATE '2021-01-01', int(key % 21))"))
+    stored = warehouse.table("crowded", "day", grain="day", keeps_repeats=True).replace(dated)
+    per_file = column(stored.read().groupBy("_metadata.file_path").count(), "count")
+    assert sum(per_file) == 2_400_000 and max(per_file) < sum(per_file) / 6

@@ -62,9 +62,11 @@ def ingest(call: Call) -> None:
 
 def apply_corrections(call: Call) -> None:
     """Merge a batch of late and corrected raw trips into the stored ones, by composite key."""
-    merge = corrections.replace_trips if call.options.keep_repeats else corrections.upsert_trips
+    keep_repeats = call.options.keep_repeats
+    merge = corrections.replace_trips if keep_repeats else corrections.upsert_trips
     for service in call.services:
-        merge(corrections.corrected_trips(call.warehouse, service), call.data.raw_trips(service))
+        table = corrections.corrected_trips(call.warehouse, service, keep_repeats)
+        merge(table, call.data.raw_trips(service))
 
 
 def partition_trips(call: Call) -> None:

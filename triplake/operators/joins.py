@@ -4,25 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import all_of
+from triplake.operators.sizes import Crowds, is_small
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-
-def is_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether the rows' size, which Spark derives from that of their files, is within ``limit``."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark small rows for broadcast.
 
     Larger ones are left to a shuffle join, whose crowded keys adaptive execution splits.
     """
-    return F.broadcast(rows) if is_small(rows, limit) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def look_up(
@@ -45,7 +39,7 @@ def listed_in(rows: DataFrame, column: str, lookup: DataFrame, key: str) -> Data
 
 def with_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key occurs in ``other``."""
-    return rows.join(_distinct_keys(other, key), _same_key(key), "left_semi")
+    return _join_keys(rows, other, key, "left_semi").select(*rows.columns)
 
 
 def without_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,25 +47,30 @@ def without_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     if is_small(rows) and not is_small(other):
         # An anti join cannot broadcast its left side. This way the large side is only scanned.
         other = with_matches(other, rows, key)
-    return rows.join(_distinct_keys(other, key), _same_key(key), "left_anti")
+    return _join_keys(rows, other, key, "left_anti").select(*rows.columns)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the column ``flag``, which tells whether a row's key occurs in ``other``."""
-    keys = _distinct_keys(other, key).withColumn(flag, F.lit(True))
-    joined = rows.join(keys, _same_key(key), "left")
-    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    found = F.col("_found").isNotNull().alias(flag)
+    return _join_keys(rows, other, key, "left").select(*rows.columns, found)
 
 
-def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys under names of their own, as the right side of a join.
+def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join the rows to the distinct keys of ``other``, which are marked as ``_found``.
 
-    Copies of a key collapse before they are shuffled. That leaves the join's left side as the only
-    one that can be crowded, and that is the side which adaptive execution can split.
+    Copies of a key in ``other`` collapse before they are shuffled. Those in ``rows`` must all be
+    kept, so crowded keys are salted.
     """
-    keys = rows.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key)).distinct()
-    return F.broadcast(keys) if is_small(rows) else keys
-
-
-def _same_key(key: Sequence[str]) -> Column:
-    return all_of(F.expr(f"`{name}` <=> `_other_{name}`") for name in key)
+    renamed = (f"`{name}` AS `_other_{name}`" for name in key)
+    keys = other.selectExpr(*renamed).distinct().withColumn("_found", F.lit(True))
+    same_key = all_of(F.expr(f"`{name}` <=> `_other_{name}`") for name in key)
+    if is_small(other):
+        return rows.join(F.broadcast(keys), same_key, how)
+    if crowds := Crowds.find(rows, key):
+        # Equal values hash alike only if their types are equal too.
+        other_key = [F.col(f"_other_{name}").try_cast(rows.schema[name].dataType) for name in key]
+        rows = rows.withColumn("_salt", crowds.salt(key))
+        keys = keys.withColumn("_other_salt", crowds.every_salt(other_key))
+        same_key &= F.col("_salt") == F.col("_other_salt")
+    return rows.join(keys, same_key, how)

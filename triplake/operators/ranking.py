@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import ColumnOrName, as_column
+from triplake.operators.joins import look_up
+from triplake.operators.sizes import Crowds
+from triplake.session import materialize
 
 
 def one_row_per_key(
@@ -38,6 +41,29 @@ def one_row_per_key(
     return best.select(*key, "_best.*").select(*columns)
 
 
+def first_rows_per_key(
+    rows: DataFrame, key: str, order: Sequence[str], part_of_key: ColumnOrName | None = None
+) -> DataFrame:
+    """For each non-null ``key``, all the rows that tie for first place in ascending ``order``.
+
+    A crowded key is salted, so that no task sees all of its rows. Its first place is therefore
+    settled beforehand, by an aggregate. If the key is costly to compute, a cheap ``part_of_key``
+    serves to find the crowds.
+    """
+    place, group, candidates = F.struct(*order), [key], rows
+    telltale = [key if part_of_key is None else part_of_key]
+    if crowds := Crowds.find(rows, telltale):
+        firsts = rows.where(crowds.include(telltale)).groupBy(key).agg(F.min(place).alias("place"))
+        candidates = (
+            look_up(rows, key, materialize(firsts), key, {"_first": "place"})
+            .where(F.col("_first").isNull() | (place == F.col("_first")))
+            .withColumn("_salt", crowds.salt(telltale))
+        )
+        group = [key, "_salt"]
+    judged = candidates.withColumn("_first", F.min(place).over(Window.partitionBy(*group)))
+    return judged.where(place == F.col("_first")).select(*rows.columns)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

@@ -14,8 +14,9 @@ _KEY = ("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "
 _NEWEST_FIRST = ("extracted_at", "source_file", "total_amount")
 
 
-def corrected_trips(warehouse: Warehouse, service: Service) -> Table:
-    return warehouse.table(f"corrected_{service.name}", by_time=service.raw_time("pickup"))
+def corrected_trips(warehouse: Warehouse, service: Service, keeps_repeats: bool = False) -> Table:
+    name, pickup = f"corrected_{service.name}", service.raw_time("pickup")
+    return warehouse.table(name, by_time=pickup, keeps_repeats=keeps_repeats)
 
 
 def upsert_trips(table: Table, batch: DataFrame) -> Merge:

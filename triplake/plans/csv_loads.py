@@ -76,7 +76,7 @@ def load_raw_tables(landing: Landing, warehouse: Warehouse) -> dict[str, int]:
 
 
 def ingested_trips(warehouse: Warehouse, service: Service) -> Table:
-    return warehouse.table(f"ingested_{service.name}", by_time="pickup_datetime")
+    return warehouse.table(f"ingested_{service.name}", "pickup_datetime", keeps_repeats=True)
 
 
 def ingest_months(
@@ -109,7 +109,8 @@ def ingest_months(
                 F.col("file_name").alias("source_file"),
                 F.lit(service.name).alias("taxi_type"),
             )
-            ingested_trips(warehouse, service).append(rows)
+            table = ingested_trips(warehouse, service)
+            table.add(table.write_grouped(rows))
 
         rejects = bad_lines(parsed.read()).select("*", extracted_at)
         run_concurrently(

@@ -51,7 +51,7 @@ class TripsByDropoffDate:
     def __init__(self, warehouse: Warehouse, service: Service) -> None:
         path = warehouse.path(f"{service.name}_by_dropoff_date")
         self._days = ByPeriod(service.raw_time("dropoff"), grain="day", name="dropoff_date")
-        self._table = Table(warehouse.spark, path, self._days, cluster_by=["vendorid"])
+        self._table = Table(warehouse.spark, path, self._days, ["vendorid"], keeps_repeats=True)
 
     def replace(self, trips: DataFrame) -> None:
         self._table.replace(trips)

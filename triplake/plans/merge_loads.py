@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake.functions.columns import computed_once
 from triplake.functions.keys import hashed_key, plain_number
 from triplake.operators.joins import broadcast_if_small
+from triplake.operators.ranking import first_rows_per_key
 from triplake.operators.schemas import Columns, ddl, stack
 from triplake.services import Service
 from triplake.session import map_concurrently, materialize
-from triplake.sinks.merges import insert_new, insert_new_in_turn, merge_by_key
+from triplake.sinks.merges import insert_new_in_turn, merge_by_key
 from triplake.sinks.table import Snapshot, Table, Warehouse
 from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns
 from triplake.sources.landing import Landing
@@ -64,7 +66,7 @@ class FileLoad:
 
 
 def loaded_trips(warehouse: Warehouse, service: Service) -> Table:
-    return warehouse.table(f"loaded_{service.name}", by_time=_FIRST_TIME)
+    return warehouse.table(f"loaded_{service.name}", by_time=_FIRST_TIME, keeps_repeats=True)
 
 
 def load_rejects(warehouse: Warehouse, service: Service) -> Table:
@@ -91,8 +93,10 @@ def load_months(
     table.create_if_absent(StructType.fromDDL(ddl(columns)))
 
     def stage(name: str) -> Snapshot:
-        filename = F.lit(name.removesuffix(".gz")).alias("filename")
-        return table.write(landing.open([name]).parse(_TEXT_IDS).select("*", row_hash(), filename))
+        # The generator also keeps parsing and hashing in generated methods of their own.
+        filename = computed_once(F.lit(name.removesuffix(".gz")))
+        lines = landing.open([name]).parse(_TEXT_IDS).withColumn("filename", filename)
+        return table.write_grouped(lines.select("*", row_hash()))
 
     names = sorted({service.file_name(month) for month in months})
     staged = dict(zip(names, map_concurrently(spark, stage, names)))
@@ -106,7 +110,7 @@ def load_months(
 
 
 def backfilled_trips(warehouse: Warehouse, service: Service) -> Table:
-    return warehouse.table(f"backfilled_{service.name}", by_time=_FIRST_TIME)
+    return warehouse.table(f"backfilled_{service.name}", by_time=_FIRST_TIME, keeps_repeats=True)
 
 
 def backfill(warehouse: Warehouse, history: Mapping[Service, DataFrame]) -> None:
@@ -165,7 +169,9 @@ def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> Non
     recent = F.col("source_file").between(F.lit(first_file), F.lit(last_file))
 
     rows = history.where(recent).join(broadcast_if_small(pending), _DELIVERY, "left_semi")
-    insert_new(table, _first_sightings(rows.select(row_hash(), *history.columns)), _KEY)
+    hashed = rows.select(row_hash(), *history.columns)
+    sighted = first_rows_per_key(hashed, _ROW_ID, _DELIVERY, part_of_key=F.expr(_FIRST_TIME))
+    insert_new_in_turn(table, [table.write(sighted, drawn_from=rows)], _KEY)
 
     # Inserts are counted in the table, so the log is right even if a stop came just before it.
     inserted = table.read().where(recent).groupBy(*_DELIVERY).count()
@@ -178,10 +184,3 @@ def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> Non
             F.coalesce("count", F.lit(0)).alias("rows_inserted"),
         )
     )
-
-
-def _first_sightings(hashed: DataFrame) -> DataFrame:
-    """The rows whose delivery is the first to hold their hash."""
-    first = hashed.groupBy(_ROW_ID).agg(F.min(F.struct(*_DELIVERY)).alias("delivery"))
-    sightings = first.select(_ROW_ID, "delivery.*")
-    return hashed.join(sightings, sightings.columns, "left_semi").select(*hashed.columns)

@@ -42,7 +42,7 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green trips after a later batch has replaced all stored rows of the trips it holds."""
     data = raw_data(spark, data_dir)
-    table = corrections.corrected_trips(new_warehouse(spark), GREEN)
+    table = corrections.corrected_trips(new_warehouse(spark), GREEN, keeps_repeats=True)
     table.replace(data.extracted_before(FIRST_RUN).raw_trips(GREEN))
     corrections.replace_trips(table, data.extracted_since(FIRST_RUN).raw_trips(GREEN))
     return table.read()

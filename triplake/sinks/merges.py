@@ -63,7 +63,7 @@ def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str]) -> Merge:
         changed = changed.only(table.partitions_of(matches))
     kept = stored.without(changed.partitions)
     if changed.folders:
-        kept += table.write(without_matches(changed.read(), incoming.read(), key))
+        kept += _write_unmatched(table, changed, incoming, key)
     table.publish(kept + incoming)
     return Merge(key, kept, incoming, changed)
 
@@ -90,7 +90,7 @@ def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapshot:
 def insert_new_in_turn(
     table: Table, batches: Sequence[Snapshot], key: Sequence[str]
 ) -> list[Snapshot]:
-    """Do :func:`insert_new` for each of some batches that ``table.write`` has staged.
+    """Do :func:`insert_new` for each of some batches that are written but not yet published.
 
     The keys that a batch must avoid are those of the table and of the batches before it. So all
     batches are compared side by side, and only publishing them takes turns.
@@ -102,8 +102,8 @@ def insert_new_in_turn(
         shared = before.partitions & batch.partitions
         if not shared:
             return batch
-        unseen = without_matches(batch.only(shared).read(), before.only(shared).read(), key)
-        return batch.without(shared) + table.write(unseen)
+        unseen = _write_unmatched(table, batch.only(shared), before.only(shared), key)
+        return batch.without(shared) + unseen
 
     inserted = map_concurrently(table.spark, new_rows, range(len(batches)))
     for added in accumulate(inserted):
@@ -139,3 +139,8 @@ def high_water_mark(table: Table) -> datetime | None:
     if latest is None:
         return None
     return stored.only({latest}).read().agg(F.max(F.expr(periods.time))).first()[0]
+
+
+def _write_unmatched(table: Table, part: Snapshot, other: Snapshot, key: Sequence[str]) -> Snapshot:
+    rows = part.read()
+    return table.write(without_matches(rows, other.read(), key), drawn_from=rows)

@@ -29,12 +29,13 @@ from pyspark.sql.types import StructType
 from triplake import files
 from triplake.interval import Interval
 from triplake.operators.schemas import widen
+from triplake.operators.sizes import Crowds
 from triplake.sinks.partitioning import ByPeriod, ByValue, Label
 
 # Spark's folder label for a null partition value.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
-# Periods are hashed to this many slots, so that few share one. Spark packs small slots together.
+# Periods are hashed to this many slots, so that few of them share one.
 _PERIOD_SLOTS = 1024
 
 MAX_FOLDERS_PER_PARTITION = 64
@@ -78,7 +79,10 @@ class Snapshot:
 
 
 class Table:
-    """The table stored at ``path``. Within a file, rows are sorted by ``cluster_by``."""
+    """The table stored at ``path``. Within a file, rows are sorted by ``cluster_by``.
+
+    A table that ``keeps_repeats`` looks for crowds of them before each write.
+    """
 
     def __init__(
         self,
@@ -86,11 +90,13 @@ class Table:
         path: str,
         partitioning: ByPeriod | ByValue | None = None,
         cluster_by: Sequence[str] = (),
+        keeps_repeats: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partitioning = partitioning
         self.cluster_by = tuple(cluster_by)
+        self.keeps_repeats = keeps_repeats
         self._data = f"{self.path}/data"
         self._known_version = 0
         self._unused_since: dict[files.NewFolder, float | None] = {}
@@ -123,16 +129,31 @@ class Table:
         label = self.partitioning.label().cast("string") if self.partitioning else F.lit(None)
         return {found or None for (found,) in rows.select(label).distinct().collect()}
 
-    def write(self, rows: DataFrame) -> Snapshot:
-        """Write rows in the table's layout. They stay invisible until they are published."""
+    def write(self, rows: DataFrame, drawn_from: DataFrame | None = None) -> Snapshot:
+        """Write rows in the table's layout. They stay invisible until they are published.
+
+        Each period's rows are first brought together, in as many tasks as it needs. If ``rows``
+        are costly to compute, crowds are looked for in the frame that they are ``drawn_from``.
+        """
+        if not isinstance(self.partitioning, ByPeriod):
+            return self.write_grouped(rows)
+        period = self.partitioning.label()
+        placed = rows.withColumn("_period", period)
+        if self.keeps_repeats and (crowds := Crowds.find(drawn_from or rows, [period])):
+            salted = placed.withColumn("_salt", crowds.salt([period]))
+            placed = salted.repartition(2 * crowds.tasks, "_period", "_salt")
+        else:
+            # Unlike repartition, this splits a large period and packs small ones together.
+            placed = placed.hint("rebalance", _PERIOD_SLOTS, "_period")
+        return self.write_grouped(placed.drop("_period", "_salt"))
+
+    def write_grouped(self, rows: DataFrame) -> Snapshot:
+        """Like :meth:`write` without a shuffle, for rows of which each task holds few periods."""
         folder = files.NewFolder(self.spark, self._data)
         self._unused_since[folder] = None
         layout = self.partitioning
         by = [layout.name] if layout else []
         arranged = rows.select("*", layout.label().alias(layout.name)) if layout else rows
-        if isinstance(layout, ByPeriod):
-            # Unlike repartition, rebalance splits a crowded period over as many tasks as it needs.
-            arranged = arranged.hint("rebalance", _PERIOD_SLOTS, layout.name)
         if self.cluster_by:
             arranged = arranged.sortWithinPartitions(*by, *self.cluster_by)
         arranged.write.partitionBy(*by).parquet(folder.path)
@@ -161,9 +182,12 @@ class Table:
     def append(self, rows: DataFrame) -> Snapshot:
         """Add rows, and any columns that the table lacks, and return what was added."""
         written = self.write(rows)
-        self.publish(self.snapshot() + written)
+        self.add(written)
         return written
 
+    def add(self, written: Snapshot) -> None:
+        self.publish(self.snapshot() + written)
+
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite the partitions that many small additions have spread over too many folders."""
         stored = self.snapshot()
@@ -240,10 +264,16 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, by_time: str | None = None, grain: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        by_time: str | None = None,
+        grain: str | None = None,
+        keeps_repeats: bool = False,
+    ) -> Table:
         """The named table, partitioned by periods of the expression ``by_time`` if one is given."""
         partitioning = ByPeriod(by_time, grain or self.grain) if by_time else None
-        return Table(self.spark, self.path(name), partitioning)
+        return Table(self.spark, self.path(name), partitioning, keeps_repeats=keeps_repeats)
 
     def read(self, name: str) -> DataFrame:
         """All rows of the named table, however it is partitioned."""
