@@ -1,3 +1,5 @@
+"""The tests, and the helpers whose assertions pytest should explain too."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.runs")

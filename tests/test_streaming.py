@@ -40,10 +40,15 @@ class Topic:
         folder.mkdir()
         self.folder, self.warehouse = folder, warehouse
 
+    def send(self, *payloads: str) -> None:
+        name = f"{len(list(self.folder.iterdir()))}.json"
+        draft = self.folder / f"_{name}"
+        draft.write_text("\n".join(payloads))
+        draft.rename(self.folder / name)
+
     def run(self, define_job, *payloads: str):
         if payloads:
-            name = f"{len(list(self.folder.iterdir()))}.json"
-            (self.folder / name).write_text("\n".join(payloads))
+            self.send(*payloads)
         messages = topics.json_lines_stream(self.warehouse.spark, str(self.folder))
         return define_job(messages, self.warehouse).drain()
 
@@ -60,6 +65,23 @@ def test_a_window_stays_open_until_the_watermark_reaches_its_end(topic):
     assert seconds_in(run(ride(2), ride(300)), "window_start", "num_trips") == {(0, 2), (300, 3)}
 
 
+def test_a_batch_writes_one_file_for_a_small_day_however_its_state_is_partitioned(topic):
+    revenue = topic.run(windows.zone_revenue_job, *(ride(0, zone) for zone in range(50)))
+    assert revenue.count() == 50 and len(revenue.inputFiles()) == 1
+
+
+def test_a_running_job_takes_up_messages_as_they_arrive(spark, topic, warehouse):
+    job = windows.zone_revenue_job(topics.json_lines_stream(spark, str(topic.folder)), warehouse)
+    running = job.start(every="0 seconds")
+    try:
+        for payloads in ([ride(0)], [ride(1), ride(305)], [ride(2), ride(306)]):
+            topic.send(*payloads)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert seconds_in(job.result(), "window_start", "num_trips") == {(0, 2), (300, 2)}
+
+
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(topic, monkeypatch):
     run = partial(topic.run, windows.hourly_tips_job)
     run(ride(0, tip_amount=1))

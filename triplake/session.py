@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -46,8 +45,6 @@ _LOCAL_SETTINGS = {
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_JOBS = 8
 
-_changing_settings = threading.RLock()
-
 
 def get_session(
     app_name: str = "triplake", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -73,19 +70,18 @@ def tune(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a short block, and then restore the earlier ones."""
-    with _changing_settings:
-        earlier = {key: spark.conf.get(key, None) for key in values}
-        try:
-            for key, value in values.items():
+    """Apply SQL settings for the length of a block, and then restore the earlier ones."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,6 +16,11 @@ from triplake.sinks.table import Table
 SAVE_EVERY = "10 seconds"
 KEEP_SUPERSEDED = timedelta(hours=1)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# A stream copies the session's settings as it starts, so streams with their own must take turns.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,7 +51,7 @@ class StreamJob:
             # Only when appending is there anything to write once the watermark has moved.
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.mode == "append").lower(),
         }
-        with settings(self.spark, own):
+        with _starting, settings(self.spark, own):
             return self.writer.outputMode(self.mode).trigger(**trigger).start()
 
 
@@ -55,7 +61,10 @@ def merge_into(
     """Pass each batch to ``merge``, which must not mind seeing one again after a stop."""
 
     def store(batch: DataFrame, _: int) -> None:
-        merge(batch)
+        # Spark turns adaptive execution off for a stateful stream. By now that has been planned,
+        # and the merge needs it to bring each period's rows together.
+        with settings(batch.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):
+            merge(batch)
         tidy(table)
 
     table.create_if_absent(stream.schema)
