@@ -7,14 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, column, executed_plan
+from tests.helpers import at, bag, column, executed_plan, frame
 from triplake.functions.times import moment
-from triplake.operators.joins import flag_matches, without_matches
+from triplake.operators.joins import broadcast_if_small, flag_matches, spread_join, without_matches
 from triplake.operators.ranking import first_rows_per_key
+from triplake.operators.sizes import Crowds, is_small, looks_small
 from triplake.plans.trip_fact import trip_fact
 from triplake.queries import questions, reports
 from triplake.services import METERED
-from triplake.session import settings
+from triplake.session import materialize, settings
 from triplake.sources.dataset import Dataset
 
 UNADAPTED_SHUFFLES = {
@@ -30,10 +31,10 @@ def whole_plans(spark):
         yield
 
 
-@pytest.fixture
-def crowded(spark):
+@pytest.fixture(params=["id % 3 = 0", "id < 800000"], ids=["scattered", "in_one_task"])
+def crowded(spark, request):
     """Rows of which a third are copies with the ``key`` zero."""
-    return spark.range(2_400_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    return spark.range(2_400_000, numPartitions=3).selectExpr(f"if({request.param}, 0, id) AS key")
 
 
 def test_the_fact_is_filtered_and_rid_of_copies_before_its_only_shuffle(spark, small_dir):
@@ -78,8 +79,31 @@ def test_a_crowded_key_is_spread_over_tasks_and_still_matches(spark, crowded):
     assert max(rows) < sum(rows) / 6
 
 
-def test_a_crowded_keys_first_rows_are_found_across_its_pieces(spark):
-    rows = spark.range(900_000, numPartitions=9).selectExpr(
+def test_a_crowded_key_is_spread_over_tasks_and_finds_all_its_lookup_rows(spark, crowded):
+    lookup = spark.range(-1, 2_400_000).selectExpr("greatest(id, 0) AS key", "id AS value")
+    with settings(spark, UNADAPTED_SHUFFLES):
+        joined = spread_join(crowded, lookup, ["key"])
+        tasks = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 3_200_000 and max(tasks) < sum(tasks) / 6
+
+
+def test_salt_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("0L AS key", "id % 7 AS value")
+    crowds = Crowds({4: [rows.select(F.xxhash64("key")).first()[0]]}, tasks=4)
+    shuffled = frame(spark, "key bigint, value bigint", rows.collect()[::-1]).coalesce(1)
+    assert bag(crowds.salted(rows, ["key"])) == bag(crowds.salted(shuffled, ["key"]))
+
+
+def test_rows_that_only_look_small_in_their_files_are_not_broadcast(spark):
+    keys = materialize(spark.range(30_000_000).selectExpr("id DIV 1000000 AS id"))
+    assert looks_small(keys) and not is_small(keys)
+    joined = spark.range(100_000_000).join(broadcast_if_small(keys), "id", "left_anti")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("input_tasks", [2, 9])
+def test_a_crowded_keys_first_rows_are_found_across_its_pieces(spark, input_tasks):
+    rows = spark.range(900_000, numPartitions=input_tasks).selectExpr(
         "if(id % 3 = 0, -1, id % 600000) AS key", "id DIV 700000 AS delivery"
     )
     with settings(spark, UNADAPTED_SHUFFLES):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from triplake.session import scratch_space
+from triplake.session import materialize, scratch_space
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -102,6 +104,13 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function that materializes rows in the shared scratch space until the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: materialize(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 

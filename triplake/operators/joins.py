@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import all_of
-from triplake.operators.sizes import Crowds, is_small
+from triplake.operators.sizes import SALT, Crowds, is_small, looks_small
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -16,7 +16,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Larger ones are left to a shuffle join, whose crowded keys adaptive execution splits.
     """
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else _not_broadcast(rows)
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which any number may share a key, to a lookup with few rows per key.
+
+    A small lookup is broadcast. Otherwise the rows are read twice: first to find their crowded
+    keys, which are then salted. The key's columns have the same names and types on both sides.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    lookup = _not_broadcast(lookup)
+    if crowds := Crowds.find(rows, key):
+        pieces = crowds.repeated(lookup, key, SALT)
+        return crowds.salted(rows, key).join(pieces, [*key, SALT], how).drop(SALT)
+    return rows.join(lookup, list(key), how)
 
 
 def look_up(
@@ -70,7 +87,11 @@ def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     if crowds := Crowds.find(rows, key):
         # Equal values hash alike only if their types are equal too.
         other_key = [F.col(f"_other_{name}").try_cast(rows.schema[name].dataType) for name in key]
-        rows = rows.withColumn("_salt", crowds.salt(key))
-        keys = keys.withColumn("_other_salt", crowds.every_salt(other_key))
-        same_key &= F.col("_salt") == F.col("_other_salt")
-    return rows.join(keys, same_key, how)
+        rows, keys = crowds.salted(rows, key), crowds.repeated(keys, other_key, "_other_salt")
+        same_key &= F.col(SALT) == F.col("_other_salt")
+    return rows.join(_not_broadcast(keys), same_key, how)
+
+
+def _not_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, on its own, rows that only look small."""
+    return rows.hint("merge") if looks_small(rows) else rows

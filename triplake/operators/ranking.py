@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import ColumnOrName, as_column
-from triplake.operators.joins import look_up
-from triplake.operators.sizes import Crowds
+from triplake.operators.joins import spread_join
+from triplake.operators.sizes import SALT, Crowds
 from triplake.session import materialize
 
 
@@ -53,13 +53,10 @@ def first_rows_per_key(
     place, group, candidates = F.struct(*order), [key], rows
     telltale = [key if part_of_key is None else part_of_key]
     if crowds := Crowds.find(rows, telltale):
-        firsts = rows.where(crowds.include(telltale)).groupBy(key).agg(F.min(place).alias("place"))
-        candidates = (
-            look_up(rows, key, materialize(firsts), key, {"_first": "place"})
-            .where(F.col("_first").isNull() | (place == F.col("_first")))
-            .withColumn("_salt", crowds.salt(telltale))
-        )
-        group = [key, "_salt"]
+        firsts = rows.where(crowds.include(telltale)).groupBy(key).agg(F.min(place).alias("_first"))
+        placed = spread_join(rows, materialize(firsts), [key], "left")
+        unbeaten = placed.where(F.col("_first").isNull() | (place == F.col("_first")))
+        candidates, group = crowds.salted(unbeaten, telltale), [key, SALT]
     judged = candidates.withColumn("_first", F.min(place).over(Window.partitionBy(*group)))
     return judged.where(place == F.col("_first")).select(*rows.columns)
 

@@ -3,52 +3,80 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from triplake.functions.columns import ColumnOrName
 
-SMALL_BYTES = 8 * 1024 * 1024
+SMALL_STORED_BYTES = 8 << 20
+SMALL_UNPACKED_BYTES = 32 << 20
+SALT = "_salt"
+
+# Files of this size are mostly footer, and not worth a job to measure.
+_TINY_STORED_BYTES = 8 << 10
+_ROW_OVERHEAD_BYTES = 24
+_VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 _SAMPLED_SHARE = 0.002
 _PIECES_PER_CORE = 4
-_FEWEST_ROWS_PER_PIECE = 50_000
+_FEWEST_PIECES = 32
+_FEWEST_ROWS_PER_PIECE = 25_000
 _MOST_ROWS_PER_PIECE = 4_000_000
 
-# More than the days of ten years. Groups beyond the largest this many are not salted.
-_MAX_CROWDS = 4096
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the rows' size, as Spark derives it from that of their files, is within bounds."""
+    return _stored_bytes(rows) <= SMALL_STORED_BYTES
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows' size, which Spark derives from that of their files, is within bounds."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_BYTES
+    """Whether the rows may be broadcast: at most 32 MB in memory, and so about a million rows.
+
+    Files can pack tens of millions of rows into a few megabytes, so rows that look small are
+    measured as well.
+    """
+    stored = _stored_bytes(rows)
+    if stored <= _TINY_STORED_BYTES:
+        return True
+    return stored <= SMALL_STORED_BYTES and _unpacked_bytes(rows) <= SMALL_UNPACKED_BYTES
 
 
 @dataclass(frozen=True)
 class Crowds:
-    """The groups that are too large for one task, by hash, and the ``pieces`` to salt each into.
+    """The groups that are too large for one task: their hashes, by the ``pieces`` they need.
 
     Adaptive execution finds skew by compressed bytes, and so overlooks millions of copies of one
     row. These are found by counting a sample. Salting changes where rows go, never which there are.
-    ``tasks`` is the number of pieces that all the rows together amount to.
+    ``tasks`` is the number of pieces that all the rows together amount to. Each crowd fills more
+    than one of them, so there are fewer crowds than tasks.
     """
 
-    pieces: Mapping[int, int]
+    pieces: Mapping[int, Sequence[int]]
     tasks: int
 
     @classmethod
     def find(cls, rows: DataFrame, group: Sequence[ColumnOrName]) -> Crowds:
         sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*group).alias("group"))
-        counted = sample.rollup("group").count().orderBy(F.desc("count")).take(_MAX_CROWDS + 1)
-        sizes = {key: count / _SAMPLED_SHARE for key, count in counted}
-        total = sizes.pop(None, 0)
-        fair_share = total / (_PIECES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-        piece = min(max(fair_share, _FEWEST_ROWS_PER_PIECE), _MOST_ROWS_PER_PIECE)
-        pieces = {key: math.ceil(size / piece) for key, size in sizes.items() if size > piece}
-        return cls(pieces, tasks=math.ceil(total / piece))
+        sizes = sample.groupBy("group").agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        fair_share = F.col("total") / max(_PIECES_PER_CORE * cores, _FEWEST_PIECES)
+        at_least = F.greatest(fair_share, F.lit(_FEWEST_ROWS_PER_PIECE))
+        crowded = (
+            sizes.withColumn("total", sizes.agg(F.sum("size")).scalar())
+            .withColumn("piece", F.least(at_least, F.lit(_MOST_ROWS_PER_PIECE)))
+            .where("size > piece")
+        )
+        pieces, tasks = defaultdict(list), 1
+        for key, size, total, piece in crowded.collect():
+            # Powers of two keep the cases few that each row is tested for.
+            pieces[2 ** math.ceil(math.log2(size / piece))].append(key)
+            tasks = math.ceil(total / piece)
+        return cls(dict(pieces), tasks)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -56,14 +84,42 @@ class Crowds:
     def include(self, group: Sequence[ColumnOrName]) -> Column:
         return self._piece_count(group) > 1
 
-    def salt(self, group: Sequence[ColumnOrName]) -> Column:
-        """A row's piece. It follows from the task that holds the row, so a retry gives the same."""
-        return F.spark_partition_id() % self._piece_count(group)
+    def salted(self, rows: DataFrame, group: Sequence[ColumnOrName]) -> DataFrame:
+        """Add the column :data:`SALT`, which deals a crowd's rows out to its pieces in turn.
+
+        That splits even exact copies that all lie in one file. Each task first sorts its crowded
+        rows by their content, so a retried task sends the same rows to each piece.
+        """
+        content = F.when(self.include(group), F.xxhash64(*_hashable_columns(rows)))
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        return rows.sortWithinPartitions(content).withColumn(SALT, turn % self._piece_count(group))
 
-    def every_salt(self, group: Sequence[ColumnOrName]) -> Column:
-        """Repeats a row of the join's other side once for each piece of its group."""
-        return F.explode(F.sequence(F.lit(0), self._piece_count(group) - 1))
+    def repeated(self, rows: DataFrame, group: Sequence[ColumnOrName], salt: str) -> DataFrame:
+        """Repeat each row of a join's other side once for every piece of its group."""
+        salts = F.sequence(F.lit(0), self._piece_count(group) - 1).cast("array<bigint>")
+        return rows.withColumn(salt, F.explode(salts))
 
     def _piece_count(self, group: Sequence[ColumnOrName]) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*group)), F.lit(1))
+        key = F.xxhash64(*group)
+        cases = (F.when(key.isin(*keys), count) for count, keys in self.pieces.items())
+        return F.coalesce(*cases, F.lit(1))
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    lengths = (
+        F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
+        for field in rows.schema
+        if isinstance(field.dataType, _VARIABLE_LENGTH)
+    )
+    size = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint"))
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns, with those that hold maps as text, since Spark refuses to hash a map."""
+    columns = ((F.col(f"`{name}`"), kind) for name, kind in rows.dtypes)
+    return [column.cast("string") if "map<" in kind else column for column, kind in columns]

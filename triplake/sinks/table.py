@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from triplake import files
 from triplake.interval import Interval
 from triplake.operators.schemas import widen
-from triplake.operators.sizes import Crowds
+from triplake.operators.sizes import SALT, Crowds
 from triplake.sinks.partitioning import ByPeriod, ByValue, Label
 
 # Spark's folder label for a null partition value.
@@ -140,12 +140,11 @@ class Table:
         period = self.partitioning.label()
         placed = rows.withColumn("_period", period)
         if self.keeps_repeats and (crowds := Crowds.find(drawn_from or rows, [period])):
-            salted = placed.withColumn("_salt", crowds.salt([period]))
-            placed = salted.repartition(2 * crowds.tasks, "_period", "_salt")
+            placed = crowds.salted(placed, [period]).repartition(2 * crowds.tasks, "_period", SALT)
         else:
             # Unlike repartition, this splits a large period and packs small ones together.
             placed = placed.hint("rebalance", _PERIOD_SLOTS, "_period")
-        return self.write_grouped(placed.drop("_period", "_salt"))
+        return self.write_grouped(placed.drop("_period", SALT))
 
     def write_grouped(self, rows: DataFrame) -> Snapshot:
         """Like :meth:`write` without a shuffle, for rows of which each task holds few periods."""
