@@ -24,11 +24,20 @@ def spread_join(
 ) -> DataFrame:
     """Join rows, of which any number may share a key, to a lookup with few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows are read twice: first to find their crowded
-    keys, which are then salted. The key's columns have the same names and types on both sides.
+    A small lookup is broadcast, and any other is left to :func:`salted_join`.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that reads ``rows`` twice: first to find their crowded keys, which it salts.
+
+    The key's columns have the same names and types on both sides.
+    """
     lookup = _not_broadcast(lookup)
     if crowds := Crowds.find(rows, key):
         pieces = crowds.repeated(lookup, key, SALT)
