@@ -25,10 +25,11 @@ from triplake.llm.bag_minhash import Bags, band_keys
 from triplake.llm.components import component_roots
 from triplake.llm.documents import id_of, key_of, keyed_texts, only, without
 from triplake.llm.texts import Texts, list_array, row_lists, struct_array, text_function
-from triplake.operators.joins import broadcast_if_small, spread_join
+from triplake.operators.joins import broadcast_if_small, salted_join, spread_join
 from triplake.session import materialize
 
 _LAST_OF_ALL = (1 << 63) - 1
+_BAG = "size bigint, parts array<struct<shingle: bigint, weight: bigint>>"
 
 # Bounds are loosened by this much, so that rounding never rules out a pair on the threshold.
 _SLACK = 1e-9
@@ -114,11 +115,13 @@ def _similar_roots(
     links = keep(_verified(keep(_distinct_pairs(spokes)), texts, similarity))
     roots = component_roots(links, keep)
 
-    classed = spread_join(members, roots, ["node"], "left")
-    classed = classed.select("bucket", "node", F.xxhash64(F.coalesce("root", "node")).alias("class"))
+    # A centre has met all its bucket's members, so only the others can have missed each other.
+    classed = spread_join(spokes.where("node != other"), roots, ["node"], "left")
+    classed = classed.withColumn("class", F.xxhash64(F.coalesce("root", "node")))
     is_mixed = (F.min("class") != F.max("class")).alias("is_mixed")
     mixed = keep(classed.groupBy("bucket").agg(is_mixed).where("is_mixed"))
-    unsettled = keep(spread_join(classed, mixed, ["bucket"]).select("node", "class").distinct())
+    in_mixed = spread_join(classed, mixed, ["bucket"])
+    unsettled = keep(in_mixed.select("node", "class", "centrality").distinct())
     if unsettled.isEmpty():
         return roots
     open_texts = texts.toDF("node", "text").join(broadcast_if_small(unsettled), "node")
@@ -132,19 +135,14 @@ def _pairs_across_classes(texts: DataFrame, similarity: Similarity, keep: Keep)
     With shingles in order of rarity, two bags overlap by no more than the weight that each has left
     from their first common shingle on. So only a bag's rarest shingles can be that first one.
     """
-    bag = text_function(
-        partial(_bag, similarity), "size bigint, parts array<struct<shingle: bigint, weight: bigint>>"
-    )
-    bags = keep(texts.select("node", "class", bag("text").alias("bag")))
-    entries = bags.select("node", "class", "bag.size", F.inline("bag.parts"))
-    by_class = entries.groupBy("shingle", "class").agg(
-        F.count("*").alias("holders"), F.min("size").alias("size")
-    )
-    contested = by_class.groupBy("shingle").agg(
-        F.count("*").alias("classes"),
-        F.sum("holders").alias("holders"),
+    bag = text_function(partial(_bag, similarity), _BAG)
+    bags = keep(texts.withColumn("bag", bag("text")).drop("text"))
+    entries = bags.select("node", "class", "centrality", "bag.size", F.inline("bag.parts"))
+    shingles = entries.groupBy("shingle").agg(
+        (F.min("class") != F.max("class")).alias("is_contested"),
+        F.count("*").alias("holders"),
         F.min("size").alias("least_size"),
-        F.max_by("class", "holders").alias("main_class"),
+        F.max_by("class", "centrality").alias("main_class"),
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     # Similar bags overlap by at least this share of their two sizes together.
@@ -152,10 +150,11 @@ def _pairs_across_classes(texts: DataFrame, similarity: Similarity, keep: Keep)
     size, rest = F.col("size"), F.col("rest")
     least_partner = F.greatest("least_size", size * similarity.threshold)
     prefixes = keep(
-        spread_join(entries, keep(contested.where("classes > 1")), ["shingle"])
+        salted_join(entries, keep(shingles.where("is_contested")), ["shingle"])
+        .withColumn("is_main", F.col("class") == F.col("main_class"))
         .withColumn("rest", F.sum("weight").over(commonest_first))
         .where(rest >= share * (size + least_partner))
-        .selectExpr("shingle", "node", "class", "size", "rest", "class = main_class AS is_main")
+        .select("shingle", "node", "class", "size", "rest", "is_main")
     )
     # Members of a shingle's main class meet only outsiders, so that a large class is never paired
     # with itself. The smaller bag of a pair must meet the bound even for a partner of its own size.
@@ -176,8 +175,8 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    with_other = spread_join(pairs, texts.toDF("other", "other_text"), ["other"])
-    with_both = spread_join(with_other, texts.toDF("node", "text"), ["node"])
+    with_other = salted_join(pairs, texts.toDF("other", "other_text"), ["other"])
+    with_both = salted_join(with_other, texts.toDF("node", "text"), ["node"])
     measured = text_function(partial(_measure, similarity), "double")("text", "other_text")
     return with_both.where(measured >= similarity.threshold).select("node", "other")
 
