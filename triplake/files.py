@@ -61,6 +61,11 @@ def first_line(spark: SparkSession, path: str) -> str:
         return (reader.readLine() or "").removeprefix("\ufeff")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_new(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     folder, _, name = path.rpartition("/")

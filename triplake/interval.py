@@ -8,7 +8,7 @@ from datetime import date, datetime, time, timedelta
 
 @dataclass(frozen=True)
 class Interval:
-    """The times from ``start`` up to but excluding ``end``."""
+    """The times from ``start`` up to but excluding ``end``. ``datetime.max`` stands for no end."""
 
     start: datetime
     end: datetime
@@ -19,6 +19,11 @@ class Interval:
         if self.start >= self.end:
             raise ValueError(f"the interval from {self.start} to {self.end} is empty")
 
+    @classmethod
+    def since(cls, start: datetime) -> Interval:
+        """All times from ``start`` on, also those beyond the year 9999."""
+        return cls(start, datetime.max)
+
     @classmethod
     def of_days(cls, first: date, last: date) -> Interval:
         """The whole days from ``first`` to ``last``, both included."""
@@ -36,6 +41,10 @@ class Interval:
     def of_year(cls, year: int) -> Interval:
         return cls.of_days(date(year, 1, 1), date(year, 12, 31))
 
+    @property
+    def is_endless(self) -> bool:
+        return self.end == datetime.max
+
     @property
     def is_whole_days(self) -> bool:
         return self.start.time() == self.end.time() == time()
@@ -49,9 +58,8 @@ class Interval:
 
     def holds(self, column: str) -> str:
         """SQL condition that ``column`` lies in the interval, in a form that reaches the scan."""
-        return (
-            f"{column} >= TIMESTAMP_NTZ '{self.start}' AND {column} < TIMESTAMP_NTZ '{self.end}'"
-        )
+        begun = f"{column} >= TIMESTAMP_NTZ '{self.start}'"
+        return begun if self.is_endless else f"{begun} AND {column} < TIMESTAMP_NTZ '{self.end}'"
 
 
 def _next_month(day: date) -> date:

@@ -16,6 +16,11 @@ class SchemaError(ValueError):
     """Columns differ from the declared or stored ones."""
 
 
+def quoted(name: str) -> str:
+    """Any column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 

@@ -10,7 +10,7 @@ partition time does.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import accumulate
@@ -18,6 +18,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake import files
 from triplake.interval import Interval
 from triplake.operators.joins import flag_matches, with_matches, without_matches
 from triplake.operators.schemas import stack
@@ -63,23 +64,30 @@ def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str]) -> Merge:
         changed = changed.only(table.partitions_of(matches))
     kept = stored.without(changed.partitions)
     if changed.folders:
-        kept += _write_unmatched(table, changed, incoming, key)
+        kept += _write_unmatched(table, changed, incoming.read(), key)
     table.publish(kept + incoming)
     return Merge(key, kept, incoming, changed)
 
 
-def merge_best(table: Table, rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
+def merge_best(
+    table: Table, rows: DataFrame, key: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+) -> None:
     """Upsert rows that may be older than the stored ones.
 
-    ``rows`` has one row per key, and ``choose`` reduces any rows to the best one per key.
+    ``rows`` has one row per key, and ``choose`` reduces any rows to the best one per key. Only the
+    stored versions of the batch's own keys compete. A partition is rewritten only if one of those
+    loses, so new keys and older versions leave every stored file alone.
     """
     stored, incoming = table.snapshot(), table.write(rows)
-    shared = stored.partitions & incoming.partitions
-    both = stored + incoming
-    merged = both.without(shared)
-    if shared:
-        merged += table.write(choose(both.only(shared).read()))
-    table.publish(merged)
+    touched = stored.only(incoming.partitions)
+    with files.temporary_tables(table.spark) as keep:
+        if touched.folders:
+            rivals = keep(with_matches(touched.read(), incoming.read(), key))
+            if not rivals.isEmpty():
+                best = choose(rivals.unionByName(incoming.read()))
+                merge_by_key(table, without_matches(best, rivals, rivals.columns), key)
+                return
+    table.publish(stored + incoming)
 
 
 def insert_new(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapshot:
@@ -102,8 +110,8 @@ def insert_new_in_turn(
         shared = before.partitions & batch.partitions
         if not shared:
             return batch
-        unseen = _write_unmatched(table, batch.only(shared), before.only(shared), key)
-        return batch.without(shared) + unseen
+        known = _within_reach(table, before.only(shared).read(), batch.only(shared).read(), key)
+        return batch.without(shared) + _write_unmatched(table, batch.only(shared), known, key)
 
     inserted = map_concurrently(table.spark, new_rows, range(len(batches)))
     for added in accumulate(inserted):
@@ -112,7 +120,11 @@ def insert_new_in_turn(
 
 
 def replace_interval(
-    table: Table, rows: DataFrame, interval: Interval, full_refresh: bool = False
+    table: Table,
+    rows: DataFrame,
+    interval: Interval,
+    full_refresh: bool = False,
+    progress: Mapping[str, object] | None = None,
 ) -> Snapshot:
     """Make ``rows`` the table's content within the interval, and return them as stored.
 
@@ -121,14 +133,15 @@ def replace_interval(
     """
     periods = table.partitioning
     inside = F.expr(interval.holds(periods.time))
-    if full_refresh:
-        return table.replace(rows.where(inside))
-    stored, incoming = table.snapshot(), table.write(rows.where(inside))
-    kept = stored.without(periods.touched(stored.partitions, interval))
-    cut = stored.only(periods.cut(stored.partitions, interval))
-    if cut.folders:
-        kept += table.write(cut.read().where(~inside))
-    table.publish(kept + incoming)
+    incoming = merged = table.write(rows.where(inside))
+    if not full_refresh:
+        stored = table.snapshot()
+        kept = stored.without(periods.touched(stored.partitions, interval))
+        cut = stored.only(periods.cut(stored.partitions, interval))
+        if cut.folders:
+            kept += table.write(cut.read().where(~inside))
+        merged = kept + incoming
+    table.publish(merged.noting(progress or {}))
     return incoming
 
 
@@ -141,6 +154,19 @@ def high_water_mark(table: Table) -> datetime | None:
     return stored.only({latest}).read().agg(F.max(F.expr(periods.time))).first()[0]
 
 
-def _write_unmatched(table: Table, part: Snapshot, other: Snapshot, key: Sequence[str]) -> Snapshot:
+def _within_reach(table: Table, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bound the stored rows by the batch's range, per partition, of a clustered integer key column.
+
+    Parquet then skips the parts of each file that cannot hold a match.
+    """
+    column = next(iter(table.cluster_by), None)
+    if column not in key or (column, "bigint") not in batch.dtypes or not table.partitioning:
+        return stored
+    ranges = batch.groupBy(table.partitioning.label()).agg(F.min(column), F.max(column)).collect()
+    spans = (f"`{column}` BETWEEN {low} AND {high}" for _, low, high in ranges if low is not None)
+    return stored.where(" OR ".join([f"`{column}` IS NULL", *spans]))
+
+
+def _write_unmatched(table: Table, part: Snapshot, other: DataFrame, key: Sequence[str]) -> Snapshot:
     rows = part.read()
-    return table.write(without_matches(rows, other.read(), key), drawn_from=rows)
+    return table.write(without_matches(rows, other, key), drawn_from=rows)

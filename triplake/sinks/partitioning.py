@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -48,12 +49,13 @@ class ByPeriod:
     def touched(self, labels: Iterable[Label], interval: Interval) -> set[Label]:
         """The periods that share any time with the interval."""
         first = self._period(interval.start)
-        last = self._period(interval.end - timedelta.resolution)
+        last_moment = interval.end - timedelta.resolution
+        last = (math.inf,) if interval.is_endless else self._period(last_moment)
         return {label for label in labels if label and first <= _calendar_order(label) <= last}
 
     def cut(self, labels: Iterable[Label], interval: Interval) -> set[Label]:
         """The periods, at most two, in which the interval starts or ends midway."""
-        bounds = (interval.start, interval.end)
+        bounds = [interval.start] if interval.is_endless else [interval.start, interval.end]
         cut = {self._period(bound) for bound in bounds if datetime(*self._period(bound)) != bound}
         return {label for label in labels if label and _calendar_order(label) in cut}
 

@@ -16,10 +16,11 @@ import json
 import operator
 import time
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,17 @@ MAX_FOLDERS_PER_PARTITION = 64
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Some folders below ``root``, and the schema with which they are read."""
+    """Some folders below ``root``, and the schema with which they are read.
+
+    ``progress`` is a short note of the job that writes the table on how far it has come. Being
+    published with the rows, it can never disagree with them.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     folders: tuple[str, ...] = ()
+    progress: Mapping[str, Any] = dataclasses.field(default_factory=dict)
 
     @staticmethod
     def union(snapshots: Iterable[Snapshot]) -> Snapshot:
@@ -68,6 +74,9 @@ class Snapshot:
     def select(self, columns: Iterable[str]) -> Snapshot:
         return dataclasses.replace(self, schema=StructType([self.schema[name] for name in columns]))
 
+    def noting(self, progress: Mapping[str, Any]) -> Snapshot:
+        return dataclasses.replace(self, progress=progress)
+
     def __add__(self, other: Snapshot) -> Snapshot:
         """The rows of both. A column that only one side has reads as null on the other."""
         schema = widen(self.schema, other.schema)
@@ -116,6 +125,13 @@ class Table:
         """The table as it is now; without columns or folders if it does not exist."""
         return self._stored() if self.exists() else Snapshot(self.spark, self._data, StructType())
 
+    def resumable(self, note: str) -> Snapshot:
+        """The table if it has this layout and ``note`` in its progress, and else an empty start."""
+        if self.exists() and self._newest()["partitioning"] == self._layout():
+            if note in (stored := self._stored()).progress:
+                return stored
+        return Snapshot(self.spark, self._data, StructType())
+
     def read(self, interval: Interval | None = None) -> DataFrame:
         """All rows, or those of an interval, for which only its own folders are listed."""
         stored = self._stored()
@@ -165,6 +181,7 @@ class Table:
             "partitioning": self._layout(),
             "schema": snapshot.schema.jsonValue(),
             "folders": snapshot.folders,
+            "progress": snapshot.progress,
         }
         files.write_new(self.spark, self._version_file(self._version() + 1), json.dumps(listed))
 
@@ -225,7 +242,8 @@ class Table:
                 f"{self.path} is partitioned as {listed['partitioning']}, not as {self._layout()}"
             )
         schema = StructType.fromJson(listed["schema"])
-        return Snapshot(self.spark, self._data, schema, tuple(listed["folders"]))
+        folders, progress = tuple(listed["folders"]), listed.get("progress", {})
+        return Snapshot(self.spark, self._data, schema, folders, progress)
 
     def _newest(self) -> dict:
         if not (version := self._version()):
@@ -248,6 +266,31 @@ class Table:
         return f"{self.path}/versions/{version:010d}.json"
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table that Spark's own file sink fills, with its columns noted beside the ``data``."""
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def data(self) -> str:
+        return f"{self.path}/data"
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/schema.json")
+
+    def create_if_absent(self, schema: StructType) -> None:
+        if not self.exists():
+            files.make_folder(self.spark, self.data)
+            files.write_new(self.spark, f"{self.path}/schema.json", schema.json())
+
+    def read(self) -> DataFrame:
+        noted = json.loads(files.first_line(self.spark, f"{self.path}/schema.json"))
+        schema = StructType.fromJson(noted)
+        return self.spark.read.schema(schema).parquet(self.data).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of named tables.
@@ -274,13 +317,18 @@ class Warehouse:
         partitioning = ByPeriod(by_time, grain or self.grain) if by_time else None
         return Table(self.spark, self.path(name), partitioning, keeps_repeats=keeps_repeats)
 
+    def appended(self, name: str) -> AppendedTable:
+        return AppendedTable(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
-        """All rows of the named table, however it is partitioned."""
+        """All rows of the named table, however it is partitioned, or of a stream's own output."""
+        if (appended := self.appended(name)).exists():
+            return appended.read()
         return Table.open(self.spark, self.path(name)).read()
 
     def table_names(self) -> list[str]:
         names = files.list_names(self.spark, self.root, missing_ok=True)
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in names if self.table(name).exists() or self.appended(name).exists()]
 
     def publish_views(self) -> None:
         """Let SQL in this session query each table, as it is now, by its name."""
