@@ -144,3 +144,29 @@ def test_one_long_listing_is_cut_at_its_first_empty_page(spark):
         F.expr("if(id IN (2000, 2500), '[]', '[{}]') AS body"),
     )
     assert column(paged_loads.listed_trips(listing), "page_no") == list(range(1, 2000))
+
+
+def test_any_number_of_fields_is_loaded(spark, warehouse):
+    table = warehouse.table("listed")
+    records = [{f"field{n}": n, f"unset{n}": None} for n in range(2500)]
+    paged_loads.load_listings_inferred(table, pages(spark, {(1, 1): records}))
+    stored = pq.read_table([urlparse(path).path for path in table.read().inputFiles()])
+    assert stored.num_columns == 3 + 2500
+    assert all(stored[f"field{n}"].drop_null().to_pylist() == [n] for n in range(2500))
+
+
+def test_a_value_with_a_repeated_key_costs_its_page_nothing(spark, warehouse):
+    body = '[{"Tip_Amt": {"a": 1, "a": 2}, "Fare_Amt": 5}, {"Tip_Amt": 1}]'
+    page = frame(spark, "export_id bigint, page_no int, body string", [(1, 1, body)])
+    paged_loads.load_listings(warehouse.table("listed"), page)
+    assert bag(warehouse.read("listed").select("tip_amt", "fare_amt")) == bag([(None, 5), (1, None)])
+
+
+def test_resuming_a_paged_load_reads_none_of_the_stored_records(spark, warehouse):
+    table, first = warehouse.table("listed"), {(1, 1): [{}], (2, 1): [{}]}
+    paged_loads.load_listings(table, pages(spark, first))
+    for path in table.read().inputFiles():
+        # The file is deliberately spoilt, so that reading it would fail.
+        Path(urlparse(path).path).write_text("not Parquet")
+    assert paged_loads.load_listings(table, pages(spark, {(1, 1): [{}], (1, 2): [{}]})).pages == 1
+    assert paged_loads.load_listings(table, pages(spark, first)).pages == 0

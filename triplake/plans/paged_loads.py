@@ -1,7 +1,7 @@
 """Loading paged trip listings into a table, with declared columns or with inferred ones.
 
-A load appends its records in one step and skips the pages that the table already holds, so it can
-be stopped and resumed, or repeated as more pages arrive.
+A load publishes its records in one step with how far each listing has been read. So it can be
+stopped and resumed, or repeated as more pages arrive, without looking at the stored records.
 """
 
 from __future__ import annotations
@@ -9,19 +9,19 @@ from __future__ import annotations
 import logging
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake import files
 from triplake.functions.json_values import JsonValue
-from triplake.operators.joins import broadcast_if_small
 from triplake.operators.schemas import Columns
-from triplake.session import materialize
+from triplake.session import materialize, settings
 from triplake.sinks.table import Table
-from triplake.sources.pages import PAGE, RECORD, listed_pages, page_records
+from triplake.sources.pages import RECORD, listing_ranges, page_records, pages_within
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,6 @@ LISTING_FIELDS: Columns = {
     "Total_Amt": "double",
 }
 
-MAX_INFERRED_COLUMNS = 1000
-
 # For a type, the wider one whose column can hold its values too.
 _WIDER = {"bigint": "double", "timestamp_ntz": "string"}
 
@@ -53,12 +51,13 @@ class PageLoad:
 
 def listed_trips(pages: DataFrame) -> DataFrame:
     """The trips of all listings, typed. A field that is absent or does not fit is null."""
-    return _typed_trips(listed_pages(pages))
+    with files.temporary_tables(pages.sparkSession) as keep, _lenient_values(pages):
+        return materialize(_typed_trips(pages_within(pages, keep(listing_ranges(pages)))))
 
 
 def load_listings(table: Table, pages: DataFrame) -> PageLoad:
     """Append the :func:`listed_trips` that are not yet loaded."""
-    return _append(table, _typed_trips(_pending_pages(table, pages)))
+    return _load(table, pages, _typed_trips)
 
 
 def load_listings_inferred(table: Table, pages: DataFrame) -> PageLoad:
@@ -67,18 +66,24 @@ def load_listings_inferred(table: Table, pages: DataFrame) -> PageLoad:
     A new field gets a snake-case column of the type that most of its values have. Values of another
     type go to a sibling such as ``tip_amt__string``. So one ``"n/a"`` neither turns a column of
     amounts into text nor gets lost, and stored rows never have to be rewritten. Objects and arrays
-    are kept as JSON text. Types are inferred from all new values, not from a sample.
+    are kept as JSON text. Types are inferred from all new values, not from a sample, and there is
+    no limit to the number of fields. One that is always null gets no column.
     """
     stored = [
         _InferredColumn(column.name, column.metadata["field"], column.metadata["holds"])
         for column in table.snapshot().schema
         if column.name not in RECORD
     ]
-    with files.temporary_folder(table.spark) as scratch:
-        records = materialize(_described_records(_pending_pages(table, pages)), scratch)
-        columns = _widened(stored, _count_types(records))
-        values = (column.value(columns) for column in columns)
-        return _append(table, records.select(*RECORD, *values))
+    with files.temporary_tables(table.spark) as keep:
+
+        def inferred(pending: DataFrame) -> DataFrame:
+            records = keep(_described_records(pending))
+            columns, held = _widened(stored, _count_types(records)), defaultdict(set)
+            for column in columns:
+                held[column.field].add(column.holds)
+            return records.select(*RECORD, *(column.value(held[column.field]) for column in columns))
+
+        return _load(table, pages, inferred)
 
 
 def snake_case(field: str) -> str:
@@ -95,15 +100,21 @@ class _InferredColumn:
     field: str
     holds: str
 
-    def value(self, columns: Sequence[_InferredColumn]) -> Column:
-        own = {column.holds for column in columns if column.field == self.field}
-        narrower = {narrow for narrow, wide in _WIDER.items() if wide == self.holds}
-        found = F.try_element_at("record", F.lit(self.field))
-        text = F.when(found["type"].isin(self.holds, *narrower - own), found["text"])
-        value = text.cast("string" if self.holds == "json" else self.holds)
+    def value(self, held: Collection[str]) -> Column:
+        """The column's value, given the types that all of its field's columns hold."""
+        narrower = (narrow for narrow, wide in _WIDER.items() if wide == self.holds)
+        types = ", ".join(map(repr, [self.holds, *(each for each in narrower if each not in held)]))
+        found = f"record[string(X'{self.field.encode().hex()}')]"
+        text = f"if({found}.type IN ({types}), {found}.text, NULL)"
+        value = F.expr(f"CAST({text} AS {'string' if self.holds == 'json' else self.holds})")
         return value.alias(self.name, metadata={"field": self.field, "holds": self.holds})
 
 
+def _lenient_values(pages: DataFrame) -> AbstractContextManager:
+    """Otherwise one value that is an object with a repeated key makes its whole page unreadable."""
+    return settings(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def _typed_trips(pages: DataFrame) -> DataFrame:
     record_type = f"struct<{', '.join(f'{field}: variant' for field in LISTING_FIELDS)}>"
     values = (
@@ -128,17 +139,20 @@ def _described_records(pages: DataFrame) -> DataFrame:
     return records
 
 
-def _pending_pages(table: Table, pages: DataFrame) -> DataFrame:
-    listed = listed_pages(pages)
-    if not table.exists():
-        return listed
-    loaded = materialize(table.read().where("record_no = 1").select(*PAGE))
-    return listed.join(broadcast_if_small(loaded), PAGE, "left_anti")
-
-
-def _append(table: Table, records: DataFrame) -> PageLoad:
-    added = table.append(records).read()
-    load = PageLoad(*added.agg(F.count_if(F.col("record_no") == 1), F.count("*")).first())
+def _load(table: Table, pages: DataFrame, to_records: Callable[[DataFrame], DataFrame]) -> PageLoad:
+    """Append the records of each listing's pages from where the last load ended."""
+    stored, progress = table.snapshot(), Table(table.spark, f"{table.path}/listings")
+    ranges = listing_ranges(pages)
+    if folders := stored.progress.get("listings"):
+        earlier = replace(progress.snapshot(), schema=ranges.schema, folders=tuple(folders)).read()
+        both = ranges.unionByName(earlier.withColumn("start", F.col("end")))
+        ranges = both.groupBy("export_id").max("start", "end").toDF(*ranges.columns)
+    reached = progress.write(ranges)
+    pending = pages_within(pages, reached.read().where("start < end"))
+    with _lenient_values(pages):
+        added = table.write(to_records(pending))
+    table.publish((stored + added).noting({"listings": reached.folders}))
+    load = PageLoad(*added.read().agg(F.count_if(F.col("record_no") == 1), F.count("*")).first())
     log.info("loaded %d records from %d pages into %s", load.records, load.pages, table.path)
     return load
 
@@ -147,16 +161,13 @@ def _count_types(records: DataFrame) -> dict[str, Counter[str]]:
     """For each field, how many of its non-null values have which type."""
     counted = (
         records.select(F.explode("record").alias("field", "value"))
+        .where("value.type IS NOT NULL")
         .groupBy("field", "value.type")
         .count()
-        .take(2 * MAX_INFERRED_COLUMNS + 1)
     )
-    if len(counted) > 2 * MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the records would need more than {MAX_INFERRED_COLUMNS} columns")
     types = defaultdict(Counter)
-    for field, data_type, count in counted:
-        if data_type is not None:
-            types[field][data_type] = count
+    for field, data_type, count in counted.collect():
+        types[field][data_type] = count
     return types
 
 
@@ -164,7 +175,7 @@ def _widened(
     stored: Sequence[_InferredColumn], types: dict[str, Counter[str]]
 ) -> list[_InferredColumn]:
     """The stored columns, and a new one for each field and type that none of them can hold."""
-    columns = list(stored)
+    columns, taken = list(stored), {*RECORD, *(column.name for column in stored)}
     for field in sorted(types):
         held = {column.holds for column in stored if column.field == field}
         needed = Counter()
@@ -175,8 +186,9 @@ def _widened(
                 needed[wider if among_fractions else data_type] += count
         for data_type in sorted(needed, key=lambda data_type: (-needed[data_type], data_type)):
             name = f"{snake_case(field)}__{data_type}" if held else snake_case(field)
-            while name in RECORD or any(column.name == name for column in columns):
+            while name in taken:
                 name += "_"
             columns.append(_InferredColumn(name, field, data_type))
             held.add(data_type)
+            taken.add(name)
     return columns

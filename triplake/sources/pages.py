@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.json_values import with_document
-from triplake.operators.joins import broadcast_if_small
-from triplake.session import materialize
+from triplake.operators.joins import spread_join
 
 PAGE = ["export_id", "page_no"]
 RECORD = [*PAGE, "record_no"]
@@ -20,8 +19,8 @@ def is_empty_page(body: Column) -> Column:
     return body.rlike(r"^[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z")
 
 
-def listed_pages(pages: DataFrame) -> DataFrame:
-    """The pages that a client gets by counting up from 1 until a page is missing or empty.
+def listing_ranges(pages: DataFrame) -> DataFrame:
+    """Per listing, the pages from ``start``, which is 1, to the first missing or empty one, ``end``.
 
     No listing is walked or sorted. Each filled page scores +1 for its own number and -1 for the
     next, which cancels out everywhere but at the start of a run of pages and just behind its end.
@@ -33,12 +32,16 @@ def listed_pages(pages: DataFrame) -> DataFrame:
         .groupBy("export_id", "at")
         .agg(F.sum("score").alias("score"))
     )
-    ends = (
+    return (
         edges.groupBy("export_id")
         .agg(F.expr("min(at) AS start"), F.expr("min(at) FILTER (WHERE score < 0) AS end"))
         .where("start = 1")
     )
-    bounded = pages.join(broadcast_if_small(materialize(ends)), "export_id")
+
+
+def pages_within(pages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The pages in their listing's range. A long listing is spread over many tasks."""
+    bounded = spread_join(pages, ranges, ["export_id"])
     return bounded.where("page_no >= start AND page_no < end").select(*pages.columns)
 
 
