@@ -65,7 +65,21 @@ def test_catching_up_redoes_a_stopped_day_and_leaves_finished_ones(spark, tables
     catch_up(tables, hires(spark, 1), names, days(2, 2))
     with stopped_before_publishing("daily_trips_report"):
         catch_up(tables, hires(spark, 1), names, days(2, 3))
-    assert unfinished_days(tables, days(1, 4)) == [days(1, 1), days(3, 4)]
+    assert unfinished_days(tables, days(1, 4), [FHV]) == {days(1, 1): [FHV], days(3, 4): [FHV]}
     catch_up(tables, hires(spark, 2), names, days(1, 4))
     assert catch_up(tables, hires(spark, 3), names, days(1, 4)) == {}
     assert trips_per_day(tables) == {1: 2, 2: 1, 3: 2, 4: 2}
+
+
+def test_a_day_is_done_only_for_the_services_that_ran(spark, tables, names):
+    catch_up(tables, hires(spark, 1), names, days(1, 2))
+    yellow = {YELLOW: trips(spark, YELLOW, [trip(YELLOW, "2021-01-02", payment_type=1)])}
+    catch_up(tables, hires(spark, 5) | yellow, names, days(1, 2))
+    assert trips_per_day(tables) == {1: 1, 2: 2}
+
+
+def test_days_that_a_full_refresh_removed_are_caught_up_again(spark, tables, names):
+    catch_up(tables, hires(spark, 1), names, days(1, 2))
+    run_interval(tables, hires(spark, 1), names, days(3, 3), full_refresh=True)
+    catch_up(tables, hires(spark, 1), names, days(1, 2))
+    assert trips_per_day(tables) == {1: 1, 2: 1, 3: 1}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Collection, Mapping
+from datetime import date, timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from triplake.interval import Interval
 from triplake.operators.checks import CheckReport
@@ -20,34 +21,42 @@ def catch_up(
     payment_names: DataFrame,
     schedule: Interval,
 ) -> dict[Interval, CheckReport]:
-    """Stage and report the days of ``schedule`` that are not yet done, and leave the others alone.
+    """Stage and report the days of ``schedule`` that are not yet done for the services in ``raw``.
 
     Consecutive days are run together, so a pause of years costs one pass over the trips and not one
-    per day. Days are recorded as done only after their report is stored. A day that a stop left
-    half-way is therefore run again in full.
+    per day. A service's days are recorded as done only after their report is stored. A day that a
+    stop left half-way is therefore run again in full.
     """
     reports = {}
-    for days in unfinished_days(tables, schedule):
-        reports[days] = run_interval(tables, raw, payment_names, days)
-        _record_as_done(tables, days)
+    for days, services in unfinished_days(tables, schedule, raw).items():
+        missing = {service: raw[service] for service in services}
+        reports[days] = run_interval(tables, missing, payment_names, days)
+        _record_as_done(tables, days, services)
     return reports
 
 
-def unfinished_days(tables: ReportTables, schedule: Interval) -> list[Interval]:
-    """The stretches of consecutive days in ``schedule`` that have no record of being done."""
+def unfinished_days(
+    tables: ReportTables, schedule: Interval, services: Collection[Service]
+) -> dict[Interval, list[Service]]:
+    """The stretches of days in ``schedule``, each with the services that it is not yet done for."""
     require_whole_days(schedule)
     record, done = tables.finished_days, set()
     if record.exists():
-        done = {row.day for row in record.read().where(schedule.holds("day")).collect()}
+        done = set(record.read().where(schedule.holds("day")).select("day", "service").collect())
+
+    def missing(day: date) -> list[Service]:
+        return [service for service in services if (day, service.name) not in done]
+
     first = schedule.start.date()
     calendar = (first + timedelta(offset) for offset in range((schedule.end - schedule.start).days))
-    runs = groupby(calendar, key=lambda day: day in done)
-    stretches = (list(days) for is_done, days in runs if not is_done)
-    return [Interval.of_days(days[0], days[-1]) for days in stretches]
+    stretches = ((list(days), lacking) for lacking, days in groupby(calendar, missing) if lacking)
+    return {Interval.of_days(days[0], days[-1]): lacking for days, lacking in stretches}
 
 
-def _record_as_done(tables: ReportTables, days: Interval) -> None:
+def _record_as_done(tables: ReportTables, days: Interval, services: Collection[Service]) -> None:
     record = tables.finished_days
-    offsets = record.spark.range(0, (days.end - days.start).days, numPartitions=1)
-    done = offsets.selectExpr(f"date_add(DATE '{days.start.date()}', int(id)) AS day")
+    done = record.spark.range(0, (days.end - days.start).days, numPartitions=1).select(
+        F.expr(f"date_add(DATE '{days.start.date()}', int(id)) AS day"),
+        F.explode(F.lit([service.name for service in services])).alias("service"),
+    )
     record.replace(record.read().union(done).coalesce(1) if record.exists() else done)

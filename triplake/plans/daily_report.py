@@ -104,6 +104,8 @@ def store_report(
 ) -> DataFrame:
     """Replace whole days of the report with the totals of ``staged``, and return them as stored."""
     require_whole_days(days)
+    if full_refresh:
+        _forget_finished_days(tables)
     picked_up = days.holds("pickup_datetime")
     within = {service: rows.where(picked_up) for service, rows in staged.items()}
     return replace_interval(tables.report, daily_report(within), days, full_refresh).read()
@@ -149,8 +151,11 @@ def run_interval(
     """Stage and report some whole days. Running them again gives the same tables.
 
     The report draws on every staged table, so a run for one service keeps the rows of the others.
+    A ``full_refresh`` removes all other days, which a later catch-up then finds unfinished.
     """
     require_whole_days(days)
+    if full_refresh:
+        _forget_finished_days(tables)
     staging = stage_interval(tables, raw, payment_names, days, full_refresh)
     staged = {service: table.read(days) for service, table in tables.existing_staged().items()}
     return CheckReport.combined([staging, report_interval(tables, staged, days, full_refresh)])
@@ -175,6 +180,13 @@ def require_whole_days(interval: Interval) -> None:
         raise ValueError(f"the report needs whole days, not {interval.start} to {interval.end}")
 
 
+def _forget_finished_days(tables: ReportTables) -> None:
+    """This comes before any rows are removed, so that a stop cannot leave the record too full."""
+    record = tables.finished_days
+    if (stored := record.snapshot()).folders:
+        record.publish(stored.only(()))
+
+
 def _staged_name(service: Service) -> str:
     return f"interval_stage_{service.name}"
 
