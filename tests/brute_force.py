@@ -20,6 +20,23 @@ def sessions(times: Iterable[int], gap: int) -> list[list[int]]:
     return found
 
 
+def timely_rides(runs: Iterable[Sequence[tuple]], gap: int, delay: int) -> list[tuple]:
+    """The rides, each starting with its time and scope, that a session stream does not drop."""
+    counted: list[tuple] = []
+    for rides in runs:
+        watermark = max((ride[0] for ride in counted), default=-np.inf) - delay
+        times = defaultdict(list)
+        for time, scope, *_ in counted:
+            times[scope].append(time)
+        earlier = {scope: sessions(own, gap) for scope, own in times.items()}
+        for ride in rides:
+            time, around = ride[0], earlier.get(ride[1], [])
+            ends = [each[-1] + gap for each in around if each[0] - gap <= time <= each[-1] + gap]
+            if min(ends, default=time + gap) > watermark:
+                counted.append(ride)
+    return counted
+
+
 def page_rank(nodes: Sequence[int], edges: Iterable[Edge]) -> dict[int, float]:
     """Solves the walker's balance equations directly."""
     count = len(nodes)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -179,3 +181,26 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, small_dir, outcom
     before = predictions(data.trips(YELLOW))
     after = predictions(data.trips(YELLOW).withColumn(outcome, held_out_changed))
     assert before and {trip: after[trip] for trip in before} == pytest.approx(before)
+
+
+@on_datasets(rides.stream_session_restart, datasets=["medium_dir"])
+def test_restarted_sessions_hold_exactly_the_timely_rides(result):
+    arrived, wanted = result.sql(rides_sql.OUTAGE_RIDES).fetchall(), defaultdict(list)
+    for name, per_zone in (("global", False), ("zone", True)):
+        runs = [[] for _ in range(3)]
+        for run, time, zone, amount in arrived:
+            runs[run].append((time, zone if per_zone else None, zone, amount))
+        counted = brute_force.timely_rides(runs, gap=300_000, delay=5_000)
+        assert len(counted) < len(arrived)
+        for scope in {ride[1] for ride in counted}:
+            own = [ride for ride in counted if ride[1] == scope]
+            found = brute_force.sessions((ride[0] for ride in own), 300_000)
+            window = {time: (each[0], each[-1] + 300_000) for each in found for time in each}
+            for time, _, zone, amount in own:
+                ends = (datetime(1970, 1, 1) + timedelta(milliseconds=ms) for ms in window[time])
+                wanted[name, *ends, zone].append(amount)
+    stored = result.by_key(4)
+    assert stored.keys() == wanted.keys()
+    for key, amounts in wanted.items():
+        known = [amount for amount in amounts if amount is not None]
+        assert stored[key] == (len(amounts), pytest.approx(sum(known)) if known else None)

@@ -6,13 +6,16 @@ import json
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.helpers import at, bag, column, raw_trips, stopped_before_publishing, trip, trips
+from triplake.interval import Interval
 from triplake.services import FHV, GREEN
+from triplake.sinks.table import Table
 from triplake.streaming import archives, sessions, topics, windows
-from triplake.streaming.publish import Publication, publish_rides
+from triplake.streaming.publish import Publication, publish_rides, replay_rides
 
 START, START_MS = at("2025-10-01"), 1_759_276_800_000
 
@@ -125,6 +128,24 @@ def test_a_zone_session_grows_across_a_stop_without_leaving_its_old_row(topic):
     }
 
 
+@pytest.mark.parametrize("job", [sessions.citywide_sessions_job, sessions.zone_sessions_job])
+def test_a_closed_session_never_changes_and_the_last_second_of_time_counts(topic, job):
+    last = (at("9999-12-31T23:59:59") - START).total_seconds()
+    topic.run(job, ride(0), ride(600))
+    stored = topic.run(job, ride(10), ride(300), ride(300.001), ride(last))
+    early = stored.where("year(window_start) < 9999")
+    columns = ("window_start", "window_end", "num_trips")
+    assert seconds_in(early, *columns) == {(0, 300, 1), (300.001, 900, 2)}
+    assert stored.where("year(window_end) = 10000").count() == 1
+
+
+def test_a_session_batch_that_is_replayed_after_its_write_counts_once(topic, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr("triplake.streaming.job.tidy", lambda table: 1 / 0)
+        topic.run(sessions.zone_sessions_job, ride(0))
+    assert column(topic.run(sessions.zone_sessions_job), "num_trips") == [1]
+
+
 def test_closed_windows_are_written_once_and_never_change(topic, warehouse):
     def run(*payloads: str) -> set[tuple]:
         counts = topic.run(windows.closed_zone_counts_job, *payloads)
@@ -147,6 +168,8 @@ def test_the_archive_keeps_each_message_once_and_rejects_raw(topic):
     topic.run(archives.message_archive_job, ride(0), "no ride")
     archive = topic.run(archives.message_archive_job, ride(0))
     assert bag(archive.select("is_ride", "payload")) == {(True, None): 2, (False, "no ride"): 1}
+    assert topic.warehouse.table_names() == ["ride_archive"]
+    assert bag(topic.warehouse.read("ride_archive")) == bag(archive)
 
 
 def test_copies_are_recognised_after_a_restart_however_late(topic):
@@ -157,6 +180,40 @@ def test_copies_are_recognised_after_a_restart_however_late(topic):
     assert bag(stored.select("pickup_datetime", "pulocationid")) == bag(expected)
 
 
+def test_deduplication_reads_only_the_days_of_its_batch(topic, warehouse):
+    stored = topic.run(archives.distinct_rides_job, ride(0), ride(86_400))
+    [first_day] = (path for path in stored.inputFiles() if "2025-10-01" in path)
+    # The file is deliberately spoilt, so that reading it would fail.
+    Path(urlparse(first_day).path).write_text("not Parquet")
+    topic.run(archives.distinct_rides_job, ride(86_400), ride(86_401))
+    table = Table.open(warehouse.spark, warehouse.path("distinct_rides"))
+    assert table.read(Interval.since(at("2025-10-02"))).count() == 2
+
+
+def test_new_trips_and_older_versions_rewrite_no_stored_file(spark, tmp_path, warehouse):
+    folder, kept = str(tmp_path / "arriving"), set()
+    for pickup, fetch in [("12-24", "02-01"), ("12-25", "02-01"), ("12-24", "01-01")]:
+        version = trip(FHV, f"2020-{pickup}", extracted_at=at(f"2021-{fetch}"))
+        raw_trips(spark, FHV, [version]).write.mode("append").parquet(folder)
+        arriving = topics.raw_trip_stream(spark, folder, FHV)
+        stored = archives.latest_trips_job(arriving, warehouse, FHV, None).drain()
+        assert kept <= set(stored.inputFiles())
+        kept = set(stored.inputFiles())
+    assert len(kept) == 2 and column(stored, "extracted_at") == [at("2021-02-01")] * 2
+
+
+def test_a_replay_has_its_instalments_in_order_even_if_most_trips_share_a_time(spark, warehouse):
+    days, sent = [3, *[1] * 20, 2], []
+    rows = [trip(GREEN, f"2025-10-0{day}", dropoff_datetime=START) for day in days]
+
+    def send(messages) -> None:
+        sent.append({json.loads(row.payload)["lpep_pickup_datetime"] for row in messages.collect()})
+
+    published = replay_rides(trips(spark, GREEN, rows), send, warehouse.table("aside"), 3)
+    assert published == Publication(22, 0)
+    assert sent == [{START_MS + day * 86_400_000} for day in range(3)]
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, warehouse):
     folder, latest = str(tmp_path / "arriving"), []
     for fetch in ("2021-02-01", "2021-01-01", "2021-03-01"):

@@ -27,11 +27,15 @@ _JOBS = {
 def publish_rides(call: Call) -> None:
     """Publish the raw green trips as JSON ride messages."""
     options = call.options
+    trips, set_aside = call.data.trips(GREEN), call.warehouse.table("unpublished_trips")
     if options.kafka:
         send = partial(topics.send_to_kafka, servers=options.kafka, topic=options.topic)
     else:
-        send = partial(topics.send_to_folder, folder=options.topic)
-    publish.publish_rides(call.data.trips(GREEN), send, call.warehouse.table("unpublished_trips"))
+        send = partial(topics.send_at_once, folder=options.topic)
+    if options.instalments:
+        publish.replay_rides(trips, send, set_aside, options.instalments)
+    else:
+        publish.publish_rides(trips, send, set_aside)
 
 
 def stream(call: Call) -> None:
@@ -67,13 +71,14 @@ _TOPIC = (
     Option("--topic", "folder of messages, or the name of a Kafka topic", required=True),
     Option("--kafka", "Kafka bootstrap servers"),
 )
+_INSTALMENTS = Option("--instalments", "replay in pickup order, in this many steps", type=int)
 _PACE = (
     Option("--every", "how often to save progress", default=SAVE_EVERY),
     Option("--drain", "stop once the waiting input is done", action="store_true"),
 )
 
 COMMANDS = (
-    Command(publish_rides, *WAREHOUSE, DATA_OR_LOADED, *_TOPIC),
+    Command(publish_rides, *WAREHOUSE, DATA_OR_LOADED, *_TOPIC, _INSTALMENTS),
     Command(
         stream,
         Option("job", "the job to run", choices=list(_JOBS)),

@@ -4,20 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake import files
 from triplake.analytics import ride_reports
 from triplake.functions.times import moment
+from triplake.interval import Interval
+from triplake.operators.schemas import stack
 from triplake.queries.common import new_warehouse, raw_data
 from triplake.services import GREEN
+from triplake.session import map_concurrently
 from triplake.streaming import archives, sessions, windows
-from triplake.streaming.publish import publish_rides
+from triplake.streaming.publish import publish_rides, replay_rides
 from triplake.streaming.rides import MESSAGE_SCHEMA
-from triplake.streaming.topics import Replay, parquet_stream, raw_trip_stream, send_to_folder
+from triplake.streaming.topics import (
+    Replay,
+    json_lines_stream,
+    parquet_stream,
+    raw_trip_stream,
+    send_at_once,
+    send_to_folder,
+)
 
 RESTART_AT = datetime(2025, 12, 16, 18, 2, 30)
+OUTAGES_END_AT = (datetime(2025, 12, 10, 8, 30), datetime(2025, 12, 20, 18))
 INSTALMENTS = 3
 AUDITED_DELAYS = (0, 5, 60, 600, 3600, 86400)
 
@@ -76,7 +89,8 @@ def stream_long_ride_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct ride once, without its resent copies."""
-    return archives.distinct_rides_job(_messages(spark, data_dir), new_warehouse(spark)).drain()
+    job = archives.distinct_rides_job(_messages(spark, data_dir), new_warehouse(spark))
+    return job.drain().drop("pickup_ms")
 
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +112,42 @@ def stream_restart_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue
 
 
+def stream_session_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citywide and zone sessions after two restarts, at which rides unite some or come too late."""
+    messages = raw_data(spark, data_dir).table("outage_ride_messages")
+    warehouse = new_warehouse(spark)
+    topic = warehouse.path("topic")
+    scopes = {"global": sessions.citywide_sessions_job, "zone": sessions.zone_sessions_job}
+
+    def resume(scope: str) -> DataFrame:
+        stored = scopes[scope](parquet_stream(spark, topic), warehouse).drain()
+        return stored.select(F.lit(scope).alias("scope"), "*")
+
+    for run in pairwise([datetime.min, *OUTAGES_END_AT, datetime.max]):
+        messages.where(Interval(*run).holds("published_at")).write.mode("append").parquet(topic)
+        tables = map_concurrently(spark, resume, scopes)
+    return stack(tables)
+
+
+def trip_replay_live_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute revenue from a job that runs while the green trips are replayed in order."""
+    trips, warehouse = raw_data(spark, data_dir).trips(GREEN), new_warehouse(spark)
+    topic = warehouse.path("topic")
+    files.make_folder(spark, topic)
+    job = windows.zone_revenue_job(json_lines_stream(spark, topic), warehouse, grain="month")
+    running = job.start(every="0 seconds")
+
+    def send(instalment: DataFrame) -> None:
+        send_at_once(instalment, topic)
+        running.processAllAvailable()
+
+    try:
+        replay_rides(trips, send, warehouse.table("unpublished_trips"), INSTALMENTS)
+    finally:
+        running.stop()
+    return job.result()
+
+
 def stream_live_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per window and zone, written as windows close while the topic plays in instalments."""
     messages, warehouse = raw_data(spark, data_dir).table(_TOPIC), new_warehouse(spark)

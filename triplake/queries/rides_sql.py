@@ -153,3 +153,17 @@ SELECT kind, CAST(row_number() OVER (PARTITION BY kind
 FROM ({_PEAK_CANDIDATES})
 QUALIFY peak_rank <= 10
 """
+
+REPLAYED_ZONE_REVENUE = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, lpep_pickup_datetime) AS window_start, pulocationid, {_TOTALS}
+FROM green_tripdata
+WHERE COLUMNS('_datetime$|locationid$') IS NOT NULL
+GROUP BY ALL
+"""
+
+OUTAGE_RIDES = f"""
+SELECT (published_at >= '2025-12-10 08:30')::INT + (published_at >= '2025-12-20 18:00')::INT AS run,
+    epoch_ms(pickup_datetime) AS pickup_ms, pulocationid, total_amount
+FROM ({_MESSAGES.replace("ride_messages", "outage_ride_messages")})
+WHERE is_ride
+"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.functions.times import to_epoch_millis
 from triplake.plans.interval_staging import latest_trips, latest_versions
 from triplake.services import Service
 from triplake.sinks.merges import insert_new, merge_best
-from triplake.sinks.table import Warehouse
+from triplake.sinks.partitioning import ByPeriod
+from triplake.sinks.table import Table, Warehouse
 from triplake.sources.dataset import with_standard_names
 from triplake.streaming.job import StreamJob, append_to, merge_into
 from triplake.streaming.rides import decode_messages, decode_rides, with_clock_times
@@ -20,17 +22,20 @@ def message_archive_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Store every message once: rides typed, and all others apart with their raw ``payload``."""
     decoded = with_clock_times(decode_messages(messages))
     archived = decoded.withColumn("payload", F.when(~F.col("is_ride"), F.col("payload")))
-    return append_to(warehouse.path("ride_archive"), archived, partition_by=["is_ride"])
+    return append_to(warehouse.appended("ride_archive"), archived, partition_by=["is_ride"])
 
 
 def distinct_rides_job(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Store each ride once, however often and however much later it is sent again.
 
-    The stored table itself is the memory of what was seen, and a batch consults only the periods
-    of its own pickups. Stream state would have to either grow for ever or forget old rides.
+    The stored table itself is the memory of what was seen. Stream state would have to either grow
+    for ever or forget old rides. A batch consults only the days of its own pickups, and within
+    them only its own times: files are sorted by ``pickup_ms``, by which Parquet can skip.
     """
     rides = with_clock_times(decode_rides(messages.select("payload")))
-    table = warehouse.table("distinct_rides", "pickup_datetime")
+    rides = rides.withColumn("pickup_ms", to_epoch_millis("pickup_datetime"))
+    by_day = ByPeriod("pickup_datetime", "day")
+    table = Table(warehouse.spark, warehouse.path("distinct_rides"), by_day, ["pickup_ms"])
     return merge_into(
         table, rides, "append", lambda batch: insert_new(table, batch.distinct(), batch.columns)
     )
@@ -66,6 +71,6 @@ def latest_trips_job(
 
     def upsert(batch: DataFrame) -> None:
         staged = latest_trips(batch, service, payment_names)
-        merge_best(table, staged, lambda versions: latest_versions(versions, service))
+        merge_best(table, staged, ["trip_id"], lambda versions: latest_versions(versions, service))
 
     return merge_into(table, trips, "append", upsert)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triplake.session import settings
-from triplake.sinks.table import Table
+from triplake.sinks.table import AppendedTable, Table
 
 SAVE_EVERY = "10 seconds"
 KEEP_SUPERSEDED = timedelta(hours=1)
@@ -59,12 +59,19 @@ def merge_into(
     table: Table, stream: DataFrame, mode: str, merge: Callable[[DataFrame], object]
 ) -> StreamJob:
     """Pass each batch to ``merge``, which must not mind seeing one again after a stop."""
+    return merge_numbered_into(table, stream, mode, lambda batch, _: merge(batch))
 
-    def store(batch: DataFrame, _: int) -> None:
+
+def merge_numbered_into(
+    table: Table, stream: DataFrame, mode: str, merge: Callable[[DataFrame, int], object]
+) -> StreamJob:
+    """Pass each batch to ``merge`` with its number, which stays the same if it is replayed."""
+
+    def store(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. By now that has been planned,
         # and the merge needs it to bring each period's rows together.
         with settings(batch.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):
-            merge(batch)
+            merge(batch, number)
         tidy(table)
 
     table.create_if_absent(stream.schema)
@@ -78,16 +85,14 @@ def tidy(table: Table) -> None:
     table.discard_own_superseded(KEEP_SUPERSEDED)
 
 
-def append_to(path: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> StreamJob:
-    """Append each row exactly once to a Parquet folder, through Spark's own file sink."""
-    data = f"{path}/data"
+def append_to(
+    table: AppendedTable, stream: DataFrame, partition_by: Sequence[str] = ()
+) -> StreamJob:
+    """Append each row exactly once, through Spark's own file sink."""
+    table.create_if_absent(stream.schema)
     writer = (
         stream.writeStream.format("parquet")
         .partitionBy(*partition_by)
-        .options(path=data, checkpointLocation=f"{path}/checkpoint")
+        .options(path=table.data, checkpointLocation=f"{table.path}/checkpoint")
     )
-
-    def result() -> DataFrame:
-        return stream.sparkSession.read.schema(stream.schema).parquet(data).select(*stream.columns)
-
-    return StreamJob(stream.sparkSession, writer, "append", result)
+    return StreamJob(stream.sparkSession, writer, "append", table.read)

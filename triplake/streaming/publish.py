@@ -6,10 +6,12 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake import files
 from triplake.functions.columns import all_present
+from triplake.functions.times import to_epoch_millis
 from triplake.session import run_concurrently
 from triplake.sinks.table import Table
 from triplake.streaming.rides import ride_payload
@@ -31,10 +33,44 @@ def publish_rides(
     Trips that lack a time or a location cannot be windowed, and are appended to ``set_aside``.
     ``send`` takes a frame of payloads, as the senders in ``streaming.topics`` do.
     """
+    return _publish(trips, lambda rides: send(rides.select(_payload())), set_aside)
+
+
+def replay_rides(
+    trips: DataFrame, send: Callable[[DataFrame], None], set_aside: Table, instalments: int
+) -> Publication:
+    """Like :func:`publish_rides`, but in instalments that follow each other in pickup time.
+
+    If ``send`` delivers each instalment at once, as ``topics.send_at_once`` does, no watermark can
+    find a ride late. There are fewer instalments only if there are fewer pickup times.
+    """
+    if instalments < 1:
+        raise ValueError("a replay needs at least one instalment")
+    spark, pickup = trips.sparkSession, to_epoch_millis("pickup_datetime")
+    shares = [number / instalments for number in range(1, instalments)]
+
+    def send_in_order(rides: DataFrame) -> None:
+        times = rides.select(pickup.alias("pickup")).distinct()
+        cuts = F.lit(times.approxQuantile("pickup", shares, 0.1 / instalments)).cast("array<double>")
+        number = F.format_string("%09d", F.size(F.filter(cuts, lambda cut: pickup > cut)))
+        with files.temporary_folder(spark) as waiting:
+            numbered = rides.select(_payload(), number.alias("instalment"))
+            numbered.write.partitionBy("instalment").parquet(waiting)
+            for name in files.list_names(spark, waiting):
+                send(spark.read.schema("payload string").parquet(f"{waiting}/{name}"))
+
+    return _publish(trips, send_in_order, set_aside)
+
+
+def _payload() -> Column:
+    return ride_payload().alias("payload")
+
+
+def _publish(trips: DataFrame, send: Callable[[DataFrame], None], set_aside: Table) -> Publication:
     complete = all_present("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
     _, _, counts = run_concurrently(
         trips.sparkSession,
-        lambda: send(trips.where(complete).select(ride_payload().alias("payload"))),
+        lambda: send(trips.where(complete)),
         lambda: set_aside.append(trips.where(~complete)),
         trips.agg(F.count_if(complete), F.count_if(~complete)).first,
     )

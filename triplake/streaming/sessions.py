@@ -1,48 +1,47 @@
 """Tables of activity sessions, fed from the ride stream.
 
-The stream's state is one small total per open cell and zone (see ``operators.sessions``), so it is
-spread over the cluster even when the whole city is in one session. Each batch stores the cells that
-changed, and then replaces the sessions that those cells can have extended or joined.
+The stored table is the stream's state. Its watermark is the latest pickup of earlier batches less
+the delay, and sessions that end by then are closed for good. A ride is dropped if it would join a
+closed session, or form one of its own that is closed already. Any other ride counts, however old.
+
+A batch is summed up in cells (see ``operators.sessions``), so it is spread over the cluster even when
+the whole city is in one session. Its sessions are then united with the open ones, which they replace
+in one step together with the batch's number. So a batch costs the same however long a session lasts,
+and changes nothing if it is replayed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.functions.times import from_epoch_millis
+from triplake import files
+from triplake.functions.columns import floor_to
+from triplake.functions.times import MIN_EPOCH_MILLIS, from_epoch_millis, to_epoch_millis
 from triplake.interval import Interval
+from triplake.operators.joins import spread_join
 from triplake.operators.sessions import sessions_overall, sessions_per_key
-from triplake.sinks.merges import merge_by_key, replace_interval
+from triplake.sinks.merges import replace_interval
 from triplake.sinks.table import Table, Warehouse
-from triplake.streaming.event_time import (
-    FIVE_MINUTES,
-    WATERMARK_DELAY,
-    millis,
-    per_window,
-    trips_and_revenue,
-)
-from triplake.streaming.job import StreamJob, merge_into, tidy
+from triplake.streaming.event_time import FIVE_MINUTES, WATERMARK_DELAY, millis, trips_and_revenue
+from triplake.streaming.job import StreamJob, merge_numbered_into
 from triplake.streaming.rides import decode_rides
 
 _ZONE = ["pulocationid"]
 _SUMS = ["num_trips", "total_revenue"]
 
-Sessionize = Callable[[DataFrame, timedelta], DataFrame]
-
 
 def ride_cells(
-    rides: DataFrame,
-    gap: timedelta = FIVE_MINUTES,
-    delay: timedelta = WATERMARK_DELAY,
-    extra: Sequence[Column] = (),
+    rides: DataFrame, gap: timedelta = FIVE_MINUTES, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """Trips, revenue and first and last pickup per zone and clock-aligned stretch of ``gap``."""
+    start = from_epoch_millis(floor_to("pickup_ms", millis(gap))).alias("window_start")
     extremes = [F.min("pickup_ms").alias("first_ms"), F.max("pickup_ms").alias("last_ms")]
-    return per_window(rides, gap, _ZONE, [*extremes, *trips_and_revenue(), *extra], delay)
+    return rides.groupBy(start, *_ZONE).agg(*extremes, *trips_and_revenue(), *extra)
 
 
 def zone_sessions(cells: DataFrame, gap: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -61,7 +60,8 @@ def zone_sessions_job(
     gap: timedelta = FIVE_MINUTES,
     delay: timedelta = WATERMARK_DELAY,
 ) -> StreamJob:
-    return _sessions_job(messages, warehouse, "zone_sessions", zone_sessions, gap, delay)
+    table = warehouse.table("zone_sessions", "window_end", "day")
+    return _SessionTable(table, zone_sessions, _ZONE, gap, delay).fed_by(messages)
 
 
 def citywide_sessions_job(
@@ -70,49 +70,99 @@ def citywide_sessions_job(
     gap: timedelta = FIVE_MINUTES,
     delay: timedelta = WATERMARK_DELAY,
 ) -> StreamJob:
-    return _sessions_job(messages, warehouse, "citywide_sessions", citywide_sessions, gap, delay)
-
-
-def _sessions_job(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    sessionize: Sessionize,
-    gap: timedelta,
-    delay: timedelta,
-) -> StreamJob:
-    # A ride keeps its session open for the length of the gap, so its cell must wait as long.
-    stream = ride_cells(decode_rides(messages), gap, delay + gap)
-    cells = warehouse.table(f"{name}_cells", "window_start", "day")
-    sessions = warehouse.table(name, "window_end", "day")
-    cells.create_if_absent(stream.schema)
-    sessions.create_if_absent(_as_windows(stream, gap).schema)
-
-    def update(changed: DataFrame) -> None:
-        incoming = merge_by_key(cells, changed, ["window_start", *_ZONE]).incoming
-        if incoming.folders:
-            _replace_sessions(sessions, cells, _earliest_start(incoming.read()), sessionize, gap)
-        tidy(cells)
-
-    return merge_into(sessions, stream, "update", update)
-
-
-def _replace_sessions(
-    sessions: Table, cells: Table, changed_from: datetime, sessionize: Sessionize, gap: timedelta
-) -> None:
-    """Recompute the sessions that end at or after the earliest change.
-
-    They are replaced together, so no row remains of a session that has since grown or merged.
-    """
-    affected = Interval(changed_from, datetime.max)
-    reach = min(changed_from, _earliest_start(sessions.read(affected)) or changed_from)
-    first_cell = reach - (reach - datetime.min) % gap
-    recomputed = sessionize(cells.read(Interval(first_cell, datetime.max)), gap)
-    replace_interval(sessions, recomputed, affected)
-
-
-def _earliest_start(rows: DataFrame) -> datetime | None:
-    return rows.agg(F.min("window_start")).first()[0]
+    table = warehouse.table("citywide_sessions", "window_end", "day")
+    return _SessionTable(table, citywide_sessions, [], gap, delay).fed_by(messages)
+
+
+@dataclass(frozen=True)
+class _SessionTable:
+    """Stored sessions, which rides share if they agree in the columns of ``scope``."""
+
+    table: Table
+    sessionize: Callable[[DataFrame, timedelta], DataFrame]
+    scope: Sequence[str]
+    gap: timedelta
+    delay: timedelta
+
+    def fed_by(self, messages: DataFrame) -> StreamJob:
+        rides = decode_rides(messages).select("pickup_ms", *_ZONE, "total_amount")
+        self.table.create_if_absent(_as_windows(ride_cells(rides), self.gap).schema)
+        return merge_numbered_into(self.table, rides, "append", self._add)
+
+    def _add(self, rides: DataFrame, batch: int) -> None:
+        if batch <= self.table.snapshot().progress.get("batch", -1):
+            return
+        latest_ms, progress = self._latest_pickup_ms(), {"batch": batch}
+        with files.temporary_tables(rides.sparkSession) as keep:
+            if latest_ms is None:
+                sessions = self.sessionize(keep(ride_cells(rides, self.gap)), self.gap)
+                self.table.publish(self.table.write(sessions).noting(progress))
+                return
+            first_open_end = max(latest_ms - millis(self.delay) + 1, MIN_EPOCH_MILLIS)
+            still_open = Interval.since(_moment(first_open_end))
+            opened = self.table.read(still_open)
+            timely = self._timely(rides, opened, still_open, first_open_end, keep)
+            arrived = self.sessionize(keep(ride_cells(timely, self.gap)), self.gap)
+            sessions = self._united(opened.unionByName(arrived), latest_ms)
+            replace_interval(self.table, sessions, still_open, progress=progress)
+
+    def _latest_pickup_ms(self) -> int | None:
+        stored = self.table.snapshot()
+        if not stored.folders:
+            return None
+        newest = stored.only({self.table.partitioning.latest(stored.partitions)}).read()
+        return newest.agg(F.max(to_epoch_millis("window_end"))).first()[0] - millis(self.gap)
+
+    def _timely(
+        self,
+        rides: DataFrame,
+        opened: DataFrame,
+        still_open: Interval,
+        first_open_end: int,
+        keep: files.Keep,
+    ) -> DataFrame:
+        """The rides that come after their scope's closed sessions, and reach an open one or beyond."""
+        # A closed session matters only if it ends within a gap before an open one or the watermark.
+        stored, periods = self.table.snapshot(), self.table.partitioning
+        lately = Interval.since(_moment(first_open_end - millis(self.gap)))
+        borders = F.array("window_start", F.col("window_start") - F.lit(self.gap))
+        days = self.table.partitions_of(opened.select(F.explode(borders).alias("window_end")))
+        nearby = stored.only(days | periods.touched(stored.partitions, lately)).read()
+
+        is_open = F.expr(still_open.holds("window_end"))
+        open_from = F.min(F.when(is_open, to_epoch_millis("window_start")))
+        closed_until = F.max(F.when(~is_open, to_epoch_millis("window_end")))
+        reach = F.least(open_from, F.lit(first_open_end)) - millis(self.gap)
+        limits = nearby.groupBy(*self.scope).agg(F.greatest(closed_until + 1, reach).alias("limit"))
+        if not self.scope:
+            return rides.where(F.col("pickup_ms") >= limits.first()["limit"])
+        # Within a struct, a null zone joins like any other.
+        scope = F.struct(*self.scope).alias("scope")
+        limits = keep(limits.select(scope, "limit"))
+        limited = spread_join(rides.select(scope, "*"), limits, ["scope"], "left")
+        on_its_own = F.lit(first_open_end - millis(self.gap))
+        return limited.where(F.col("pickup_ms") >= F.coalesce("limit", on_its_own))
+
+    def _united(self, sessions: DataFrame, latest_ms: int) -> DataFrame:
+        """Merge the sessions that touch. Those beyond the reach of stored ones stay on their own."""
+        start = F.col("window_start")
+        apart = F.when(to_epoch_millis(start) > latest_ms + millis(self.gap), start)
+        in_order = Window.partitionBy(*self.scope, "apart").orderBy(start)
+        reached = F.max("window_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        whole = Window.partitionBy(*self.scope, "apart", "opening")
+        return (
+            sessions.withColumn("apart", apart)
+            .withColumn("opening", F.when(start <= reached, None).otherwise(start))
+            .withColumn("opening", F.max("opening").over(in_order))
+            .withColumn("window_end", F.max("window_end").over(whole))
+            .groupBy(F.col("opening").alias("window_start"), "window_end", *_ZONE)
+            .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        )
+
+
+def _moment(epoch_ms: int) -> datetime:
+    """The wall-clock time of epoch milliseconds, or the earliest that there is."""
+    return datetime.min + timedelta(milliseconds=max(epoch_ms - MIN_EPOCH_MILLIS, 0))
 
 
 def _as_windows(sessions: DataFrame, gap: timedelta) -> DataFrame:

@@ -33,8 +33,8 @@ def raw_trip_stream(spark: SparkSession, path: str, service: Service) -> DataFra
 
 
 def json_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream a folder of text files with one message per line."""
-    return spark.readStream.text(folder).toDF("payload")
+    """Stream a folder of text files with one message per line, and its subfolders."""
+    return spark.readStream.text(folder, recursiveFileLookup=True).toDF("payload")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -61,6 +61,14 @@ def send_to_folder(messages: DataFrame, folder: str) -> None:
     messages.select("payload").write.mode("append").text(folder)
 
 
+def send_at_once(messages: DataFrame, folder: str) -> None:
+    """Like :func:`send_to_folder`, but a running stream sees either all of the payloads or none."""
+    spark = messages.sparkSession
+    draft = files.NewFolder(spark, f"{folder}/_drafts")
+    send_to_folder(messages, draft.path)
+    files.move(spark, draft.path, f"{folder}/{draft.name}")
+
+
 def send_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Send the payloads to a Kafka topic. The session needs the ``spark-sql-kafka`` package."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic}

@@ -27,12 +27,15 @@ _CLOSED_COUNTS = "closed_zone_counts"
 
 
 def zone_revenue_job(
-    messages: DataFrame, warehouse: Warehouse, delay: timedelta = WATERMARK_DELAY
+    messages: DataFrame,
+    warehouse: Warehouse,
+    delay: timedelta = WATERMARK_DELAY,
+    grain: str = "day",
 ) -> StreamJob:
-    """Trips and revenue per five-minute window and pickup zone."""
+    """Trips and revenue per five-minute window and pickup zone, stored by periods of ``grain``."""
     keys = ["pulocationid"]
     totals = per_window(decode_rides(messages), FIVE_MINUTES, keys, trips_and_revenue(), delay)
-    table = warehouse.table("zone_revenue_5min", "window_start", "day")
+    table = warehouse.table("zone_revenue_5min", "window_start", grain)
     return _upsert_windows(table, totals, keys)
 
 
@@ -76,7 +79,7 @@ def closed_zone_counts_job(
         [F.count("*").alias("num_trips")],
         delay,
     )
-    return append_to(warehouse.path(_CLOSED_COUNTS), counts)
+    return append_to(warehouse.appended(_CLOSED_COUNTS), counts)
 
 
 def end_zone_counts_input(warehouse: Warehouse) -> None:
