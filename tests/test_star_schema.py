@@ -12,7 +12,12 @@ from tests.helpers import at, bag, column, raw_trips, stopped_before_publishing,
 from triplake.interval import Interval
 from triplake.operators.schemas import SchemaError
 from triplake.plans import star_schema
-from triplake.plans.revenue_mart import mart_from_raw, refresh_mart
+from triplake.plans.revenue_mart import (
+    mart_from_raw,
+    monthly_zone_revenue,
+    refresh_mart,
+    renew_mart,
+)
 from triplake.plans.staging import publish_staging_view
 from triplake.plans.star_schema import StarSchema
 from triplake.plans.trip_fact import merge_fact, trip_fact
@@ -100,3 +105,24 @@ def test_a_mart_refresh_leaves_untouched_years_unwritten(data, star):
     refresh_mart(star.mart, raw, data.extracted_since(LATER).trips_by_service(METERED), data.zones)
     assert star.mart.read(Interval.of_year(2020)).inputFiles() == untouched
     assert bag(star.mart.read()) == bag(mart_from_raw(raw, data.zones))
+
+
+def test_a_later_build_recomputes_only_the_marts_changed_months(data, star):
+    star_schema.build_fact(data.extracted_before(LATER), star)
+    renew_mart(star.mart, star.fact)
+    untouched = star.mart.read(Interval.of_year(2020)).inputFiles()
+    star_schema.build_fact(data, star)
+    renew_mart(star.mart, star.fact)
+    assert star.mart.read(Interval.of_year(2020)).inputFiles() == untouched
+    assert column(star.mart.read(), "revenue_monthly_total_amount") == [1, 2, 4]
+    star_schema.build_fact(data.extracted_since(LATER), star, full_refresh=True)
+    renew_mart(star.mart, star.fact)
+    assert bag(star.mart.read()) == bag(monthly_zone_revenue(star.fact.read()))
+
+
+def test_trips_that_the_fact_missed_are_still_tested(spark, medium_dir, star):
+    data = Dataset(spark, medium_dir)
+    star_schema.build_fact(data.extracted_before(at("2021-03-15")), star)
+    failed = star_schema.build_star_schema(data, star).failed
+    nulls = {row.table_name: row.failures for row in failed if row.column_name == "pickup_datetime"}
+    assert (nulls["int_trips"], nulls["fct_trips"]) == (14, 10)

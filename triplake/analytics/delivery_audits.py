@@ -12,8 +12,11 @@ from triplake.analytics.key_audits import FACT_KEY, INTERVAL_KEY
 from triplake.functions import casts
 from triplake.functions.columns import all_present
 from triplake.functions.times import month_of, seconds_between
-from triplake.operators.joins import look_up
+from triplake.operators.joins import look_up, with_matches
+from triplake.operators.ranking import one_row_per_key
 from triplake.operators.running import with_earlier_max
+from triplake.operators.schemas import stack
+from triplake.plans.trip_fact import preferred_record
 from triplake.session import materialize
 
 
@@ -45,21 +48,26 @@ def lookback_coverage(trips: DataFrame, lookbacks_in_days: Sequence[int]) -> Dat
 
 
 def monthly_refunds(trips: DataFrame) -> DataFrame:
-    """Per service and month: the distinct refunds, those that match a charge, and their amount.
+    """Per service and month: the distinct refunds, those whose charge the fact holds, and their sum.
 
-    A refund repeats its trip with the total negated. The fact keeps the charge and drops the
-    refund, so ``refunded_amount`` is money that the marts show although it was paid back.
+    A refund repeats its trip with the total negated. Where the fact keeps the charge and drops the
+    refund, ``refunded_amount`` is money that the marts show although it was paid back. A charge
+    without a vendor, or one that loses to another record of its trip, never reaches them.
     """
-    total = F.expr(casts.amount("total_amount"))
+    charge = ["taxi_type", *INTERVAL_KEY, "total_amount"]
+    exact = trips.withColumn("total_amount", F.expr(casts.amount("total_amount"))).select(*charge)
+    in_fact = one_row_per_key(
+        exact.where("vendorid IS NOT NULL"), [*FACT_KEY, "taxi_type"], preferred_record()
+    )
+    refunds = exact.where("total_amount < 0").withColumn("total_amount", -F.col("total_amount"))
+    refunded = materialize(refunds.distinct())
+    shown = with_matches(in_fact, refunded, charge).withColumn("is_shown", F.lit(True))
     return (
-        trips.where("total_amount != 0")
-        .groupBy("taxi_type", *INTERVAL_KEY, F.abs("total_amount").alias("size"))
-        .agg(F.min("total_amount").alias("total_amount"), F.max("total_amount").alias("charge"))
-        .where("total_amount < 0")
+        stack([refunded, shown])
         .groupBy("taxi_type", month_of("pickup_datetime").alias("pickup_month"))
         .agg(
-            F.count("*").alias("refund_count"),
-            F.count_if(F.col("charge") > 0).alias("matched_refunds"),
-            F.sum(F.when(F.col("charge") > 0, -total)).alias("refunded_amount"),
+            F.count_if(F.col("is_shown").isNull()).alias("refund_count"),
+            F.count("is_shown").alias("matched_refunds"),
+            F.sum(F.when(F.col("is_shown"), F.col("total_amount"))).alias("refunded_amount"),
         )
     )

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from triplake.cli.command import DATA, TARGET, WAREHOUSE, Call, Command, Option
+from triplake.analytics.stored_revenue import revenue_report
+from triplake.cli.command import (
+    DATA,
+    DAYS,
+    TARGET,
+    WAREHOUSE,
+    Call,
+    Command,
+    Option,
+    services_option,
+)
+from triplake.interval import Interval
 from triplake.plans.staging import publish_staging_view
+from triplake.plans.star_schema import StarSchema
 from triplake.queries.catalog import ready_made_runs
-from triplake.services import ALL_SERVICES
+from triplake.services import ALL_SERVICES, METERED
 from triplake.sinks.jdbc import replace_jdbc_table
 
 
@@ -22,6 +34,15 @@ def sql(call: Call) -> None:
     _deliver(call, call.spark.sql(call.options.statement))
 
 
+def revenue(call: Call) -> None:
+    """Rank zones and months by the revenue of some days, from the stored mart and fact."""
+    options = call.options
+    star = StarSchema.open(call.warehouse, options.target)
+    days = Interval.of_days(options.start, options.end)
+    report = revenue_report(star, call.services, days, options.zone)
+    _deliver(call, report.orderBy("breakdown", "revenue_rank"))
+
+
 def run(call: Call) -> None:
     """Do a ready-made run, such as a report or an audit, on a folder of raw tables."""
     _deliver(call, ready_made_runs()[call.options.name](call.spark, call.options.data))
@@ -42,9 +63,11 @@ _DELIVERY = (
     Option("--jdbc", "replace this database table instead", nargs=2, metavar=("URL", "TABLE")),
 )
 _RAW = Option("--data", "folder of raw trips to offer too, with their staging views")
+_ZONE = Option("--zone", "only trips from the pickup zone of this name")
 _NAME = Option("name", "one of: %(choices)s", choices=list(ready_made_runs()), metavar="NAME")
 
 COMMANDS = (
     Command(sql, Option("statement", "the query"), *WAREHOUSE, TARGET, _RAW, *_DELIVERY),
+    Command(revenue, *WAREHOUSE, TARGET, *DAYS, services_option(METERED), _ZONE, *_DELIVERY),
     Command(run, _NAME, DATA, *_DELIVERY),
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from triplake.interval import Interval
 from triplake.plans.trip_fact import distinct_trips, unite_trips, with_zones
 from triplake.services import Service
 from triplake.sinks.merges import Merge, merge_by_key
-from triplake.sinks.table import Table
+from triplake.sinks.table import Snapshot, Table
 
 # The mart's column for the sum of each of the fact's amounts.
 _REVENUES = {
@@ -51,6 +52,29 @@ def monthly_zone_revenue(trips: DataFrame, measures: Sequence[str] = ALL_MEASURE
     )
 
 
+def renew_mart(mart: Table, fact: Table) -> None:
+    """Make the mart agree with the stored fact, recomputing only the months that have changed.
+
+    The mart notes which of the fact's folders it was computed from, so it also catches up with
+    changes after which a build stopped.
+    """
+    trips, stored = fact.snapshot(), mart.resumable("fact_folders")
+    seen = replace(trips, folders=tuple(stored.progress.get("fact_folders", ())))
+    changed = _months(replace(trips, folders=tuple({*trips.folders} ^ {*seen.folders})))
+    affected = trips.only({label for label in trips.partitions if _month(label) in changed})
+    if not seen.folders or fact.partitioning.grain == "year":
+        renewed = mart.write(monthly_zone_revenue(trips.read()))
+    elif changed:
+        years = stored.only({month and f"{month[:-3]}-01-01" for month in changed})
+        month = F.coalesce(F.date_format(month_of("revenue_month"), "yyyy-MM"), F.lit(""))
+        others = years.read().where(~month.isin([each or "" for each in changed]))
+        rows = monthly_zone_revenue(affected.read()).unionByName(others)
+        renewed = stored.without(years.partitions) + mart.write(rows)
+    else:
+        return
+    mart.publish(renewed.noting({"fact_folders": trips.folders}))
+
+
 def mart_from_raw(
     raw: Mapping[Service, DataFrame],
     zones: DataFrame,
@@ -84,6 +108,14 @@ def refresh_mart(
     return merge_by_key(mart, mart_from_raw(affected, zones), ["revenue_month", "service_type"])
 
 
+def _months(snapshot: Snapshot) -> set[str | None]:
+    return set(map(_month, snapshot.partitions))
+
+
+def _month(label: str | None) -> str | None:
+    return label and label.rpartition("-")[0]
+
+
 def _picked_up_in(months: Sequence[date | None]) -> Column:
     """The pickup falls into one of the months. The lower bound rules most rows out cheaply."""
     pickup = F.col("pickup_datetime")

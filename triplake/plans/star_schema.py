@@ -14,12 +14,22 @@ from triplake.operators import checks
 from triplake.operators.checks import Check, CheckReport, run_checks
 from triplake.operators.schemas import stack
 from triplake.plans.dimensions import vendor_dimension, zone_dimension
-from triplake.plans.revenue_mart import monthly_zone_revenue
+from triplake.plans.revenue_mart import renew_mart
 from triplake.plans.staging import stage_trips
-from triplake.plans.trip_fact import NO_LOOKBACK, fact_of, keyed_trips, merge_fact, unite_trips
+from triplake.plans.trip_fact import (
+    NO_LOOKBACK,
+    SAME_TRIP,
+    distinct_trips,
+    fact_of,
+    keyed_trips,
+    merge_fact,
+    unite_trips,
+    with_trip_id,
+)
 from triplake.services import GREEN, METERED, Service
 from triplake.session import run_concurrently
 from triplake.sinks.check_results import record_checks
+from triplake.sinks.merges import high_water_mark
 from triplake.sinks.table import Table, Warehouse
 from triplake.sources.dataset import Dataset
 
@@ -97,17 +107,21 @@ def build_fact(
     def step(table: Table, rows: DataFrame) -> DataFrame:
         return table.replace(rows).read() if keep_steps else rows
 
+    latest = None if full_refresh else high_water_mark(star.fact)
+    if latest and not keep_steps:
+        data = data.recent(latest - min(lookback, latest - datetime.min))
     united = step(star.united, unite_trips(data.trips_by_service(METERED), star.sample))
     trips = step(star.trips, keyed_trips(united, data.payment_descriptions))
-    merge_fact(star.fact, fact_of(trips, data.zones), lookback=lookback, full_refresh=full_refresh)
+    fact = fact_of(trips, data.zones)
+    merge_fact(star.fact, fact, lookback=lookback, full_refresh=full_refresh, latest=latest)
 
 
 def build_from_fact(data: Dataset, star: StarSchema) -> None:
-    """Replace the mart and the two dimensions."""
+    """Renew the mart, and replace the two dimensions."""
     fact = star.fact.read()
     run_concurrently(
         data.spark,
-        lambda: star.mart.replace(monthly_zone_revenue(fact)),
+        lambda: renew_mart(star.mart, star.fact),
         lambda: star.vendors.replace(vendor_dimension(fact)),
         lambda: star.zones.replace(zone_dimension(data.zones)),
     )
@@ -124,8 +138,21 @@ def build_vendor_dimension(data: Dataset, star: StarSchema) -> CheckReport:
 
 
 def run_data_tests(data: Dataset, star: StarSchema) -> CheckReport:
-    """Run all data tests on the stored tables and their inputs, and store the results."""
+    """Run each data test on the rows of its own model, and store the results.
+
+    ``int_trips`` is all distinct raw trips, of which an incremental fact may lack some.
+    """
+    united = unite_trips(data.trips_by_service(METERED), star.sample)
+    known_zones = [
+        checks.relationships(f"{end}_location_id", data.zones, "locationid")
+        for end in ("pickup", "dropoff")
+    ]
     suites = {
+        "int_trips": (
+            with_trip_id(distinct_trips(united, [*SAME_TRIP, "total_amount"])),
+            _trip_tests(),
+        ),
+        "fct_trips": (star.fact.read(), [*_trip_tests(), *known_zones]),
         "stage_green_trips": (
             stage_trips(data.trips(GREEN), GREEN, star.sample),
             [checks.not_null("vendor_id"), checks.not_null("pickup_datetime")],
@@ -136,7 +163,7 @@ def run_data_tests(data: Dataset, star: StarSchema) -> CheckReport:
         "monthly_zone_revenue": (star.mart.read(), _mart_tests()),
     }
     results = [run_checks(name, rows, tests) for name, (rows, tests) in suites.items()]
-    return record_checks(star.test_results, [_test_trips(star.fact.read(), data.zones), *results])
+    return record_checks(star.test_results, results)
 
 
 def source_freshness(
@@ -158,21 +185,9 @@ def _known_service() -> Check:
     return checks.accepted_values("service_type", [service.label for service in METERED])
 
 
-def _test_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """The results for the fact and for the deduplicated trips.
-
-    Those are the fact's rows without their zone names, so one pass tests both.
-    """
+def _trip_tests() -> list[Check]:
     required = ("vendor_id", "service_type", "pickup_datetime", "total_amount")
-    tests = [
-        *checks.primary_key("trip_id"),
-        *map(checks.not_null, required),
-        _known_service(),
-        checks.relationships("pickup_location_id", zones, "locationid"),
-        checks.relationships("dropoff_location_id", zones, "locationid"),
-    ]
-    tested = "if(check_name = 'relationships', array(table_name), array(table_name, 'int_trips'))"
-    return run_checks("fct_trips", fact, tests).withColumn("table_name", F.explode(F.expr(tested)))
+    return [*checks.primary_key("trip_id"), *map(checks.not_null, required), _known_service()]
 
 
 def _mart_tests() -> list[Check]:

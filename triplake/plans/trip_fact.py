@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.casts import AMOUNT
@@ -77,11 +77,14 @@ def unite_trips(raw: Mapping[Service, DataFrame], pickups: Interval | None = Non
 def distinct_trips(united: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per vendor, pickup time, pickup location and service.
 
-    The earliest dropoff wins, then the greatest total, which prefers a trip to its refund. Reports
-    that name the ``columns`` they need spare the shuffle most of the others.
+    Reports that name the ``columns`` they need spare the shuffle most of the others.
     """
-    preferred = [earliness("dropoff_datetime"), "total_amount"]
-    return one_row_per_key(united, SAME_TRIP, preferred, columns)
+    return one_row_per_key(united, SAME_TRIP, preferred_record(), columns)
+
+
+def preferred_record() -> list[Column | str]:
+    """The earliest dropoff wins, then the greatest total, which prefers a trip to its refund."""
+    return [earliness("dropoff_datetime"), "total_amount"]
 
 
 def with_payment_description(trips: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -106,10 +109,13 @@ def with_duration(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_duration_minutes", minutes)
 
 
+def with_trip_id(trips: DataFrame) -> DataFrame:
+    return trips.select(hashed_key(_TRIP_ID_PARTS, "-", _TRIP_ID_NULL).alias("trip_id"), "*")
+
+
 def keyed_trips(united: DataFrame, descriptions: DataFrame) -> DataFrame:
     """The distinct trips with their ``trip_id`` and payment description."""
-    trip_id = hashed_key(_TRIP_ID_PARTS, "-", _TRIP_ID_NULL).alias("trip_id")
-    return with_payment_description(distinct_trips(united).select(trip_id, "*"), descriptions)
+    return with_payment_description(with_trip_id(distinct_trips(united)), descriptions)
 
 
 def fact_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -131,12 +137,14 @@ def merge_fact(
     declared: Columns = FACT_COLUMNS,
     lookback: timedelta = NO_LOOKBACK,
     full_refresh: bool = False,
+    latest: datetime | None = None,
 ) -> None:
     """Bring the stored fact up to date with the trips picked up after its latest one.
 
     The first run, like a ``full_refresh``, stores all of ``fact``. Later runs never see late trips
     or corrections at or before the latest stored pickup, less the ``lookback``. The bound is a
-    literal on a key column, so it reaches the raw scans and only the newer trips are shuffled.
+    literal on a key column, so it reaches the raw scans and only the newer trips are shuffled. A
+    caller that has already looked up the ``latest`` pickup may pass it.
 
     A changed model passes its own ``declared`` columns. The table gains the new ones and keeps the
     old ones, and rows read null in the columns that they were written without.
@@ -147,6 +155,10 @@ def merge_fact(
     if full_refresh or not table.exists():
         table.replace(fact)
         return
-    latest = high_water_mark(table)
+    latest = latest or high_water_mark(table)
     newer = F.col("pickup_datetime") > moment(latest) - F.lit(lookback) if latest else F.lit(False)
-    merge_by_key(table, fact.where(newer), ["trip_id"])
+    if lookback:
+        merge_by_key(table, fact.where(newer), ["trip_id"])
+    else:
+        # A trip's id includes its pickup time, so none of these can be stored already.
+        table.append(fact.where(newer))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from triplake.queries.common_sql import ALL_ROWS, METERED_ROWS, ROW_TEXT, loose_int, union_all
+from triplake.queries.star_schema_sql import TRIP_FACT
 
 QUARANTINE = f"""
 SELECT taxi_type, source_file, extracted_at, pickup_datetime, dropoff_datetime, pulocationid,
@@ -133,17 +134,18 @@ FROM unnest([0, 7, 30, 60, 90, 365]) lookbacks(lookback_days)
 """
 
 MONTHLY_REFUNDS = f"""
-WITH totals AS (
-    SELECT DISTINCT taxi_type, pickup_datetime, total_amount,
+WITH refunds AS (
+    SELECT DISTINCT taxi_type, pickup_datetime, -total_amount::DECIMAL(18,3) AS amount,
         (taxi_type, vendorid, pickup_datetime, dropoff_datetime, pulocationid, dolocationid) AS trip
     FROM ({METERED_ROWS})
+    WHERE amount > 0
 )
-SELECT refund.taxi_type, date_trunc('month', refund.pickup_datetime)::DATE AS pickup_month,
-    count(*) AS refund_count, count(charge.total_amount) AS matched_refunds,
-    CAST(sum(charge.total_amount::DECIMAL(18,3)) AS DECIMAL(28,3)) AS refunded_amount
-FROM totals refund
-LEFT JOIN totals charge
-    ON charge.trip IS NOT DISTINCT FROM refund.trip AND charge.total_amount = -refund.total_amount
-WHERE refund.total_amount < 0
+SELECT taxi_type, date_trunc('month', refunds.pickup_datetime)::DATE AS pickup_month,
+    count(*) AS refund_count, count(trip_id) AS matched_refunds,
+    CAST(sum(total_amount) AS DECIMAL(28,3)) AS refunded_amount
+FROM refunds
+LEFT JOIN ({TRIP_FACT}) fact ON total_amount = amount AND trip IS NOT DISTINCT FROM (
+    lower(service_type), vendor_id, fact.pickup_datetime, dropoff_datetime, pickup_location_id,
+    dropoff_location_id)
 GROUP BY ALL
 """

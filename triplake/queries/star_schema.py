@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.analytics.key_audits import fact_drift
+from triplake.analytics.stored_revenue import revenue_report
+from triplake.interval import Interval
 from triplake.operators.joins import look_up
+from triplake.operators.schemas import stack
 from triplake.plans import star_schema
-from triplake.plans.revenue_mart import mart_from_raw, refresh_mart
+from triplake.plans.revenue_mart import mart_from_raw, refresh_mart, renew_mart
 from triplake.plans.staging import publish_staging_view
 from triplake.plans.star_schema import StarSchema
 from triplake.plans.trip_fact import FACT_COLUMNS, NO_LOOKBACK, merge_fact, trip_fact
@@ -22,6 +25,13 @@ LOOKBACK = timedelta(days=30)
 LATEST_DELIVERIES_FROM = datetime(2025, 12, 1)
 FRESHNESS_CHECKED_AT = [datetime(2025, 12, day, 12) for day in (1, 2, 3)]
 
+# The services, pickups and zone of three requests: a year, months cut at both ends, and one zone.
+REVENUE_REQUESTS = (
+    ([YELLOW], Interval.of_year(2019), None),
+    (METERED, Interval(datetime(2020, 12, 15), datetime(2021, 3, 10)), None),
+    ([GREEN], Interval(datetime(2025, 10, 1), datetime(2025, 12, 1)), "Tallow Quay North"),
+)
+
 
 def stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A view of the yellow trips that have a vendor, under standard names and exact types."""
@@ -51,6 +61,17 @@ def star_schema_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema.build_star_schema(raw_data(spark, data_dir), star).results
 
 
+def stored_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and the mart once, and answer three revenue requests from them alone."""
+    star = StarSchema.open(new_warehouse(spark))
+    star_schema.build_fact(raw_data(spark, data_dir), star)
+    renew_mart(star.mart, star.fact)
+    return stack(
+        revenue_report(star, *request).select(F.lit(number).alias("request_no"), "*")
+        for number, request in enumerate(REVENUE_REQUESTS, start=1)
+    )
+
+
 def dev_window_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the development star schema from one month of pickups, and return its fact."""
     data, star = raw_data(spark, data_dir), StarSchema.open(new_warehouse(spark), target="dev")

@@ -54,7 +54,7 @@ _TIES = greatest_first(
 )
 
 
-def _fact(seen: str) -> str:
+def fact_of(seen: str) -> str:
     return f"""
 WITH united AS (
     SELECT *, 'Green' AS service_type FROM ({STAGED_GREEN_TRIPS} AND {seen})
@@ -84,14 +84,14 @@ LEFT JOIN taxi_zones goal ON goal.locationid = dropoff_location_id
 """
 
 
-TRIP_FACT = _fact("true")
+TRIP_FACT = fact_of("true")
 
 DEV_TRIP_FACT = f"SELECT * FROM ({TRIP_FACT}) WHERE strftime(pickup_datetime, '%Y-%m') = '2019-01'"
 
 
 def _two_runs(lookback_days: int) -> str:
     return f"""
-WITH first_run AS ({_fact("extracted_at < '2021-03-15'")}),
+WITH first_run AS ({fact_of("extracted_at < '2021-03-15'")}),
 second_run AS (
     SELECT * FROM ({TRIP_FACT})
     WHERE pickup_datetime + INTERVAL {lookback_days} DAY
@@ -129,16 +129,45 @@ _REVENUES = ", ".join(
     "improvement_surcharge total_amount".split()
 )
 
-MONTHLY_ZONE_REVENUE = f"""
+
+def mart_of(fact: str) -> str:
+    return f"""
 SELECT * REPLACE (ifnull(pickup_zone, 'Unknown Zone') AS pickup_zone)
 FROM (
     SELECT pickup_zone, date_trunc('month', pickup_datetime)::TIMESTAMP AS revenue_month,
         service_type, {_REVENUES}, count(*) AS total_monthly_trips,
         mean(passenger_count) AS avg_monthly_passenger_count,
         mean(trip_distance) AS avg_monthly_trip_distance
+    FROM ({fact})
+    GROUP BY ALL
+)
+"""
+
+
+MONTHLY_ZONE_REVENUE = mart_of(TRIP_FACT)
+
+REQUESTED_REVENUE = f"""
+WITH chosen AS (
+    SELECT request_no, ifnull(pickup_zone, 'Unknown Zone') AS label, total_amount,
+        date_trunc('month', pickup_datetime)::TIMESTAMP AS month
     FROM ({TRIP_FACT})
+    JOIN (VALUES (1, ['Yellow'], '2019-01-01', '2020-01-01', NULL),
+                 (2, ['Yellow', 'Green'], '2020-12-15', '2021-03-10', NULL),
+                 (3, ['Green'], '2025-10-01', '2025-12-01', 'Tallow Quay North')
+        ) requests(request_no, services, since, until, zone)
+        ON list_contains(services, service_type) AND (zone IS NULL OR zone = pickup_zone)
+            AND pickup_datetime >= since::DATE AND pickup_datetime < until::DATE
+), totals AS (
+    SELECT request_no, breakdown, pickup_zone, revenue_month, count(*) AS total_trips,
+        CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_revenue
+    FROM (SELECT *, 'zone' AS breakdown, label AS pickup_zone, NULL AS revenue_month FROM chosen
+          UNION ALL SELECT *, 'month', NULL, month FROM chosen)
     GROUP BY ALL
 )
+SELECT request_no, breakdown, row_number() OVER (PARTITION BY request_no, breakdown
+        ORDER BY total_revenue DESC NULLS LAST, pickup_zone, revenue_month)::INT AS revenue_rank,
+    * EXCLUDE (request_no, breakdown)
+FROM totals
 """
 
 REFRESHED_ZONE_REVENUE = f"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from triplake.interval import Interval
 from triplake.operators.schemas import stack
 from triplake.services import Service
-from triplake.sinks.table import Warehouse
+from triplake.sinks.partitioning import ByPeriod
+from triplake.sinks.table import Table, Warehouse
 
 # The meter programmes' prefixes on the pickup and dropoff columns of yellow and green records.
 TIME_PREFIX = "^[tl]pep_"
@@ -46,7 +47,11 @@ class Dataset:
         return dataclasses.replace(self, extracted=Interval(datetime.min, moment))
 
     def extracted_since(self, moment: datetime) -> Dataset:
-        return dataclasses.replace(self, extracted=Interval(moment, datetime.max))
+        return dataclasses.replace(self, extracted=Interval.since(moment))
+
+    def recent(self, since: datetime) -> Dataset:
+        """The same tables, but free to leave out the trips picked up before ``since``."""
+        return self
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -100,8 +105,20 @@ class Dataset:
         return self.spark.read.parquet(self.path(name))
 
 
+@dataclass(frozen=True)
 class LoadedDataset(Dataset):
-    """The raw tables that the loads have stored in the warehouse at ``folder``."""
+    """The raw tables that the loads have stored in the warehouse at ``folder``.
+
+    With ``pickups``, only those folders are listed of tables that are stored by pickup period.
+    """
+
+    pickups: Interval | None = None
+
+    def recent(self, since: datetime) -> Dataset:
+        return dataclasses.replace(self, pickups=Interval.since(since), _opened={})
 
     def _open(self, name: str) -> DataFrame:
-        return Warehouse(self.spark, self.folder).read(name)
+        table = Table.open(self.spark, Warehouse(self.spark, self.folder).path(name))
+        layout = table.partitioning
+        by_pickup = isinstance(layout, ByPeriod) and layout.time == "pickup_datetime"
+        return table.read(self.pickups if by_pickup else None)
