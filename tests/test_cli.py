@@ -48,6 +48,9 @@ def test_csv_files_become_a_star_schema_that_sql_can_query(triplake, inbox, caps
         FROM monthly_zone_revenue"""
     assert triplake(f"sql '{counts_agree}'") == 0
     assert "|true" in capsys.readouterr().out
+    assert triplake(f"monthly-cycle --landing {inbox}/landing") == some_data_tests_fail
+    assert triplake("revenue --start 2021-01-10 --end 2021-02-28 --zone 'Tallow Quay North'") == 0
+    assert "|zone     |1           |Tallow Quay North|" in capsys.readouterr().out
 
 
 def test_a_month_is_reported_from_its_files(triplake, warehouse, inbox, small_dir):
@@ -57,8 +60,9 @@ def test_a_month_is_reported_from_its_files(triplake, warehouse, inbox, small_di
     assert {day.month for day in column(warehouse.read("daily_trips_report"), "report_date")} == {1}
 
 
-def test_published_rides_are_counted_by_a_stream(triplake, warehouse, small_dir, tmp_path):
-    assert triplake(f"publish-rides --data {small_dir} --topic {tmp_path}/topic") == 0
+@pytest.mark.parametrize("order", ["", "--instalments 3"])
+def test_published_rides_are_counted_by_a_stream(triplake, warehouse, small_dir, tmp_path, order):
+    assert triplake(f"publish-rides --data {small_dir} --topic {tmp_path}/topic {order}") == 0
     assert triplake(f"stream counters --topic {tmp_path}/topic --drain") == 0
     counted = warehouse.read("ride_counters").first()
     unpublished = warehouse.read("unpublished_trips")

@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, bag, column, frame, stopped_before_publishing
-from triplake.plans import csv_loads, merge_loads
+from tests.helpers import at, bag, column, executed_plan, frame, stopped_before_publishing
+from triplake.plans import csv_loads, inferred_loads, merge_loads
 from triplake.plans.daily_report import ReportTables
 from triplake.plans.merge_loads import FileLoad
 from triplake.services import GREEN, YELLOW
+from triplake.sources.dataset import LoadedDataset
 from triplake.sources.landing import CsvFiles, Landing, restore_files
 
 HEADER = "VendorID,tpep_pickup_datetime,PULocationID,DOLocationID,payment_type,fare_amount"
@@ -116,6 +117,10 @@ def test_a_file_with_a_bad_line_is_rejected_and_later_files_still_load(landing,
     ]
     assert merge_loads.load_month(landing, warehouse, YELLOW, JANUARY).rows_inserted == 0
 
+    deliver(landing, FEBRUARY, line(2), line(3))
+    assert merge_loads.load_month(landing, warehouse, YELLOW, FEBRUARY).rows_inserted == 1
+    assert merge_loads.load_rejects(warehouse, YELLOW).read().isEmpty()
+
 
 def test_a_stopped_load_leaves_whole_files_and_resumes(landing, warehouse):
     deliver(landing, JANUARY, line(1))
@@ -127,3 +132,37 @@ def test_a_stopped_load_leaves_whole_files_and_resumes(landing, warehouse):
     assert column(table.read(), "fare_amount") == [1]
     merge_loads.load_months(landing, warehouse, YELLOW, [JANUARY, FEBRUARY])
     assert column(table.read(), "fare_amount") == [1, 2, 3]
+
+
+def test_a_file_is_unpacked_once(landing):
+    name = deliver(landing, JANUARY, line(1), HEADER)
+    assert executed_plan(landing.open([name]).parse()).count("FileScan text") == 1
+
+
+def test_a_new_month_writes_only_its_own_rows_and_can_be_read_alone(spark, landing, warehouse):
+    deliver(landing, JANUARY, line(1))
+    csv_loads.load_raw_tables(landing, warehouse)
+    january = set(warehouse.read(YELLOW.table).inputFiles())
+    deliver(landing, FEBRUARY, line(2).replace("2021-01", "2021-02"))
+    for _ in range(2):
+        assert csv_loads.load_raw_tables(landing, warehouse) == {YELLOW.table: 2}
+    recent = LoadedDataset(spark, warehouse.root).recent(at("2021-02-01")).trips(YELLOW)
+    assert set(warehouse.read(YELLOW.table).inputFiles()) - set(recent.inputFiles()) == january
+
+
+def test_an_inferred_load_keeps_new_columns_and_widens_those_that_disagree(landing, warehouse):
+    header = "Id,Fare,Code,id,file_name"
+    deliver(landing, JANUARY, "1,2,.50,9,x", "2,3,70000000,9,", header, "3,4", header=header)
+    assert inferred_loads.load_inferred(landing, warehouse) == {"yellow": 2}
+    deliver(landing, FEBRUARY, ",2.5,n/a,2021-02-01 10:00:00", header="ID,fare,code,Paid.At")
+    assert inferred_loads.load_inferred(landing, warehouse) == {"yellow": 3}
+    stored = warehouse.read("inferred_yellow")
+    assert stored.columns == ["file_name_", "id", "fare", "code", "file_name", "paid.at"]
+    assert bag(stored.drop("file_name_")) == bag(
+        [
+            (1, 2.0, "0.5", "x", None),
+            (2, 3.0, "70000000", None, None),
+            (None, 2.5, "n/a", None, at("2021-02-01T10")),
+        ]
+    )
+    assert column(warehouse.read("inferred_set_aside"), "line_text") == ["3,4", header]

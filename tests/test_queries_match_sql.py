@@ -89,6 +89,10 @@ STATEMENTS: dict[Query, str] = {
     reports.zone_revenue_growth: reports_sql.ZONE_REVENUE_GROWTH,
     reports.zone_service_share: reports_sql.ZONE_SERVICE_SHARE,
     reports.fhv_base_activity: reports_sql.BASE_ACTIVITY,
+    star_schema.stored_revenue_report: star_schema_sql.REQUESTED_REVENUE,
+    csv_files.csv_inferred_load: csv_files_sql.INFERRED_COLUMNS,
+    csv_files.csv_to_revenue_mart: csv_files_sql.MART_AFTER_TWO_CYCLES,
+    rides.trip_replay_live_revenue: rides_sql.REPLAYED_ZONE_REVENUE,
     audits.trip_quarantine_split: audits_sql.QUARANTINE,
     audits.raw_value_checks: audits_sql.RAW_VALUE_CHECKS,
     audits.orphan_reference_report: audits_sql.ORPHAN_VALUES,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.text_values import is_spelt_as, typed_value
 from triplake.sources.csv_lines import HEADER_NAMES, split_lines
+from triplake.sources.csv_types import field_types
 from triplake.sources.landing import CsvFiles
 
 
@@ -15,23 +15,16 @@ def column_profile(csv: CsvFiles) -> DataFrame:
 
     ``in_all_files`` tells whether every file of the same service has a column of that name.
     """
-    values = F.coalesce("value_count", F.lit(0))
-    inferred = (
-        F.when(values == 0, "string")
-        .when(F.col("integers") == values, "bigint")
-        .when(F.col("numbers") == values, "double")
-        .when(F.col("times") == values, "timestamp")
-        .otherwise("string")
-    )
+    inferred = F.coalesce(F.replace("inferred_type", F.lit("_ntz")), F.lit("string"))
     return (
         _header_columns(csv.headers)
-        .join(_value_counts(csv), ["file_name", "position"], "left")
+        .join(field_types(split_lines(csv.lines, csv.headers)), ["file_name", "position"], "left")
         .select(
             "file_name",
             (F.col("position") + 1).alias("column_no"),
             "column_name",
             inferred.alias("inferred_type"),
-            values.alias("value_count"),
+            F.coalesce("value_count", F.lit(0)).alias("value_count"),
             F.coalesce("empty_count", F.lit(0)).alias("empty_count"),
             "in_all_files",
         )
@@ -50,30 +43,6 @@ def file_sizes(csv: CsvFiles) -> DataFrame:
     )
 
 
-def _value_counts(csv: CsvFiles) -> DataFrame:
-    kind = F.col("kind")
-    narrowest = f"""CASE
-        WHEN text = '' THEN 'empty'
-        WHEN {typed_value("text", "bigint")} IS NOT NULL THEN 'integer'
-        WHEN {is_spelt_as("text", "double")} THEN 'number'
-        WHEN {typed_value("text", "timestamp_ntz")} IS NOT NULL THEN 'time'
-        ELSE 'text'
-    END"""
-    return (
-        split_lines(csv.lines, csv.headers)
-        .select("file_name", F.posexplode("fields").alias("position", "text"))
-        .withColumn("kind", F.expr(narrowest))
-        .groupBy("file_name", "position")
-        .agg(
-            F.count_if(kind != "empty").alias("value_count"),
-            F.count_if(kind == "empty").alias("empty_count"),
-            F.count_if(kind == "integer").alias("integers"),
-            F.count_if(kind.isin("integer", "number")).alias("numbers"),
-            F.count_if(kind == "time").alias("times"),
-        )
-    )
-
-
 def _header_columns(headers: DataFrame) -> DataFrame:
     files = headers.withColumn("service", F.substring_index("file_name", "_", 1))
     names = F.posexplode(F.expr(HEADER_NAMES)).alias("position", "column_name")

@@ -21,6 +21,7 @@ from triplake.functions.times import utc_now
 from triplake.interval import Interval
 from triplake.plans import catch_up, csv_loads, daily_report, quarantine, star_schema
 from triplake.plans.daily_report import ReportTables
+from triplake.plans.monthly_cycle import run_cycle
 from triplake.plans.star_schema import StarSchema
 
 
@@ -34,6 +35,11 @@ def build_star(call: Call) -> bool:
     ).passed
 
 
+def monthly_cycle(call: Call) -> bool:
+    """Load the new monthly CSV files, and then do what build-star does."""
+    return run_cycle(call.landing, call.warehouse, timedelta(call.options.lookback_days)).passed
+
+
 def check_star(call: Call) -> bool:
     """Run the star schema's data tests without building anything."""
     return star_schema.run_data_tests(call.data, _star(call)).passed
@@ -112,6 +118,7 @@ _SERVICES = services_option()
 
 COMMANDS = (
     Command(build_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, _SAMPLE, FULL_REFRESH, _LOOKBACK),
+    Command(monthly_cycle, *WAREHOUSE, LANDING, _LOOKBACK),
     Command(check_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, _SAMPLE),
     Command(check_freshness, *WAREHOUSE, DATA_OR_LOADED, _SERVICES, _AS_OF),
     Command(report, *WAREHOUSE, DATA, *DAYS, _SERVICES, FULL_REFRESH),

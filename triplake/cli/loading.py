@@ -14,12 +14,14 @@ from triplake.cli.command import (
 )
 from triplake.interval import Interval
 from triplake.plans import corrections, csv_loads, layouts, lookup_loads, merge_loads, paged_loads
+from triplake.plans.inferred_loads import load_inferred
 from triplake.services import METERED
 
 
 def load_csv(call: Call) -> None:
-    """Convert new monthly CSV files to Parquet, and rebuild each service's raw table."""
-    csv_loads.load_raw_tables(call.landing, call.warehouse)
+    """Convert new monthly CSV files to Parquet, and add them to each service's raw table."""
+    load = load_inferred if call.options.infer else csv_loads.load_raw_tables
+    load(call.landing, call.warehouse)
 
 
 def load_parquet(call: Call) -> None:
@@ -76,9 +78,10 @@ def partition_trips(call: Call) -> None:
 
 
 _TABLE = Option("--table", "name of the table to load", required=True)
+_INFER = Option("--infer", "keep every field found, in inferred types", action="store_true")
 
 COMMANDS = (
-    Command(load_csv, *WAREHOUSE, LANDING),
+    Command(load_csv, *WAREHOUSE, LANDING, _INFER),
     Command(load_parquet, *WAREHOUSE, _TABLE, Option("paths", "files or folders", nargs="+")),
     Command(
         load_lookups,
@@ -86,13 +89,7 @@ COMMANDS = (
         Option("--folder", "folder of the three lookup files", required=True),
         Option("--null-values", "texts that count as missing", nargs="+", default=()),
     ),
-    Command(
-        load_pages,
-        *WAREHOUSE,
-        DATA,
-        _TABLE,
-        Option("--infer", "add a column for every field found", action="store_true"),
-    ),
+    Command(load_pages, *WAREHOUSE, DATA, _TABLE, _INFER),
     Command(merge_months, *WAREHOUSE, LANDING, *DAYS, services_option(METERED)),
     Command(backfill, *WAREHOUSE, DATA, services_option(METERED)),
     Command(ingest, *WAREHOUSE, LANDING, *DAYS, services_option()),

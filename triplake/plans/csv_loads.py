@@ -4,33 +4,36 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triplake import files
 from triplake.functions.times import moment, utc_now
 from triplake.interval import Interval
 from triplake.operators.checks import CheckReport
-from triplake.operators.schemas import stack
+from triplake.operators.schemas import Columns, ddl, stack
 from triplake.plans.daily_report import ReportTables, run_interval
 from triplake.services import Service
 from triplake.session import map_concurrently, run_concurrently
 from triplake.sinks.partitioning import ByValue
 from triplake.sinks.table import Table, Warehouse
-from triplake.sources.csv_lines import bad_lines, declared_columns, good_rows
+from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns, good_rows
 from triplake.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
-_BY_FILE = ByValue("file_name", name="file")
+BY_FILE = ByValue("file_name", name="file")
+
+RAW_TABLE_COLUMNS: Columns = {"taxi_type": "string", "file_name": "string", **TRIP_FILE_COLUMNS}
 
 
 def converted_files(warehouse: Warehouse) -> Table:
     """Every parsed line, good or bad, in one Parquet folder per monthly file."""
-    return Table(warehouse.spark, warehouse.path("converted_files"), _BY_FILE)
+    return Table(warehouse.spark, warehouse.path("converted_files"), BY_FILE)
 
 
 def convert_files(landing: Landing, warehouse: Warehouse) -> list[str]:
@@ -46,31 +49,49 @@ def convert_files(landing: Landing, warehouse: Warehouse) -> list[str]:
     return pending
 
 
-def load_raw_tables(landing: Landing, warehouse: Warehouse) -> dict[str, int]:
-    """Convert new files, then rebuild each ``<service>_tripdata`` and ``rejected_lines``.
+def files_by_service(names: Iterable[str]) -> dict[str, set[str]]:
+    """A file belongs to the service that its name starts with."""
+    by_service = defaultdict(set)
+    for name in sorted(names):
+        by_service[name.partition("_")[0]].add(name)
+    return by_service
+
 
-    A file belongs to the service that its name starts with. Returns each raw table's row count.
+def load_raw_tables(
+    landing: Landing, warehouse: Warehouse, always: Sequence[Service] = ()
+) -> dict[str, int]:
+    """Convert new files, then renew each ``<service>_tripdata`` and ``rejected_lines``.
+
+    Only the rows of files that a table lacks are written. Raw tables are stored by pickup period,
+    so later jobs read just the periods they need. Services in ``always`` get a table even without
+    any file. Returns each raw table's row count.
     """
     convert_files(landing, warehouse)
     converted = converted_files(warehouse).snapshot()
-    by_service = defaultdict(set)
-    for name in converted.partitions.union(landing.file_names()):
-        by_service[name.partition("_")[0]].add(name)
-    if not by_service:
-        return {}
-
-    def rebuild(service: str) -> tuple[str, int]:
-        rows = good_rows(converted.only(by_service[service]).read())
-        name = f"{service}_tripdata"
-        labelled = rows.select(F.lit(service).alias("taxi_type"), "*")
-        row_count = warehouse.table(name).replace(labelled).read().count()
+    by_service = {service.name: set() for service in always}
+    by_service |= files_by_service(converted.partitions.union(landing.file_names()))
+
+    def renew(table: Table, names: set[str], pick: Callable[[DataFrame], DataFrame]) -> None:
+        stored = table.resumable("files")
+        loaded = stored.progress.get("files", [])
+        if pending := names.difference(loaded):
+            written = table.write_grouped(pick(converted.only(pending).read()))
+            table.publish((stored + written).noting({"files": sorted(pending.union(loaded))}))
+
+    def renew_trips(service: str) -> tuple[str, int]:
+        name, label = f"{service}_tripdata", F.lit(service).alias("taxi_type")
+        table = warehouse.table(name, by_time="pickup_datetime")
+        renew(table, by_service[service], lambda lines: good_rows(lines).select(label, "*"))
+        table.create_if_absent(StructType.fromDDL(ddl(RAW_TABLE_COLUMNS)))
+        row_count = warehouse.read(name).count()
         log.info("%s holds %d rows", name, row_count)
         return name, row_count
 
+    all_files = set().union(*by_service.values())
     counts, _ = run_concurrently(
         warehouse.spark,
-        lambda: map_concurrently(warehouse.spark, rebuild, sorted(by_service)),
-        lambda: warehouse.table("rejected_lines").replace(bad_lines(converted.read())),
+        lambda: map_concurrently(warehouse.spark, renew_trips, by_service),
+        lambda: renew(warehouse.table("rejected_lines"), all_files, bad_lines),
     )
     return dict(counts)
 
@@ -100,7 +121,7 @@ def ingest_months(
     extracted_at = moment(run_time or utc_now()).alias("extracted_at")
 
     with files.temporary_folder(spark) as scratch:
-        parsed = Table(spark, scratch, _BY_FILE).write(chosen.parse())
+        parsed = Table(spark, scratch, BY_FILE).write(chosen.parse())
 
         def append(service: Service) -> None:
             rows = good_rows(parsed.only(names[service]).read()).select(

@@ -20,11 +20,12 @@ from triplake.functions.keys import hashed_key, plain_number
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.ranking import first_rows_per_key
 from triplake.operators.schemas import Columns, ddl, stack
+from triplake.plans.csv_loads import BY_FILE
 from triplake.services import Service
 from triplake.session import map_concurrently, materialize
-from triplake.sinks.merges import insert_new_in_turn, merge_by_key
+from triplake.sinks.merges import insert_new_in_turn
 from triplake.sinks.table import Snapshot, Table, Warehouse
-from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns
+from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns, good_rows
 from triplake.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def loaded_trips(warehouse: Warehouse, service: Service) -> Table:
 
 
 def load_rejects(warehouse: Warehouse, service: Service) -> Table:
-    return warehouse.table(f"load_rejects_{service.name}")
+    return Table(warehouse.spark, warehouse.path(f"load_rejects_{service.name}"), BY_FILE)
 
 
 def load_month(landing: Landing, warehouse: Warehouse, service: Service, month: date) -> FileLoad:
@@ -98,11 +99,17 @@ def load_months(
         lines = landing.open([name]).parse(_TEXT_IDS).withColumn("filename", filename)
         return table.write_grouped(lines.select("*", row_hash()))
 
+    def without_header(lines: Snapshot) -> Snapshot:
+        # Having no time, the header lies among the few undated rows.
+        undated = table.write_grouped(good_rows(lines.only({None}).read()))
+        return (lines.without({None}) + undated).select(columns)
+
     names = sorted({service.file_name(month) for month in months})
     staged = dict(zip(names, map_concurrently(spark, stage, names)))
-    rejected = _set_aside_bad_lines(list(staged.values()), load_rejects(warehouse, service))
+    rejected = _set_aside_bad_lines(staged, load_rejects(warehouse, service))
     accepted = [name for name in names if name not in rejected]
-    inserted = insert_new_in_turn(table, [staged[name].select(columns) for name in accepted], _KEY)
+    batches = map_concurrently(spark, without_header, [staged[name] for name in accepted])
+    inserted = insert_new_in_turn(table, batches, _KEY)
     counts = dict(zip(accepted, map_concurrently(spark, lambda new: new.read().count(), inserted)))
     for name, count in counts.items():
         log.info("%s added %d rows", name, count)
@@ -142,12 +149,13 @@ def _columns(service: Service) -> Columns:
     return {_ROW_ID: "string", "filename": "string", **from_file}
 
 
-def _set_aside_bad_lines(staged: Sequence[Snapshot], rejects: Table) -> dict[str, int]:
-    """Store the staged files' bad lines, and count them for each file that has any."""
+def _set_aside_bad_lines(staged: Mapping[str, Snapshot], rejects: Table) -> dict[str, int]:
+    """Replace the staged files' stored bad lines, and count them for each file that has any."""
     if not staged:
         return {}
-    lines = bad_lines(Snapshot.union(staged).read()).drop(_ROW_ID, "filename")
-    found = merge_by_key(rejects, lines, ["file_name"]).incoming
+    lines = bad_lines(Snapshot.union(staged.values()).read()).drop(_ROW_ID, "filename")
+    found = rejects.write(lines)
+    rejects.publish(rejects.snapshot().without(staged) + found)
     counts = dict(found.read().groupBy("file_name").count().collect())
     for name, count in sorted(counts.items()):
         log.warning("%s is rejected: it has %d bad lines", name, count)

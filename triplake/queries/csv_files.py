@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from triplake.analytics.csv_profile import column_profile, file_sizes
 from triplake.operators.schemas import conform, stack
-from triplake.plans import csv_loads, merge_loads
+from triplake.plans import csv_loads, inferred_loads, merge_loads, monthly_cycle
 from triplake.plans.daily_report import ReportTables
+from triplake.plans.star_schema import StarSchema
 from triplake.queries.common import new_warehouse, raw_data
 from triplake.services import ALL_SERVICES, METERED, Service
 from triplake.session import map_concurrently
 from triplake.sinks.table import Warehouse
-from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines
+from triplake.sources.csv_lines import bad_lines
 from triplake.sources.landing import CsvFiles, Landing, restore_files
 
 # Start date, end date and run time of two ingestions, which both cover February.
@@ -24,14 +25,37 @@ INGEST_RUNS = (
     (date(2021, 2, 10), date(2021, 4, 30), datetime(2021, 5, 1, 6)),
 )
 REPORTED_FROM, REPORTED_TO = date(2021, 1, 1), date(2021, 4, 30)
+FIRST_CYCLE_THROUGH = "2021-02"
 
 
 def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the gzip CSV files to Parquet, and return the raw tables rebuilt from them."""
     landing, warehouse = _landed(spark, data_dir)
     loaded = csv_loads.load_raw_tables(landing, warehouse)
-    rows = stack([warehouse.table(name).read() for name in loaded] or [spark.range(0)])
-    return conform(rows, {"taxi_type": "string", "file_name": "string", **TRIP_FILE_COLUMNS})
+    rows = stack([warehouse.read(name) for name in loaded] or [spark.range(0)])
+    return conform(rows, csv_loads.RAW_TABLE_COLUMNS)
+
+
+def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files with inferred columns and types, and describe what each one stored."""
+    landing, warehouse = _landed(spark, data_dir)
+    services = inferred_loads.load_inferred(landing, warehouse)
+    return inferred_loads.column_inventory(warehouse, services)
+
+
+def csv_to_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue mart after two monthly cycles, between which the later files have arrived."""
+    data, archive = raw_data(spark, data_dir), _archive(spark, data_dir)
+    warehouse = new_warehouse(spark)
+    for lookup in ("taxi_zones", "payment_descriptions"):
+        warehouse.table(lookup).replace(data.table(lookup))
+    service = F.substring_index("file_name", "_", 1)
+    metered = archive.headers.where(service.isin([each.name for each in METERED]))
+    early = F.regexp_extract("file_name", r"\d{4}-\d\d", 0) <= FIRST_CYCLE_THROUGH
+    for arrived in (metered.where(early), metered.where(~early)):
+        landing = restore_files(CsvFiles(arrived, archive.lines), warehouse.path("landing"))
+        monthly_cycle.run_cycle(landing, warehouse)
+    return StarSchema.open(warehouse).mart.read()
 
 
 def monthly_csv_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from triplake.queries.common_sql import ROW_TEXT
+from triplake.queries.common_sql import ROW_TEXT, plain_number
 from triplake.queries.daily_report_sql import daily_report_of
+from triplake.queries.star_schema_sql import TRIP_FACT, fact_of, mart_of
 
 _COLUMNS = dict(
     column.split()
@@ -133,3 +134,58 @@ REPORT_FROM_FILES = _PARSED + daily_report_of(
     "2021-01-01",
     "2021-05-01",
 )
+
+
+def _raw_table(service: str, prefix: str, *as_text: str) -> str:
+    times = ", ".join(f"{end}_datetime AS {prefix}_{end}_datetime" for end in ("pickup", "dropoff"))
+    rows = f"SELECT * RENAME ({times}) FROM ({_typed(*as_text)}) WHERE taxi_type = '{service}'"
+    return f"{service}_tripdata AS ({rows})"
+
+
+MART_AFTER_TWO_CYCLES = f"""{_PARSED},
+{_raw_table("yellow", "tpep")},
+{_raw_table("green", "lpep", "ratecodeid", "payment_type", "trip_type")},
+first_run AS ({fact_of("file_name[-14:-8] <= '2021-02'")}),
+both_runs AS (
+    FROM first_run UNION ALL
+    FROM ({TRIP_FACT}) WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM first_run)
+){mart_of("FROM both_runs")}"""
+
+INFERRED_COLUMNS = f"""{_PARSED},
+loaded AS (
+    FROM cells ANTI JOIN (
+        FROM trip_csv_lines JOIN trip_csv_files USING (file_name) WHERE line_text = header_line
+    ) USING (line_id)
+    QUALIFY column_no = min(column_no) OVER (PARTITION BY file_name, column_name)
+), file_types AS (
+    SELECT file_name, split_part(file_name, '_', 1) AS taxi_type, column_name,
+        CASE WHEN bool_and(is_bigint) THEN 'bigint' WHEN bool_and(is_double) THEN 'double'
+             WHEN bool_and(is_timestamp) THEN 'timestamp' ELSE 'string' END AS own_type
+    FROM loaded WHERE text IS NOT NULL GROUP BY ALL
+), table_types AS (
+    SELECT taxi_type, column_name,
+        CASE WHEN count(DISTINCT own_type) = 1 THEN min(own_type)
+             WHEN bool_and(own_type IN ('bigint', 'double')) THEN 'double'
+             ELSE 'string' END AS column_type
+    FROM (SELECT split_part(file_name, '_', 1) AS taxi_type,
+              unnest(string_split(lower(header_line), ',')) AS column_name FROM trip_csv_files)
+    LEFT JOIN file_types USING (taxi_type, column_name)
+    GROUP BY ALL
+), numbered AS (
+    SELECT *, TRY_CAST(text AS DOUBLE) + 0 AS number FROM loaded WHERE text IS NOT NULL
+), spelt AS (
+    SELECT file_name, column_name,
+        CASE own_type WHEN 'bigint' THEN text::BIGINT::VARCHAR
+                      WHEN 'double' THEN {plain_number("number")} ELSE text END AS value,
+        (if(column_type = 'bigint', text::BIGINT, 0), if(column_type = 'double', number, 0), value)
+            AS place
+    FROM numbered JOIN file_types USING (file_name, column_name)
+    JOIN table_types USING (taxi_type, column_name)
+)
+SELECT taxi_type, file_name, column_name, column_type, row_count, count(value) AS value_count,
+    arg_min(value, place) AS min_value, arg_max(value, place) AS max_value
+FROM (SELECT split_part(file_name, '_', 1) AS taxi_type, file_name,
+          count(DISTINCT line_id) AS row_count FROM loaded GROUP BY ALL)
+JOIN table_types USING (taxi_type) LEFT JOIN spelt USING (file_name, column_name)
+GROUP BY ALL
+"""

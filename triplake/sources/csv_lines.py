@@ -7,9 +7,10 @@ any number of layouts are parsed by one plan in one pass.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import computed_once
@@ -17,7 +18,7 @@ from triplake.functions.text_values import field_text, split_fields, typed_value
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.schemas import Columns
 from triplake.services import FHV, GREEN, YELLOW, Service
-from triplake.sources.dataset import TIME_PREFIX
+from triplake.sources.dataset import TIME_PREFIX, standard_name
 
 # Every column that a trip file is known to have, under its standard name.
 TRIP_FILE_COLUMNS: Columns = {
@@ -126,10 +127,25 @@ def parse_lines(
     )
 
 
+def names_a_typed_column(header_line: str) -> bool:
+    """Whether the header has a column of numbers or times, and so is itself a bad line."""
+    names = map(standard_name, next(csv.reader([header_line])))
+    return any(TRIP_FILE_COLUMNS.get(name, "string") != "string" for name in names)
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop(*_VERDICT)
+    return parsed.where(F.col("reason").isNull()).drop(*_VERDICT, "header_of")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines that did not parse, unchanged, with their file and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*TRIP_FILE_COLUMNS)
+    bad = parsed.where(F.col("reason").isNotNull()).drop(*TRIP_FILE_COLUMNS)
+    return without_own_headers(bad) if "header_of" in bad.columns else bad
+
+
+def without_own_headers(lines: DataFrame) -> DataFrame:
+    """Drop one of the lines that ``header_of`` marks for each part. Further copies of it stay."""
+    marked = F.col("header_of").isNotNull()
+    copy = F.row_number().over(Window.partitionBy("header_of").orderBy("header_of"))
+    strays = lines.where(marked).withColumn("copy", copy).where("copy > 1").drop("copy")
+    return lines.where(~marked).unionByName(strays).drop("header_of")

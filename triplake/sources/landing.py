@@ -13,14 +13,19 @@ from datetime import date
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake import files
 from triplake.operators.joins import broadcast_if_small
 from triplake.services import Service
 from triplake.session import materialize
-from triplake.sources.csv_lines import parse_lines
+from triplake.sources.csv_lines import (
+    HEADER_NAMES,
+    names_a_typed_column,
+    parse_lines,
+    without_own_headers,
+)
 
 # The range of lines per part that restored files get by default.
 _SMALLEST_PART, _LARGEST_PART = 20_000, 2_000_000
@@ -40,6 +45,28 @@ class CsvFiles:
         return parse_lines(self.lines, self.headers, as_written)
 
 
+@dataclass(frozen=True)
+class LandedFiles(CsvFiles):
+    """Files that are best read once, since that means unpacking them.
+
+    A reader of text cannot tell a part's first line from a later copy of it. So ``marked_lines``
+    still has the headers, and ``header_of`` names the part on every line that equals its header.
+    """
+
+    marked_lines: DataFrame
+    headers_are_bad_lines: bool
+
+    def parse(self, as_written: Sequence[str] = ()) -> DataFrame:
+        """Parse in one pass. The headers end up among the rejects, where ``bad_lines`` drops them."""
+        lines = self.marked_lines if self.headers_are_bad_lines else self.lines
+        return parse_lines(lines, self.headers, as_written)
+
+    def column_names(self) -> dict[str, list[str]]:
+        """Each file's header names in lower case. A header with unclosed quotes is one name."""
+        names = f"coalesce({HEADER_NAMES}, array(lower(header_line)))"
+        return dict(self.headers.selectExpr("file_name", names).collect())
+
+
 @dataclass(frozen=True)
 class Landing:
     spark: SparkSession
@@ -55,7 +82,7 @@ class Landing:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def open(self, names: Sequence[str]) -> CsvFiles:
+    def open(self, names: Sequence[str]) -> LandedFiles:
         """Open just the named files, failing at once if there are none or one is absent."""
         if not names:
             raise ValueError("no files were chosen")
@@ -73,12 +100,14 @@ class Landing:
             F.col("_metadata.file_path").alias("part"),
             F.col("value").alias("line_text"),
         )
-        like_header = F.col("line_text").isin(*set(header_lines))
-        stray_headers = _without_own_header(lines.where(like_header), headers)
-        lines = lines.where(~like_header).unionByName(stray_headers).drop("part")
+        header_of = F.when(F.col("line_text") == F.col("header_line"), F.col("part"))
+        lines = lines.join(broadcast_if_small(headers), "file_name").select(
+            "file_name", "line_text", header_of.alias("header_of")
+        )
         if any(part.endswith(".gz") and size > SPREAD_ABOVE_BYTES for part, size in first_parts):
             lines = lines.hint("rebalance")
-        return CsvFiles(headers, lines)
+        all_typed = all(map(names_a_typed_column, header_lines))
+        return LandedFiles(headers, without_own_headers(lines), lines, all_typed)
 
     def _file_name(self, uri: Column) -> Column:
         below = F.substring_index(uri, f"{files.uri_path(self.spark, self.folder)}/", -1)
@@ -126,20 +155,9 @@ def restore_files(archive: CsvFiles, folder: str, lines_per_part: int | None = N
 
 def _parts_per_file(archive: CsvFiles, lines_per_part: int | None) -> DataFrame:
     """Each file's header with its number of ``parts``."""
-    if not lines_per_part:
-        tasks = 2 * archive.lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_part = min(max(archive.lines.count() // tasks, _SMALLEST_PART), _LARGEST_PART)
-    parts = F.greatest(F.ceil(F.col("count") / lines_per_part), F.lit(1)).alias("parts")
     sizes = archive.lines.groupBy("file_name").count()
+    tasks = 2 * archive.lines.sparkSession.sparkContext.defaultParallelism
+    fair_share = F.greatest(sizes.agg(F.sum("count")).scalar() / tasks, F.lit(_SMALLEST_PART))
+    part_size = lines_per_part or F.least(fair_share, F.lit(_LARGEST_PART))
+    parts = F.greatest(F.ceil(F.col("count") / part_size), F.lit(1)).alias("parts")
     return archive.headers.join(sizes, "file_name", "left").select(*archive.headers.columns, parts)
-
-
-def _without_own_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Drop one copy of its header from each part. Any other copy stays, to become a bad line."""
-    copy = F.row_number().over(Window.partitionBy("part", "line_text").orderBy("part"))
-    return (
-        lines.join(broadcast_if_small(headers), "file_name")
-        .withColumn("copy", copy)
-        .where("copy > 1 OR line_text != header_line")
-        .select(*lines.columns)
-    )
