@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_rows, write_dataset
 from tests.runs import DATASETS, Query, Result
-from triplake.session import get_session
+from triplake.session import get_session, tune
 from triplake.sinks.table import Warehouse
 
 _SMALL_DATA = {
@@ -79,7 +79,7 @@ def pending_results(
     ]
     inputs = {}
     for dataset in {dataset for _, dataset in wanted}:
-        session = spark.newSession()
+        session = tune(spark.newSession())
         for key, value in DATASETS.get(dataset, {}).items():
             session.conf.set(key, value)
         inputs[dataset] = session, request.getfixturevalue(dataset)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from triplake.interval import Interval
-from triplake.session import scratch_folder, tune
+from triplake.session import scratch_folder
 from triplake.sinks.table import Warehouse
 from triplake.sources.dataset import Dataset
 
@@ -18,8 +18,7 @@ REPORTED_DAYS = Interval.of_days(date(2021, 1, 1), date(2025, 11, 30))
 
 
 def raw_data(spark: SparkSession, data_dir: str) -> Dataset:
-    """The raw tables in ``data_dir``, on a session whose unset settings have been filled in."""
-    return Dataset(tune(spark), data_dir)
+    return Dataset(spark, data_dir)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
