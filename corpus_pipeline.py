@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, passing results on as Parquet in shared storage."""
+    """Apply the stages to ``documents``, passing results on as Parquet in shared storage."""
     *earlier, (_, last_but_one), (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with temporary_tables(spark) as keep:

@@ -155,7 +155,8 @@ def duplicate_classes(docs: Sequence[Document]) -> list[tuple]:
     for number, bag in enumerate(bags):
         for shingle in bag:
             holders[shingle].append(number)
-    sharing = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
+    groups = set(map(tuple, holders.values()))
+    sharing = {pair for group in groups for pair in combinations(group, 2)}
     links = (pair for pair in sharing if weighted_jaccard(bags[pair[0]], bags[pair[1]]) >= 0.8)
     roots = least_connected(len(bags), links)
     return [(doc_id, ordered[root][0]) for (doc_id, _), root in zip(ordered, roots)]
@@ -176,8 +177,8 @@ class SuffixTree:
         gains = Counter()
         for contexts, token in events:
             for context in (each for each in contexts[1:] if self.totals[each] >= min_count):
-                ratio = self.probability(context, token, 1) / self.probability(context[1:], token, 1)
-                gains[context] += math.log(ratio) / self.totals[context]
+                own, parent = (self.probability(each, token, 1) for each in (context, context[1:]))
+                gains[context] += math.log(own / parent) / self.totals[context]
         diverging = [context for context, gain in gains.items() if gain > 0.01]
         self.retained = {()} | {each[at:] for each in diverging for at in range(len(each))}
 

@@ -13,9 +13,9 @@ from tests.helpers import frame
 Document = tuple[int | None, str | None]
 
 # Extra columns named like those that the operators use themselves.
-CLASHING = ("doc", "node", "start", "end", "kind", "count", "kept", "score", "block", "a.b", "_salt")
+CLASHING = "doc node start end kind count kept score block a.b _salt".split()
 
-_SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sé", "ba", "dor", "ü", "pel", "vi", "no", "gra", "sha")
+_SYLLABLES = "ka lo mi ren tu sé ba dor ü pel vi no gra sha".split()
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -35,7 +35,7 @@ AWKWARD: list[Document] = [
     (9002, ""),
     (9003, " \n\t\r\n "),
     (9004, "one"),
-    (9005, "﻿😀 İstanbul ẞ \x00 日本語 x " * 3),
+    (9005, "\ufeff😀 İstanbul ẞ \x00 日本語 x " * 3),
     (None, prose(9006, 40)),
     (None, None),
     (9007, prose(9007, 40)),

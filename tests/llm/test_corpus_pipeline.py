@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import corpus_pipeline
-from tests.helpers import frame
+from tests.helpers import column, frame
 from tests.llm.corpus import AWKWARD, documents, prose
 from triplake.session import materialize
 
@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.schema == schema
-        gone.append({row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()})
+        gone.append(set(column(before, "doc_id")) - set(column(docs, "doc_id")))
     assert gone == [{10, 9001, 9002, 9003, 9004, 9005, 9011}, {11, 12}, {13}, set()]
     [redacted] = docs.where("doc_id = 14").collect()
     assert redacted.text.endswith("Write to [EMAIL] today.")

@@ -30,7 +30,8 @@ def greatest_lag(schedule, shares) -> Fraction:
 def mixed(spark, partitions: int):
     docs = documents(spark, DOCS).withColumn("source", F.expr(SOURCE))
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return sorted(mix_sources(docs, WEIGHTS, block_chars=100).collect(), key=lambda row: row[:2])
+        pieces = mix_sources(docs, WEIGHTS, block_chars=100).collect()
+    return sorted(pieces, key=lambda row: row[:2])
 
 
 @pytest.fixture(scope="module")

@@ -14,8 +14,8 @@ FORMATS = [
     (1, "😀 a@b.example_c@d.example, x@y and 4111111111111111@cards.example"),
     (2, "192.0.2.255 192.0.2.256 0000000000192.0.2.1.7 99999999999.1.1.1 1.2.3"),
     (3, "4111-1111 1111-1111; 4111111111111112; 4111111111111111 00000; 0000000000000"),
-    (4, "﻿é +1 (202) 555-0100﻿. +1 555 0100, +1234567890123456"),
-    (4, "﻿é +1 (202) 555-0100﻿. +1 555 0100, +1234567890123456"),
+    (4, "\ufeffé +1 (202) 555-0100\ufeff. +1 555 0100, +1234567890123456"),
+    (4, "\ufeffé +1 (202) 555-0100\ufeff. +1 555 0100, +1234567890123456"),
     (5, "7 " * 30_000 + "/ 192.0.2.1"),
     (None, "mail none@example.org"),
 ]
@@ -64,7 +64,7 @@ def test_redaction_changes_only_the_spans(spark, spans):
     assert redacted.columns == docs.columns and rows.total() == len(DOCS)
     assert rows >= bag(AWKWARD)
     assert rows[1, "😀 [EMAIL], x@y and [CARD]"] == 1
-    assert rows[4, "﻿é [PHONE]﻿. +1 555 0100, +1234567890123456"] == 2
+    assert rows[4, "\ufeffé [PHONE]\ufeff. +1 555 0100, +1234567890123456"] == 2
     assert rows[None, "mail [EMAIL]"] == rows[501, "seen with [IDENTIFIER] and model_500"] == 1
 
 

@@ -24,7 +24,8 @@ KNOWN = [(n, 1 - n % 2) for n in range(240) if n % 5]
 
 def test_held_out_texts_are_told_apart_and_awkward_ones_get_a_score(spark):
     labels = frame(spark, LABELS, [*KNOWN, *KNOWN[:9], (None, 0), (5, None), (10, 7), (777, 1)])
-    rows = classify_quality(documents(spark, [*DOCS, *AWKWARD, (500, DOCS[3][1])]), labels).collect()
+    docs = documents(spark, [*DOCS, *AWKWARD, (500, DOCS[3][1])])
+    rows = classify_quality(docs, labels).collect()
     scores = dict(rows)
     assert len(rows) == len(DOCS) + len(AWKWARD) + 1
     assert all(0 <= score <= 1 for _, score in rows)
@@ -46,7 +47,8 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
         covariance = 0.8 * (0.7 * own + 0.3 * pooled) + 0.2 * np.diag(points.var(axis=0))
         apart = points - members.mean(axis=0)
         distance = (apart @ np.linalg.inv(covariance) * apart).sum(axis=1)
-        densities.append((len(members) + 1) * np.exp(-distance / 2) / np.linalg.det(covariance) ** 0.5)
+        volume = np.sqrt(np.linalg.det(covariance))
+        densities.append((len(members) + 1) * np.exp(-distance / 2) / volume)
     found = [row.score for row in scored.orderBy("doc_id").collect()]
     assert found == pytest.approx(densities[1] / sum(densities))
 

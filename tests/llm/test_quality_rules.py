@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from tests.helpers import bag
+from tests.helpers import bag, column
 from tests.llm import brute_force
 from tests.llm.corpus import AWKWARD, documents, prose, words
 from triplake.llm.line_crf import UNLABELLED, LineModel
@@ -66,7 +66,7 @@ def test_filtering_keeps_whole_rows(spark, model, verdicts):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_a_table_without_any_line_is_judged_too(spark, rows):
-    assert [row.kept for row in judge_quality(documents(spark, rows)).collect()] == [False] * len(rows)
+    assert column(judge_quality(documents(spark, rows)), "kept") == [False] * len(rows)
 
 
 @pytest.mark.parametrize("seed", range(5))

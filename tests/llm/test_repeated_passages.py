@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -45,7 +46,7 @@ def test_interval_expansion_finds_the_common_prefixes_up_to_its_limit(alphabet,
     half = np.random.default_rng(alphabet).integers(1, alphabet + 1, 150).tolist()
     symbols = [*half, *half[20:], 0]
     ordered = sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in zip(ordered, ordered[1:])]
+    shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in pairwise(ordered)]
     suffixes = suffix_array(np.array(symbols, np.uint16))
     assert suffixes.tolist() == ordered
     found = common_prefixes(np.array(symbols)[suffixes - 1], limit)

@@ -39,7 +39,8 @@ def test_spans_equal_those_from_scanning_every_text(spark):
     for doc_id, text in set(DOCS):
         wanted += [(doc_id, *span) for span in brute_force.generic_secrets(text)]
         for rule in FORMAT_RULES:
-            wanted += [(doc_id, rule.kind, *m.span()) for m in re.finditer(rule.pattern, text or "")]
+            matches = re.finditer(rule.pattern, text or "")
+            wanted += [(doc_id, rule.kind, *match.span()) for match in matches]
     found = find_secrets(documents(spark, DOCS)).select("doc.doc_id", "kind", "start", "end")
     assert bag(found) == bag(wanted)
     assert {kind for _, kind, _, _ in wanted} == {rule.kind for rule in RULES}
@@ -50,7 +51,8 @@ def test_a_rule_is_verified_only_where_the_postings_lead(spark):
     docs = documents(spark, [(1, "Badge 123"), (2, "badge 456"), (3, "bad edge 7")])
     rules = [Detector("badge", "(?i)badge [0-9]+"), Detector("digits", "[0-9]{3}")]
     found = find_secrets(docs, rules, trigram_postings(docs.where("doc_id != 2")))
-    assert bag(found.select("doc.doc_id", "kind")) == bag([(1, "badge"), (1, "digits"), (2, "digits")])
+    wanted = [(1, "badge"), (1, "digits"), (2, "digits")]
+    assert bag(found.select("doc.doc_id", "kind")) == bag(wanted)
 
 
 def test_an_empty_table_has_no_secrets(spark):

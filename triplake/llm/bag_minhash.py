@@ -105,7 +105,8 @@ class Bags:
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One hash per band of each signature.
 
-    Times are compared in single precision, which hides that processors round logarithms differently.
+    Times are compared in single precision, which hides that processors round logarithms
+    differently.
     """
     bits = signatures.astype(np.float32).view(np.uint32)
     placed = mix(bits + (np.arange(signatures.shape[1], dtype=np.uint64) << 32))

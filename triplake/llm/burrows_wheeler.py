@@ -70,7 +70,7 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 
 def least_label_of_equals(symbols: np.ndarray, labels: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the least label of the positions where the same ``length`` symbols start."""
+    """For each position, the least label among those where the same ``length`` symbols start."""
     suffixes = suffix_array(symbols)
     firsts = np.flatnonzero(common_prefixes(symbols[suffixes - 1], length) < length)
     least = np.empty_like(labels)

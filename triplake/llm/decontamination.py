@@ -48,8 +48,9 @@ class Overlap:
     """What counts as contamination.
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter item. It occurs
-    where a passage has the share ``containment`` of its shingles, each in its place; at 1 that means
-    word for word. A document is contaminated if ``min_hit_percent`` of its words lie in occurrences.
+    where a passage has the share ``containment`` of its shingles, each in its place; at 1 that
+    means word for word. A document is contaminated if ``min_hit_percent`` of its words lie in
+    occurrences.
     """
 
     window_words: int = 13
@@ -67,8 +68,9 @@ def find_contamination(
 ) -> DataFrame:
     """Compare every document with the items (``item_id``, ``text``) of a benchmark.
 
-    Returns a row per document: ``doc``, ``doc_id``, ``n_words``, the runs of words that are ``hits``
-    and their total ``n_hit``, the sorted ``item_ids`` with an occurring window, and ``contaminated``.
+    Returns a row per document: ``doc``, ``doc_id``, ``n_words``, the runs of words that are
+    ``hits`` and their total ``n_hit``, the sorted ``item_ids`` with an occurring window, and
+    ``contaminated``.
 
     Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. Null
     texts have no words, and neither they nor items without words match anything. A repeated item id
@@ -104,7 +106,7 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``item_id`` with each of its windows, as words joined by spaces."""
     items = benchmark.select("item_id", _words(benchmark["text"]).alias("words"))
     last = F.greatest(F.size("words") - overlap.window_words + 1, F.lit(1))
-    placed = items.where(F.size("words") > 0).withColumn("at", F.explode(F.sequence(F.lit(1), last)))
+    placed = items.where("size(words) > 0").withColumn("at", F.explode(F.sequence(F.lit(1), last)))
     window = F.array_join(F.slice("words", "at", overlap.window_words), " ")
     return placed.select("item_id", window.alias("window"))
 
@@ -149,7 +151,9 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return contained.select("doc", "start", "end", "window")
 
 
-def _report(lengths: DataFrame, found: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+def _report(
+    lengths: DataFrame, found: DataFrame, windows: DataFrame, overlap: Overlap
+) -> DataFrame:
     hits = merge_overlaps(found.drop("window")).groupBy("doc")
     hits = hits.agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
@@ -218,7 +222,8 @@ def _passing(
 def _count(bloom_filter: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in slices(batches):
         for _, shingles, _, _ in _passing(bloom_filter, *_split(texts)):
-            yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "count"])
+            distinct, counts = np.unique(shingles, return_counts=True)
+            yield pa.record_batch({"shingle": distinct, "count": counts})
 
 
 def _probe(

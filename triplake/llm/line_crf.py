@@ -64,10 +64,10 @@ class LineModel:
         (stay_out, come_in), (go_out, stay_in) = self.transitions.tolist()
         boilerplate, content, came_from = 0.0, gains[0], []
         for gain in gains[1:]:
-            to_boilerplate = boilerplate + stay_out, content + go_out
-            to_content = boilerplate + come_in, content + stay_in
-            came_from.append((to_boilerplate[1] >= to_boilerplate[0], to_content[1] >= to_content[0]))
-            boilerplate, content = max(to_boilerplate), max(to_content) + gain
+            ways_out = boilerplate + stay_out, content + go_out
+            ways_in = boilerplate + come_in, content + stay_in
+            came_from.append((ways_out[1] >= ways_out[0], ways_in[1] >= ways_in[0]))
+            boilerplate, content = max(ways_out), max(ways_in) + gain
         labels = [content >= boilerplate]
         for earlier in reversed(came_from):
             labels.append(earlier[labels[-1]])

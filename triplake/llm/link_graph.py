@@ -1,7 +1,7 @@
 """Trust and distrust of hosts, spread over the links between them.
 
-Trust is personalised PageRank from trusted seeds: good hosts link to good ones (TrustRank). Distrust
-is the same walk from blocked seeds against the links: whoever links to spam is suspect.
+Trust is personalised PageRank from trusted seeds: good hosts link to good ones (TrustRank).
+Distrust is the same walk from blocked seeds against the links: whoever links to spam is suspect.
 """
 
 from __future__ import annotations
@@ -46,9 +46,10 @@ def host_reputation(
 ) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` for the hosts within ``steps`` links of a seed.
 
-    ``seeds`` has a ``host`` and whether it is ``trusted`` or blocked. Each seed starts with one unit,
-    so a score does not shrink as the crawl grows. At every step a host hands on ``damping`` of what
-    it last received, in equal parts. Up to a constant factor, the sums are personalised PageRank.
+    ``seeds`` has a ``host`` and whether it is ``trusted`` or blocked. Each seed starts with one
+    unit, so a score does not shrink as the crawl grows. At every step a host hands on ``damping``
+    of what it last received, in equal parts. Up to a constant factor, the sums are personalised
+    PageRank.
     """
     along = links.selectExpr("true AS trusted", "source AS host", "target AS next")
     walks, key = along.union(links.selectExpr("false", "target", "source")), ["trusted", "host"]

@@ -2,9 +2,9 @@
 
 Each source's texts are laid end to end in a shuffled order and cut into blocks of equal size. Under
 Pfair scheduling (Baruah and others, 1996), block ``j`` of a source with weight ``w`` is released at
-slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Filling each slot with the released
-block whose deadline is earliest meets all deadlines. So after any number of slots, every source is
-less than one block away from its share.
+slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Filling each slot with the
+released block whose deadline is earliest meets all deadlines. So after any number of slots, every
+source is less than one block away from its share.
 
 The schedule repeats with a period that depends only on the weights. One period is worked out up
 front, and Spark derives each block's slot from it by arithmetic, in parallel.
@@ -43,18 +43,18 @@ def mix_sources(
 ) -> DataFrame:
     """Pack the texts into a stream of blocks, each from one ``source``, in the target weights.
 
-    Without ``weights``, a source's weight is its size to the power ``exponent``, which tempers large
-    sources. The stream is ``total_chars`` long, by default as long as the weighted sources together,
-    rounded up to whole blocks. A source with more than its share contributes a random part; one with
-    less starts over in a new ``epoch``.
+    Without ``weights``, a source's weight is its size to the power ``exponent``, which tempers
+    large sources. The stream is ``total_chars`` long, by default as long as the weighted sources
+    together, rounded up to whole blocks. A source with more than its share contributes a random
+    part; one with less starts over in a new ``epoch``.
 
     Returns a row per piece of a document in a block. Sorting by ``slot`` and ``offset`` gives the
     stream. ``text`` is the document's characters from ``start`` to ``end``. ``block`` counts within
     the source, and ``release <= slot < deadline``. ``weight`` is the source's normalised weight.
 
-    A null source is a source of its own. Null and empty texts take no room and give no row. Repeated
-    rows are each packed. Sources without a positive weight, or without text, are left out and the
-    others share the stream. Equal deadlines go to the source whose name sorts first.
+    A null source is a source of its own. Null and empty texts take no room and give no row.
+    Repeated rows are each packed. Sources without a positive weight, or without text, are left out
+    and the others share the stream. Equal deadlines go to the source whose name sorts first.
     """
     if block_chars < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("need a positive block size, and no negative weight")

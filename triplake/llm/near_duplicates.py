@@ -55,10 +55,10 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """A row per document: ``doc``, ``doc_id``, ``class_id`` and ``is_first``.
 
-    ``class_id`` is the least id in the class, and ``is_first`` marks the document that has it. Words
-    are separated by white space, with A to Z in lower case. A text shorter than a shingle matches
-    only the same words, and all null, empty and blank texts form one class. A row without an id
-    counts as the last of its class. Repeated rows get the same answer.
+    ``class_id`` is the least id in the class, and ``is_first`` marks the document that has it.
+    Words are separated by white space, with A to Z in lower case. A text shorter than a shingle
+    matches only the same words, and all null, empty and blank texts form one class. A row without
+    an id counts as the last of its class. Repeated rows get the same answer.
     """
     ordered_id = F.coalesce(id_of(docs), F.lit(_LAST_OF_ALL)).alias("doc_id")
     docs = docs.select(key_of(docs).alias("given"), ordered_id, "text")

@@ -1,4 +1,4 @@
-"""Finding personal data by bootstrapping from well-formed examples, with Spark's own functions only.
+"""Finding personal data by bootstrapping from well-formed examples, with Spark's own functions.
 
 Addresses and numbers in a standard format are the seeds. Any other word with a digit or an at sign
 is a candidate. The words around a mention form lexical patterns, such as "reach me _", and patterns
@@ -81,10 +81,10 @@ class Bootstrapping:
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """The spans (``doc``, ``kind``, ``start``, ``end``) of personal data, with their ``belief``.
 
-    The seeds' kinds are ``email``, ``ip``, ``card`` and ``phone``; they have belief 1 and may overlap
-    each other. What the patterns discover is an ``identifier``, and overlaps no seed. A null or empty
-    text has no spans, and those of a repeated row are listed once. Copies of a text add nothing to
-    a pattern's confidence.
+    The seeds' kinds are ``email``, ``ip``, ``card`` and ``phone``; they have belief 1 and may
+    overlap each other. What the patterns discover is an ``identifier``, and overlaps no seed. A
+    null or empty text has no spans, and those of a repeated row are listed once. Copies of a text
+    add nothing to a pattern's confidence.
     """
     with temporary_tables(docs.sparkSession) as keep:
         mentions = keep(_mentions(docs))
@@ -124,8 +124,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _patterns() -> Column:
-    """Hashes of the mention's contexts: one or two words on its left, one on each side, or two on
-    its right."""
+    """Hashes of a mention's contexts: one or two words before, one on each side, or two after."""
 
     def pattern(*places: int) -> Column:
         words = [F.try_element_at("before" if at < 0 else "after", F.lit(at)) for at in places]
@@ -145,7 +144,8 @@ def _bootstrap(graph: DataFrame, settings: Bootstrapping, keep: Keep) -> DataFra
         edges = spread_join(graph, discovered, ["instance"], "left")
         scored = edges.groupBy("pattern").agg(confidence)
         trusted = keep(scored.where(F.col("confidence") >= settings.min_confidence))
-        discovered = keep(spread_join(unknown, trusted, ["pattern"]).groupBy("instance").agg(earned))
+        extracted = spread_join(unknown, trusted, ["pattern"])
+        discovered = keep(extracted.groupBy("instance").agg(earned))
         if discovered.isEmpty():
             break
     return discovered

@@ -58,14 +58,17 @@ class QualityModel:
             bad, good = (each.log_density(points) for each in self.classes)
             return pa.array(np.exp(good - np.logaddexp(bad, good)))
 
-        score = F.arrow_udf(posterior, "double")("statistics") if self.classes else F.lit(self.prior)
+        score = F.lit(self.prior)
+        if self.classes:
+            score = F.arrow_udf(posterior, "double")("statistics")
         return statistics.select("doc_id", score.alias("score"))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``quality``) and give every document a ``score``.
 
-    The score depends on the text alone, and a null text scores as an empty one. Texts are read once.
+    The score depends on the text alone, and a null text scores as an empty one. Texts are read
+    once.
     """
     statistics = materialize(document_statistics(docs))
     return fit_quality_model(statistics, labels).score(statistics)
@@ -86,7 +89,8 @@ def fit_quality_model(
     towards the diagonal matrix of overall variances. That keeps it invertible even for one example.
 
     Other labels, and null ids, are ignored. A repeated label counts once, and a document with both
-    labels counts in both classes. If a class has no example, all get the smoothed share of good ones.
+    labels counts in both classes. If a class has no example, all get the smoothed share of good
+    ones.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("need 0 <= pooling <= 1 and 0 < shrinkage <= 1")

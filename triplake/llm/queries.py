@@ -1,7 +1,7 @@
 """A ready-made run of each operator over a folder of Parquet tables.
 
-The tables are ``documents``, ``benchmark``, ``labels`` and ``pages``. Each run reports on every row,
-with digests in place of texts, so that two runs over a corpus are cheap to compare.
+The tables are ``documents``, ``benchmark``, ``labels`` and ``pages``. Each run reports on every
+row, with digests in place of texts, so that two runs over a corpus are cheap to compare.
 """
 
 from __future__ import annotations

@@ -117,7 +117,7 @@ def _running_totals(numbers: Column) -> Column:
 
 
 def _replaced(text: Column, runs: Column) -> Column:
-    """In UTF-32 a piece is cut out directly. In UTF-8 each cut would walk the text from its start."""
+    """In UTF-32 a piece is cut out directly. In UTF-8 each cut would walk the whole text."""
 
     def rebuild(wide: Column) -> Column:
         def piece(after_run: Column, end: Column) -> Column:

@@ -137,7 +137,8 @@ def _encode(rows: pa.RecordBatch, texts: Texts) -> Content:
     texts = texts.lower()
     words = texts.words()
     hashes = np.insert(texts.hashes(words), words.bounds[1:], _END)
-    vocabulary, tokens = np.unique(np.append(hashes, np.uint64(_EMPTY_CONTEXT)), return_inverse=True)
+    hashes = np.append(hashes, np.uint64(_EMPTY_CONTEXT))
+    vocabulary, tokens = np.unique(hashes, return_inverse=True)
     return {
         "doc_ids": rows["doc_id"].to_pylist(),
         "train": rows["train"].to_numpy(zero_copy_only=False),

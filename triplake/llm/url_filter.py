@@ -1,4 +1,4 @@
-"""Allowing or blocking pages: by an explicit rule where one fits, else by their host's reputation."""
+"""Allowing or blocking pages: by a rule where one fits, else by their host's reputation."""
 
 from __future__ import annotations
 
@@ -41,10 +41,10 @@ def judge_urls(
     a rule, a seed host gets its own verdict. Any other is blocked if its ``distrust`` reaches
     ``min_distrust`` and exceeds its ``trust``; see ``link_graph.host_reputation``.
 
-    Unless ``seeds`` (``host``, ``trusted``) are given, they are the hosts on most of whose pages the
-    rules agree, and, as blocked, those named with one of the ``SPAM_WORDS``. A null url, or one
-    without ``://``, has an empty host and path and is allowed. Null html has no links. Repeated rows
-    stay repeated.
+    Unless ``seeds`` (``host``, ``trusted``) are given, they are the hosts on most of whose pages
+    the rules agree, and, as blocked, those named with one of the ``SPAM_WORDS``. A null url, or one
+    without ``://``, has an empty host and path and is allowed. Null html has no links. Repeated
+    rows stay repeated.
     """
     url = pages["url"]
     located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
