@@ -159,7 +159,8 @@ def test_a_value_with_a_repeated_key_costs_its_page_nothing(spark, warehouse):
     body = '[{"Tip_Amt": {"a": 1, "a": 2}, "Fare_Amt": 5}, {"Tip_Amt": 1}]'
     page = frame(spark, "export_id bigint, page_no int, body string", [(1, 1, body)])
     paged_loads.load_listings(warehouse.table("listed"), page)
-    assert bag(warehouse.read("listed").select("tip_amt", "fare_amt")) == bag([(None, 5), (1, None)])
+    amounts = warehouse.read("listed").select("tip_amt", "fare_amt")
+    assert bag(amounts) == bag([(None, 5), (1, None)])
 
 
 def test_resuming_a_paged_load_reads_none_of_the_stored_records(spark, warehouse):

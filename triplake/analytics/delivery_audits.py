@@ -48,7 +48,7 @@ def lookback_coverage(trips: DataFrame, lookbacks_in_days: Sequence[int]) -> Dat
 
 
 def monthly_refunds(trips: DataFrame) -> DataFrame:
-    """Per service and month: the distinct refunds, those whose charge the fact holds, and their sum.
+    """Per service and month: distinct refunds, those whose charge the fact holds, and their sum.
 
     A refund repeats its trip with the total negated. Where the fact keeps the charge and drops the
     refund, ``refunded_amount`` is money that the marts show although it was paid back. A charge

@@ -115,7 +115,7 @@ def _convert(landing: Landing, warehouse: Warehouse, names: Sequence[str]) -> No
                 for at in sorted(places.values())
             )
             rows = staged.only([name]).read().where("fields IS NOT NULL").selectExpr(*values)
-            valued = {column: types[name, at] for column, at in places.items() if (name, at) in types}
+            valued = {each: types[name, at] for each, at in places.items() if (name, at) in types}
             table = _converted(warehouse, name)
             table.publish(table.write(rows).noting({"types": valued}))
 
@@ -142,7 +142,8 @@ def _unite(warehouse: Warehouse, service: str, names: Collection[str]) -> int:
             _cast(quoted(column), own[column], kind) if column in own else f"CAST(NULL AS {kind})"
             for column, kind in columns.items()
         )
-        return converted[name].read().select(F.lit(name), *map(F.expr, values)).toDF(origin, *columns)
+        rows = converted[name].read().select(F.lit(name), *map(F.expr, values))
+        return rows.toDF(origin, *columns)
 
     if pending := [name for name in converted if name not in loaded]:
         written = table.write(stack(map(conformed, pending)))

@@ -81,7 +81,7 @@ def load_listings_inferred(table: Table, pages: DataFrame) -> PageLoad:
             columns, held = _widened(stored, _count_types(records)), defaultdict(set)
             for column in columns:
                 held[column.field].add(column.holds)
-            return records.select(*RECORD, *(column.value(held[column.field]) for column in columns))
+            return records.select(*RECORD, *(each.value(held[each.field]) for each in columns))
 
         return _load(table, pages, inferred)
 

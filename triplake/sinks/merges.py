@@ -154,7 +154,9 @@ def high_water_mark(table: Table) -> datetime | None:
     return stored.only({latest}).read().agg(F.max(F.expr(periods.time))).first()[0]
 
 
-def _within_reach(table: Table, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def _within_reach(
+    table: Table, stored: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Bound the stored rows by the batch's range, per partition, of a clustered integer key column.
 
     Parquet then skips the parts of each file that cannot hold a match.
@@ -167,6 +169,8 @@ def _within_reach(table: Table, stored: DataFrame, batch: DataFrame, key: Sequen
     return stored.where(" OR ".join([f"`{column}` IS NULL", *spans]))
 
 
-def _write_unmatched(table: Table, part: Snapshot, other: DataFrame, key: Sequence[str]) -> Snapshot:
+def _write_unmatched(
+    table: Table, part: Snapshot, other: DataFrame, key: Sequence[str]
+) -> Snapshot:
     rows = part.read()
     return table.write(without_matches(rows, other, key), drawn_from=rows)

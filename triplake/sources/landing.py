@@ -57,7 +57,7 @@ class LandedFiles(CsvFiles):
     headers_are_bad_lines: bool
 
     def parse(self, as_written: Sequence[str] = ()) -> DataFrame:
-        """Parse in one pass. The headers end up among the rejects, where ``bad_lines`` drops them."""
+        """Parse in one pass. Headers end up among the rejects, where ``bad_lines`` drops them."""
         lines = self.marked_lines if self.headers_are_bad_lines else self.lines
         return parse_lines(lines, self.headers, as_written)
 

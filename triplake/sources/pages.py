@@ -20,7 +20,7 @@ def is_empty_page(body: Column) -> Column:
 
 
 def listing_ranges(pages: DataFrame) -> DataFrame:
-    """Per listing, the pages from ``start``, which is 1, to the first missing or empty one, ``end``.
+    """Per listing, ``start``, which is 1, and ``end``: its first missing or empty page.
 
     No listing is walked or sorted. Each filled page scores +1 for its own number and -1 for the
     next, which cancels out everywhere but at the start of a run of pages and just behind its end.

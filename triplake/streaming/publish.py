@@ -51,7 +51,8 @@ def replay_rides(
 
     def send_in_order(rides: DataFrame) -> None:
         times = rides.select(pickup.alias("pickup")).distinct()
-        cuts = F.lit(times.approxQuantile("pickup", shares, 0.1 / instalments)).cast("array<double>")
+        quantiles = times.approxQuantile("pickup", shares, 0.1 / instalments)
+        cuts = F.lit(quantiles).cast("array<double>")
         number = F.format_string("%09d", F.size(F.filter(cuts, lambda cut: pickup > cut)))
         with files.temporary_folder(spark) as waiting:
             numbered = rides.select(_payload(), number.alias("instalment"))

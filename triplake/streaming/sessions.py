@@ -4,10 +4,10 @@ The stored table is the stream's state. Its watermark is the latest pickup of ea
 the delay, and sessions that end by then are closed for good. A ride is dropped if it would join a
 closed session, or form one of its own that is closed already. Any other ride counts, however old.
 
-A batch is summed up in cells (see ``operators.sessions``), so it is spread over the cluster even when
-the whole city is in one session. Its sessions are then united with the open ones, which they replace
-in one step together with the batch's number. So a batch costs the same however long a session lasts,
-and changes nothing if it is replayed.
+A batch is summed up in cells (see ``operators.sessions``), so it is spread over the cluster even
+when the whole city is in one session. Its sessions are then united with the open ones, which they
+replace in one step together with the batch's number. So a batch costs the same however long a
+session lasts, and changes nothing if it is replayed.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ class _SessionTable:
         first_open_end: int,
         keep: files.Keep,
     ) -> DataFrame:
-        """The rides that come after their scope's closed sessions, and reach an open one or beyond."""
+        """The rides after their scope's closed sessions that reach an open one or beyond."""
         # A closed session matters only if it ends within a gap before an open one or the watermark.
         stored, periods = self.table.snapshot(), self.table.partitioning
         lately = Interval.since(_moment(first_open_end - millis(self.gap)))
@@ -144,7 +144,7 @@ class _SessionTable:
         return limited.where(F.col("pickup_ms") >= F.coalesce("limit", on_its_own))
 
     def _united(self, sessions: DataFrame, latest_ms: int) -> DataFrame:
-        """Merge the sessions that touch. Those beyond the reach of stored ones stay on their own."""
+        """Merge the sessions that touch. Those beyond the reach of stored ones stay apart."""
         start = F.col("window_start")
         apart = F.when(to_epoch_millis(start) > latest_ms + millis(self.gap), start)
         in_order = Window.partitionBy(*self.scope, "apart").orderBy(start)
