@@ -5,10 +5,89 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tests.awkward import write_dataset
-from tests.helpers import at, trip
-from triplake.queries import audits
-from triplake.services import YELLOW
+from tests.helpers import at, bag, trip
+from triplake.queries import audits, questions, reports
+from triplake.services import FHV, GREEN, YELLOW
+
+QUAY, FETCHED = "Tallow Quay North", at("2021-03-01")
+
+ROWS = {
+    "taxi_zones": [(1, "Harbour", QUAY, ""), (2, "Hills", "Ridge", ""), (3, "Harbour", QUAY, "")],
+    GREEN.table: [
+        trip(GREEN, "2025-11-18T01", trip_distance=1.0, tip_amount=5.0, dolocationid=9),
+        trip(GREEN, "2025-11-18T02", trip_distance=99.0, tip_amount=5.0, pulocationid=3),
+        trip(GREEN, "2025-11-18T03", trip_distance=100.0, tip_amount=6.0, pulocationid=2),
+        trip(GREEN, "2025-12-01", trip_distance=-1.0, tip_amount=7.0, vendorid=None),
+        trip(GREEN, None, trip_distance=99.0),
+        *[trip(GREEN, "2019-10-31T23:59:59", total_amount=4.0)] * 2,
+        trip(GREEN, "2019-10-01", vendorid=None),
+        trip(GREEN, "2020-09-01", total_amount=2.0),
+        trip(GREEN, "2020-10-01", total_amount=6.0, pulocationid=3),
+        trip(GREEN, "2020-12-31", pulocationid=2),
+    ],
+    YELLOW.table: [
+        *[trip(YELLOW, None, fare_amount=0.0, source_file="a_b_2021-01.csv.gz")] * 2,
+        trip(YELLOW, None, fare_amount=-1.0, pulocationid=3, source_file="a_b_2021-02.csv.gz"),
+        trip(YELLOW, None, pulocationid=2),
+        trip(YELLOW, None, pulocationid=9, payment_type=1),
+    ],
+    FHV.table: [
+        trip(FHV, "2020-01-01"),
+        trip(FHV, "2020-01-01", dispatching_base_num=" q1 ", sr_flag="1"),
+        trip(FHV, "2020-01-02", pulocationid=None),
+        trip(FHV, "2019-01-01", dispatching_base_num=""),
+    ],
+}
+
+RESULTS = {
+    questions.short_trip_count: [(2,)],
+    questions.longest_trip_per_day: [
+        (date(2025, 11, 18), at("2025-11-18T02"), 99.0, True),
+        (date(2025, 12, 1), at("2025-12-01"), -1.0, False),
+        (None, None, 99.0, False),
+    ],
+    questions.top_zone_by_distance_on_day: [(date(2025, 11, 18), "Ridge", 100)],
+    questions.top_tip_dropoff_zone: [(at("2025-11-18T01"), None, 5.0)],
+    questions.rows_by_file_period: [
+        ("yellow", "2021-01", "2021", 2, 3),
+        ("yellow", "2021-02", "2021", 1, 3),
+        ("yellow", "", "", 2, 2),
+        ("green", "", "", 11, 11),
+    ],
+    questions.zero_fare_count: [(5, 2)],
+    questions.pickup_zone_frequency: [("Ridge", 1, 1), (QUAY, 3, 2)],
+    questions.annual_green_revenue_by_zone: [(QUAY, 8, 1), ("Ridge", None, 2)],
+    questions.green_trips_in_month: [(at("2019-10-01"), 1)],
+    reports.zone_revenue_growth: [
+        (QUAY, "Green", at("2019-10-01"), 4, None, None, 4),
+        (QUAY, "Green", at("2020-09-01"), 2, None, None, 2),
+        (QUAY, "Green", at("2020-10-01"), 6, 2.0, 0.5, 8),
+        (QUAY, "Green", at("2025-11-01"), 0, None, None, 0),
+        ("Ridge", "Green", at("2020-12-01"), 0, None, None, 0),
+        ("Ridge", "Green", at("2025-11-01"), 0, None, None, 0),
+    ],
+    reports.zone_service_share: [
+        (2019, 1, "Harbour", QUAY, 0, 1, 1, 0.5, "green"),
+        (2020, 1, "Harbour", QUAY, 0, 1, 2, 2 / 3, "fhv"),
+        (2025, 1, "Harbour", QUAY, 0, 1, 0, 0.0, "green"),
+        *((year, 2, "Hills", "Ridge", 0, 1, 0, 0.0, "green") for year in (2020, 2025)),
+        *((year, 3, "Harbour", QUAY, 0, 1, 0, 0.0, "green") for year in (2020, 2025)),
+    ],
+    reports.fhv_base_activity: [("Q1", date(2020, 1, 1), 2, 1, 1, 1)],
+    audits.orphan_reference_report: [
+        (GREEN.table, "dolocationid", 9, 1, FETCHED, FETCHED),
+        (YELLOW.table, "pulocationid", 9, 1, FETCHED, FETCHED),
+        (YELLOW.table, "payment_type", 1, 1, FETCHED, FETCHED),
+    ],
+}
+
+
+@pytest.mark.parametrize("query", RESULTS, ids=lambda query: query.__name__)
+def test_ties_nulls_repeats_and_bounds(spark, tmp_path, query):
+    assert bag(query(spark, write_dataset(tmp_path, ROWS))) == bag(RESULTS[query])
 
 
 def test_only_refunds_of_charges_that_the_fact_keeps_are_totalled(spark, tmp_path):
