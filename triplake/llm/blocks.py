@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from triplake.files import make_folder
 from triplake.llm.arrays import bounds_of, changes
 from triplake.llm.texts import Texts, slices
 from triplake.session import scratch_folder, shuffle_partitions
@@ -60,6 +61,7 @@ class Blocks:
             for block, (rows, texts) in enumerate(slices(batches, size=block_bytes), first):
                 yield _stored(block, 0, [0], data=[pickle.dumps(encode(rows, texts))])
 
+        make_folder(self._spark, self._folder)
         self._rows = self._append(docs.mapInArrow(pack, _STORED))
         self._count = self._rows.count()
 
