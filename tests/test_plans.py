@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, bag, column, executed_plan, frame
 from triplake.functions.times import moment
-from triplake.operators.joins import broadcast_if_small, flag_matches, spread_join, without_matches
-from triplake.operators.ranking import first_rows_per_key
+from triplake.operators.joins import (
+    broadcast_if_small,
+    flag_matches,
+    shared_keys,
+    spread_join,
+    without_matches,
+)
+from triplake.operators.ranking import first_rows_per_key, one_row_per_key
 from triplake.operators.sizes import Crowds, is_small, looks_small
 from triplake.plans.trip_fact import trip_fact
-from triplake.queries import questions, reports
+from triplake.queries import daily_report, loads, questions, reports, star_schema
 from triplake.services import METERED
 from triplake.session import materialize, settings
+from triplake.sinks.merges import merge_by_key
+from triplake.sinks.table import Table
 from triplake.sources.dataset import Dataset
 
 UNADAPTED_SHUFFLES = {
@@ -47,6 +55,61 @@ def test_the_fact_is_filtered_and_rid_of_copies_before_its_only_shuffle(spark, s
     assert "partial_max" in below
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        star_schema.trip_fact_incremental,
+        daily_report.interval_stage_yellow,
+        loads.trip_corrections_upsert,
+    ],
+)
+def test_a_stored_build_shuffles_its_trips_once(spark, small_dir, monkeypatch, build):
+    write, shuffles = Table.write_grouped, []
+
+    def count_and_write(table, rows):
+        exchanges = re.findall(r"Exchange \w+partitioning\((\w+)", executed_plan(rows))
+        shuffles.append(sum(not key.startswith("_other_") for key in exchanges))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "write_grouped", count_and_write)
+    build(spark, small_dir)
+    assert set(shuffles) == {1}
+
+
+def test_grouping_for_a_write_collapses_a_crowded_key_and_splits_a_large_group(spark, crowded):
+    rows = crowded.withColumn("version", F.monotonically_increasing_id() % 5)
+    group = F.expr("if(key % 2 = 0, 0, key % 101)")
+    with settings(spark, UNADAPTED_SHUFFLES):
+        grouped = one_row_per_key(rows, ["key"], ["version"], group_by=group)
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        sizes = column(grouped.groupBy(F.spark_partition_id()).count(), "count")
+        digests = [
+            each.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+            for each in (grouped, one_row_per_key(rows, ["key"], ["version"]))
+        ]
+    assert "partial_max" in plan.partition("Exchange hashpartitioning(_group")[2]
+    assert max(sizes) < sum(sizes) / 6 and digests[0] == digests[1]
+
+
+@pytest.mark.parametrize("further_keys", [0, 3_000_000], ids=["broadcast", "aggregated"])
+def test_shared_keys_include_null_and_come_once(spark, further_keys):
+    stored = frame(spark, "id bigint", [(None,), (-1,), (-1,), (-2,), (-2,)])
+    batch = frame(spark, "id bigint", [(None,), (-1,), (-3,), (-3,)])
+    assert column(shared_keys(stored, batch.union(spark.range(further_keys))), "id") == [None, -1]
+
+
+def test_a_large_merge_of_unique_keys_looks_for_no_crowds(spark, warehouse, monkeypatch):
+    def keys(start: int, end: int):
+        return spark.range(start, end).selectExpr("xxhash64(id) AS key")
+
+    table = warehouse.table("unique")
+    table.replace(keys(0, 1_500_000))
+    monkeypatch.delattr(Crowds, "find_each")
+    merged = merge_by_key(table, keys(100, 1_500_007), ["key"]).rows_with_action("action")
+    actions = dict(merged.groupBy("action").count().collect())
+    assert actions == {"kept": 100, "updated": 1_499_900, "inserted": 7}
+
+
 @pytest.mark.parametrize(
     "query",
     [

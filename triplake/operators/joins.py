@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import all_of
@@ -68,32 +68,60 @@ def with_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return _join_keys(rows, other, key, "left_semi").select(*rows.columns)
 
 
-def without_matches(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+def without_matches(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], may_crowd: bool = True
+) -> DataFrame:
     """The rows, repeats included, whose key does not occur in ``other``."""
-    if is_small(rows) and not is_small(other):
-        # An anti join cannot broadcast its left side. This way the large side is only scanned.
-        other = with_matches(other, rows, key)
-    return _join_keys(rows, other, key, "left_anti").select(*rows.columns)
+    return _join_keys(rows, other, key, "left_anti", may_crowd).select(*rows.columns)
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+def flag_matches(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str, may_crowd: bool = True
+) -> DataFrame:
     """Add the column ``flag``, which tells whether a row's key occurs in ``other``."""
     found = F.col("_found").isNotNull().alias(flag)
-    return _join_keys(rows, other, key, "left").select(*rows.columns, found)
+    return _join_keys(rows, other, key, "left", may_crowd).select(*rows.columns, found)
 
 
-def _join_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join the rows to the distinct keys of ``other``, which are marked as ``_found``.
+def shared_keys(keys: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that occur in both of two frames with the same columns.
 
-    Copies of a key in ``other`` collapse before they are shuffled. Those in ``rows`` must all be
-    kept, so crowded keys are salted.
+    If ``other`` is small, ``keys`` is only scanned. Otherwise one aggregate takes the place of a
+    join: copies collapse before its shuffle, so there are no crowds to look for.
     """
+    if is_small(other):
+        others, same_key = _as_other_side(other, keys.columns)
+        return keys.join(F.broadcast(others), same_key, "left_semi").distinct()
+    sides = keys.withColumn("_side", F.lit(0)).unionByName(other.withColumn("_side", F.lit(1)))
+    in_both = (F.min("_side") < F.max("_side")).alias("_in_both")
+    return sides.groupBy(*keys.columns).agg(in_both).where("_in_both").drop("_in_both")
+
+
+def _as_other_side(other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The key's columns under new names, and the condition that joins rows to them."""
     renamed = (f"`{name}` AS `_other_{name}`" for name in key)
-    keys = other.selectExpr(*renamed).distinct().withColumn("_found", F.lit(True))
     same_key = all_of(F.expr(f"`{name}` <=> `_other_{name}`") for name in key)
-    if is_small(other):
+    return other.selectExpr(*renamed), same_key
+
+
+def _join_keys(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, may_crowd: bool = True
+) -> DataFrame:
+    """Join the rows to the distinct keys of ``other``, which are marked as ``_found``.
+
+    Copies of a key in ``other`` collapse before they are shuffled. Those in ``rows`` must all be
+    kept, so crowded keys are salted, unless the caller knows that none ``may_crowd``.
+    """
+    few_keys = is_small(other)
+    if how == "left_anti" and not few_keys and is_small(rows):
+        # An anti join cannot broadcast its left side. This way the large side is only scanned, and
+        # is left with no more keys than the small one has.
+        other, few_keys = with_matches(other, rows, key), True
+    others, same_key = _as_other_side(other, key)
+    keys = others.distinct().withColumn("_found", F.lit(True))
+    if few_keys:
         return rows.join(F.broadcast(keys), same_key, how)
-    if crowds := Crowds.find(rows, key):
+    if may_crowd and (crowds := Crowds.find(rows, key)):
         # Equal values hash alike only if their types are equal too.
         other_key = [F.col(f"_other_{name}").try_cast(rows.schema[name].dataType) for name in key]
         rows, keys = crowds.salted(rows, key), crowds.repeated(keys, other_key, "_other_salt")

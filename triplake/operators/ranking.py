@@ -12,12 +12,15 @@ from triplake.operators.joins import spread_join
 from triplake.operators.sizes import SALT, Crowds
 from triplake.session import materialize
 
+_GROUP = "_group"
+
 
 def one_row_per_key(
     rows: DataFrame,
     key: Sequence[str],
     greatest: Sequence[ColumnOrName] = (),
     columns: Sequence[str] | None = None,
+    group_by: Column | None = None,
 ) -> DataFrame:
     """Keep, per key, the row with the ``greatest`` of some columns or expressions, in that order.
 
@@ -28,8 +31,14 @@ def one_row_per_key(
 
     ``columns`` limits the result. Tie-breakers after the last of them cannot change it, so they are
     neither read nor shuffled.
+
+    ``group_by`` is something that the key determines, such as a table's period. The one shuffle
+    then also leaves each task with few of its values, ready to be written without another. Only
+    the copies of crowded keys collapse before that shuffle.
     """
     columns = list(columns or rows.columns)
+    if group_by is not None:
+        rows, key = _grouped(rows, key, greatest, group_by), [*key, _GROUP, SALT]
     names = [each if isinstance(each, str) else f"_rank_{at}" for at, each in enumerate(greatest)]
     order = [*names, *sorted(set(rows.columns) - {*key, *names})]
     while order and order[-1] not in columns:
@@ -81,3 +90,17 @@ def top(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> Data
 def numbered(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
     """Number a short list, such as one with a row per zone, from 1. One task does it."""
     return rows.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def _grouped(
+    rows: DataFrame, key: Sequence[str], greatest: Sequence[ColumnOrName], group: Column
+) -> DataFrame:
+    """Shuffle the rows by their group, dividing a large group's keys among several tasks."""
+    large, crowds = Crowds.find_each(rows, [group], key)
+    if crowds:
+        crowded = crowds.include(key)
+        rows = rows.where(~crowded).union(one_row_per_key(rows.where(crowded), key, greatest))
+    placed = rows.withColumns({_GROUP: group, SALT: large.piece_of(key, [group])})
+    if large:
+        return placed.repartition(2 * large.tasks, _GROUP, SALT)
+    return placed.repartition(_GROUP)

@@ -61,22 +61,28 @@ class Crowds:
 
     @classmethod
     def find(cls, rows: DataFrame, group: Sequence[ColumnOrName]) -> Crowds:
-        sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64(*group).alias("group"))
-        sizes = sample.groupBy("group").agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
+        return cls.find_each(rows, group)[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, *groupings: Sequence[ColumnOrName]) -> list[Crowds]:
+        """The crowds under each of several groupings, from one scan of the columns they use."""
+        hashes = F.array(*(F.xxhash64(*group) for group in groupings))
+        sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.posexplode(hashes))
+        sizes = sample.groupBy(*sample.columns).agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         fair_share = F.col("total") / max(_PIECES_PER_CORE * cores, _FEWEST_PIECES)
         at_least = F.greatest(fair_share, F.lit(_FEWEST_ROWS_PER_PIECE))
         crowded = (
-            sizes.withColumn("total", sizes.agg(F.sum("size")).scalar())
+            sizes.withColumn("total", sizes.agg(F.sum("size") / len(groupings)).scalar())
             .withColumn("piece", F.least(at_least, F.lit(_MOST_ROWS_PER_PIECE)))
             .where("size > piece")
         )
-        pieces, tasks = defaultdict(list), 1
-        for key, size, total, piece in crowded.collect():
+        pieces, tasks = [defaultdict(list) for _ in groupings], 1
+        for grouping, key, size, total, piece in crowded.collect():
             # Powers of two keep the cases few that each row is tested for.
-            pieces[2 ** math.ceil(math.log2(size / piece))].append(key)
+            pieces[grouping][2 ** math.ceil(math.log2(size / piece))].append(key)
             tasks = math.ceil(total / piece)
-        return cls(dict(pieces), tasks)
+        return [cls(dict(found), tasks) for found in pieces]
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -94,6 +100,10 @@ class Crowds:
         turn = F.monotonically_increasing_id() + F.spark_partition_id()
         return rows.sortWithinPartitions(content).withColumn(SALT, turn % self._piece_count(group))
 
+    def piece_of(self, key: Sequence[str], group: Sequence[ColumnOrName]) -> Column:
+        """A salt that keeps each key's rows together, for groups that consist of many keys."""
+        return F.pmod(F.xxhash64(*key), self._piece_count(group))
+
     def repeated(self, rows: DataFrame, group: Sequence[ColumnOrName], salt: str) -> DataFrame:
         """Repeat each row of a join's other side once for every piece of its group."""
         salts = F.sequence(F.lit(0), self._piece_count(group) - 1).cast("array<bigint>")

@@ -22,7 +22,8 @@ def corrected_trips(warehouse: Warehouse, service: Service, keeps_repeats: bool
 def upsert_trips(table: Table, batch: DataFrame) -> Merge:
     """Keep one row per trip: the batch's latest version replaces the stored row as a whole."""
     key = _key_of(batch)
-    return merge_by_key(table, one_row_per_key(batch, key, greatest=_NEWEST_FIRST), key)
+    latest = one_row_per_key(batch, key, greatest=_NEWEST_FIRST, group_by=table.period())
+    return merge_by_key(table, latest, key, grouped=True)
 
 
 def replace_trips(table: Table, batch: DataFrame) -> Merge:

@@ -92,8 +92,9 @@ def store_staged(
     full_refresh: bool = False,
 ) -> DataFrame:
     """Replace the interval's pickups in a service's staged table, and return them as stored."""
-    trips = latest_trips(raw.where(interval.holds("pickup_datetime")), service, payment_names)
-    return replace_interval(tables.staged(service), trips, interval, full_refresh).read()
+    table, picked_up = tables.staged(service), raw.where(interval.holds("pickup_datetime"))
+    trips = latest_trips(picked_up, service, payment_names, table.period())
+    return replace_interval(table, trips, interval, full_refresh, grouped=True).read()
 
 
 def store_report(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import casts
@@ -31,8 +31,16 @@ _LINEAGE = ("extracted_at", "source_file")
 _NEVER_NEGATIVE = ("fare_amount", "tip_amount", "total_amount")
 
 
-def latest_trips(trips: DataFrame, service: Service, payment_names: DataFrame | None) -> DataFrame:
-    """Stage raw trips with standard names. Only metered services need ``payment_names``."""
+def latest_trips(
+    trips: DataFrame,
+    service: Service,
+    payment_names: DataFrame | None,
+    group_by: Column | None = None,
+) -> DataFrame:
+    """Stage raw trips with standard names. Only metered services need ``payment_names``.
+
+    Runs that ``group_by`` their table's period spare the write a shuffle of its own.
+    """
     identified = trips.where(
         all_present(service.operator, "pickup_datetime", "pulocationid", "dolocationid")
     )
@@ -40,7 +48,7 @@ def latest_trips(trips: DataFrame, service: Service, payment_names: DataFrame |
     cleaned = identified.selectExpr(
         *(f"{value} AS {name}" for name, value in conversions.items()), *_LINEAGE
     )
-    latest, columns = latest_versions(cleaned, service), list(conversions)
+    latest, columns = latest_versions(cleaned, service, group_by), list(conversions)
     if service.metered:
         label = "payment_type_name"
         latest = look_up(latest, "payment_type", payment_names, "payment_type_id", {label: label})
@@ -53,10 +61,13 @@ def latest_trips(trips: DataFrame, service: Service, payment_names: DataFrame |
     )
 
 
-def latest_versions(staged: DataFrame, service: Service) -> DataFrame:
+def latest_versions(
+    staged: DataFrame, service: Service, group_by: Column | None = None
+) -> DataFrame:
     """One row per trip: the latest fetch, then the latest file, then the greatest total."""
     preferred = [*_LINEAGE, "total_amount"] if service.metered else _LINEAGE
-    return one_row_per_key(staged, [*_WHEN_AND_WHERE, _operator(service)], greatest=preferred)
+    key = [*_WHEN_AND_WHERE, _operator(service)]
+    return one_row_per_key(staged, key, greatest=preferred, group_by=group_by)
 
 
 def staging_checks(service: Service) -> Sequence[Check]:

@@ -108,12 +108,13 @@ def build_fact(
         return table.replace(rows).read() if keep_steps else rows
 
     latest = None if full_refresh else high_water_mark(star.fact)
-    if latest and not keep_steps:
-        data = data.recent(latest - min(lookback, latest - datetime.min))
-    united = step(star.united, unite_trips(data.trips_by_service(METERED), star.sample))
-    trips = step(star.trips, keyed_trips(united, data.payment_descriptions))
+    raw = _trips_within_lookback(data, None if keep_steps else latest, lookback)
+    united = step(star.united, unite_trips(raw, star.sample))
+    trips = step(star.trips, keyed_trips(united, data.payment_descriptions, star.fact.period()))
     fact = fact_of(trips, data.zones)
-    merge_fact(star.fact, fact, lookback=lookback, full_refresh=full_refresh, latest=latest)
+    merge_fact(
+        star.fact, fact, lookback=lookback, full_refresh=full_refresh, latest=latest, grouped=True
+    )
 
 
 def build_from_fact(data: Dataset, star: StarSchema) -> None:
@@ -181,6 +182,18 @@ def source_freshness(
     )
 
 
+def _trips_within_lookback(
+    data: Dataset, latest: datetime | None, lookback: timedelta
+) -> Mapping[Service, DataFrame]:
+    """The metered trips that a fact with this ``latest`` pickup may still take in."""
+    if latest is None:
+        return data.trips_by_service(METERED)
+    since = latest - min(lookback, latest - datetime.min)
+    picked_up = Interval.since(since).holds("pickup_datetime")
+    recent = data.recent(since).trips_by_service(METERED)
+    return {service: trips.where(picked_up) for service, trips in recent.items()}
+
+
 def _known_service() -> Check:
     return checks.accepted_values("service_type", [service.label for service in METERED])
 

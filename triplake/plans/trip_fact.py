@@ -74,12 +74,15 @@ def unite_trips(raw: Mapping[Service, DataFrame], pickups: Interval | None = Non
     return stack(map(staged, raw))
 
 
-def distinct_trips(united: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_trips(
+    united: DataFrame, columns: Sequence[str] | None = None, group_by: Column | None = None
+) -> DataFrame:
     """One row per vendor, pickup time, pickup location and service.
 
-    Reports that name the ``columns`` they need spare the shuffle most of the others.
+    Reports that name the ``columns`` they need spare the shuffle most of the others. Builds that
+    ``group_by`` their table's period spare the write a shuffle of its own.
     """
-    return one_row_per_key(united, SAME_TRIP, preferred_record(), columns)
+    return one_row_per_key(united, SAME_TRIP, preferred_record(), columns, group_by)
 
 
 def preferred_record() -> list[Column | str]:
@@ -113,9 +116,12 @@ def with_trip_id(trips: DataFrame) -> DataFrame:
     return trips.select(hashed_key(_TRIP_ID_PARTS, "-", _TRIP_ID_NULL).alias("trip_id"), "*")
 
 
-def keyed_trips(united: DataFrame, descriptions: DataFrame) -> DataFrame:
+def keyed_trips(
+    united: DataFrame, descriptions: DataFrame, group_by: Column | None = None
+) -> DataFrame:
     """The distinct trips with their ``trip_id`` and payment description."""
-    return with_payment_description(with_trip_id(distinct_trips(united)), descriptions)
+    trips = distinct_trips(united, group_by=group_by)
+    return with_payment_description(with_trip_id(trips), descriptions)
 
 
 def fact_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -138,13 +144,15 @@ def merge_fact(
     lookback: timedelta = NO_LOOKBACK,
     full_refresh: bool = False,
     latest: datetime | None = None,
+    grouped: bool = False,
 ) -> None:
     """Bring the stored fact up to date with the trips picked up after its latest one.
 
     The first run, like a ``full_refresh``, stores all of ``fact``. Later runs never see late trips
     or corrections at or before the latest stored pickup, less the ``lookback``. The bound is a
     literal on a key column, so it reaches the raw scans and only the newer trips are shuffled. A
-    caller that has already looked up the ``latest`` pickup may pass it.
+    caller that has already looked up the ``latest`` pickup may pass it, and one whose rows come
+    ``grouped`` by the table's period may say so.
 
     A changed model passes its own ``declared`` columns. The table gains the new ones and keeps the
     old ones, and rows read null in the columns that they were written without.
@@ -153,12 +161,12 @@ def merge_fact(
         raise ValueError("the lookback cannot be negative")
     fact = enforce(fact, declared)
     if full_refresh or not table.exists():
-        table.replace(fact)
+        table.replace(fact, grouped=grouped)
         return
     latest = latest or high_water_mark(table)
     newer = F.col("pickup_datetime") > moment(latest) - F.lit(lookback) if latest else F.lit(False)
     if lookback:
-        merge_by_key(table, fact.where(newer), ["trip_id"])
+        merge_by_key(table, fact.where(newer), ["trip_id"], grouped=grouped)
     else:
         # A trip's id includes its pickup time, so none of these can be stored already.
-        table.append(fact.where(newer))
+        table.append(fact.where(newer), grouped=grouped)

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from triplake import files
 from triplake.interval import Interval
-from triplake.operators.joins import flag_matches, with_matches, without_matches
+from triplake.operators.joins import flag_matches, shared_keys, with_matches, without_matches
 from triplake.operators.schemas import stack
 from triplake.session import map_concurrently
+from triplake.sinks.partitioning import labels_in
 from triplake.sinks.table import Snapshot, Table
 
 
@@ -30,43 +31,49 @@ from triplake.sinks.table import Snapshot, Table
 class Merge:
     """What a merge by key left: the table is now ``kept`` plus ``incoming``.
 
-    ``previous`` holds the partitions in which keys matched, as they were before.
+    ``matched`` holds the keys that were stored already, if there were any.
     """
 
     key: Sequence[str]
     kept: Snapshot
     incoming: Snapshot
-    previous: Snapshot
+    matched: DataFrame | None
+    keeps_repeats: bool
 
     def rows_with_action(self, column: str) -> DataFrame:
         """The merged table, with ``column`` saying ``kept``, ``updated`` or ``inserted``."""
-        incoming = self.incoming.read().withColumn(column, F.lit(False))
-        if self.previous.folders:
-            incoming = flag_matches(self.incoming.read(), self.previous.read(), self.key, column)
+        incoming = self.incoming.read()
+        if self.matched is None:
+            incoming = incoming.withColumn(column, F.lit(False))
+        else:
+            incoming = flag_matches(incoming, self.matched, self.key, column, self.keeps_repeats)
         action = F.when(F.col(column), "updated").otherwise("inserted")
         kept = self.kept.read().withColumn(column, F.lit("kept"))
         return stack([incoming.withColumn(column, action), kept])
 
 
-def merge_by_key(table: Table, rows: DataFrame, key: Sequence[str]) -> Merge:
+def merge_by_key(
+    table: Table, rows: DataFrame, key: Sequence[str], *, grouped: bool = False
+) -> Merge:
     """Delete the stored rows whose key occurs in ``rows``, and insert all of ``rows``.
 
     With one row per key this is an upsert that replaces matches whole. Columns that are new to the
     table are added without rewriting older rows, and no stored column is dropped.
 
-    A look at just the keys finds the partitions that have something to delete, so a late row that
-    is merely new never causes an old partition to be rewritten.
+    The two sides' keys are compared once, and all further steps see only those that matched. So a
+    late row that is merely new never causes an old partition to be rewritten.
     """
-    stored, incoming = table.snapshot(), table.write(rows)
-    changed = stored.only(incoming.partitions)
-    if changed.folders:
-        matches = with_matches(changed.read(), incoming.read(), key)
-        changed = changed.only(table.partitions_of(matches))
-    kept = stored.without(changed.partitions)
-    if changed.folders:
-        kept += _write_unmatched(table, changed, incoming.read(), key)
+    kept, incoming, matched = table.snapshot(), table.write(rows, grouped=grouped), None
+    if (touched := kept.only(incoming.partitions)).folders:
+        label = table.label().alias("_partition")
+        sides = (side.read().select(*key, label) for side in (touched, incoming))
+        shared = table.set_aside(shared_keys(*sides))
+        if changed := labels_in(shared.select("_partition")):
+            matched, before = shared.select(*key), kept.only(changed).read()
+            staying = without_matches(before, matched, key, may_crowd=table.keeps_repeats)
+            kept = kept.without(changed) + table.write(staying, drawn_from=before)
     table.publish(kept + incoming)
-    return Merge(key, kept, incoming, changed)
+    return Merge(key, kept, incoming, matched, table.keeps_repeats)
 
 
 def merge_best(
@@ -125,6 +132,8 @@ def replace_interval(
     interval: Interval,
     full_refresh: bool = False,
     progress: Mapping[str, object] | None = None,
+    *,
+    grouped: bool = False,
 ) -> Snapshot:
     """Make ``rows`` the table's content within the interval, and return them as stored.
 
@@ -133,7 +142,7 @@ def replace_interval(
     """
     periods = table.partitioning
     inside = F.expr(interval.holds(periods.time))
-    incoming = merged = table.write(rows.where(inside))
+    incoming = merged = table.write(rows.where(inside), grouped=grouped)
     if not full_refresh:
         stored = table.snapshot()
         kept = stored.without(periods.touched(stored.partitions, interval))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.times import day_of
@@ -67,6 +67,11 @@ class ByPeriod:
         return moment.year, month, moment.day if self.grain == "day" else 1
 
 
+def labels_in(column: DataFrame) -> set[Label]:
+    """The partitions that a one-column frame names. Spark files an empty name with the nulls."""
+    return {label or None for (label,) in column.distinct().collect()}
+
+
 def _calendar_order(label: str) -> tuple[int, ...]:
     """Year, month and day of a label. A faulty clock can write years that ``date`` refuses."""
     return tuple(int(part) for part in label.rsplit("-", 2))

@@ -23,7 +23,7 @@ from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,8 @@ from triplake import files
 from triplake.interval import Interval
 from triplake.operators.schemas import widen
 from triplake.operators.sizes import SALT, Crowds
-from triplake.sinks.partitioning import ByPeriod, ByValue, Label
+from triplake.session import materialize
+from triplake.sinks.partitioning import ByPeriod, ByValue, Label, labels_in
 
 # Spark's folder label for a null partition value.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
@@ -140,20 +141,29 @@ class Table:
         touched = stored.only(self.partitioning.touched(stored.partitions, interval))
         return touched.read().where(interval.holds(self.partitioning.time))
 
+    def label(self) -> Column:
+        """The name of the partition to which a row belongs."""
+        return (self.partitioning.label() if self.partitioning else F.lit(None)).cast("string")
+
     def partitions_of(self, rows: DataFrame) -> set[Label]:
         """The partitions to which the rows belong."""
-        label = self.partitioning.label().cast("string") if self.partitioning else F.lit(None)
-        return {found or None for (found,) in rows.select(label).distinct().collect()}
+        return labels_in(rows.select(self.label()))
+
+    def period(self) -> Column | None:
+        """What rows must be grouped by to be written without a shuffle, if anything."""
+        return self.partitioning.label() if isinstance(self.partitioning, ByPeriod) else None
 
-    def write(self, rows: DataFrame, drawn_from: DataFrame | None = None) -> Snapshot:
+    def write(
+        self, rows: DataFrame, drawn_from: DataFrame | None = None, *, grouped: bool = False
+    ) -> Snapshot:
         """Write rows in the table's layout. They stay invisible until they are published.
 
-        Each period's rows are first brought together, in as many tasks as it needs. If ``rows``
-        are costly to compute, crowds are looked for in the frame that they are ``drawn_from``.
+        Unless they come ``grouped`` by :meth:`period`, each period's rows are first brought
+        together, in as many tasks as it needs. If ``rows`` are costly to compute, crowds are looked
+        for in the frame that they are ``drawn_from``.
         """
-        if not isinstance(self.partitioning, ByPeriod):
+        if grouped or (period := self.period()) is None:
             return self.write_grouped(rows)
-        period = self.partitioning.label()
         placed = rows.withColumn("_period", period)
         if self.keeps_repeats and (crowds := Crowds.find(drawn_from or rows, [period])):
             placed = crowds.salted(placed, [period]).repartition(2 * crowds.tasks, "_period", SALT)
@@ -164,9 +174,7 @@ class Table:
 
     def write_grouped(self, rows: DataFrame) -> Snapshot:
         """Like :meth:`write` without a shuffle, for rows of which each task holds few periods."""
-        folder = files.NewFolder(self.spark, self._data)
-        self._unused_since[folder] = None
-        layout = self.partitioning
+        folder, layout = self._new_folder(), self.partitioning
         by = [layout.name] if layout else []
         arranged = rows.select("*", layout.label().alias(layout.name)) if layout else rows
         if self.cluster_by:
@@ -175,6 +183,10 @@ class Table:
         folders = self._partition_folders(folder.name) if layout else (folder.name,)
         return Snapshot(self.spark, self._data, rows.schema, folders)
 
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """Compute a change's working rows once. They are purged like the rows it supersedes."""
+        return materialize(rows, self._new_folder().path)
+
     def publish(self, snapshot: Snapshot) -> None:
         """Make the snapshot the table's content."""
         listed = {
@@ -189,15 +201,15 @@ class Table:
         if not self.exists():
             self.publish(Snapshot(self.spark, self._data, schema))
 
-    def replace(self, rows: DataFrame) -> Snapshot:
+    def replace(self, rows: DataFrame, *, grouped: bool = False) -> Snapshot:
         """Replace the table's rows and columns. ``rows`` may come from the table itself."""
-        written = self.write(rows)
+        written = self.write(rows, grouped=grouped)
         self.publish(written)
         return written
 
-    def append(self, rows: DataFrame) -> Snapshot:
+    def append(self, rows: DataFrame, *, grouped: bool = False) -> Snapshot:
         """Add rows, and any columns that the table lacks, and return what was added."""
-        written = self.write(rows)
+        written = self.write(rows, grouped=grouped)
         self.add(written)
         return written
 
@@ -231,6 +243,11 @@ class Table:
             found.update(self._partition_folders(write) if write in partly_used else [write])
         return [f"{self._data}/{folder}" for folder in sorted(found.difference(stored.folders))]
 
+    def _new_folder(self) -> files.NewFolder:
+        folder = files.NewFolder(self.spark, self._data)
+        self._unused_since[folder] = None
+        return folder
+
     def _partition_folders(self, write: str) -> tuple[str, ...]:
         names = files.list_names(self.spark, f"{self._data}/{write}")
         return tuple(f"{write}/{name}" for name in names)
