@@ -28,9 +28,9 @@ from triplake.plans.trip_fact import (
 )
 from triplake.services import GREEN, METERED, Service
 from triplake.session import run_concurrently
-from triplake.sinks.check_results import record_checks
+from triplake.sinks.check_results import evaluate_checks, publish_checks, record_checks
 from triplake.sinks.merges import high_water_mark
-from triplake.sinks.table import Table, Warehouse
+from triplake.sinks.table import Snapshot, Table, Warehouse
 from triplake.sources.dataset import Dataset
 
 TARGETS = ("prod", "dev")
@@ -83,11 +83,19 @@ def build_star_schema(
     """Build every table in dependency order, and run the data tests.
 
     Failed tests are reported and drop nothing. Each table changes in one step, so a stopped build
-    only needs to be run again.
+    only needs to be run again. Tests that read no stored table run while the tables are built.
     """
-    build_fact(data, star, full_refresh=full_refresh, lookback=lookback)
-    build_from_fact(data, star)
-    return run_data_tests(data, star)
+
+    def build_and_test() -> Snapshot:
+        build_fact(data, star, full_refresh=full_refresh, lookback=lookback)
+        build_from_fact(data, star)
+        return evaluate_checks(star.test_results, _stored_tests(data, star))
+
+    def test_sources() -> Snapshot:
+        return evaluate_checks(star.test_results, _source_tests(data, star))
+
+    evaluated = run_concurrently(data.spark, build_and_test, test_sources)
+    return publish_checks(star.test_results, *evaluated)
 
 
 def build_fact(
@@ -143,28 +151,7 @@ def run_data_tests(data: Dataset, star: StarSchema) -> CheckReport:
 
     ``int_trips`` is all distinct raw trips, of which an incremental fact may lack some.
     """
-    united = unite_trips(data.trips_by_service(METERED), star.sample)
-    known_zones = [
-        checks.relationships(f"{end}_location_id", data.zones, "locationid")
-        for end in ("pickup", "dropoff")
-    ]
-    suites = {
-        "int_trips": (
-            with_trip_id(distinct_trips(united, [*SAME_TRIP, "total_amount"])),
-            _trip_tests(),
-        ),
-        "fct_trips": (star.fact.read(), [*_trip_tests(), *known_zones]),
-        "stage_green_trips": (
-            stage_trips(data.trips(GREEN), GREEN, star.sample),
-            [checks.not_null("vendor_id"), checks.not_null("pickup_datetime")],
-        ),
-        "taxi_zones": (data.zones, checks.primary_key("locationid")),
-        "vendor_dimension": (star.vendors.read(), checks.primary_key("vendor_id")),
-        "payment_descriptions": (data.payment_descriptions, checks.primary_key("payment_type")),
-        "monthly_zone_revenue": (star.mart.read(), _mart_tests()),
-    }
-    results = [run_checks(name, rows, tests) for name, (rows, tests) in suites.items()]
-    return record_checks(star.test_results, results)
+    return record_checks(star.test_results, _source_tests(data, star) + _stored_tests(data, star))
 
 
 def source_freshness(
@@ -194,6 +181,32 @@ def _trips_within_lookback(
     return {service: trips.where(picked_up) for service, trips in recent.items()}
 
 
+def _source_tests(data: Dataset, star: StarSchema) -> list[DataFrame]:
+    united = unite_trips(data.trips_by_service(METERED), star.sample)
+    trips = with_trip_id(distinct_trips(united, [*SAME_TRIP, "total_amount"]))
+    green = stage_trips(data.trips(GREEN), GREEN, star.sample)
+    identified = [checks.not_null("vendor_id"), checks.not_null("pickup_datetime")]
+    payments = data.payment_descriptions
+    return [
+        run_checks("int_trips", trips, _trip_tests()),
+        run_checks("stage_green_trips", green, identified),
+        run_checks("taxi_zones", data.zones, checks.primary_key("locationid")),
+        run_checks("payment_descriptions", payments, checks.primary_key("payment_type")),
+    ]
+
+
+def _stored_tests(data: Dataset, star: StarSchema) -> list[DataFrame]:
+    known_zones = [
+        checks.relationships(f"{end}_location_id", data.zones, "locationid")
+        for end in ("pickup", "dropoff")
+    ]
+    return [
+        run_checks("fct_trips", star.fact.read(), [*_trip_tests(), *known_zones]),
+        run_checks("vendor_dimension", star.vendors.read(), checks.primary_key("vendor_id")),
+        run_checks("monthly_zone_revenue", star.mart.read(), _mart_tests()),
+    ]
+
+
 def _known_service() -> Check:
     return checks.accepted_values("service_type", [service.label for service in METERED])
 

@@ -13,5 +13,14 @@ from triplake.sinks.table import Snapshot, Table
 
 def record_checks(table: Table, results: Sequence[DataFrame]) -> CheckReport:
     """Evaluate several tables' checks side by side, and make their results the table's content."""
-    table.publish(Snapshot.union(map_concurrently(table.spark, table.write, results)))
+    return publish_checks(table, evaluate_checks(table, results))
+
+
+def evaluate_checks(table: Table, results: Sequence[DataFrame]) -> Snapshot:
+    """Write several tables' results side by side. They stay invisible until they are published."""
+    return Snapshot.union(map_concurrently(table.spark, table.write, results))
+
+
+def publish_checks(table: Table, *evaluated: Snapshot) -> CheckReport:
+    table.publish(Snapshot.union(evaluated))
     return CheckReport.of(table.read())
