@@ -1,7 +1,7 @@
 """Iterative algorithms over a directed graph: a frame of ``source``, ``target`` and ``weight``.
 
 A pass takes several steps and is then written to shared storage, which keeps plans short and
-survives the loss of executors.
+survives the loss of executors. Only the result stays there.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.files import temporary_tables
 from triplake.operators.joins import broadcast_if_small
 from triplake.operators.schemas import stack
 from triplake.session import materialize
@@ -37,20 +38,22 @@ def page_rank(
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     if not node_count:
         return scores
-    moves = broadcast_if_small(materialize(_moves(nodes, edges, damping, node_count)))
-    tasks = math.ceil(moves.count() / _MOVES_PER_TASK)
-    # A step's change evolves just as the scores do, so it is carried along and needs no join.
-    started = _walk(scores.withColumn("change", F.col("score")), moves)
-    scores = stack([started, scores.select("node", (-F.col("score")).alias("change"))])
-    change = float("inf")
-    while change > tolerance:
-        scores = scores.repartition(tasks, "node")
-        for _ in range(_WALK_STEPS_PER_PASS):
-            scores = _walk(scores, moves)
-        scores = materialize(scores)
-        on_nodes = F.sum(F.when(F.col("node").isNotNull(), F.col("score")))
-        change, total = scores.agg(F.sum(F.abs("change")), on_nodes).first()
-    return scores.where("node IS NOT NULL").select("node", (F.col("score") / total).alias("score"))
+    with temporary_tables(nodes.sparkSession) as keep:
+        moves = broadcast_if_small(keep(_moves(nodes, edges, damping, node_count)))
+        tasks = math.ceil(moves.count() / _MOVES_PER_TASK)
+        # A step's change evolves just as the scores do, so it is carried along and needs no join.
+        started = _walk(scores.withColumn("change", F.col("score")), moves)
+        scores = stack([started, scores.select("node", (-F.col("score")).alias("change"))])
+        change = float("inf")
+        while change > tolerance:
+            scores = scores.repartition(tasks, "node")
+            for _ in range(_WALK_STEPS_PER_PASS):
+                scores = _walk(scores, moves)
+            scores = keep(scores)
+            on_nodes = F.sum(F.when(F.col("node").isNotNull(), F.col("score")))
+            change, total = scores.agg(F.sum(F.abs("change")), on_nodes).first()
+        share = (F.col("score") / total).alias("score")
+        return materialize(scores.where("node IS NOT NULL").select("node", share))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -63,25 +66,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = edges.select("source", "target", cost.alias("cost"), F.lit(True).alias("new"))
     extend = paths.selectExpr("source AS target", "new", "target AS next", "cost AS extra")
     stay = edges.selectExpr("target", "explode(array(true, false)) AS new", "target AS next")
-    onward = broadcast_if_small(materialize(stack([extend, stay.distinct()])))
     known = F.min(F.when(F.col("extra").isNull(), F.col("cost")))
     best = F.least(known, F.min(F.col("cost") + F.col("extra")))
-    while not paths.where("new").isEmpty():
-        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
-        for _ in range(_PATH_STEPS_PER_PASS):
-            paths = (
-                paths.join(onward, ["target", "new"])
-                .where("source != next")
-                .groupBy("source", F.col("next").alias("target"))
-                .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("new"))
-            )
-        paths = materialize(paths)
-    return paths.select(
-        "source",
-        "target",
-        F.shiftright("cost", _EDGE_COUNT_BITS).alias("weight"),
-        (F.col("cost") % (1 << _EDGE_COUNT_BITS)).cast("int").alias("edges"),
-    )
+    with temporary_tables(edges.sparkSession) as keep:
+        onward = broadcast_if_small(keep(stack([extend, stay.distinct()])))
+        while not paths.where("new").isEmpty():
+            paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+            for _ in range(_PATH_STEPS_PER_PASS):
+                paths = (
+                    paths.join(onward, ["target", "new"])
+                    .where("source != next")
+                    .groupBy("source", F.col("next").alias("target"))
+                    .agg(best.alias("cost"), (~best.eqNullSafe(known)).alias("new"))
+                )
+            paths = keep(paths)
+        weight = F.shiftright("cost", _EDGE_COUNT_BITS).alias("weight")
+        edge_count = (F.col("cost") % (1 << _EDGE_COUNT_BITS)).cast("int").alias("edges")
+        return materialize(paths.select("source", "target", weight, edge_count))
 
 
 def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
