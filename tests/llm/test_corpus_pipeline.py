@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import corpus_pipeline
-from tests.helpers import column, frame
+from tests.helpers import bag, column, frame
 from tests.llm.corpus import AWKWARD, documents, prose
+from triplake.operators import joins
 from triplake.session import materialize
 
 QUESTION = prose(99, 30)
@@ -50,5 +51,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert texts[14] == redacted.text and texts.keys() == {row.doc_id for row in docs.collect()}
 
 
+def test_the_stream_is_the_same_when_nothing_fits_a_broadcast(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, tmp_path, documents(spark, DOCS))
+    expected = bag(corpus_pipeline.run(spark, folder))
+    monkeypatch.setattr(joins, "is_small", lambda rows: False)
+    assert expected and bag(corpus_pipeline.run(spark, folder)) == expected
+
+
 def test_an_empty_corpus_gives_an_empty_stream(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).isEmpty()

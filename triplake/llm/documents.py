@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import broadcast_if_small
+from triplake.operators.joins import broadcast_if_small, spread_join
+from triplake.operators.sizes import Crowds
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -35,22 +36,30 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Add each document's one row of ``findings``, if it has any, as a struct under a new name."""
-    name = f"_{uuid.uuid4().hex}"
-    packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
-    return docs.join(packed, key_of(docs) == F.col(name)["doc"], "left"), name
+    joined = _by_key(docs, findings, "left")
+    return joined, joined.columns[-1]
 
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose key is not in the column ``doc`` of ``listed``."""
-    return _by_key(docs, listed, "left_anti")
+    return _by_key(docs, listed.select("doc"), "left_anti")
 
 
 def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose key is in the column ``doc`` of ``listed``."""
-    return _by_key(docs, listed, "left_semi")
+    return _by_key(docs, listed.select("doc"), "left_semi")
+
 
+def _by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join the findings, as one struct, to the documents. A row's many repeats are salted.
 
-def _by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    A key can only be crowded where its id is, so most tables are cleared without reading a text.
+    """
     name = f"_{uuid.uuid4().hex}"
-    keys = broadcast_if_small(listed.select(F.col("doc").alias(name)))
-    return docs.join(keys, key_of(docs) == F.col(name), how)
+    found = F.struct("*").alias(name)
+    if Crowds.find(docs, [id_of(docs)]):
+        rows = docs.select(key_of(docs).alias("doc"), F.struct("*").alias("row"))
+        joined = spread_join(rows, findings.select("doc", found), ["doc"], how)
+        return joined.select("row.*", *joined.drop(*rows.columns).columns)
+    packed = broadcast_if_small(findings).select(found)
+    return docs.join(packed, key_of(docs) == F.col(name)["doc"], how)

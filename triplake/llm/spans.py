@@ -79,7 +79,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("runs")
     joined, findings = with_findings(docs, runs.groupBy("doc").agg(listed))
     found = F.col(findings)["runs"]
-    text = F.when(found.isNull(), docs["text"]).otherwise(_replaced(docs["text"], found))
+    text = F.when(found.isNull(), joined["text"]).otherwise(_replaced(joined["text"], found))
     return joined.withColumn("text", text).drop(findings)
 
 
