@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm.corpus import AWKWARD, documents, prose
-from triplake.llm.mixing import mix_sources, pfair_period
+from triplake.llm import pfair
+from triplake.llm.mixing import mix_sources
+from triplake.llm.pfair import Pfair
 from triplake.session import settings
 
 DOCS = [(n, prose(n, 5 + n % 40)) for n in range(300)]
@@ -44,7 +46,34 @@ def test_a_period_keeps_every_source_within_one_block_of_its_share(seed):
     chance = random.Random(seed)
     turns = [chance.choice([1, 1, 2, 3, 7, 40]) for _ in range(chance.randint(1, 12))]
     shares = {source: Fraction(own, sum(turns)) for source, own in enumerate(turns)}
-    assert greatest_lag(pfair_period(turns) * 2, shares) < 1
+    schedule = [turn.number for turn in Pfair.of(turns).turns(0, 2 * sum(turns))]
+    assert greatest_lag(schedule, shares) < 1
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_range_of_slots_is_the_same_when_it_is_worked_out_alone(seed):
+    chance = random.Random(seed)
+    schedule = Pfair.of([chance.random() ** 4 for _ in range(chance.randint(1, 12))])
+    whole = list(schedule.turns(0, 400))
+    assert all(list(schedule.turns(at, at + 5)) == whole[at : at + 5] for at in range(395))
+
+
+def test_no_error_builds_up_over_a_trillion_slots():
+    weights = [Fraction("0.61803398875"), Fraction("0.38190601125"), Fraction("0.00006")]
+    turns = list(Pfair.of(list(map(float, weights))).turns(10**12, 10**12 + 40_000))
+    assert {turn.number for turn in turns} == {0, 1, 2}
+    for slot, number, block, _, _ in turns:
+        assert weights[number] * slot - 1 < block < weights[number] * (slot + 1)
+
+
+def test_weights_are_not_rounded_however_uneven(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "SLOTS_PER_RANGE", 1)
+    shares = {"0": Fraction("0.66661"), "1": Fraction("0.33333"), "2": Fraction("0.00006")}
+    docs = documents(spark, DOCS[:3]).withColumn("source", F.col("doc_id"))
+    weights = {source: float(share) for source, share in shares.items()}
+    stream = mix_sources(docs, weights, total_chars=60_000, block_chars=1)
+    slots, sources = zip(*sorted(stream.select("slot", "source").collect()))
+    assert slots == tuple(range(60_000)) and greatest_lag(sources, shares) < 1
 
 
 def test_every_beginning_of_the_stream_has_the_target_weights(stream):
@@ -87,3 +116,4 @@ def test_default_weights_temper_large_sources(spark):
 
 def test_an_empty_table_gives_an_empty_stream(spark):
     assert mix_sources(documents(spark, [])).isEmpty()
+    assert mix_sources(documents(spark, []), total_chars=100).isEmpty()

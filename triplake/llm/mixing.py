@@ -1,37 +1,31 @@
 """Interleaving sources so that every beginning of the training stream has the target weights.
 
-Each source's texts are laid end to end in a shuffled order and cut into blocks of equal size. Under
-Pfair scheduling (Baruah and others, 1996), block ``j`` of a source with weight ``w`` is released at
-slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Filling each slot with the
-released block whose deadline is earliest meets all deadlines. So after any number of slots, every
-source is less than one block away from its share.
-
-The schedule repeats with a period that depends only on the weights. One period is worked out up
-front, and Spark derives each block's slot from it by arithmetic, in parallel.
+Each source's texts are laid end to end in a shuffled order and cut into blocks of equal size. A
+Pfair schedule gives each block its slot, and keeps every source within one block of its share.
+
+The whole stream is planned on the documents' keys and lengths. The texts join that plan at the end,
+so they are shuffled once, or twice if some row is repeated so often that it has to be salted.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.documents import id_of
-from triplake.operators.joins import broadcast_if_small
+from triplake.files import Keep, temporary_tables
+from triplake.llm.documents import key_of, keyed_texts
+from triplake.llm.pfair import Pfair
+from triplake.operators.joins import broadcast_if_small, salted_join
+from triplake.operators.sizes import Crowds
 from triplake.session import materialize, shuffle_partitions
 
-# Weights that need a longer period are rounded to this many parts, and to at least one.
-LONGEST_EXACT_PERIOD = 10_000
-
 Source = str | None
 
+_PLAN = "slot offset source weight block release deadline epoch".split()
+
 
 def mix_sources(
     docs: DataFrame,
@@ -44,9 +38,9 @@ def mix_sources(
     """Pack the texts into a stream of blocks, each from one ``source``, in the target weights.
 
     Without ``weights``, a source's weight is its size to the power ``exponent``, which tempers
-    large sources. The stream is ``total_chars`` long, by default as long as the weighted sources
-    together, rounded up to whole blocks. A source with more than its share contributes a random
-    part; one with less starts over in a new ``epoch``.
+    large sources. Weights are never rounded. The stream is ``total_chars`` long, by default as long
+    as the weighted sources together, rounded up to whole blocks. A source with more than its share
+    contributes a random part; one with less starts over in a new ``epoch``.
 
     Returns a row per piece of a document in a block. Sorting by ``slot`` and ``offset`` gives the
     stream. ``text`` is the document's characters from ``start`` to ``end``. ``block`` counts within
@@ -56,97 +50,86 @@ def mix_sources(
     Repeated rows are each packed. Sources without a positive weight, or without text, are left out
     and the others share the stream. Equal deadlines go to the source whose name sorts first.
     """
-    if block_chars < 1 or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError("need a positive block size, and no negative weight")
-    laid_out, sizes = _lay_out(docs, seed)
-    if weights is None:
-        weights = {source: size**exponent for source, size in sizes.items()}
-    sources = sorted(filter(weights.get, sizes), key=lambda name: (name is None, name))
-    turns = _whole_parts([weights[source] for source in sources])
-    period = pfair_period(turns)
-    if total_chars is None:
-        total_chars = sum(sizes[source] for source in sources)
-    periods, rest = divmod(-(-total_chars // block_chars), len(period) or 1)
-    last_turns = Counter(period[:rest])
-    plans = [
-        (source, sizes[source], own, (periods * own + last_turns[number]) * block_chars)
-        for number, (source, own) in enumerate(zip(sources, turns))
-    ]
-    counters = [count() for _ in sources]
-    slots = [(sources[number], next(counters[number]), at) for at, number in enumerate(period)]
-
+    if block_chars < 1 or min([total_chars or 0, *(weights or {}).values()]) < 0:
+        raise ValueError("need a positive block size, and no negative length or weight")
     spark = docs.sparkSession
-    planned = laid_out.join(_by_origin(spark, plans, "size", "turns", "quota"), "origin")
-    pieces = _cut_into_blocks(planned, block_chars).withColumn("turn", F.expr("block % turns"))
-    return pieces.join(_by_origin(spark, slots, "turn", "phase"), ["origin", "turn"]).selectExpr(
-        f"block DIV turns * {len(period)} + phase AS slot",
-        f"position + start - block * {block_chars} AS offset",
-        "origin.source",
-        f"turns / {len(period)} AS weight",
-        "block",
-        f"block * {len(period)} DIV turns AS release",
-        f"((block + 1) * {len(period)} + turns - 1) DIV turns AS deadline",
-        "epoch",
-        "doc_id",
-        "start",
-        "end",
-        "substring(text, start + 1, end - start) AS text",
+    with temporary_tables(spark) as keep:
+        entries, texts = keep(_entries(docs, seed)), keyed_texts(docs)
+        if not entries.groupBy("doc").count().where("count > 1").isEmpty():
+            entries, texts = _scatter_crowds(entries, keep), texts.dropDuplicates(["doc"])
+        sizes = dict(entries.groupBy("origin.source").sum("length").collect())
+        if weights is None:
+            weights = {source: size**exponent for source, size in sizes.items()}
+        sources = sorted(filter(weights.get, sizes), key=lambda name: (name is None, name))
+        sizes = {source: sizes[source] for source in sources}
+        if total_chars is None or not sources:
+            total_chars = sum(sizes.values())
+        slots = -(-total_chars // block_chars)
+        schedule = Pfair.of([weights[source] for source in sources])
+
+        laid_out = _lay_out(entries, _quotas(spark, sizes, schedule, slots))
+        turns = schedule.table(spark, slots, shuffle_partitions(spark)).hint("merge")
+        pieces = _cut_into_blocks(laid_out, block_chars).join(turns, ["number", "block"])
+        pieces = pieces.withColumn("source", F.col("origin.source"))
+        plan = materialize(pieces.select(*_PLAN, "doc", "start", "end"))
+    return salted_join(plan, texts.hint("merge"), ["doc"]).selectExpr(
+        *_PLAN, "doc.doc_id", "start", "end", "substring(text, start + 1, end - start) AS text"
     )
 
 
-def pfair_period(turns: Sequence[int]) -> list[int]:
-    """The source of each slot in one period, in which source ``i`` gets ``turns[i]`` slots."""
-    length, schedule = sum(turns), []
-    waiting, released = [(0, source, 0) for source in range(len(turns))], []
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * length // turns[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        heapq.heappush(waiting, ((block + 1) * length // turns[source], source, block + 1))
-        schedule.append(source)
-    return schedule
+def _entries(docs: DataFrame, seed: int) -> DataFrame:
+    """Each text's key, source and length, and the ``draw`` that places it within its source."""
+    # Within a struct, a null source joins like any other.
+    origin = F.struct(docs["source"].cast("string").alias("source")).alias("origin")
+    length = F.length(docs["text"]).alias("length")
+    entries = docs.where(docs["text"] != "").select(key_of(docs).alias("doc"), origin, length)
+    return entries.withColumn("draw", F.xxhash64("doc", F.lit(seed)))
 
 
-def _whole_parts(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportions of the weights, as those are written."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    shares = [weight / total for weight in exact]
-    parts = min(math.lcm(*(share.denominator for share in shares)), LONGEST_EXACT_PERIOD)
-    return [max(round(share * parts), 1) for share in shares]
+def _scatter_crowds(entries: DataFrame, keep: Keep) -> DataFrame:
+    """Give each copy of a much repeated row its own draw. Storing the draws makes them final."""
+    if not (crowds := Crowds.find(entries, ["draw"])):
+        return entries
+    own = F.when(crowds.include(["draw"]), F.xxhash64("draw", F.monotonically_increasing_id()))
+    return keep(entries.withColumn("draw", F.coalesce(own, "draw")))
 
 
-def _lay_out(docs: DataFrame, seed: int) -> tuple[DataFrame, dict[Source, int]]:
-    """Each text with the characters ``before`` it in its source, and the size of each source.
+def _lay_out(entries: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add the number of characters that come ``before`` each text in its source, and the quota.
 
-    The shuffled order is cut into stretches, whose totals are known beforehand. So a source that
-    holds most of the corpus is still numbered by many tasks, and the texts are shuffled once.
+    The shuffled order is cut into stretches, whose totals are summed up first. So a source that
+    holds most of the corpus is still numbered by many tasks.
     """
-    draw = F.xxhash64(docs["doc_id"], docs["text"], F.lit(seed))
-    stretch_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
-    # Within a struct, a null source joins like any other.
-    rows = docs.where(docs["text"] != "").select(
-        F.struct(docs["source"].cast("string").alias("source")).alias("origin"),
-        F.shiftright(draw, 64 - stretch_bits).alias("stretch"),
-        draw.alias("draw"),
-        id_of(docs),
-        "text",
-        F.length("text").alias("length"),
-    )
-    totals = materialize(rows.groupBy("origin", "stretch").agg(F.sum("length").alias("length")))
-    sizes = dict(totals.groupBy("origin.source").sum("length").collect())
 
     def length_before(group: Sequence[str], *order: str) -> Column:
         ordered = Window.partitionBy(*group).orderBy(*order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("length").over(so_far) - F.col("length")
 
+    stretch_bits = (4 * shuffle_partitions(entries.sparkSession)).bit_length()
+    rows = entries.withColumn("stretch", F.shiftright("draw", 64 - stretch_bits))
     key = ["origin", "stretch"]
+    totals = rows.groupBy(*key).agg(F.sum("length").alias("length"))
     carried = totals.select(*key, length_before(["origin"], "stretch").alias("carried"))
-    before = F.col("carried") + length_before(key, "draw", "doc_id")
-    return rows.join(carried.hint("shuffle_hash"), key).withColumn("before", before), sizes
+    before = F.col("carried") + length_before(key, "draw", "doc")
+    stretches = carried.join(broadcast_if_small(quotas), "origin")
+    return rows.join(stretches.hint("shuffle_hash"), key).withColumn("before", before)
+
+
+def _quotas(
+    spark: SparkSession, sizes: Mapping[Source, int], schedule: Pfair, slots: int
+) -> DataFrame:
+    """Each source's ``number``, ``size`` and ``weight``, and the most ``blocks`` it can get."""
+    numbers = range(len(sizes))
+    columns = {
+        "source": pa.array(list(sizes), pa.string()),
+        "number": pa.array(numbers, pa.int64()),
+        "size": pa.array(list(sizes.values()), pa.int64()),
+        "weight": pa.array([part / schedule.period for part in schedule.parts], pa.float64()),
+        "blocks": pa.array([schedule.blocks_released(each, slots) for each in numbers], pa.int64()),
+    }
+    quotas = spark.createDataFrame(pa.table(columns))
+    return quotas.withColumn("origin", F.struct("source")).drop("source")
 
 
 def _cut_into_blocks(rows: DataFrame, block_chars: int) -> DataFrame:
@@ -154,18 +137,12 @@ def _cut_into_blocks(rows: DataFrame, block_chars: int) -> DataFrame:
     last = "least(position + length, quota) - 1"
     blocks = f"sequence(position DIV {block_chars}, ({last}) DIV {block_chars})"
     return (
-        rows.where("before < quota")
+        rows.withColumn("quota", F.col("blocks") * block_chars)
+        .where("before < quota")
         .withColumn("epoch", F.expr("explode(sequence(0L, (quota - before - 1) DIV size))"))
         .withColumn("position", F.expr("epoch * size + before"))
         .withColumn("block", F.expr(f"explode({blocks})"))
         .withColumn("start", F.expr(f"greatest(block * {block_chars} - position, 0)"))
         .withColumn("end", F.expr(f"least((block + 1) * {block_chars} - position, length)"))
+        .withColumn("offset", F.expr(f"position + start - block * {block_chars}"))
     )
-
-
-def _by_origin(spark: SparkSession, rows: Sequence[tuple], *numbers: str) -> DataFrame:
-    """Rows of a source and some whole numbers, ready to be joined on ``origin``."""
-    schema = pa.schema([("source", pa.string()), *((name, pa.int64()) for name in numbers)])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    listed = spark.createDataFrame(table).select(F.struct("source").alias("origin"), *numbers)
-    return broadcast_if_small(listed)
