@@ -87,7 +87,7 @@ def find_contamination(
         probes = keep(texts.mapInArrow(partial(_probe, _bloom_filter(prefixes), overlap), _PROBES))
         found = keep(_occurrences(probes.where("shingle IS NOT NULL"), prefixes))
         lengths = probes.where("shingle IS NULL").select("doc", "n_words")
-        return materialize(_report(lengths, found, windows, overlap))
+        return materialize(_report(lengths, keep(_findings(found, windows)), overlap))
 
 
 def drop_contaminated(
@@ -151,19 +151,22 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return contained.select("doc", "start", "end", "window")
 
 
-def _report(
-    lengths: DataFrame, found: DataFrame, windows: DataFrame, overlap: Overlap
-) -> DataFrame:
-    hits = merge_overlaps(found.drop("window")).groupBy("doc")
+def _findings(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each document's hits and items. Those of a repeated row collapse before they are shuffled."""
+    hits = merge_overlaps(found.drop("window").distinct()).groupBy("doc")
     hits = hits.agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("hits"),
     )
     items = spread_join(found.select("doc", "window"), windows, ["window"]).groupBy("doc")
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return hits.join(items.hint("merge"), "doc")
+
+
+def _report(lengths: DataFrame, findings: DataFrame, overlap: Overlap) -> DataFrame:
     n_hit = F.coalesce("n_hit", F.lit(0))
     contaminated = (n_hit > 0) & (100 * n_hit >= overlap.min_hit_percent * F.col("n_words"))
-    return lengths.join(hits.join(items, "doc"), "doc", "left").select(
+    return spread_join(lengths, findings, ["doc"], "left").select(
         "doc",
         "doc.doc_id",
         "n_words",

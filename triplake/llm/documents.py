@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.joins import broadcast_if_small, spread_join
+from triplake.operators.joins import broadcast_if_small, salted_join, spread_join
 from triplake.operators.sizes import Crowds
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -29,9 +29,9 @@ def key_of(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(text_of(docs))).cast(KEY_TYPE)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The columns ``doc`` and ``text``, neither of them null."""
-    return docs.select(key_of(docs).alias("doc"), text_of(docs).alias("text"))
+def keyed_texts(docs: DataFrame, *further: Column) -> DataFrame:
+    """The columns ``doc`` and ``text``, neither of them null, and any ``further`` ones."""
+    return docs.select(key_of(docs).alias("doc"), text_of(docs).alias("text"), *further)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
@@ -40,6 +40,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     return joined, joined.columns[-1]
 
 
+def findings_per_row(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row's key ``doc`` with its one row of ``findings``, or nulls. No text is shuffled."""
+    keys = keyed_texts(docs).select("doc")
+    if _has_crowded_id(docs):
+        return salted_join(keys, findings, ["doc"], "left")
+    return keys.join(findings, "doc", "left")
+
+
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose key is not in the column ``doc`` of ``listed``."""
     return _by_key(docs, listed.select("doc"), "left_anti")
@@ -50,14 +58,16 @@ def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _by_key(docs, listed.select("doc"), "left_semi")
 
 
-def _by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join the findings, as one struct, to the documents. A row's many repeats are salted.
+def _has_crowded_id(docs: DataFrame) -> bool:
+    """A key can only be crowded where its id is, so this need not read any text."""
+    return bool(Crowds.find(docs, [id_of(docs)]))
 
-    A key can only be crowded where its id is, so most tables are cleared without reading a text.
-    """
+
+def _by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join the findings, as one struct, to the documents. A row's many repeats are salted."""
     name = f"_{uuid.uuid4().hex}"
     found = F.struct("*").alias(name)
-    if Crowds.find(docs, [id_of(docs)]):
+    if _has_crowded_id(docs):
         rows = docs.select(key_of(docs).alias("doc"), F.struct("*").alias("row"))
         joined = spread_join(rows, findings.select("doc", found), ["doc"], how)
         return joined.select("row.*", *joined.drop(*rows.columns).columns)

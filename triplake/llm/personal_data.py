@@ -102,7 +102,10 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrappin
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """The seeds, and the candidates that overlap none, each with its instance and patterns."""
+    """The seeds, and the candidates that overlap none, each with its instance and patterns.
+
+    Those of a repeated row collapse before a document's mentions are brought together.
+    """
     texts = keyed_texts(docs).where(F.col("text").rlike("[0-9@]"))
     is_seed = F.col("kind") != CANDIDATE.kind
     before, after = (
@@ -113,14 +116,14 @@ def _mentions(docs: DataFrame) -> DataFrame:
     instance = F.xxhash64("value", is_seed).alias("instance")
     described = found.select(
         "doc", "kind", "start", "end", is_seed.alias("is_seed"), instance, _patterns()
-    )
+    ).distinct()
 
     in_document = Window.partitionBy("doc")
     seeds_reach = F.max(F.when(is_seed, F.col("end"))).over(in_document.orderBy("start"))
     next_seed = F.min(F.when(is_seed, F.col("start"))).over(in_document.orderBy(F.desc("start")))
     overlaps = (seeds_reach > F.col("start")) | (next_seed < F.col("end"))
     placed = described.withColumn("overlaps", overlaps.eqNullSafe(True))
-    return placed.where(is_seed | ~F.col("overlaps")).drop("overlaps").distinct()
+    return placed.where(is_seed | ~F.col("overlaps")).drop("overlaps")
 
 
 def _patterns() -> Column:

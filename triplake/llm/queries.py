@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm import personal_data, secret_scan
 from triplake.llm.decontamination import find_contamination
-from triplake.llm.documents import keyed_texts
+from triplake.llm.documents import findings_per_row
 from triplake.llm.mixing import mix_sources
 from triplake.llm.near_duplicates import near_duplicate_classes
 from triplake.llm.quality_classifier import classify_quality
@@ -143,6 +143,5 @@ def _span_report(
         listing(F.when(rank <= len(base), entry)).alias("base"),
         listing(entry).alias("spans"),
     )
-    report = keyed_texts(docs).select("doc").join(found, "doc", "left")
-    filled = report.fillna(0, list(counts)).fillna("", ["base", "spans"])
+    filled = findings_per_row(docs, found).fillna(0, list(counts)).fillna("", ["base", "spans"])
     return filled.select("doc.doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

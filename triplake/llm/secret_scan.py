@@ -14,10 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.documents import key_of, keyed_texts
+from triplake.llm.documents import key_of, keyed_texts, with_findings
 from triplake.llm.spans import Detector, detect
 from triplake.llm.trigram_queries import ANYTHING, Query, trigram_query
-from triplake.operators.joins import broadcast_if_small
 from triplake.session import materialize
 
 _ASSIGNMENT = (
@@ -63,13 +62,15 @@ def find_secrets(
     if not rules or len(queries) < len(rules):
         raise ValueError("need at least one rule, and a different kind for each")
     indexed = {kind: query for kind, query in queries.items() if query != ANYTHING}
-    texts, found = keyed_texts(docs), []
+    found = []
     if indexed:
-        chosen = texts.join(broadcast_if_small(_candidates(docs, indexed, postings)), "doc")
+        joined, candidate = with_findings(docs, _candidates(docs, indexed, postings))
+        kinds = F.col(candidate)["kinds"].alias("kinds")
+        chosen = keyed_texts(joined, kinds).where("kinds IS NOT NULL")
         verified = [rule for rule in rules if rule.kind in indexed]
         found.append(detect(chosen, verified, lambda rule: F.array_contains("kinds", rule.kind)))
     if unindexed := [rule for rule in rules if rule.kind not in indexed]:
-        found.append(detect(texts, unindexed))
+        found.append(detect(keyed_texts(docs), unindexed))
     return reduce(DataFrame.union, found).select("doc", "kind", "start", "end").distinct()
 
 
