@@ -202,6 +202,17 @@ def test_new_trips_and_older_versions_rewrite_no_stored_file(spark, tmp_path, wa
     assert len(kept) == 2 and column(stored, "extracted_at") == [at("2021-02-01")] * 2
 
 
+def test_a_correction_rewrites_only_its_own_day(spark, tmp_path, warehouse):
+    folder, files = str(tmp_path / "arriving"), []
+    for fetch, days in [("2021-01-01", (24, 25, 26)), ("2021-02-01", (25,))]:
+        versions = [trip(FHV, f"2020-12-{day}", extracted_at=at(fetch)) for day in days]
+        raw_trips(spark, FHV, versions).write.mode("append").parquet(folder)
+        arriving = topics.raw_trip_stream(spark, folder, FHV)
+        stored = archives.latest_trips_job(arriving, warehouse, FHV, None).drain()
+        files.append(set(stored.inputFiles()))
+    assert len(files[0] & files[1]) == 2 and stored.count() == 3
+
+
 def test_a_replay_has_its_instalments_in_order_even_if_most_trips_share_a_time(spark, warehouse):
     days, sent = [3, *[1] * 20, 2], []
     rows = [trip(GREEN, f"2025-10-0{day}", dropoff_datetime=START) for day in days]

@@ -63,9 +63,12 @@ def latest_trips_job(
     """Keep the latest version of each trip while a service's raw files stream in.
 
     Arriving and stored versions compete under the same order, so the table does not depend on how
-    the stream is ordered, split or replayed.
+    the stream is ordered, split or replayed. A new table is partitioned by day, so a correction
+    rewrites only its own day. An existing one keeps its periods.
     """
-    table = warehouse.table(f"latest_{service.name}_trips", "pickup_datetime")
+    table = warehouse.table(f"latest_{service.name}_trips", "pickup_datetime", "day")
+    if table.exists():
+        table = Table.open(table.spark, table.path)
     trips = with_standard_names(arriving)
     table.create_if_absent(latest_trips(trips, service, payment_names).schema)
 
