@@ -6,7 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.helpers import trip, trips
 from triplake import files
+from triplake.plans.merge_loads import backfill
+from triplake.services import GREEN
 from triplake.session import materialize, scratch_space, settings, tune
 
 SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -38,6 +41,12 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark):
     assert not files.exists(spark, folder) and neighbour.count() == 3
 
 
+def test_a_backfill_leaves_nothing_in_the_shared_folder(spark, warehouse):
+    before = files.list_names(spark, scratch_space(spark))
+    backfill(warehouse, {GREEN: trips(spark, GREEN, [trip(GREEN, "2021-01-01")])})
+    assert files.list_names(spark, scratch_space(spark)) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

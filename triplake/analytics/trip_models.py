@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.analytics import plausible
+from triplake.files import temporary_tables
 from triplake.functions.columns import all_present, clamp
 from triplake.operators.joins import broadcast_if_small, look_up
 from triplake.session import materialize
@@ -106,13 +107,14 @@ def _with_expected(
     """
     described, known = examples.withColumns(dict(features)), F.when(_trains(), label)
     summary = F.count(known).alias("weight"), F.avg(known).alias("label")
-    cells = materialize(described.groupBy(*features).agg(*summary).hint("rebalance"))
-    example_count = cells.agg(F.sum("weight")).first()[0]
-    if not example_count:
-        return examples.withColumn("expected", F.lit(None).cast("double"))
-    model = _linear_model(cells.select(*features), family, _PENALTY_EXAMPLES / example_count)
-    scored = model.fit(cells.where("weight > 0")).transform(cells)
-    expected = materialize(scored.select(*features, "expected"))
+    with temporary_tables(examples.sparkSession) as keep:
+        cells = keep(described.groupBy(*features).agg(*summary).hint("rebalance"))
+        example_count = cells.agg(F.sum("weight")).first()[0]
+        if not example_count:
+            return examples.withColumn("expected", F.lit(None).cast("double"))
+        model = _linear_model(cells.select(*features), family, _PENALTY_EXAMPLES / example_count)
+        scored = model.fit(cells.where("weight > 0")).transform(cells)
+        expected = materialize(scored.select(*features, "expected"))
     return described.join(broadcast_if_small(expected), list(features))
 
 

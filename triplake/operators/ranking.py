@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.files import Keep
 from triplake.functions.columns import ColumnOrName, as_column
 from triplake.operators.joins import spread_join
 from triplake.operators.sizes import SALT, Crowds
@@ -51,19 +52,23 @@ def one_row_per_key(
 
 
 def first_rows_per_key(
-    rows: DataFrame, key: str, order: Sequence[str], part_of_key: ColumnOrName | None = None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    part_of_key: ColumnOrName | None = None,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """For each non-null ``key``, all the rows that tie for first place in ascending ``order``.
 
     A crowded key is salted, so that no task sees all of its rows. Its first place is therefore
-    settled beforehand, by an aggregate. If the key is costly to compute, a cheap ``part_of_key``
-    serves to find the crowds.
+    settled beforehand, by an aggregate that ``keep`` stores. If the key is costly to compute, a
+    cheap ``part_of_key`` serves to find the crowds.
     """
     place, group, candidates = F.struct(*order), [key], rows
     telltale = [key if part_of_key is None else part_of_key]
     if crowds := Crowds.find(rows, telltale):
         firsts = rows.where(crowds.include(telltale)).groupBy(key).agg(F.min(place).alias("_first"))
-        placed = spread_join(rows, materialize(firsts), [key], "left")
+        placed = spread_join(rows, keep(firsts), [key], "left")
         unbeaten = placed.where(F.col("_first").isNull() | (place == F.col("_first")))
         candidates, group = crowds.salted(unbeaten, telltale), [key, SALT]
     judged = candidates.withColumn("_first", F.min(place).over(Window.partitionBy(*group)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake.files import Keep, temporary_tables
 from triplake.functions.columns import computed_once
 from triplake.functions.keys import hashed_key, plain_number
 from triplake.operators.joins import broadcast_if_small
@@ -22,7 +23,7 @@ from triplake.operators.ranking import first_rows_per_key
 from triplake.operators.schemas import Columns, ddl, stack
 from triplake.plans.csv_loads import BY_FILE
 from triplake.services import Service
-from triplake.session import map_concurrently, materialize
+from triplake.session import map_concurrently
 from triplake.sinks.merges import insert_new_in_turn
 from triplake.sinks.table import Snapshot, Table, Warehouse
 from triplake.sources.csv_lines import TRIP_FILE_COLUMNS, bad_lines, declared_columns, good_rows
@@ -127,9 +128,10 @@ def backfill(warehouse: Warehouse, history: Mapping[Service, DataFrame]) -> None
     inserted exactly if its delivery is the first to hold its hash, and one pass over the history
     settles that for any number of deliveries.
     """
-    map_concurrently(
-        warehouse.spark, lambda service: _backfill(warehouse, service, history[service]), history
-    )
+    with temporary_tables(warehouse.spark) as keep:
+        map_concurrently(
+            warehouse.spark, lambda each: _backfill(warehouse, each, history[each], keep), history
+        )
 
 
 def backfill_log(warehouse: Warehouse, services: Sequence[Service]) -> DataFrame:
@@ -166,12 +168,12 @@ def _delivery_log(warehouse: Warehouse, service: Service) -> Table:
     return warehouse.table(f"backfill_log_{service.name}")
 
 
-def _backfill(warehouse: Warehouse, service: Service, history: DataFrame) -> None:
+def _backfill(warehouse: Warehouse, service: Service, history: DataFrame, keep: Keep) -> None:
     table, done = backfilled_trips(warehouse, service), _delivery_log(warehouse, service)
     deliveries = history.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"))
     if done.exists():
         deliveries = deliveries.join(done.read(), _DELIVERY, "left_anti")
-    pending = materialize(deliveries)
+    pending = keep(deliveries)
     # Bounds on the file's name let the scans skip the parts of the history that are long done.
     first_file, last_file = pending.agg(F.min("source_file"), F.max("source_file")).first()
     recent = F.col("source_file").between(F.lit(first_file), F.lit(last_file))
