@@ -6,9 +6,12 @@ import shlex
 
 import pytest
 
-from tests.helpers import column
+from tests.helpers import at, bag, column
 from triplake.cli import COMMANDS, main
 from triplake.plans.lookup_loads import LOOKUPS
+from triplake.plans.revenue_mart import mart_from_raw, renew_mart
+from triplake.plans.star_schema import StarSchema, build_fact
+from triplake.services import METERED
 from triplake.sources.dataset import Dataset
 from triplake.sources.landing import CsvFiles, restore_files
 from triplake.sources.lookup_files import write_lookup_csv
@@ -53,6 +56,18 @@ def test_csv_files_become_a_star_schema_that_sql_can_query(triplake, inbox, caps
     assert "|zone     |1           |Tallow Quay North|" in capsys.readouterr().out
 
 
+def test_the_mart_takes_new_deliveries_ahead_of_the_fact(spark, triplake, warehouse, small_dir):
+    data, star = Dataset(spark, small_dir), StarSchema.open(warehouse)
+    build_fact(data.extracted_before(at("2021-02-01")), star)
+    renew_mart(star.mart, star.fact)
+    of_the_fact = bag(star.mart.read())
+    assert triplake(f"refresh-mart --data {small_dir} --since 2021-02-01") == 0
+    of_all_trips = bag(mart_from_raw(data.trips_by_service(METERED), data.zones))
+    assert of_the_fact and bag(star.mart.read()) == of_all_trips != of_the_fact
+    renew_mart(star.mart, star.fact)
+    assert bag(star.mart.read()) == of_the_fact
+
+
 def test_a_month_is_reported_from_its_files(triplake, warehouse, inbox, small_dir):
     month = "--start 2021-01-01 --end 2021-01-31 --services fhv"
     outcome = triplake(f"report-from-files --landing {inbox}/landing --data {small_dir} {month}")

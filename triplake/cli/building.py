@@ -19,10 +19,11 @@ from triplake.cli.command import (
 )
 from triplake.functions.times import utc_now
 from triplake.interval import Interval
-from triplake.plans import catch_up, csv_loads, daily_report, quarantine, star_schema
+from triplake.plans import catch_up, csv_loads, daily_report, quarantine, revenue_mart, star_schema
 from triplake.plans.daily_report import ReportTables
 from triplake.plans.monthly_cycle import run_cycle
 from triplake.plans.star_schema import StarSchema
+from triplake.services import METERED
 
 
 def build_star(call: Call) -> bool:
@@ -40,6 +41,17 @@ def monthly_cycle(call: Call) -> bool:
     return run_cycle(call.landing, call.warehouse, timedelta(call.options.lookback_days)).passed
 
 
+def refresh_mart(call: Call) -> None:
+    """Recompute, from raw trips, the mart's months that recent deliveries fall into."""
+    data, mart = call.data, StarSchema.open(call.warehouse).mart
+    raw = data.trips_by_service(METERED)
+    if mart.exists():
+        delivered = data.extracted_since(call.options.since).trips_by_service(METERED)
+        revenue_mart.refresh_mart(mart, raw, delivered, data.zones)
+    else:
+        mart.replace(revenue_mart.mart_from_raw(raw, data.zones))
+
+
 def check_star(call: Call) -> bool:
     """Run the star schema's data tests without building anything."""
     return star_schema.run_data_tests(call.data, _star(call)).passed
@@ -114,11 +126,13 @@ _SAMPLE = Option(
 )
 _LOOKBACK = Option("--lookback-days", "also merge late trips this far back", type=int, default=0)
 _AS_OF = Option("--as-of", "default: now, in UTC", type=datetime.fromisoformat)
+_SINCE = Option("--since", "earliest new extraction", type=datetime.fromisoformat, required=True)
 _SERVICES = services_option()
 
 COMMANDS = (
     Command(build_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, _SAMPLE, FULL_REFRESH, _LOOKBACK),
     Command(monthly_cycle, *WAREHOUSE, LANDING, _LOOKBACK),
+    Command(refresh_mart, *WAREHOUSE, DATA, _SINCE),
     Command(check_star, *WAREHOUSE, DATA_OR_LOADED, TARGET, _SAMPLE),
     Command(check_freshness, *WAREHOUSE, DATA_OR_LOADED, _SERVICES, _AS_OF),
     Command(report, *WAREHOUSE, DATA, *DAYS, _SERVICES, FULL_REFRESH),

@@ -96,8 +96,11 @@ def refresh_mart(
     """Recompute the months and services that the newly ``delivered`` rows fall into.
 
     They are recomputed from ``raw``, which holds all rows including the new ones, because a trip
-    that is delivered again must replace its earlier copy and not add to it.
+    that is delivered again must replace its earlier copy and not add to it. The mart may then be
+    ahead of a stored fact, so the next :func:`renew_mart` starts afresh.
     """
+    if (stored := mart.snapshot()).progress.get("fact_folders"):
+        mart.publish(stored.noting({"fact_folders": ()}))
     months = unite_trips(delivered).select("service_type", month_of("pickup_datetime"))
     touched = defaultdict(list)
     for label, month in months.distinct().collect():
