@@ -41,7 +41,28 @@ def test_scores_equal_those_of_a_tree_in_one_dictionary(scored, plain_tree):
 def test_only_contexts_that_tell_something_are_retained(scored, plain_tree):
     assert ("red", "and", "then") in plain_tree.retained
     assert ("c", "b", "a") not in plain_tree.retained
-    assert len(plain_tree.retained) == scored.nodes["retained"].sum() < len(scored.nodes) / 2
+    nodes = scored.nodes.toPandas()
+    assert len(plain_tree.retained) == nodes["retained"].sum() < len(nodes) / 2
+
+
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    rows = [*[(1, "a " * 100_000)] * 22, *[(2, "a rare word")] * 20, (3, "unseen rare word")]
+    docs = documents(spark, rows)
+    held_out = score_by_suffix_tree(docs, docs.doc_id != 3).scores.where("doc_id = 3").first()
+    assert held_out.train_tokens == 2_200_102
+    # "word" is scored after "rare", and the end mark after "rare word".
+    assert held_out.mean_depth == (0 + 0 + 1 + 2) / 4
+
+
+def test_a_suffix_is_retained_in_blocks_without_the_diverging_context(spark):
+    # One word back tells nothing of what follows, and two words back tell everything.
+    rows = [*[(1, "a a b b " * 200)] * 3, (2, "unseen a b")]
+    docs = documents(spark, rows)
+    scored = score_by_suffix_tree(docs, docs.doc_id == 1, block_bytes=100)
+    assert scored.nodes.where("depth = 1 AND retained AND divergence < 0.01").count() == 2
+    held_out = scored.scores.where("doc_id = 2").first()
+    plain = SuffixTree([text for _, text in rows[:-1]], depth=3, min_count=20)
+    assert held_out[2:] == pytest.approx((*plain.scores("unseen a b"), (0 + 0 + 1 + 2) / 4))
 
 
 def test_every_states_distribution_sums_to_one(plain_tree):
@@ -64,4 +85,4 @@ def test_without_training_text_every_score_is_zero(spark):
 
 def test_an_empty_table_gives_no_scores(spark):
     scored = score_by_suffix_tree(documents(spark, []), settings=TreeSettings(max_depth=1))
-    assert scored.scores.isEmpty() and scored.nodes.empty
+    assert scored.scores.isEmpty() and scored.nodes.isEmpty()

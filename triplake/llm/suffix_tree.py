@@ -7,9 +7,9 @@ The tree grows a level at a time. A context is a candidate if it is frequent eno
 if its next-token distribution diverges from that of its parent, the context without its oldest
 token. Each token is scored in the longest retained context that precedes it.
 
-There are at most ``1 / min_share`` contexts per level, so the tree's nodes can be broadcast. The
-next-token counts grow with the corpus, cover every token, and stay spread over the cluster. Tokens
-and contexts are told apart by 64-bit hashes.
+The tree's nodes and the next-token counts both grow with the corpus, and stay spread over the
+cluster: a block of texts learns only about the contexts that occur in it. Tokens and contexts are
+told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -19,13 +19,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.arrays import GOLDEN, mix
+from triplake.llm.arrays import GOLDEN, bounds_of, mix
 from triplake.llm.blocks import BLOCK_BYTES, Blocks, Content, Replies, total_per_key
 from triplake.llm.documents import id_of
 from triplake.llm.texts import Texts
@@ -37,34 +35,37 @@ _SCORES = (
     "doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "unigram_score double, score double, mean_depth double"
 )
+_NODES = (
+    "context bigint, parent bigint, depth bigint, count bigint, followers bigint, "
+    "retained boolean, part double"
+)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown and smoothed.
 
-    A context of up to ``max_depth`` tokens is a candidate if it precedes at least ``min_count`` and
-    at least ``min_share`` of the training tokens. It is retained if it diverges from its parent by
-    more than ``min_divergence`` nats a token, or if it is a suffix of a context that does. Each
-    count gives up ``discount`` to the parent's distribution.
+    A context of up to ``max_depth`` tokens is a candidate if it precedes at least ``min_count``
+    training tokens. It is retained if it diverges from its parent by more than ``min_divergence``
+    nats a token, or if it is a suffix of a context that does. Each count gives up ``discount`` to
+    the parent's distribution.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-5
     min_count: int = 20
     min_divergence: float = 0.01
     discount: float = 0.75
 
     def __post_init__(self) -> None:
-        if not (0 < self.discount < 1 and self.min_share > 0 and self.min_count > 1):
-            raise ValueError("need 0 < discount < 1, min_share > 0 and min_count > 1")
+        if not (0 < self.discount < 1 and self.min_count > 1):
+            raise ValueError("need 0 < discount < 1 and min_count > 1")
 
 
 @dataclass(frozen=True)
 class ScoredCorpus:
-    """The tree's candidate ``nodes`` by context hash, and the ``scores`` of all documents."""
+    """The tree's candidate ``nodes``, a row per context hash, and all documents' ``scores``."""
 
-    nodes: pd.DataFrame
+    nodes: DataFrame
     scores: DataFrame
 
 
@@ -83,8 +84,76 @@ class _Level:
     grams: np.ndarray
     gram_of: np.ndarray
 
-    def per_context(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.context_of, values, len(self.contexts)).astype(float)
+
+class _Subtree:
+    """The candidate ``contexts`` that occur in a block, in ascending order, and their replies.
+
+    After the counts of each level come three replies: the number of each context's followers,
+    whether it diverges, and, for the undecided ones, whether it is a suffix of one that does.
+    """
+
+    def __init__(self, settings: TreeSettings, content: Content, replies: Replies) -> None:
+        self._settings, self._training = settings, _training(content)
+        self._levels = list(_levels(settings, content, replies))
+        self._counts, self._facts = replies[: len(self._levels)], replies[len(self._levels) :]
+        by_level = [level.contexts for level in self._levels]
+        self.contexts, nodes = np.unique(np.concatenate(by_level), return_inverse=True)
+        self._nodes = np.split(nodes, bounds_of([len(each) for each in by_level])[1:-1])
+
+    @property
+    def followers(self) -> np.ndarray:
+        return self._facts[0]
+
+    @property
+    def diverges(self) -> np.ndarray:
+        return self._facts[1] > 0
+
+    @property
+    def undecided(self) -> np.ndarray:
+        """Which contexts are retained only if a longer one diverges."""
+        inner = np.zeros(len(self.contexts), bool)
+        for nodes in self._nodes[1:-1]:
+            inner[nodes] = True
+        return inner & ~self.diverges
+
+    @property
+    def retained(self) -> np.ndarray:
+        retained = self.diverges
+        retained[self.undecided] = self._facts[2] > 0
+        retained[_EMPTY_CONTEXT] = True
+        return retained
+
+    def walk(self) -> Iterator[tuple[int, _Level, np.ndarray]]:
+        """Each depth and level from the root down, with its positions' places in ``contexts``."""
+        for depth, level in enumerate(self._levels):
+            yield depth, level, self._nodes[depth][level.context_of]
+
+    def follower_parts(self) -> np.ndarray:
+        """The block's part of each context's number of distinct followers."""
+        parts = np.zeros(len(self.contexts))
+        for depth, level, node_of in self.walk():
+            # A gram's training occurrences add up to one follower over all blocks.
+            seen = np.maximum(self._counts[depth], 1)[level.gram_of]
+            parts += np.bincount(node_of, self._training[level.positions] / seen, len(parts))
+        return parts
+
+    def divergence_parts(self) -> np.ndarray:
+        """The block's part of each context's Kullback-Leibler divergence from its parent.
+
+        Each training token is predicted with itself left out of the counts. Otherwise every sparse
+        context would seem to diverge, merely because it has memorised its few followers.
+        """
+        parts, probability = np.zeros(len(self.contexts)), np.ones(len(self._training))
+        for depth, level, node_of in self.walk():
+            left_out, parent = self._training[level.positions], probability[level.positions]
+            seen = self._counts[depth][level.gram_of] - left_out
+            count = level.context_counts[level.context_of]
+            followers = self.followers[node_of] - (left_out & (seen == 0))
+            own = _smoothed(self._settings, depth, seen, count - left_out, followers, parent)
+            probability[level.positions] = own
+            if depth > 0:
+                parts += np.bincount(node_of, np.log(own / parent) * left_out / count, len(parts))
+        return parts
 
 
 def score_by_suffix_tree(
@@ -104,33 +173,16 @@ def score_by_suffix_tree(
     """
     chosen = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
     blocks = Blocks(docs.select(id_of(docs), "text", chosen.alias("train")), _encode, block_bytes)
+    exchange = partial(blocks.exchange, blocks_per_range=4)
     for _ in range(settings.max_depth + 1):
-        blocks.exchange(partial(_ask_counts, settings), total_per_key, np.int32, blocks_per_range=4)
-
-    share = docs.sparkSession.sparkContext.broadcast
-    nodes = _candidate_nodes(blocks, settings)
-    nodes["divergence"] = _divergences(blocks, settings, share(nodes[["followers"]]))
-    nodes["retained"] = (nodes["divergence"] > settings.min_divergence) | (nodes["depth"] == 0)
-    for _ in range(settings.max_depth):
-        nodes["retained"] |= nodes.index.isin(nodes["parent"][nodes["retained"]])
-    tree = share(nodes[["followers", "retained"]])
-    return ScoredCorpus(nodes, blocks.map(partial(_score, settings, tree), _SCORES))
-
-
-def _candidate_nodes(blocks: Blocks, settings: TreeSettings) -> pd.DataFrame:
-    """Each context's parent, depth, count and number of distinct ``followers``."""
-    schema = "context bigint, parent bigint, depth bigint, count bigint, followers double"
-    parts = blocks.map(partial(_describe_contexts, settings), schema)
-    nodes = parts.groupBy("context", "parent", "depth", "count").agg(
-        F.rint(F.sum("followers")).alias("followers")
-    )
-    return nodes.toArrow().to_pandas().set_index("context")
-
+        exchange(partial(_ask_counts, settings), total_per_key, np.int32)
+    exchange(partial(_ask_followers, settings), _count_followers, np.float64)
+    exchange(partial(_ask_divergence, settings), partial(_test_divergence, settings), np.float64)
+    exchange(partial(_ask_suffixes, settings), total_per_key, np.int8)
 
-def _divergences(blocks: Blocks, settings: TreeSettings, tree: Broadcast) -> pd.Series:
-    parts = blocks.map(partial(_test_contexts, settings, tree), "context bigint, part double")
-    totals = parts.groupBy("context").agg(F.sum("part").alias("divergence"))
-    return totals.toArrow().to_pandas().set_index("context")["divergence"]
+    parts = blocks.map(partial(_describe_contexts, settings), _NODES)
+    nodes = parts.groupBy(*parts.columns[:-1]).agg(F.sum("part").alias("divergence"))
+    return ScoredCorpus(nodes, blocks.map(partial(_score, settings), _SCORES))
 
 
 def _encode(rows: pa.RecordBatch, texts: Texts) -> Content:
@@ -160,7 +212,7 @@ def _levels(settings: TreeSettings, content: Content, counts: Replies) -> Iterat
     level = _Level(everywhere, root, total, np.zeros_like(everywhere), vocabulary, tokens)
     yield level
     for depth, gram_counts in enumerate(counts[: settings.max_depth], 1):
-        frequent = gram_counts >= max(settings.min_count, settings.min_share * total[0])
+        frequent = gram_counts >= settings.min_count
         extends = frequent[level.gram_of]
         if depth > 1:
             extends &= tokens[level.positions] != _END
@@ -187,60 +239,82 @@ def _ask_counts(
     return level.grams, own
 
 
-def _describe_contexts(settings: TreeSettings, content: Content, counts: Replies) -> pa.RecordBatch:
-    training, parts = _training(content), []
-    shorter = np.full(len(training), _EMPTY_CONTEXT, np.uint64)
-    for depth, level in enumerate(_levels(settings, content, counts)):
-        # A gram's training occurrences add up to one follower over all blocks.
-        shares = training[level.positions] / np.maximum(counts[depth], 1)[level.gram_of]
-        parents, used = np.empty_like(level.contexts), np.zeros(len(level.contexts), bool)
-        parents[level.context_of], used[level.context_of] = shorter[level.positions], True
-        shorter[level.positions] = level.contexts[level.context_of]
-        columns = {
-            "context": level.contexts.view(np.int64),
-            "parent": parents.view(np.int64),
-            "depth": np.full(len(parents), depth),
-            "count": level.context_counts,
-            "followers": level.per_context(shares),
-        }
-        parts.append(pa.record_batch(columns).filter(used))
-    return pa.concat_batches(parts)
+def _ask_followers(
+    settings: TreeSettings, content: Content, replies: Replies
+) -> tuple[np.ndarray, np.ndarray]:
+    tree = _Subtree(settings, content, replies)
+    return tree.contexts, tree.follower_parts()
 
 
-def _test_contexts(
-    settings: TreeSettings, tree: Broadcast, content: Content, counts: Replies
-) -> pa.RecordBatch:
-    """The block's part of each context's Kullback-Leibler divergence from its parent.
+def _count_followers(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    return np.rint(_summed(contexts, parts))
+
+
+def _ask_divergence(
+    settings: TreeSettings, content: Content, replies: Replies
+) -> tuple[np.ndarray, np.ndarray]:
+    tree = _Subtree(settings, content, replies)
+    return tree.contexts, tree.divergence_parts()
 
-    Each training token is predicted with itself left out of the counts. Otherwise every sparse
-    context would seem to diverge, merely because it has memorised its few followers.
+
+def _test_divergence(settings: TreeSettings, contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    return _summed(contexts, parts) > settings.min_divergence
+
+
+def _summed(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    _, group = np.unique(contexts, return_inverse=True)
+    return np.bincount(group, parts)[group]
+
+
+def _ask_suffixes(
+    settings: TreeSettings, content: Content, replies: Replies
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which undecided contexts are a suffix of a diverging one in this block.
+
+    Wherever a context occurs, all its suffixes do too, so one exchange settles every level.
     """
-    training, parts = _training(content), []
-    probability = np.ones(len(training))
-    for depth, level in enumerate(_levels(settings, content, counts)):
-        left_out, parent = training[level.positions], probability[level.positions]
-        seen = counts[depth][level.gram_of] - left_out
-        total = level.context_counts[level.context_of] - left_out
-        followers = _look_up(tree, level, "followers") - (left_out & (seen == 0))
-        own = _smoothed(settings, depth, seen, total, followers, parent)
-        probability[level.positions] = own
-        gains = level.per_context(np.log(own / parent) * left_out) * (depth > 0)
-        part = gains / np.maximum(level.context_counts, 1)
-        parts.append(pa.record_batch({"context": level.contexts.view(np.int64), "part": part}))
-    return pa.concat_batches(parts)
+    tree = _Subtree(settings, content, replies)
+    diverges, undecided = tree.diverges, tree.undecided
+    needed, deeper = np.zeros(len(tree.contexts), bool), np.zeros(len(content["tokens"]), bool)
+    for _, level, node_of in reversed(list(tree.walk())):
+        needed[node_of[deeper[level.positions]]] = True
+        deeper[level.positions] |= diverges[node_of]
+    return tree.contexts[undecided], needed[undecided]
 
 
-def _score(
-    settings: TreeSettings, tree: Broadcast, content: Content, counts: Replies
+def _describe_contexts(
+    settings: TreeSettings, content: Content, replies: Replies
 ) -> pa.RecordBatch:
+    tree = _Subtree(settings, content, replies)
+    contexts, used = tree.contexts.view(np.int64), np.zeros(len(tree.contexts), bool)
+    parents, depths, counts = np.zeros((3, len(contexts)), np.int64)
+    shorter = np.full(len(content["tokens"]), _EMPTY_CONTEXT)
+    for depth, level, node_of in tree.walk():
+        parents[node_of], used[node_of] = shorter[level.positions], True
+        depths[node_of], counts[node_of] = depth, level.context_counts[level.context_of]
+        shorter[level.positions] = contexts[node_of]
+    columns = {
+        "context": contexts,
+        "parent": parents,
+        "depth": depths,
+        "count": counts,
+        "followers": tree.followers,
+        "retained": tree.retained,
+        "part": tree.divergence_parts(),
+    }
+    return pa.record_batch(columns).filter(used)
+
+
+def _score(settings: TreeSettings, content: Content, counts: Replies) -> pa.RecordBatch:
+    tree = _Subtree(settings, content, counts)
     lengths, tokens = content["lengths"], content["tokens"]
     probability, depths = np.ones(len(tokens)), np.zeros(len(tokens))
     per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
-    for depth, level in enumerate(_levels(settings, content, counts)):
+    for depth, level, node_of in tree.walk():
         seen, total = counts[depth][level.gram_of], level.context_counts[level.context_of]
-        followers, parent = _look_up(tree, level, "followers"), probability[level.positions]
+        followers, parent = tree.followers[node_of], probability[level.positions]
         own = _smoothed(settings, depth, seen, total, followers, parent)
-        retained = _look_up(tree, level, "retained")
+        retained = tree.retained[node_of]
         probability[level.positions] = np.where(retained, own, parent)
         depths[level.positions[retained]] = depth
         if depth == 0:
@@ -259,12 +333,6 @@ def _score(
     )
 
 
-def _look_up(tree: Broadcast, level: _Level, column: str) -> np.ndarray:
-    """A property of each position's context. Every context that a position has is in the tree."""
-    rows = tree.value.index.get_indexer(level.contexts.view(np.int64))
-    return tree.value[column].to_numpy()[rows][level.context_of]
-
-
 def _smoothed(
     settings: TreeSettings,
     depth: int,
