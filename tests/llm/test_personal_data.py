@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 
 from tests.helpers import bag
@@ -57,6 +59,23 @@ def test_one_pass_stops_at_what_the_seeds_teach(spark):
     assert discovered(spans) == {*range(200, 210), *range(300, 310)}
 
 
+def test_a_long_chain_is_followed_until_the_beliefs_settle(spark):
+    # Nine addresses leave a cue just short of trust, until the handle of the cue before is known.
+    cues = "abcdefghi"
+    rows = [
+        *((100, f"{cue} user{n}@example.org") for cue in cues for n in range(9)),
+        *((n, f"{cue} handle_{n}") for n in range(len(cues)) for cue in cues[n : n + 2]),
+    ]
+    spans = find_personal_data(documents(spark, rows)).where("kind = 'identifier'")
+    found = dict(spans.select("doc.doc_id", "belief").collect())
+    assert sorted(found) == list(range(len(cues)))
+
+    beliefs = [found[n] for n in range(len(cues))]
+    confidences = [(9 + beliefs[0]) / 12, *((9 + sum(pair)) / 13 for pair in pairwise(beliefs))]
+    earned = [0.95 * max(confidences[n : n + 2]) for n in range(len(cues))]
+    assert beliefs == pytest.approx(earned, abs=1e-8)
+
+
 def test_redaction_changes_only_the_spans(spark, spans):
     docs = documents(spark, DOCS)
     redacted = redact(docs, spans)

@@ -7,13 +7,15 @@ and instances form a bipartite graph that is scored back and forth:
 - A pattern's confidence is the mean belief in its distinct instances, smoothed towards zero.
 - An instance that a confident pattern extracts is believed a little less than that pattern.
 
-Newly believed instances lend confidence to further patterns in the next pass. An instance that is
-discovered anywhere is marked everywhere. Only hashes of values and contexts are written to disk.
+Newly believed instances lend confidence to further patterns in the next pass, until the instances
+and their beliefs stop changing. An instance that is discovered anywhere is marked everywhere. Only
+hashes of values and contexts are written to disk.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from triplake.llm.spans import Detector, detect, redact
 from triplake.operators.joins import spread_join
 from triplake.session import materialize
 
+# Beliefs feed back into their own patterns, so they approach their limit without reaching it.
+_BELIEF_TOLERANCE = 1e-9
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -69,14 +74,19 @@ class Bootstrapping:
     """How readily patterns are trusted.
 
     A pattern is scored as if it had ``doubt`` more instances that are no personal data, and is used
-    from ``min_confidence`` on. Belief fades by ``decay`` with each step from the seeds.
+    from ``min_confidence`` on. Belief fades by ``decay`` with each step from the seeds. Passes go
+    on until nothing changes, unless their number is limited to ``passes``.
     """
 
-    passes: int = 3
+    passes: int | None = None
     min_confidence: float = 0.7
     doubt: float = 2.0
     decay: float = 0.95
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.decay <= 1 and self.doubt >= 0):
+            raise ValueError("need 0 <= decay <= 1 and doubt >= 0")
+
 
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """The spans (``doc``, ``kind``, ``start``, ``end``) of personal data, with their ``belief``.
@@ -138,21 +148,31 @@ def _patterns() -> Column:
 
 
 def _bootstrap(graph: DataFrame, settings: Bootstrapping, keep: Keep) -> DataFrame:
-    """The discovered instances, each with the belief that it has ``earned``."""
+    """The discovered instances, each with the belief that it has ``earned``.
+
+    No pass lowers a belief, and none exceeds 1, so the beliefs always settle.
+    """
     unknown = graph.where("NOT is_seed")
     discovered = unknown.select("instance", F.lit(0.0).alias("earned")).limit(0)
     confidence = (F.sum(_belief()) / (F.count("*") + settings.doubt)).alias("confidence")
     earned = (F.max("confidence") * settings.decay).alias("earned")
-    for _ in range(settings.passes):
+    for _ in islice(count(), settings.passes):
         edges = spread_join(graph, discovered, ["instance"], "left")
         scored = edges.groupBy("pattern").agg(confidence)
         trusted = keep(scored.where(F.col("confidence") >= settings.min_confidence))
         extracted = spread_join(unknown, trusted, ["pattern"])
-        discovered = keep(extracted.groupBy("instance").agg(earned))
-        if discovered.isEmpty():
+        earlier, discovered = discovered, keep(extracted.groupBy("instance").agg(earned))
+        if _has_settled(earlier, discovered):
             break
     return discovered
 
 
+def _has_settled(earlier: DataFrame, later: DataFrame) -> bool:
+    """Whether no belief has grown. That in a new instance has grown from zero."""
+    signed = later.union(earlier.select("instance", -F.col("earned")))
+    growth = signed.groupBy("instance").agg(F.sum("earned").alias("growth"))
+    return growth.where(F.col("growth") > _BELIEF_TOLERANCE).isEmpty()
+
+
 def _belief() -> Column:
     return F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("earned", F.lit(0.0)))
