@@ -79,5 +79,24 @@ def test_reputation_solves_the_page_rank_equations(spark):
         assert [found[str(host)][side] for host in range(5)] == pytest.approx(wanted, abs=1e-3)
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    casinos = [f"casino-{n}.example" for n in range(4)]
+    seeds = frame(spark, "host string, trusted boolean", [(host, False) for host in casinos])
+    rows = [
+        (1, "http://1.example/", linking(*casinos)),
+        *((n, f"http://{n}.example/", linking(f"{n - 1}.example")) for n in range(2, 24)),
+    ]
+    judged = judge_urls(pages(spark, rows), url_rules(spark, {}), seeds).sort("page_id").collect()
+    assert [row.distrust for row in judged] == pytest.approx([4 * 0.85**n for n in range(1, 24)])
+    assert [row.verdict for row in judged] == ["block"] * 22 + ["allow"]
+
+
+def test_a_cycle_is_walked_until_no_more_than_the_tolerance_is_left(spark):
+    edges = frame(spark, "source string, target string", [("a", "b"), ("b", "a")])
+    seeds = frame(spark, "host string, trusted boolean", [("a", True)])
+    found = {row.host: row.trust for row in host_reputation(edges, seeds, 0.4).collect()}
+    assert found == pytest.approx({"a": 1 / (1 - 0.4**2), "b": 0.4 / (1 - 0.4**2)}, abs=1e-10)
+
+
 def test_empty_tables_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), url_rules(spark, {})).isEmpty()

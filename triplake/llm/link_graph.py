@@ -7,6 +7,7 @@ Distrust is the same walk from blocked seeds against the links: whoever links to
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count, islice
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from triplake.session import materialize
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)??href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
+# This many waves are summed into one table, which keeps plans short however long the walk is.
+_WAVES_PER_SUM = 16
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, in lower case; else empty."""
@@ -42,25 +46,41 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    steps: int | None = None,
+    tolerance: float = 1e-10,
 ) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` for the hosts within ``steps`` links of a seed.
+    """``host``, ``trust`` and ``distrust`` for the hosts that the walks from the seeds reach.
 
     ``seeds`` has a ``host`` and whether it is ``trusted`` or blocked. Each seed starts with one
     unit, so a score does not shrink as the crawl grows. At every step a host hands on ``damping``
     of what it last received, in equal parts. Up to a constant factor, the sums are personalised
     PageRank.
+
+    Steps go on until all further ones could add no more than ``tolerance`` to all the scores
+    together, unless their number is limited to ``steps``.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("need 0 <= damping < 1 and tolerance > 0")
     along = links.selectExpr("true AS trusted", "source AS host", "target AS next")
     walks, key = along.union(links.selectExpr("false", "target", "source")), ["trusted", "host"]
     with temporary_tables(links.sparkSession) as keep:
         walks = keep(walks)
         moves = keep(spread_join(walks, keep(walks.groupBy(*key).count()), key))
-        waves = [keep(seeds.select(*key).dropna().distinct().withColumn("mass", F.lit(1.0)))]
-        while len(waves) <= steps and not waves[-1].isEmpty():
+        wave = keep(seeds.select(*key).dropna().distinct().withColumn("mass", F.lit(1.0)))
+        waves, mass = [wave], F.sum("mass").alias("mass")
+        for _ in islice(count(), steps):
+            # Each wave has at most ``damping`` of the mass of the one before.
+            if (wave.agg(mass).first()[0] or 0) * damping / (1 - damping) <= tolerance:
+                break
             handed = F.sum(F.col("mass") * damping / F.col("count"))
-            moved = spread_join(moves, waves[-1], key).groupBy("trusted", "next").agg(handed)
-            waves.append(keep(moved.toDF(*key, "mass")))
+            moved = spread_join(moves, wave, key).groupBy("trusted", "next").agg(handed)
+            wave = keep(moved.toDF(*key, "mass"))
+            waves.append(wave)
+            if len(waves) == _WAVES_PER_SUM:
+                waves = [keep(reduce(DataFrame.union, waves).groupBy(*key).agg(mass))]
         totals = (
             F.expr("sum(if(trusted, mass, 0)) AS trust"),
             F.expr("sum(if(trusted, 0, mass)) AS distrust"),

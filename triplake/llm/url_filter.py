@@ -32,7 +32,7 @@ def judge_urls(
     rules: DataFrame,
     seeds: DataFrame | None = None,
     min_distrust: float = 0.1,
-    steps: int = 20,
+    steps: int | None = None,
 ) -> DataFrame:
     """Give each page (``page_id``, ``url``, ``html``) the ``verdict`` "allow" or "block".
 
