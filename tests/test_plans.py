@@ -91,6 +91,20 @@ def test_grouping_for_a_write_collapses_a_crowded_key_and_splits_a_large_group(s
     assert max(sizes) < sum(sizes) / 6 and digests[0] == digests[1]
 
 
+def test_more_rows_are_grouped_for_a_write_in_more_tasks_not_larger_ones(spark):
+    def rows_per_task(count: int, width: int) -> float:
+        values = (f"id AS value_{number}" for number in range(width))
+        rows = spark.range(count).selectExpr("id AS key", *values)
+        grouped = one_row_per_key(rows, ["key"], group_by=F.expr("key % 5"))
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        return count / int(re.search(r"hashpartitioning\(_group\S+ _salt\S+ (\d+)\)", plan)[1])
+
+    usual = rows_per_task(10_000_000, width=20)
+    assert usual < 100_000
+    assert rows_per_task(60_000_000, width=20) == pytest.approx(usual, rel=0.1)
+    assert rows_per_task(10_000_000, width=60) < usual / 2
+
+
 @pytest.mark.parametrize("further_keys", [0, 3_000_000], ids=["broadcast", "aggregated"])
 def test_shared_keys_include_null_and_come_once(spark, further_keys):
     stored = frame(spark, "id bigint", [(None,), (-1,), (-1,), (-2,), (-2,)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplake.files import Keep
 from triplake.functions.columns import ColumnOrName, as_column
 from triplake.operators.joins import spread_join
-from triplake.operators.sizes import SALT, Crowds
+from triplake.operators.sizes import SALT, Crowds, sorted_piece_rows
 from triplake.session import materialize
 
 _GROUP = "_group"
@@ -100,12 +100,16 @@ def numbered(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
 def _grouped(
     rows: DataFrame, key: Sequence[str], greatest: Sequence[ColumnOrName], group: Column
 ) -> DataFrame:
-    """Shuffle the rows by their group, dividing a large group's keys among several tasks."""
-    large, crowds = Crowds.find_each(rows, [group], key)
+    """Shuffle the rows by their group, dividing a large group's keys among several tasks.
+
+    A task sorts its rows to deduplicate them and again to write them. Its pieces are therefore of
+    bounded size, so that more rows make more tasks and not larger ones.
+    """
+    large, crowds = Crowds.find_each(rows, [group], key, most_rows=sorted_piece_rows(rows))
     if crowds:
         crowded = crowds.include(key)
         rows = rows.where(~crowded).union(one_row_per_key(rows.where(crowded), key, greatest))
-    placed = rows.withColumns({_GROUP: group, SALT: large.piece_of(key, [group])})
+    placed = rows.withColumn(_GROUP, group).withColumn(SALT, large.piece_of(key, [_GROUP]))
     if large:
         return placed.repartition(2 * large.tasks, _GROUP, SALT)
     return placed.repartition(_GROUP)

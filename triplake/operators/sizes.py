@@ -27,6 +27,8 @@ _PIECES_PER_CORE = 4
 _FEWEST_PIECES = 32
 _FEWEST_ROWS_PER_PIECE = 25_000
 _MOST_ROWS_PER_PIECE = 4_000_000
+# A task can draw several pieces, and holds each once per sort, so it needs many times this much.
+_SORTED_PIECE_BYTES = 32 << 20
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -46,6 +48,11 @@ def is_small(rows: DataFrame) -> bool:
     return stored <= SMALL_STORED_BYTES and _unpacked_bytes(rows) <= SMALL_UNPACKED_BYTES
 
 
+def sorted_piece_rows(rows: DataFrame) -> int:
+    """How many of the rows a piece may hold if its task sorts them. Wider rows make it fewer."""
+    return _SORTED_PIECE_BYTES // _fixed_row_bytes(rows)
+
+
 @dataclass(frozen=True)
 class Crowds:
     """The groups that are too large for one task: their hashes, by the ``pieces`` they need.
@@ -64,8 +71,16 @@ class Crowds:
         return cls.find_each(rows, group)[0]
 
     @classmethod
-    def find_each(cls, rows: DataFrame, *groupings: Sequence[ColumnOrName]) -> list[Crowds]:
-        """The crowds under each of several groupings, from one scan of the columns they use."""
+    def find_each(
+        cls,
+        rows: DataFrame,
+        *groupings: Sequence[ColumnOrName],
+        most_rows: int = _MOST_ROWS_PER_PIECE,
+    ) -> list[Crowds]:
+        """The crowds under each of several groupings, from one scan of the columns they use.
+
+        A piece is a fair share of the rows for the cores at hand, but at most ``most_rows``.
+        """
         hashes = F.array(*(F.xxhash64(*group) for group in groupings))
         sample = rows.sample(_SAMPLED_SHARE, seed=0).select(F.posexplode(hashes))
         sizes = sample.groupBy(*sample.columns).agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
@@ -74,7 +89,7 @@ class Crowds:
         at_least = F.greatest(fair_share, F.lit(_FEWEST_ROWS_PER_PIECE))
         crowded = (
             sizes.withColumn("total", sizes.agg(F.sum("size") / len(groupings)).scalar())
-            .withColumn("piece", F.least(at_least, F.lit(_MOST_ROWS_PER_PIECE)))
+            .withColumn("piece", F.least(at_least, F.lit(most_rows)))
             .where("size > piece")
         )
         pieces, tasks = [defaultdict(list) for _ in groupings], 1
@@ -119,13 +134,17 @@ def _stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _fixed_row_bytes(rows: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
+
+
 def _unpacked_bytes(rows: DataFrame) -> int:
     lengths = (
         F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_LENGTH)
     )
-    size = sum(lengths, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint"))
+    size = sum(lengths, F.lit(_fixed_row_bytes(rows)).cast("bigint"))
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
