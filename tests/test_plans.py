@@ -105,6 +105,33 @@ def test_more_rows_are_grouped_for_a_write_in_more_tasks_not_larger_ones(spark):
     assert rows_per_task(10_000_000, width=60) < usual / 2
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        star_schema.stored_revenue_report,
+    ],
+)
+def test_a_large_fact_is_written_by_tasks_of_bounded_size(spark, small_dir, monkeypatch, query):
+    raw_trips, total, plans = Dataset.raw_trips, 10_000_000, []
+    copies = total // Dataset(spark, small_dir).stacked_trips(METERED).count()
+
+    def repeated_trips(data, service):
+        pickup = service.raw_time("pickup")
+        repeated = spark.range(copies).crossJoin(F.broadcast(raw_trips(data, service)))
+        return repeated.withColumn(pickup, F.expr(f"{pickup} + id * INTERVAL 1 SECOND")).drop("id")
+
+    def explain_and_stop(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(Dataset, "raw_trips", repeated_trips)
+    monkeypatch.setattr(Table, "write_grouped", explain_and_stop)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        query(spark, small_dir)
+    [tasks] = re.findall(r"hashpartitioning\(_group\S+ _salt\S+ (\d+)\)", "".join(plans))
+    assert total / int(tasks) < 100_000
+
+
 @pytest.mark.parametrize("further_keys", [0, 3_000_000], ids=["broadcast", "aggregated"])
 def test_shared_keys_include_null_and_come_once(spark, further_keys):
     stored = frame(spark, "id bigint", [(None,), (-1,), (-1,), (-2,), (-2,)])
