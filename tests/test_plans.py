@@ -109,6 +109,7 @@ def test_more_rows_are_grouped_for_a_write_in_more_tasks_not_larger_ones(spark):
     "query",
     [
         star_schema.stored_revenue_report,
+        star_schema.star_schema_data_tests,
     ],
 )
 def test_a_large_fact_is_written_by_tasks_of_bounded_size(spark, small_dir, monkeypatch, query):
