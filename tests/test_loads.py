@@ -11,10 +11,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, column, frame, raw_trips, stopped_before_publishing, trip, trips
+from tests.helpers import (
+    at,
+    bag,
+    column,
+    executed_plan,
+    frame,
+    raw_trips,
+    stopped_before_publishing,
+    trip,
+    trips,
+)
 from triplake.plans import layouts, lookup_loads, merge_loads, paged_loads
 from triplake.plans.paged_loads import PageLoad
 from triplake.services import YELLOW
+from triplake.session import settings
+from triplake.sinks.table import Table
 
 LOOKUP_FILES = {
     "taxi_zones": 'locationid,borough,zone,service_zone\n1,NA," Quay, ""Old"" ",N/A\n2,,"",x\n',
@@ -59,6 +71,34 @@ def test_a_rewrite_makes_even_files(spark, warehouse):
     assert [file.metadata.num_rows for file in parquet_files(table.read())] == [250] * 4
 
 
+def test_a_rewrite_hands_each_file_only_its_own_rows_without_a_shuffle(
+    spark, warehouse, monkeypatch
+):
+    write, plans = Table.write_grouped, []
+
+    def explain_and_write(table, rows):
+        plans.append(executed_plan(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "write_grouped", explain_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        layouts.rewrite_evenly(spark.range(1000), warehouse.table("copy"))
+    assert not any("Exchange" in plan for plan in plans)
+    assert ["PartitionFilters: [isnotnull(_file" in plan for plan in plans] == [True] * 4
+
+
+@pytest.mark.parametrize("file_count", [1, 3, 12])
+def test_a_rewrite_keeps_repeats_and_nulls_in_the_chosen_number_of_files(
+    spark, warehouse, file_count
+):
+    rows = spark.range(1200, numPartitions=5).selectExpr("nullif(id % 3, 0) AS Code")
+    table = warehouse.table("copy")
+    layouts.rewrite_evenly(rows, table, file_count)
+    sizes = [file.metadata.num_rows for file in parquet_files(table.read())]
+    assert sizes == [1200 // file_count] * file_count
+    assert table.read().columns == ["Code"] and bag(table.read()) == bag(rows)
+
+
 def test_the_table_by_dropoff_date_is_clustered_and_reads_only_asked_dates(spark, warehouse):
     rows = [
         trip(YELLOW, None, dropoff_datetime=at(f"2024-03-0{day}T23:59:59"), vendorid=vendor)

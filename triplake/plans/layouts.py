@@ -9,15 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.files import temporary_folder
 from triplake.functions import casts
 from triplake.interval import Interval
 from triplake.services import Service
+from triplake.session import map_concurrently, settings
 from triplake.sinks.partitioning import ByPeriod
-from triplake.sinks.table import Table, Warehouse
+from triplake.sinks.table import Snapshot, Table, Warehouse
 from triplake.sources.parquet_files import read_united
 
 log = logging.getLogger(__name__)
 
+# Up to this many files can be open in one task, and be written side by side by a job each.
+_FEW_FILES = 8
+_FILE = "_file"
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -38,8 +44,27 @@ def replace_from_parquet(table: Table, *source_paths: str) -> RowCounts:
 
 
 def rewrite_evenly(rows: DataFrame, table: Table, file_count: int = 4) -> None:
-    """Replace the table with the rows, dealt out in turn to ``file_count`` files."""
-    table.replace(rows.repartition(file_count))
+    """Replace the table with the rows, dealt out in turn to ``file_count`` files.
+
+    One task writes each file, so with few files a task takes in a large share of all rows. Those
+    shares are handed over as Parquet in the scratch space, which is about a third the size of a
+    shuffle, and are streamed from there into their files.
+    """
+    if file_count < 1:
+        raise ValueError("a copy needs at least one file")
+    if file_count > _FEW_FILES:
+        table.replace(rows.repartition(file_count))
+        return
+    spark, turn = table.spark, F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = rows.withColumn(_FILE, turn % file_count)
+    with temporary_folder(spark) as folder:
+        # With a writer to spare, a task does not sort its rows by their file.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(file_count + 1)}):
+            dealt.write.partitionBy(_FILE).parquet(folder)
+        staged = spark.read.schema(dealt.schema).parquet(folder)
+        shares = [staged.where(F.col(_FILE) == number).drop(_FILE) for number in range(file_count)]
+        written = map_concurrently(spark, lambda share: table.write(share.coalesce(1)), shares)
+    table.publish(Snapshot.union(written))
 
 
 class TripsByDropoffDate:
