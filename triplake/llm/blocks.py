@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from triplake.files import make_folder
 from triplake.llm.arrays import bounds_of, changes
 from triplake.llm.texts import Texts, slices
-from triplake.session import scratch_folder, shuffle_partitions
+from triplake.session import scratch_folder, settings, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 
@@ -40,6 +40,10 @@ _MOST_TABLE_BUCKETS = 100_000
 # Step 0 holds a block's content, and step n the replies of the n-th exchange by key range.
 _STORED = "shelf bigint, block bigint, step bigint, key_range bigint, data binary"
 
+# Stored replies make their shuffles useless. By default these stay on disk, exchange upon exchange,
+# until they happen to be garbage collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Blocks:
     """A corpus in the shared scratch space, and the replies that its blocks have received."""
@@ -128,7 +132,8 @@ class Blocks:
 
     def _append(self, rows: DataFrame) -> DataFrame:
         with self._catalog_entry() as name:
-            rows.write.insertInto(name)
+            with settings(self._spark, _RELEASE_SHUFFLES):
+                rows.write.insertInto(name)
             return self._spark.table(name)
 
     @contextmanager
