@@ -7,10 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.helpers import column
 from tests.llm.corpus import documents
+from triplake.llm.arrays import distinct, mix
 from triplake.llm.blocks import Blocks, total_per_key
+from triplake.llm.packing import pack, pack_keys, unpack, unpack_keys
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -34,3 +37,32 @@ def test_an_exchange_leaves_its_replies_and_no_shuffle_files(spark):
     assert not shuffle_files(spark) - earlier
     totals = blocks.map(lambda content, replies: pa.record_batch({"n": replies[0]}), "n bigint")
     assert set(column(totals, "n")) == {12}
+
+
+def test_an_exchange_in_waves_answers_every_question_once(spark):
+    docs = documents(spark, [(number, "some words") for number in range(12)]).select("text")
+    blocks = Blocks(docs, lambda rows, texts: {"rows": len(rows)}, block_bytes=20)
+    keys, weights = np.sort(mix(np.arange(50))), np.arange(50)
+    blocks.exchange(
+        lambda content, replies: (keys, weights * content["rows"]), total_per_key, np.int32, waves=3
+    )
+    totals = blocks.map(lambda content, replies: pa.record_batch({"n": replies}), "n array<bigint>")
+    assert [row.n for row in totals.collect()] == [list(range(0, 600, 12))] * 12
+
+
+@pytest.mark.parametrize("count", [0, 1, 1000])
+@pytest.mark.parametrize("dtype", ["u1", "f2", "i8", [("text", "V5"), ("number", "i8")]])
+def test_packing_loses_nothing(dtype, count):
+    data = np.random.default_rng(0).bytes(count * np.dtype(dtype).itemsize)
+    assert unpack(pack(np.frombuffer(data, dtype)), dtype).tobytes() == data
+
+
+def test_packed_keys_leave_out_their_shared_bits():
+    keys = np.sort(mix(np.arange(400_000)))[:5000]
+    assert len(pack_keys(keys)) < 6.5 * len(keys)
+    assert unpack_keys(pack_keys(keys)).tolist() == keys.tolist()
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    found, places = distinct(np.array([2**63 + 1, 3, 2**63, 1, 3, 2**63 + 1], np.uint64))
+    assert (found.tolist(), places.tolist()) == ([1, 3, 2**63, 2**63 + 1], [3, 1, 2, 0, 1, 3])

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import SuffixTree
 from tests.llm.corpus import AWKWARD, documents
+from triplake.llm.blocks import Blocks
 from triplake.llm.suffix_tree import TreeSettings, score_by_suffix_tree
+from triplake.llm.texts import Texts
 
 # After "then", only the word two places back tells what follows.
 PHRASES = ["Red and then stop", "green and then go", "a", "b", "c", "d"]
@@ -86,3 +90,41 @@ def test_without_training_text_every_score_is_zero(spark):
 def test_an_empty_table_gives_no_scores(spark):
     scored = score_by_suffix_tree(documents(spark, []), settings=TreeSettings(max_depth=1))
     assert scored.scores.isEmpty() and scored.nodes.isEmpty()
+
+
+def test_a_question_about_a_context_takes_less_room_than_its_hash(spark, monkeypatch):
+    words = [f"w{number}" for number in range(20_000)] * 4
+    random.Random(0).shuffle(words)
+    on_blocks, sizes = Blocks._map, []
+
+    def measured(blocks, function, schema):
+        rows = on_blocks(blocks, function, schema)
+        if "keys" in rows.columns:
+            sizes.append(rows.agg(F.sum(F.length("keys") + F.length("data"))).first()[0])
+        return rows
+
+    monkeypatch.setattr(Blocks, "_map", measured)
+    docs = documents(spark, [(1, " ".join(words))])
+    score_by_suffix_tree(docs, settings=TreeSettings(max_depth=1, min_count=2))
+    assert max(sizes[2:]) < 6 * 20_000
+
+
+@pytest.mark.parametrize("margin", [-1e-9, 1e-9])
+def test_a_divergence_next_to_the_threshold_is_judged_exactly(spark, scored, margin):
+    node = scored.nodes.where("depth = 1").orderBy(F.desc("divergence")).first()
+    docs, close = documents(spark, DOCS), TreeSettings(1, 8, node.divergence + margin)
+    nodes = score_by_suffix_tree(docs, docs.doc_id % 5 != 0, close, 5000).nodes
+    assert nodes.where(nodes.context == node.context).first().retained == (margin < 0)
+
+
+def test_contexts_whose_hashes_share_their_upper_half_stay_apart(spark):
+    words = np.array([f"w{number}" for number in range(400_000)])
+    texts = Texts.of(pa.array(words))
+    halves = texts.hashes(texts.words()) >> 32
+    values, counts = np.unique(halves, return_counts=True)
+    one, other = words[halves == values[counts == 2][0]]
+    rows = [(1, f"{one} a"), (2, f"{other} b"), (3, f"{other} c")] * 20
+    scored = score_by_suffix_tree(documents(spark, rows), None, TreeSettings(max_depth=1), 100)
+    plain = SuffixTree([text for _, text in rows], depth=1, min_count=20)
+    wanted = {doc_id: plain.scores(text)[-1] for doc_id, text in rows}
+    assert {row.doc_id: row.score for row in scored.scores.collect()} == pytest.approx(wanted)

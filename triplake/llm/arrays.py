@@ -49,6 +49,28 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct uint64 hashes in ascending order, and each given one's place among them.
+
+    Sorting values is much faster than sorting indices, so the indices ride in the lowest bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes[order]
+    new, places = changes(ascending), np.empty_like(order)
+    ranks = np.cumsum(new, dtype=np.int32)
+    ranks -= 1
+    places[order] = ranks
+    return ascending.compress(new), places
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

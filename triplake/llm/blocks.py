@@ -5,8 +5,8 @@ documents are stored once, in blocks of a few megabytes. In an exchange, each bl
 distinct keys, Spark brings the questions of a key range together, and the replies travel back.
 
 A block asks about a key only once, so a key that a third of all documents hold weighs no more than
-one question per block. Questions that go the same way share a row. The store is a Parquet table
-that is bucketed by runs of blocks, so blocks meet their replies without a shuffle.
+one question per block. Questions that go the same way are packed into one row. The store is a
+Parquet table that is bucketed by runs of blocks, so blocks meet their replies without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -24,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from triplake.files import make_folder
-from triplake.llm.arrays import bounds_of, changes
+from triplake.llm.arrays import bounds_of, changes, distinct
+from triplake.llm.packing import pack, pack_keys, unpack, unpack_keys
 from triplake.llm.texts import Texts, slices
 from triplake.session import scratch_folder, settings, shuffle_partitions
 
@@ -60,13 +62,13 @@ class Blocks:
         self._table_buckets = min(shuffle_partitions(self._spark), _MOST_TABLE_BUCKETS)
         self._exchanges = 0
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() << 32
             for block, (rows, texts) in enumerate(slices(batches, size=block_bytes), first):
                 yield _stored(block, 0, [0], data=[pickle.dumps(encode(rows, texts))])
 
         make_folder(self._spark, self._folder)
-        self._rows = self._append(docs.mapInArrow(pack, _STORED))
+        self._rows = self._append(docs.mapInArrow(store, _STORED))
         self._count = self._rows.count()
 
     def map(
@@ -81,35 +83,44 @@ class Blocks:
         answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
         detail: np.dtype,
         blocks_per_range: int = 1,
+        waves: int = 1,
     ) -> None:
         """Give each block one more array of replies, an int64 for each of its questions.
 
         ``ask`` returns a block's questions: evenly spread uint64 keys in ascending order, and a
         value of type ``detail`` for each. ``answer`` gets the keys and details of all questions in
-        one key range, which are about as many as ``blocks_per_range`` blocks ask.
+        one key range, which are about as many as ``blocks_per_range`` blocks ask. They come in the
+        order of the blocks, also when a task is retried.
+
+        The key ranges take turns in ``waves``. Only one wave's questions are on disk at a time, but
+        ``ask`` is called anew for each.
         """
         step = self._exchanges + 1
         key_ranges = max(math.ceil(self._count / blocks_per_range), 1)
+        waves = min(waves, key_ranges)
 
-        def questions(block: int, content: Content, replies: Replies) -> pa.RecordBatch:
+        def questions(wave: int, block: int, content: Content, replies: Replies) -> pa.RecordBatch:
             keys, details = ask(content, replies)
             key_range = ((keys >> 32) * np.uint64(key_ranges) >> 32).view(np.int64)
-            firsts = np.flatnonzero(changes(key_range))
-            bounds = np.append(firsts, len(keys))
-            data = _cut(details.astype(detail, copy=False), bounds)
-            return _stored(block, step, key_range[firsts], data=data, keys=_cut(keys, bounds))
+            bounds = np.append(np.flatnonzero(changes(key_range)), len(keys))
+            due = key_range[bounds[:-1]] % waves == wave
+            starts, ends = bounds[:-1][due], bounds[1:][due]
+            data = _cut(details.astype(detail, copy=False), starts, ends, pack)
+            keys = _cut(keys, starts, ends, pack_keys)
+            return _stored(block, step, key_range[starts], data=data, keys=keys)
 
         def answers(asked: pa.Table) -> pa.Table:
-            parts = asked["keys"].to_pylist()
-            keys = np.frombuffer(b"".join(parts), np.uint64)
-            details = np.frombuffer(b"".join(asked["data"].to_pylist()), detail)
-            bounds = bounds_of([len(part) // keys.itemsize for part in parts])
-            replies = _cut(answer(keys, details).astype(np.int64, copy=False), bounds)
-            return asked.drop_columns(["keys", "data"]).append_column("data", replies)
-
-        asked = self._map(questions, f"{_STORED}, keys binary")
-        answered = asked.groupBy("key_range").applyInArrow(answers, _STORED)
-        self._rows = self._append(answered.repartition(self._table_buckets, "shelf"))
+            asked = asked.sort_by("block")
+            keys = [unpack_keys(part) for part in asked["keys"].to_pylist()]
+            bounds = bounds_of([len(part) for part in keys])
+            replies = answer(np.concatenate(keys), _joined(asked["data"].to_pylist(), detail))
+            data = _cut(replies.astype(np.int64, copy=False), bounds[:-1], bounds[1:], pack)
+            return asked.drop_columns(["keys", "data"]).append_column("data", data)
+
+        for wave in range(waves):
+            asked = self._map(partial(questions, wave), f"{_STORED}, keys binary")
+            answered = asked.groupBy("key_range").applyInArrow(answers, _STORED)
+            self._rows = self._append(answered.repartition(self._table_buckets, "shelf"))
         self._exchanges = step
 
     def _map(
@@ -124,11 +135,12 @@ class Blocks:
                 parts.setdefault(block, [[] for _ in steps])[step].append(data)
             results = []
             for block, ([content], *exchanges) in parts.items():
-                replies = [np.frombuffer(b"".join(each), np.int64) for each in exchanges]
+                replies = [_joined(each, np.int64) for each in exchanges]
                 results.append(function(block, pickle.loads(content), replies))
             return pa.Table.from_batches(results)
 
-        return self._rows.groupBy("shelf").applyInArrow(on_shelf, schema)
+        finished = self._rows.where(self._rows["step"] <= self._exchanges)
+        return finished.groupBy("shelf").applyInArrow(on_shelf, schema)
 
     def _append(self, rows: DataFrame) -> DataFrame:
         with self._catalog_entry() as name:
@@ -153,7 +165,7 @@ class Blocks:
 
 def total_per_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """An answer: the sum of all the counts that were given with the same key."""
-    _, group = np.unique(keys, return_inverse=True)
+    _, group = distinct(keys)
     return np.bincount(group, counts).astype(np.int64)[group]
 
 
@@ -163,8 +175,12 @@ def _stored(block: int, step: int, key_range: np.ndarray, **data: pa.Array) -> p
     return pa.record_batch({**columns, "key_range": key_range, **data})
 
 
-def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of each stretch of an array, as one binary value."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+def _cut(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, packed: Callable[[np.ndarray], bytes]
+) -> pa.Array:
+    """Some stretches of an array, each ``packed`` into one binary value."""
+    return pa.array([packed(values[start:end]) for start, end in zip(starts, ends)], pa.binary())
+
+
+def _joined(parts: list[bytes], dtype: np.dtype) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *(unpack(part, dtype) for part in parts)])

@@ -10,6 +10,9 @@ token. Each token is scored in the longest retained context that precedes it.
 The tree's nodes and the next-token counts both grow with the corpus, and stay spread over the
 cluster: a block of texts learns only about the contexts that occur in it. Tokens and contexts are
 told apart by 64-bit hashes.
+
+In a larger corpus more contexts are candidates, and a block asks more: at most one question per
+token and level. To spare the disk, questions about contexts carry only the bits that decide them.
 """
 
 from __future__ import annotations
@@ -19,18 +22,29 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.arrays import GOLDEN, bounds_of, mix
+from triplake.llm.arrays import GOLDEN, bounds_of, changes, distinct, mix, ranges
 from triplake.llm.blocks import BLOCK_BYTES, Blocks, Content, Replies, total_per_key
 from triplake.llm.documents import id_of
+from triplake.llm.packing import pack, unpack
 from triplake.llm.texts import Texts
 
 # Two reserved hashes, and so also the first two entries of every block's sorted vocabulary.
 _EMPTY_CONTEXT, _END = 0, 1
 
+# The reply about a gram is its count, above two flags. One picks the only block that reports the
+# gram as a follower. The other marks frequent grams whose hashes share their upper half.
+_REPORTS, _AMBIGUOUS = 1, 2
+_FLAG_BITS = 2
+_UPPER_HALF = np.uint64(0xFFFFFFFF << 32)
+
+# What rounded parts tell about a context's divergence.
+_ALIKE, _DIVERGES, _TOO_CLOSE = 0, 1, 2
+
 _SCORES = (
     "doc_id bigint, trained_on boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "unigram_score double, score double, mean_depth double"
@@ -74,11 +88,13 @@ class _Level:
     """The ``positions`` of a block's tokens that follow a candidate context of one length.
 
     ``context_of`` and ``gram_of`` lead from these positions to the distinct ``contexts``, and to
-    the distinct ``grams``: pairs of a context and its next token.
+    the distinct ``grams``: pairs of a context and its next token. ``keys`` name the same contexts
+    in all blocks as their hashes do, mostly in half the bits.
     """
 
     positions: np.ndarray
     contexts: np.ndarray
+    keys: np.ndarray
     context_counts: np.ndarray
     context_of: np.ndarray
     grams: np.ndarray
@@ -86,32 +102,41 @@ class _Level:
 
 
 class _Subtree:
-    """The candidate ``contexts`` that occur in a block, in ascending order, and their replies.
+    """The ascending ``keys`` of the candidate contexts that occur in a block, and their replies.
 
-    After the counts of each level come three replies: the number of each context's followers,
-    whether it diverges, and, for the undecided ones, whether it is a suffix of one that does.
+    After the counts of each level come four replies: the number of each context's followers,
+    whether it diverges, the same for those that were too close to call, and, for the undecided
+    ones, whether it is a suffix of one that diverges.
     """
 
     def __init__(self, settings: TreeSettings, content: Content, replies: Replies) -> None:
         self._settings, self._training = settings, _training(content)
         self._levels = list(_levels(settings, content, replies))
-        self._counts, self._facts = replies[: len(self._levels)], replies[len(self._levels) :]
-        by_level = [level.contexts for level in self._levels]
-        self.contexts, nodes = np.unique(np.concatenate(by_level), return_inverse=True)
+        self._grams, self._facts = replies[: len(self._levels)], replies[len(self._levels) :]
+        self.counts = [reply >> _FLAG_BITS for reply in self._grams]
+        self.tokens = self._levels[0].gram_of
+        by_level = [level.keys for level in self._levels]
+        self.keys, nodes = distinct(np.concatenate(by_level))
         self._nodes = np.split(nodes, bounds_of([len(each) for each in by_level])[1:-1])
 
     @property
     def followers(self) -> np.ndarray:
         return self._facts[0]
 
+    @property
+    def too_close(self) -> np.ndarray:
+        return self._facts[1] == _TOO_CLOSE
+
     @property
     def diverges(self) -> np.ndarray:
-        return self._facts[1] > 0
+        diverges = self._facts[1] == _DIVERGES
+        diverges[self.too_close] = self._facts[2] > 0
+        return diverges
 
     @property
     def undecided(self) -> np.ndarray:
         """Which contexts are retained only if a longer one diverges."""
-        inner = np.zeros(len(self.contexts), bool)
+        inner = np.zeros(len(self.keys), bool)
         for nodes in self._nodes[1:-1]:
             inner[nodes] = True
         return inner & ~self.diverges
@@ -119,41 +144,59 @@ class _Subtree:
     @property
     def retained(self) -> np.ndarray:
         retained = self.diverges
-        retained[self.undecided] = self._facts[2] > 0
+        retained[self.undecided] = self._facts[3] > 0
         retained[_EMPTY_CONTEXT] = True
         return retained
 
     def walk(self) -> Iterator[tuple[int, _Level, np.ndarray]]:
-        """Each depth and level from the root down, with its positions' places in ``contexts``."""
+        """Each depth and level from the root down, with its positions' places in ``keys``."""
         for depth, level in enumerate(self._levels):
             yield depth, level, self._nodes[depth][level.context_of]
 
     def follower_parts(self) -> np.ndarray:
         """The block's part of each context's number of distinct followers."""
-        parts = np.zeros(len(self.contexts))
-        for depth, level, node_of in self.walk():
-            # A gram's training occurrences add up to one follower over all blocks.
-            seen = np.maximum(self._counts[depth], 1)[level.gram_of]
-            parts += np.bincount(node_of, self._training[level.positions] / seen, len(parts))
+        parts = np.zeros(len(self.keys), np.int64)
+        for level, nodes, reply in zip(self._levels, self._nodes, self._grams):
+            context_of_gram = np.full(len(level.grams), -1, np.int32)
+            context_of_gram[level.gram_of] = level.context_of
+            reported = context_of_gram.compress(reply & _REPORTS > 0)
+            parts[nodes] += np.bincount(reported[reported >= 0], minlength=len(nodes))
         return parts
 
-    def divergence_parts(self) -> np.ndarray:
-        """The block's part of each context's Kullback-Leibler divergence from its parent.
+    def divergence_parts(self, wanted: np.ndarray | None = None) -> np.ndarray:
+        """The block's part of the Kullback-Leibler divergence of all or the ``wanted`` contexts.
 
         Each training token is predicted with itself left out of the counts. Otherwise every sparse
         context would seem to diverge, merely because it has memorised its few followers.
         """
-        parts, probability = np.zeros(len(self.contexts)), np.ones(len(self._training))
-        for depth, level, node_of in self.walk():
-            left_out, parent = self._training[level.positions], probability[level.positions]
-            seen = self._counts[depth][level.gram_of] - left_out
-            count = level.context_counts[level.context_of]
-            followers = self.followers[node_of] - (left_out & (seen == 0))
-            own = _smoothed(self._settings, depth, seen, count - left_out, followers, parent)
-            probability[level.positions] = own
+        predicted = self._training if wanted is None else self._training & self._after(wanted)
+        parts, probability = np.zeros(len(self.keys)), np.ones(len(predicted))
+        for depth, level in enumerate(self._levels):
+            at = np.flatnonzero(predicted[level.positions])
+            positions, context_of = level.positions[at], level.context_of[at]
+            node_of, count = self._nodes[depth][context_of], level.context_counts[context_of]
+            seen, parent = self.counts[depth][level.gram_of[at]] - 1, probability[positions]
+            followers = self.followers[node_of] - (seen == 0)
+            own = _smoothed(self._settings, depth, seen, count - 1, followers, parent)
+            probability[positions] = own
             if depth > 0:
-                parts += np.bincount(node_of, np.log(own / parent) * left_out / count, len(parts))
-        return parts
+                parts += np.bincount(node_of, np.log(own / parent) / count, len(parts))
+        return parts if wanted is None else parts[wanted]
+
+    def suffixes_of(self, chosen: np.ndarray) -> np.ndarray:
+        """Which contexts below the root are a suffix of a longer, ``chosen`` one."""
+        found, deeper = np.zeros(len(self.keys), bool), np.zeros(len(self.tokens), bool)
+        for level, nodes in zip(self._levels[:0:-1], self._nodes[:0:-1]):
+            found[nodes[level.context_of.compress(deeper[level.positions])]] = True
+            deeper[level.positions.compress(chosen[nodes][level.context_of])] = True
+        return found
+
+    def _after(self, chosen: np.ndarray) -> np.ndarray:
+        """Which tokens follow one of the ``chosen`` contexts."""
+        after = np.zeros(len(self.tokens), bool)
+        for level, nodes in zip(self._levels, self._nodes):
+            after[level.positions[chosen[nodes][level.context_of]]] = True
+        return after
 
 
 def score_by_suffix_tree(
@@ -174,10 +217,13 @@ def score_by_suffix_tree(
     chosen = F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))
     blocks = Blocks(docs.select(id_of(docs), "text", chosen.alias("train")), _encode, block_bytes)
     exchange = partial(blocks.exchange, blocks_per_range=4)
-    for _ in range(settings.max_depth + 1):
-        exchange(partial(_ask_counts, settings), total_per_key, np.int32)
-    exchange(partial(_ask_followers, settings), _count_followers, np.float64)
-    exchange(partial(_ask_divergence, settings), partial(_test_divergence, settings), np.float64)
+    ask_counts, count_grams = partial(_ask_counts, settings), partial(_count_grams, settings)
+    for depth in range(settings.max_depth + 1):
+        # Pairs ask the most: single words repeat often, and fewer long contexts are candidates.
+        exchange(ask_counts, count_grams, np.int32, waves=2 if depth == 1 else 1)
+    exchange(partial(_ask_followers, settings), total_per_key, np.int32)
+    exchange(partial(_ask_divergence, settings), partial(_screen_divergence, settings), np.float16)
+    exchange(partial(_ask_close_calls, settings), partial(_test_divergence, settings), np.float64)
     exchange(partial(_ask_suffixes, settings), total_per_key, np.int8)
 
     parts = blocks.map(partial(_describe_contexts, settings), _NODES)
@@ -186,44 +232,62 @@ def score_by_suffix_tree(
 
 
 def _encode(rows: pa.RecordBatch, texts: Texts) -> Content:
+    """Spell each distinct word once. In ``repeats``, 0 is the next new word and n the n-th one."""
     texts = texts.lower()
     words = texts.words()
-    hashes = np.insert(texts.hashes(words), words.bounds[1:], _END)
-    hashes = np.append(hashes, np.uint64(_EMPTY_CONTEXT))
-    vocabulary, tokens = np.unique(hashes, return_inverse=True)
+    numbers = pd.factorize(texts.hashes(words))[0] + 1
+    new = changes(np.maximum.accumulate(numbers))
+    sizes = (words.ends - words.starts)[new]
     return {
         "doc_ids": rows["doc_id"].to_pylist(),
         "train": rows["train"].to_numpy(zero_copy_only=False),
         "lengths": words.counts + 1,
-        "vocabulary": vocabulary,
-        "tokens": tokens[:-1].astype(np.int32),
+        "spellings": pack(texts.data[ranges(words.starts[new], sizes)]),
+        "sizes": pack(sizes.astype(np.int32)),
+        "repeats": pack(np.where(new, 0, numbers).astype(np.int32)),
     }
 
 
+def _tokens(content: Content) -> tuple[np.ndarray, np.ndarray]:
+    """A block's vocabulary, as ascending hashes, and each token's place in it."""
+    bounds = bounds_of(unpack(content["sizes"], np.int32))
+    spelt = Texts(unpack(content["spellings"], np.uint8).tobytes(), bounds[[0, -1]])
+    hashes = spelt.hashes(spelt.pieces(bounds[:-1], bounds[1:]))
+    vocabulary, places = distinct(np.append(hashes, np.array([_EMPTY_CONTEXT, _END], np.uint64)))
+    numbers = unpack(content["repeats"], np.int32) - 1
+    numbers[np.flatnonzero(numbers < 0)] = np.arange(len(hashes))
+    return vocabulary, np.insert(places[numbers], np.cumsum(content["lengths"] - 1), _END)
+
+
 def _training(content: Content) -> np.ndarray:
     return np.repeat(content["train"], content["lengths"])
 
 
-def _levels(settings: TreeSettings, content: Content, counts: Replies) -> Iterator[_Level]:
+def _levels(settings: TreeSettings, content: Content, replies: Replies) -> Iterator[_Level]:
     """The levels from the root down, each of which follows from the counts of the one before."""
-    vocabulary, tokens = content["vocabulary"], content["tokens"]
-    total = counts[0][[_EMPTY_CONTEXT]] if counts else np.zeros(1, np.int64)
+    vocabulary, tokens = _tokens(content)
+    total = replies[0][[_EMPTY_CONTEXT]] >> _FLAG_BITS if replies else np.zeros(1, np.int64)
     everywhere, root = np.arange(len(tokens)), vocabulary[[_EMPTY_CONTEXT]]
-    level = _Level(everywhere, root, total, np.zeros_like(everywhere), vocabulary, tokens)
+    level = _Level(everywhere, root, root, total, np.zeros_like(everywhere), vocabulary, tokens)
     yield level
-    for depth, gram_counts in enumerate(counts[: settings.max_depth], 1):
-        frequent = gram_counts >= settings.min_count
-        extends = frequent[level.gram_of]
+    token_hashes, within_text = vocabulary[tokens], tokens != _END
+    for depth, reply in enumerate(replies[: settings.max_depth], 1):
+        frequent = reply >= settings.min_count << _FLAG_BITS
+        extended = np.flatnonzero(frequent[level.gram_of])
         if depth > 1:
-            extends &= tokens[level.positions] != _END
+            extended = extended[within_text[level.positions[extended]]]
         # The block's last end mark wraps around to be the context of its first token.
-        positions = level.positions.compress(extends) + 1
+        positions = level.positions[extended] + 1
         positions[positions == len(tokens)] = 0
-        contexts = level.grams[frequent]
-        context_of = (np.cumsum(frequent) - 1)[level.gram_of.compress(extends)]
-        hashes = mix(contexts[context_of] * GOLDEN + vocabulary[tokens[positions]])
-        grams, gram_of = np.unique(hashes, return_inverse=True)
-        level = _Level(positions, contexts, gram_counts[frequent], context_of, grams, gram_of)
+        chosen, context_of_gram = np.flatnonzero(frequent), np.empty(len(frequent), np.int64)
+        context_of_gram[chosen] = np.arange(len(chosen))
+        context_of = context_of_gram[level.gram_of[extended]]
+        contexts, reply = level.grams[chosen], reply[chosen]
+        keys = np.where(reply & _AMBIGUOUS, contexts, contexts & _UPPER_HALF | np.uint64(depth))
+        hashes = (contexts * GOLDEN)[context_of]
+        hashes += token_hashes[positions]
+        grams, gram_of = distinct(mix(hashes))
+        level = _Level(positions, contexts, keys, reply >> _FLAG_BITS, context_of, grams, gram_of)
         yield level
 
 
@@ -239,31 +303,52 @@ def _ask_counts(
     return level.grams, own
 
 
+def _count_grams(settings: TreeSettings, asked: np.ndarray, own: np.ndarray) -> np.ndarray:
+    grams, gram_of = distinct(asked)
+    counts = np.bincount(gram_of, own).astype(np.int64)
+    frequent = np.flatnonzero(counts >= settings.min_count)
+    _, half_of = distinct(grams[frequent] & _UPPER_HALF)
+    flagged = counts << _FLAG_BITS
+    flagged[frequent[np.bincount(half_of)[half_of] > 1]] |= _AMBIGUOUS
+    replies, first_asker = flagged[gram_of], np.full(len(grams), len(asked))
+    np.minimum.at(first_asker, gram_of, np.arange(len(asked)))
+    replies[first_asker.compress(counts > 0)] |= _REPORTS
+    return replies
+
+
 def _ask_followers(
     settings: TreeSettings, content: Content, replies: Replies
 ) -> tuple[np.ndarray, np.ndarray]:
     tree = _Subtree(settings, content, replies)
-    return tree.contexts, tree.follower_parts()
-
-
-def _count_followers(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    return np.rint(_summed(contexts, parts))
+    return tree.keys, tree.follower_parts()
 
 
 def _ask_divergence(
     settings: TreeSettings, content: Content, replies: Replies
 ) -> tuple[np.ndarray, np.ndarray]:
     tree = _Subtree(settings, content, replies)
-    return tree.contexts, tree.divergence_parts()
+    return tree.keys, tree.divergence_parts()
+
 
+def _screen_divergence(settings: TreeSettings, keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Judge the contexts that are further from the threshold than rounding can have moved them."""
+    _, group = distinct(keys)
+    precision, parts = np.finfo(parts.dtype), parts.astype(np.float64)
+    excess = np.bincount(group, parts) - settings.min_divergence
+    doubt = np.bincount(group, np.abs(parts) * precision.eps + precision.smallest_subnormal)
+    return np.select([excess > doubt, excess < -doubt], [_DIVERGES, _ALIKE], _TOO_CLOSE)[group]
 
-def _test_divergence(settings: TreeSettings, contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    return _summed(contexts, parts) > settings.min_divergence
 
+def _ask_close_calls(
+    settings: TreeSettings, content: Content, replies: Replies
+) -> tuple[np.ndarray, np.ndarray]:
+    tree = _Subtree(settings, content, replies)
+    return tree.keys[tree.too_close], tree.divergence_parts(tree.too_close)
 
-def _summed(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    _, group = np.unique(contexts, return_inverse=True)
-    return np.bincount(group, parts)[group]
+
+def _test_divergence(settings: TreeSettings, keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    _, group = distinct(keys)
+    return np.bincount(group, parts)[group] > settings.min_divergence
 
 
 def _ask_suffixes(
@@ -274,22 +359,18 @@ def _ask_suffixes(
     Wherever a context occurs, all its suffixes do too, so one exchange settles every level.
     """
     tree = _Subtree(settings, content, replies)
-    diverges, undecided = tree.diverges, tree.undecided
-    needed, deeper = np.zeros(len(tree.contexts), bool), np.zeros(len(content["tokens"]), bool)
-    for _, level, node_of in reversed(list(tree.walk())):
-        needed[node_of[deeper[level.positions]]] = True
-        deeper[level.positions] |= diverges[node_of]
-    return tree.contexts[undecided], needed[undecided]
+    undecided = tree.undecided
+    return tree.keys[undecided], tree.suffixes_of(tree.diverges)[undecided]
 
 
 def _describe_contexts(
     settings: TreeSettings, content: Content, replies: Replies
 ) -> pa.RecordBatch:
     tree = _Subtree(settings, content, replies)
-    contexts, used = tree.contexts.view(np.int64), np.zeros(len(tree.contexts), bool)
-    parents, depths, counts = np.zeros((3, len(contexts)), np.int64)
-    shorter = np.full(len(content["tokens"]), _EMPTY_CONTEXT)
+    contexts, parents, depths, counts = np.zeros((4, len(tree.keys)), np.int64)
+    used, shorter = np.zeros(len(tree.keys), bool), np.full(len(tree.tokens), _EMPTY_CONTEXT)
     for depth, level, node_of in tree.walk():
+        contexts[node_of] = level.contexts.view(np.int64)[level.context_of]
         parents[node_of], used[node_of] = shorter[level.positions], True
         depths[node_of], counts[node_of] = depth, level.context_counts[level.context_of]
         shorter[level.positions] = contexts[node_of]
@@ -305,16 +386,17 @@ def _describe_contexts(
     return pa.record_batch(columns).filter(used)
 
 
-def _score(settings: TreeSettings, content: Content, counts: Replies) -> pa.RecordBatch:
-    tree = _Subtree(settings, content, counts)
-    lengths, tokens = content["lengths"], content["tokens"]
+def _score(settings: TreeSettings, content: Content, replies: Replies) -> pa.RecordBatch:
+    tree = _Subtree(settings, content, replies)
+    lengths, tokens, counts = content["lengths"], tree.tokens, tree.counts
     probability, depths = np.ones(len(tokens)), np.zeros(len(tokens))
     per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
+    retained_nodes = tree.retained
     for depth, level, node_of in tree.walk():
         seen, total = counts[depth][level.gram_of], level.context_counts[level.context_of]
         followers, parent = tree.followers[node_of], probability[level.positions]
         own = _smoothed(settings, depth, seen, total, followers, parent)
-        retained = tree.retained[node_of]
+        retained = retained_nodes[node_of]
         probability[level.positions] = np.where(retained, own, parent)
         depths[level.positions[retained]] = depth
         if depth == 0:
