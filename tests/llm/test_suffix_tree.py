@@ -100,7 +100,7 @@ def test_a_question_about_a_context_takes_less_room_than_its_hash(spark, monkeyp
     def measured(blocks, function, schema):
         rows = on_blocks(blocks, function, schema)
         if "keys" in rows.columns:
-            sizes.append(rows.agg(F.sum(F.length("keys") + F.length("data"))).first()[0])
+            sizes.append(rows.agg(F.sum(F.length("keys") + F.length("data"))).first()[0] or 0)
         return rows
 
     monkeypatch.setattr(Blocks, "_map", measured)
